@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import matches, trim_space
+from topicmill.functions.expressions import let, matches, trim_space
 
 MAX_LEVEL = 6
 
@@ -25,6 +25,22 @@ def heading_title(line: Column) -> Column:
     return trim_space(F.regexp_extract(line, _HEADING, 2))
 
 
+def _counters(levels: Column, depth: Column) -> Column:
+    """For the page's start and each heading, what its outline number shows at ``depth``.
+
+    ``levels`` has one digit per heading. It is cut wherever a lower level restarts the count, and
+    again at every heading of this depth; a stretch's index is then the count for all its headings.
+    """
+
+    def count_within(section: Column) -> Column:
+        def repeat(stretch: Column, count: Column) -> Column:
+            return F.array_repeat(F.greatest(count, F.lit(1)), F.length(stretch) + 1)
+
+        return F.flatten(F.transform(F.split(section, depth.cast("string")), repeat))
+
+    return F.flatten(F.transform(F.split(levels, F.concat(F.lit("[^"), depth, F.lit("-9]"))), count_within))
+
+
 def outline(text: Column) -> Column:
     """The headings as ``array<struct<level, number, title>>``.
 
@@ -32,24 +48,17 @@ def outline(text: Column) -> Column:
     levels 2 up to the heading's own, a skipped level as 1: levels 3, 2, 3 give ``1.1.``, ``1.``, ``1.1.``.
     """
 
-    def add_heading(seen: Column, line: Column) -> Column:
-        level = F.length(F.regexp_extract(line, _HEADING, 1))
-        before = F.concat(F.get(seen, F.size(seen) - 1)["counts"], zeros)
-        counts = F.transform(
-            F.slice(F.coalesce(before, zeros), 1, level),
-            lambda count, index: F.when(index == level - 1, count + 1).otherwise(count),
-        )
-        return F.concat(seen, F.array(F.struct(counts.alias("counts"), heading_title(line).alias("title"))))
-
-    def describe(heading: Column) -> Column:
-        counts = heading["counts"]
-        shown = F.transform(
-            F.slice(counts, 2, MAX_LEVEL), lambda n: F.concat(F.greatest(n, F.lit(1)).cast("string"), F.lit("."))
-        )
-        return F.struct(
-            F.size(counts).alias("level"), F.array_join(shown, "").alias("number"), heading["title"].alias("title")
-        )
-
-    zeros = F.array_repeat(F.lit(0), MAX_LEVEL)
-    none = F.array().cast("array<struct<counts:array<int>,title:string>>")
-    return F.transform(F.aggregate(heading_lines(text), none, add_heading), describe)
+    def level_of(line: Column) -> Column:
+        return F.length(F.regexp_extract(line, _HEADING, 1))
+
+    def describe(line: Column, place: Column, counters: Column) -> Column:
+        shown = F.slice(counters, 1, level_of(line) - 1)
+        number = F.array_join(F.transform(shown, lambda counts: F.concat(counts[place + 1], F.lit("."))), "")
+        return F.struct(level_of(line).alias("level"), number.alias("number"), heading_title(line).alias("title"))
+
+    def describe_all(lines: Column) -> Column:
+        levels, depths = F.array_join(F.transform(lines, level_of), ""), F.sequence(F.lit(2), F.lit(MAX_LEVEL))
+        all_counters = let(levels, lambda digits: F.transform(depths, lambda depth: _counters(digits, depth)))
+        return let(all_counters, lambda counters: F.transform(lines, lambda line, at: describe(line, at, counters)))
+
+    return let(heading_lines(text), describe_all)

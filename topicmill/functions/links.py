@@ -29,7 +29,7 @@ def link_label(content: Column) -> Column:
 def render_internal_links(text: Column) -> Column:
     """Replace ``[[links]]`` by their labels, inner ones first; images and categories vanish."""
 
-    def render(_source: Column, content: Column) -> Column:
+    def render(content: Column, *_pieces: Column) -> Column:
         return F.when(content.rlike(rf"\A{_HIDDEN_PREFIX}"), "").otherwise(link_label(content))
 
     return rewrite_nested(

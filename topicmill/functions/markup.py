@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import rewrite
+from topicmill.functions.expressions import let, rewrite
 from topicmill.functions.nesting import replace_brace_spans
 
 # What stands in the plain text for blocks that have no plain-text form.
@@ -20,9 +20,10 @@ TAG = r"</?[A-Za-z][^<>]*+>"
 
 _EXTENSION_ELEMENT = rf"<(?is:({'|'.join(EXTENSION_ELEMENTS)})(?:\s[^<>]*+|/)?>(?:(?<=/>)|.*?</\1\s*+>))"
 _PAGE_SWITCH = r"__[A-Z]++__"
-_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F﷐-﷯￾￿]"
+_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F\x{FDD0}-\x{FDEF}\x{FFFE}\x{FFFF}]"
 _EMPHASIS = r"'{2,5}"
 _DEFINITION_LIST = r"(?md)^[:;].*+(?:\n[:;].*+)*+"
+_LONG_PAGE_BYTES = 50_000
 
 
 def strip_comments(text: Column) -> Column:
@@ -33,9 +34,21 @@ def strip_comments(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)<!--.*?-->|(<!--.*+)", "$1")
 
 
+def _disarm_unclosed_elements(text: Column) -> Column:
+    """On a long page, spoil each opening tag after its element's last closing tag with an illegal character.
+
+    Each such tag would otherwise search the whole rest of the page in vain.
+    """
+    sweeps = [
+        (rf"(?is)\G(?:\A.*</{name}\s*+>)?+.*?<(?={name}(?:\s[^<>]*+)?(?<!/)>)", "$0\x7f") for name in EXTENSION_ELEMENTS
+    ]
+    return F.when(F.octet_length(text) > _LONG_PAGE_BYTES, rewrite(text, *sweeps)).otherwise(text)
+
+
 def strip_hidden(text: Column) -> Column:
     """Remove comments, extension elements such as footnotes, page switches and illegal characters."""
-    return rewrite(strip_comments(text), (_EXTENSION_ELEMENT, ""), (_PAGE_SWITCH, ""), (_ILLEGAL_CHARACTER, ""))
+    text = let(strip_comments(text), _disarm_unclosed_elements)
+    return rewrite(text, (_EXTENSION_ELEMENT, ""), (_PAGE_SWITCH, ""), (_ILLEGAL_CHARACTER, ""))
 
 
 def strip_templates(text: Column, replacement: str = "") -> Column:

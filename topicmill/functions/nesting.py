@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import ColumnRule, matches
+from topicmill.functions.expressions import ColumnRule, let, matches
 
 # How much nesting the patterns handle on their own. It affects speed only, never a result.
 PATTERN_DEPTH = 8
@@ -32,51 +32,57 @@ def rewrite_nested(
     closer: str,
     run_item: str,
     rewrite_run: ColumnRule,
-    rewrite_pair: Callable[[Column, Column], Column],
+    rewrite_pair: Callable[[Column, Column, Column], Column],
 ) -> Column:
     """Rewrite every span from an ``opener`` to its ``closer``, inner spans first.
 
     Each closer pairs with the nearest unclosed opener; brackets without a partner stay as text.
-    ``run_item`` matches text without brackets, or a span that ``rewrite_run`` can handle. Any other
-    span goes to ``rewrite_pair``, which gets its content as written and as rewritten so far.
+    ``run_item`` matches text without brackets, or a span that ``rewrite_run`` can handle. Any other span
+    goes to ``rewrite_pair``, with its content as rewritten so far and its first and last piece as written.
     """
 
-    def frame(source: Column, output: Column) -> Column:
-        return F.array(F.struct(source.alias("source"), output.alias("output")))
+    def frame(start: Column, content: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), content.alias("content")))
 
-    def append(stack: Column, level: int, source: Column, output: Column) -> Column:
-        target = stack[level]
-        grown = frame(F.concat(target["source"], source), F.concat(target["output"], output))
-        return F.concat(grown, F.slice(stack, level + 2, F.size(stack)))
+    def fold(pieces: Column) -> Column:
+        def take(stack: Column, at: Column) -> Column:
+            piece, top = pieces[at], stack[0]
+            closes = (piece == closer) & (F.size(stack) > 1)
+            closed = rewrite_pair(top["content"], pieces[top["start"] + 1], pieces[at - 1])
+            level = closes.cast("int")
+            content = F.concat(stack[level]["content"], F.when(closes, closed).otherwise(rewrite_run(piece)))
+            appended = F.concat(frame(stack[level]["start"], content), F.slice(stack, level + 2, F.size(stack)))
+            return F.when(piece == opener, F.concat(frame(at, F.lit("")), stack)).otherwise(appended)
 
-    def take(stack: Column, piece: Column) -> Column:
-        source, output = stack[0]["source"], stack[0]["output"]
-        closed = append(stack, 1, F.concat(F.lit(opener), source, piece), rewrite_pair(source, output))
-        return (
-            F.when(piece == opener, F.concat(blank, stack))
-            .when((piece == closer) & (F.size(stack) > 1), closed)
-            .otherwise(append(stack, 0, piece, rewrite_run(piece)))
-        )
+        # A fold copies its state at every step. So pieces are taken in chunks, each with only as much of
+        # the stack as it can reach; otherwise a flood of brackets would take quadratic time.
+        last, chunk = F.size(pieces) - 1, F.sqrt(F.size(pieces)).cast("int")
 
-    blank = frame(F.lit(""), F.lit(""))
-    pieces = matches(text, f"(?:{run_item})++|{re.escape(opener)}|{re.escape(closer)}")
-    return F.aggregate(pieces, blank, take, lambda stack: F.array_join(F.reverse(stack["output"]), opener))
+        def take_chunk(stack: Column, first: Column) -> Column:
+            places = F.sequence(first, F.least(first + chunk - 1, last))
+            reached = F.aggregate(places, F.slice(stack, 1, chunk + 1), take)
+            return F.concat(reached, F.slice(stack, chunk + 2, F.size(stack)))
+
+        stack = F.aggregate(F.sequence(F.lit(0), last, chunk), frame(F.lit(0), F.lit("")), take_chunk)
+        return F.array_join(F.reverse(stack["content"]), opener)
+
+    return let(matches(text, rf"(?:{run_item})++|{re.escape(opener)}|{re.escape(closer)}|\A\z"), fold)
 
 
 def replace_brace_spans(text: Column, first: str, last: str, replacement: str) -> Column:
     """Replace each outermost ``{...}`` whose content, as written, runs from ``first`` to ``last``."""
-    content = balanced(r"[^{}]++", "{", "}")
-    wanted = rf"\{{(?={re.escape(first)}){content}(?<={re.escape(last)})\}}"
+    inside = balanced(r"[^{}]++", "{", "}")
+    wanted = rf"\{{(?={re.escape(first)}){inside}(?<={re.escape(last)})\}}"
 
-    def rewrite_pair(source: Column, output: Column) -> Column:
-        is_wanted = source.startswith(first) & source.endswith(last)
-        return F.when(is_wanted, replacement).otherwise(F.concat(F.lit("{"), output, F.lit("}")))
+    def rewrite_pair(content: Column, first_piece: Column, last_piece: Column) -> Column:
+        is_wanted = first_piece.startswith(first) & last_piece.endswith(last)
+        return F.when(is_wanted, replacement).otherwise(F.concat(F.lit("{"), content, F.lit("}")))
 
     return rewrite_nested(
         text,
         opener="{",
         closer="}",
-        run_item=rf"[^{{}}]++|\{{{content}\}}",
+        run_item=rf"[^{{}}]++|\{{{inside}\}}",
         rewrite_run=lambda run: F.regexp_replace(run, wanted, replacement),
         rewrite_pair=rewrite_pair,
     )

@@ -15,7 +15,7 @@ MAX_WORD_LENGTH = 255
 
 # The leading ranges settle Latin text without a look-up in the Unicode tables.
 _WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{Nd}_]"
-_IDEOGRAPH = r"[[^\x00-⹿]&&[\p{IsHan}\p{IsHiragana}]]"
+_IDEOGRAPH = r"[[^\x00-\x{2E7F}]&&[\p{IsHan}\p{IsHiragana}]]"
 _WORD = rf"{_WORD_CHARACTER}++(?:[{WORD_JOINERS}]{_WORD_CHARACTER}++)*+"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions import headings, links
-from topicmill.functions.expressions import computed_once, let, matches, null_if_empty, trim_space
+from topicmill.functions.expressions import let, matches, null_if_empty, trim_space
 from topicmill.functions.markup import strip_comments
 from topicmill.functions.plain_text import visible_wikitext
 

@@ -52,7 +52,8 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001, max_error: fl
     sketches = uses.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(term, {slots})").alias("sketch"), F.count("*").alias("occurrences")
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because Spark cannot combine no sketches, as a global aggregate would try to.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {most_reported})").alias("top"),
         F.sum("occurrences").alias("total_occurrences"),
     )

@@ -27,9 +27,9 @@ FILES_PER_STEP = 5000
 
 
 def finished_files(spark: SparkSession, output: str) -> set[str]:
-    """The URIs of the files whose counts are committed."""
+    """The paths of the files whose counts are committed."""
     steps = Output(spark, f"{output}/steps").history()
-    return {uri for step in steps for uri in json.loads(storage.read_text(spark, step.path("files.json")))}
+    return {path for step in steps for path in json.loads(storage.read_text(spark, step.path("files.json")))}
 
 
 def count_pending_files(
@@ -43,7 +43,7 @@ def count_pending_files(
     """Count the terms of the files that no earlier run finished; stop early after ``max_steps``."""
     steps = Output(spark, f"{output}/steps")
     finished = finished_files(spark, output)
-    pending = [uri for uri in list_files(spark, dump) if uri not in finished]
+    pending = [path for path in list_files(spark, dump) if path not in finished]
     for files in islice(batched(pending, files_per_step), max_steps):
         documents = document_terms(parse_records(read_records(spark, dump, only=files)), lexicon)
         with steps.commit(full=False) as commit:

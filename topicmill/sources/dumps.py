@@ -7,11 +7,12 @@ never takes its neighbours with it.
 
 import json
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import computed_once, percent_decode
+from topicmill.functions.expressions import computed_once, percent_decode, uri_path
 from topicmill.sources import storage
 
 ROW_TAG = "page"
@@ -50,16 +51,17 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: str) -> list[str]:
-    """The sorted URIs of the dump files in a file, folder or glob."""
-    return sorted(spark.read.options(**TEXT_OPTIONS).text(location).inputFiles())
+    """The sorted absolute paths of the dump files in a file, folder or glob."""
+    uris = spark.read.options(**TEXT_OPTIONS).text(location).inputFiles()
+    return sorted(unquote(urlsplit(uri).path) for uri in uris)
 
 
 def read_records(spark: SparkSession, location: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The records of a file, folder or glob. With ``only``, URIs from ``list_files``, no other file is opened."""
+    """The records of a file, folder or glob. With ``only``, paths from ``list_files``, no other file is opened."""
     lines = spark.read.options(**TEXT_OPTIONS).text(location)
     if only is not None:
         wanted = F.from_json(F.lit(json.dumps(list(only))), "array<string>")
-        lines = lines.where(F.array_contains(wanted, F.col("_metadata.file_path")))
+        lines = lines.where(F.array_contains(wanted, uri_path(F.col("_metadata.file_path"))))
     return storage.spread(records_of_lines(lines), location)
 
 

@@ -4,13 +4,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import percent_decode
+from topicmill.functions.expressions import uri_path
 from topicmill.sources import storage
 
 ENDING = ".wikitext"
 
-_SCHEME_AND_HOST = r"\A[^:/]++:(?://[^/]*+)?"
-
 
 def read_wikitext_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, wikitext)`` for each page file below a folder, read whole as UTF-8.
@@ -23,7 +21,6 @@ def read_wikitext_files(spark: SparkSession, folder: str) -> DataFrame:
     texts = scan.select(F.col("_metadata.file_path").alias("uri"), "value")
 
     prefix = storage.absolute_path(spark, folder).rstrip("/") + "/"
-    absolute = percent_decode(F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
-    file_path = F.substr(absolute, F.lit(len(prefix) + 1)).alias("file_path")
+    file_path = F.substr(uri_path(F.col("uri")), F.lit(len(prefix) + 1)).alias("file_path")
     files = listing.select(file_path).join(texts.select(file_path, "value").hint("merge"), "file_path", "left")
     return storage.spread(files.select("file_path", F.coalesce("value", F.lit("")).alias("wikitext")), folder)
