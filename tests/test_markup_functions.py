@@ -121,9 +121,9 @@ def test_random_markup_matches_brute_force(spark, name):
 
 
 def test_long_pages_hide_the_same_elements_as_short_ones(spark):
-    rng = random.Random(11)
+    rng, filling = random.Random(11), "x" * 50_001 + "<nowiki/>" * 2000
     pieces = ["<ref>", "<REF a>", "<ref a/>", "<ref/>", "</ref >", "<math>", "</math>", "<references>", "\n", "a"]
-    pages = ["".join(rng.choices(pieces, k=8) + ["x" * 50_001] + rng.choices(pieces, k=8)) for _ in range(150)]
+    pages = ["".join(rng.choices(pieces, k=8) + [filling] + rng.choices(pieces, k=8)) for _ in range(150)]
     assert evaluate(spark, markup.strip_hidden, pages) == [naive.strip_hidden(page) for page in pages]
 
 

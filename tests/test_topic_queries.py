@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.naive import terms as naive
 from tests.support import assert_rows, dicts, grouped, tuples
 from tests.topic_checks import assert_mixtures, assert_related, assert_top_terms
 from topicmill.queries import topics
@@ -81,6 +82,22 @@ def test_topic_top_documents(spark, data, mixtures):
     assert all(len(set(row["top_terms"]) & set(data.term_ids)) == 10 for row in dicts(result))
 
 
+def test_topic_readable_terms(spark, data):
+    rows = dicts(topics.topic_readable_terms(spark, data.path))
+    assert_top_terms(rows, [row["terms"] for row in data.articles])
+    words = Counter(word for row in data.articles for word in naive.words(row["text"]))
+    forms = grouped((naive.stem(word), (-count, word)) for word, count in words.items())
+    assert all(row["display_word"] == min(forms[row["term"]])[1] for row in rows)
+
+
+def test_topic_subject_agreement(spark, data, mixtures):
+    labelled = [row for row in data.articles if row["subject"] is not None and row["doc_id"] in mixtures]
+    pairs = [(int(np.argmax(mixtures[row["doc_id"]])), row["subject"]) for row in labelled]
+    per_topic, per_subject = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+    expected = [(*pair, n, n / per_topic[pair[0]], n / per_subject[pair[1]]) for pair, n in Counter(pairs).items()]
+    assert_rows(topics.topic_subject_agreement(spark, data.path), expected)
+
+
 def test_topic_monthly_shares(spark, data, mixtures):
     dated = [row for row in data.articles if row["created_at"] and row["doc_id"] in mixtures]
     months = grouped((row["created_at"].date().replace(day=1), mixtures[row["doc_id"]]) for row in dated)

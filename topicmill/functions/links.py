@@ -15,9 +15,9 @@ _TEMPLATE_USE = r"\{(?<!\{\{)\{([^{}|]++)(?:\||\}\})"
 
 _HIDDEN_PREFIX = r" *+(?i:file|image|:?category) *+:"
 _LONE_BRACKET = r"\[(?!\[)|\](?!\])"
-_UNLINKED = rf"[^\[\]]++|{_LONE_BRACKET}"
+_UNLINKED = rf"[^\[\]]+|{_LONE_BRACKET}"
 _HIDDEN_CONTENT = _HIDDEN_PREFIX + balanced(_UNLINKED, "[[", "]]")
-_SHOWN_CONTENT = rf"(?:(?:[^\[\]|]++|{_LONE_BRACKET})*+\|)?+((?:{_UNLINKED})*+)"
+_SHOWN_CONTENT = rf"(?:(?:[^\[\]|]+|{_LONE_BRACKET})*+\|)?+((?:{_UNLINKED})*+)"
 _SIMPLE_LINK = rf"\[\[(?:{_HIDDEN_CONTENT}\]\]|{_SHOWN_CONTENT}\]\])"
 
 

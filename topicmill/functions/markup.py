@@ -18,12 +18,16 @@ REDIRECT = r"\A\s*+#(?i:redirect)\s*+:?\s*+\[\[([^\[\]]++)\]\]"
 LINE_BREAK_TAG = r"<[Bb][Rr](?:[\s/][^<>]*+)?>"
 TAG = r"</?[A-Za-z][^<>]*+>"
 
-_EXTENSION_ELEMENT = rf"<(?is:({'|'.join(EXTENSION_ELEMENTS)})(?:\s[^<>]*+|/)?>(?:(?<=/>)|.*?</\1\s*+>))"
+_EXTENSION_NAME = "|".join(EXTENSION_ELEMENTS)
+_EXTENSION_ELEMENT = rf"<(?is:({_EXTENSION_NAME})(?:\s[^<>]*+|/)?>(?:(?<=/>)|.*?</\1\s*+>))"
 _PAGE_SWITCH = r"__[A-Z]++__"
-_ILLEGAL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F\x{FDD0}-\x{FDEF}\x{FFFE}\x{FFFF}]"
+_ILLEGAL_CHARACTER = r"[^ -~](?<=[\x00-\x08\x0B\x0C\x0E-\x1F\x7F\x{FDD0}-\x{FDEF}\x{FFFE}\x{FFFF}])"
 _EMPHASIS = r"'{2,5}"
 _DEFINITION_LIST = r"(?md)^[:;].*+(?:\n[:;].*+)*+"
-_LONG_PAGE_BYTES = 50_000
+
+# Pages that exceed both are prepared so that unclosed elements cannot take quadratic time.
+_LONG_PAGE_BYTES = 20_000
+_BYTES_TIMES_ELEMENTS = 100_000_000
 
 
 def strip_comments(text: Column) -> Column:
@@ -42,7 +46,9 @@ def _disarm_unclosed_elements(text: Column) -> Column:
     sweeps = [
         (rf"(?is)\G(?:\A.*</{name}\s*+>)?+.*?<(?={name}(?:\s[^<>]*+)?(?<!/)>)", "$0\x7f") for name in EXTENSION_ELEMENTS
     ]
-    return F.when(F.octet_length(text) > _LONG_PAGE_BYTES, rewrite(text, *sweeps)).otherwise(text)
+    size, n_elements = F.octet_length(text).cast("bigint"), F.regexp_count(text, F.lit(f"<(?i:{_EXTENSION_NAME})"))
+    is_at_risk = (size > _LONG_PAGE_BYTES) & (size * n_elements > _BYTES_TIMES_ELEMENTS)
+    return F.when(is_at_risk, rewrite(text, *sweeps)).otherwise(text)
 
 
 def strip_hidden(text: Column) -> Column:

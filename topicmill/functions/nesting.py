@@ -71,7 +71,7 @@ def rewrite_nested(
 
 def replace_brace_spans(text: Column, first: str, last: str, replacement: str) -> Column:
     """Replace each outermost ``{...}`` whose content, as written, runs from ``first`` to ``last``."""
-    inside = balanced(r"[^{}]++", "{", "}")
+    inside = balanced(r"[^{}]+", "{", "}")
     wanted = rf"\{{(?={re.escape(first)}){inside}(?<={re.escape(last)})\}}"
 
     def rewrite_pair(content: Column, first_piece: Column, last_piece: Column) -> Column:
@@ -82,7 +82,7 @@ def replace_brace_spans(text: Column, first: str, last: str, replacement: str) -
         text,
         opener="{",
         closer="}",
-        run_item=rf"[^{{}}]++|\{{{inside}\}}",
+        run_item=rf"[^{{}}]+|\{{{inside}\}}",
         rewrite_run=lambda run: F.regexp_replace(run, wanted, replacement),
         rewrite_pair=rewrite_pair,
     )

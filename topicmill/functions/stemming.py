@@ -5,6 +5,13 @@ space, a condition on the rest of the word is a look-ahead, and consecutive step
 letters are consecutive optional groups of one pattern. The only letters that the algorithm ever
 adds are a final ``i`` or ``e``, so three sweeps do it all: one for each letter, and one that cuts.
 
+Read forwards, the sweeps do this::
+
+    word            adds i          adds e          cuts
+    possibility     possibiliti     possible        possibl
+    filing          filing          file            file
+    adoptions       adoptions       adoptions       adopt
+
 This keeps stemming inside the task that reads the text. A word-to-stem dictionary would have to be
 joined to every word of the corpus, and grows too large to broadcast.
 """
@@ -80,7 +87,11 @@ def _in_turn(*steps: str) -> str:
     return "".join(f"(?:{step})?+" for step in steps)
 
 
-_WORD_END = " (?=[^ ]{3})"
+def _word_ending_in(endings: Iterable[str]) -> str:
+    """The end of a word of three or more characters. Its last letter turns most words away at once."""
+    return f" (?=[{''.join(sorted({ending[-1] for ending in endings}))}][^ ][^ ])"
+
+
 _ED_OR_ING = f"(?:de(?!e)|gni)(?={_HAS_VOWEL})"
 
 _CUT_1A = _apply(STEP_1A)
@@ -95,10 +106,17 @@ _I_FOR_1C = f"y(?={_HAS_VOWEL})"
 _E_FOR_1B = f"{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})"
 _E_FOR_2 = f"{_apply(STEP_2, _MEASURE_OVER_0, adding='e')}|iti(?=lib{_MEASURE_OVER_0})(?<ell>l)i"
 
+# Quick tests that spare most words a sweep's full pattern. They affect speed only.
+_INFLECTIONS = ("s", "ed", "ing")
+_ENDINGS_FOR_E = [suffix for suffix, new in STEP_2.items() if new.endswith("e") and not suffix.startswith(new)]
+_MAY_GAIN_I = _word_ending_in([*_INFLECTIONS, "y"]) + "(?=s?+(?:de|gni)?+y)"
+_MAY_GAIN_E = _word_ending_in([*_INFLECTIONS, *_ENDINGS_FOR_E]) + f"(?=(?:se?+)?+(?:de|gni|{_longest_of(_ENDINGS_FOR_E)}))"
+_MAY_LOSE_LETTERS = _word_ending_in([*_INFLECTIONS, *STEP_2, *STEP_3, *STEP_4, "e", "l"])
+
 _SWEEPS = (
-    (f"{_WORD_END}{_in_turn(_CUT_1A, _CUT_1B)}{_I_FOR_1C}", " i"),
-    (f"{_WORD_END}{_in_turn(_CUT_1A)}(?:{_E_FOR_1B}|{_in_turn(_CUT_1B)}(?:{_E_FOR_2}))", " e${ell}"),
-    (f"{_WORD_END}{_in_turn(_CUT_1A, _CUT_1B, _CUT_2, _CUT_3, _CUT_4, _CUT_5A, _CUT_5B)}(?<! )", " "),
+    (f"{_MAY_GAIN_I}{_in_turn(_CUT_1A, _CUT_1B)}{_I_FOR_1C}", " i"),
+    (f"{_MAY_GAIN_E}{_in_turn(_CUT_1A)}(?:{_E_FOR_1B}|{_in_turn(_CUT_1B)}(?:{_E_FOR_2}))", " e${ell}"),
+    (f"{_MAY_LOSE_LETTERS}{_in_turn(_CUT_1A, _CUT_1B, _CUT_2, _CUT_3, _CUT_4, _CUT_5A, _CUT_5B)}(?<! )", " "),
 )
 
 

@@ -5,18 +5,21 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import matches
+from topicmill.functions.expressions import matches, null_if_empty
 
 # A number with its separators and the white space after it.
-NUMBER = r"[0-9]++(?:[.,][0-9]++)*+\s*+"
+NUMBER = r"[0-9][0-9]*+(?:[.,][0-9]++)*+\s*+"
 # Punctuation that does not end a word when it stands between two word characters.
 WORD_JOINERS = ".:'’‘·‧․"
 MAX_WORD_LENGTH = 255
 
-# The leading ranges settle Latin text without a look-up in the Unicode tables.
-_WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{Nd}_]"
-_IDEOGRAPH = r"[[^\x00-\x{2E7F}]&&[\p{IsHan}\p{IsHiragana}]]"
-_WORD = rf"{_WORD_CHARACTER}++(?:[{WORD_JOINERS}]{_WORD_CHARACTER}++)*+"
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
+# The leading ranges settle most text without a look-up in the Unicode tables.
+_NO_IDEOGRAPH = r"[\x00-\x{2E7F}[^\p{IsHan}\p{IsHiragana}]]"
+_LETTERS = rf"(?:[a-z]+|[{_WORD_CHARACTER}&&{_NO_IDEOGRAPH}]+)++"
+_WORD = rf"{_LETTERS}(?:[{WORD_JOINERS}]{_LETTERS})*+|{_WORD_CHARACTER}"
+# Plain words that already stand one space apart are taken in one match, which is far cheaper than one each.
+_PHRASE = rf"((?:(?>[a-z]+) (?=[a-z]))*+(?:{_WORD}))[ ,.]*"
 
 
 def normalise(text: Column) -> Column:
@@ -24,14 +27,23 @@ def normalise(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, NUMBER, ""))
 
 
-def words(text: Column) -> Column:
-    """The normalised words of a text, in order.
+def _without_long_words(phrase: Column) -> Column:
+    kept = F.filter(F.split(phrase, " "), lambda word: F.length(word) <= MAX_WORD_LENGTH)
+    return F.when(F.octet_length(phrase) <= MAX_WORD_LENGTH, phrase).otherwise(null_if_empty(F.array_join(kept, " ")))
+
+
+def spaced_words(text: Column) -> Column:
+    """The normalised words of a text, in order and joined by single spaces.
 
     ``don't`` and ``e.g`` are single words, and so is every Han or Hiragana character. Punctuation,
     symbols and words longer than ``MAX_WORD_LENGTH`` are dropped.
     """
-    spaced = F.regexp_replace(normalise(text), _IDEOGRAPH, " $0 ")
-    return F.filter(matches(spaced, _WORD), lambda word: F.length(word) <= MAX_WORD_LENGTH)
+    return F.array_join(F.transform(matches(normalise(text), _PHRASE, 1), _without_long_words), " ")
+
+
+def words(text: Column) -> Column:
+    """The words of ``spaced_words`` as an array."""
+    return F.array_remove(F.split(spaced_words(text), " "), "")
 
 
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import computed_once
 from topicmill.functions.plain_text import wikitext_to_prose, wikitext_to_text
 from topicmill.functions.stemming import stem
-from topicmill.functions.words import without_stop_words, words
+from topicmill.functions.words import spaced_words, without_stop_words, words
 from topicmill.sources.lexicon import Lexicon
 
 # What the placeholder of a redirect looks like after stemming.
 REDIRECT_MARK = "wtredirect"
 
 
-def _stems(text: Column) -> Column:
-    return stem(F.array_join(words(text), " "))
+@lru_cache(maxsize=1)
+def _prose_stems() -> Column:
+    return stem(spaced_words(F.col("text")))
 
 
 @lru_cache(maxsize=8)
@@ -35,7 +36,7 @@ def _plain_text(entities: frozenset[tuple[str, str]], wrap_column: int | None) -
 
 @lru_cache(maxsize=8)
 def _page_stems(entities: frozenset[tuple[str, str]]) -> Column:
-    return _stems(wikitext_to_prose(F.col("text"), dict(entities)))
+    return stem(spaced_words(wikitext_to_prose(F.col("text"), dict(entities))))
 
 
 @lru_cache(maxsize=8)
@@ -50,7 +51,7 @@ def convert_pages(pages: DataFrame, lexicon: Lexicon, wrap_column: int | None =
 
 def stem_prose(documents: DataFrame) -> DataFrame:
     """Replace the prose in ``text`` by its stems, joined by single spaces."""
-    return documents.withColumn("text", computed_once(_stems(F.col("text"))))
+    return documents.withColumn("text", computed_once(_prose_stems()))
 
 
 def stem_pages(pages: DataFrame, lexicon: Lexicon) -> DataFrame:

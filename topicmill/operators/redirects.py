@@ -52,3 +52,13 @@ def resolve_redirects(pages: DataFrame) -> DataFrame:
         F.when(resolved, F.col("reached")).alias("final_page_id"),
         F.when(resolved, F.col("hops")).cast("int").alias("hops"),
     )
+
+
+def share_with_redirects(values: DataFrame, redirects: DataFrame) -> DataFrame:
+    """The rows of ``values``, one per ``page_id``, and a copy for each redirect that resolves to that page.
+
+    ``source_page_id`` names the page that a row's values come from.
+    """
+    own = materialise(values).select("page_id", F.col("page_id").alias("source_page_id"), *values.drop("page_id").columns)
+    resolved = redirects.where("status = 'resolved'").selectExpr("page_id", "final_page_id AS source_page_id")
+    return own.unionByName(resolved.join(own.drop("page_id"), "source_page_id"))

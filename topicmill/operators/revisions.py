@@ -11,7 +11,7 @@ from topicmill.operators.documents import page_terms
 from topicmill.operators.ordering import with_predecessor
 from topicmill.operators.ranking import top_per_group
 from topicmill.sources.lexicon import Lexicon
-from topicmill.sources.storage import materialise
+from topicmill.sources.storage import store_table
 
 # The order of a page's versions.
 VERSION = ("edited_at", "rev_id")
@@ -58,7 +58,7 @@ def term_changes(edits: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     texts = without_deleted_text(edits).select("rev_id", "text")
     cleaned = page_terms(texts, lexicon).select("rev_id", F.array_distinct("terms").alias("terms"))
-    terms = materialise(cleaned.dropDuplicates(["rev_id"]))
+    terms = store_table(cleaned.dropDuplicates(["rev_id"]), "terms")
     paired = linked.join(terms, "rev_id").join(terms.toDF("previous_rev_id", "before"), "previous_rev_id", "left")
 
     before = F.coalesce("before", F.array().cast("array<string>"))

@@ -58,6 +58,12 @@ def rank_terms(frequencies: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     return kept.select(term_id.alias("term_id"), "term", "corpus_freq", "doc_freq")
 
 
+def vector_entries() -> tuple[Column, Column]:
+    """The sparse vector ``features`` as the two arrays ``term_ids`` and ``term_counts``."""
+    vector = F.unwrap_udt("features")
+    return vector["indices"].alias("term_ids"), vector["values"].cast("array<bigint>").alias("term_counts")
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """A ranked vocabulary in memory, able to turn terms into count vectors without a shuffle."""
@@ -66,11 +72,11 @@ class Vocabulary:
     rows: pa.Table
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Vocabulary":
-        """Load a table made by ``rank_terms``."""
-        rows = table.limit(MAX_VOCABULARY_SIZE + 1).toArrow().sort_by("term_id")
-        if rows.num_rows > MAX_VOCABULARY_SIZE:
-            raise ValueError(f"the vocabulary has more than {MAX_VOCABULARY_SIZE} terms")
+    def from_table(cls, table: DataFrame, max_size: int = MAX_VOCABULARY_SIZE) -> "Vocabulary":
+        """Load a table made by ``rank_terms``; refuse one with more than ``max_size`` terms."""
+        rows = table.limit(max_size + 1).toArrow().sort_by("term_id")
+        if rows.num_rows > max_size:
+            raise ValueError(f"the vocabulary has more than {max_size} terms")
         return cls(table.sparkSession, rows)
 
     @classmethod
@@ -110,15 +116,11 @@ class Vocabulary:
         the same as arrays. ``n_known`` and ``n_unknown`` count occurrences in and outside the vocabulary.
         """
         counted = self._vectoriser.transform(documents).withColumn("features", computed_once(F.col("features")))
-        vector = F.unwrap_udt("features")
-        n_known = F.aggregate(vector["values"], F.lit(0.0), lambda total, count: total + count).cast("bigint")
-        columns = {
-            "term_ids": vector["indices"],
-            "term_counts": vector["values"].cast("array<bigint>"),
-            "n_known": n_known,
-            "n_unknown": F.size("terms") - n_known,
-        }
-        return counted.withColumns(columns).drop("terms")
+        term_ids, term_counts = vector_entries()
+        n_known = F.aggregate(term_counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+        n_unknown = F.size("terms") - n_known
+        vectors = counted.select("*", term_ids, term_counts, n_known.alias("n_known"), n_unknown.alias("n_unknown"))
+        return vectors.drop("terms")
 
     def entries(self, vectors: DataFrame, key: str) -> DataFrame:
         """Count vectors in long form: ``key``, ``tf`` and the vocabulary's columns for each non-zero entry."""

@@ -61,10 +61,11 @@ def build_vocabulary(
 ) -> DataFrame:
     """Finish the remaining files, then store and return the vocabulary. With nothing new, write nothing."""
     count_pending_files(spark, dump, output, lexicon, files_per_step)
-    steps, published = Output(spark, f"{output}/steps"), Output(spark, f"{output}/top-{size}")
-    n_steps = steps.last_number() + 1
-    if published.last_number() < n_steps:
-        with published.commit(full=True, number=n_steps) as commit:
+    steps, published = Output(spark, f"{output}/steps"), Output(spark, output)
+    basis = json.dumps({"last_step": steps.last_number(), "size": size})
+    if basis not in (storage.read_text(spark, commit.path("basis.json")) for commit in published.current()):
+        with published.commit(full=True) as commit:
             totals = add_frequencies(steps.read("counts", FREQUENCY_SCHEMA))
             published.write(commit, "vocabulary", rank_terms(totals, size))
+            storage.write_text(spark, commit.path("basis.json"), basis)
     return published.read("vocabulary", VOCABULARY_SCHEMA)

@@ -6,22 +6,26 @@ from topicmill.operators.corpus import Corpus
 from topicmill.operators.documents import document_terms
 from topicmill.sources.commits import Output
 from topicmill.sources.lexicon import Lexicon
-from topicmill.sources.storage import materialise
+from topicmill.sources.storage import store_table
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
 
+def page_corpus(pages: DataFrame, lexicon: Lexicon) -> Corpus:
+    """The documents among ``(page_id, text, ...)`` as count vectors. The wikitext is converted once."""
+    return Corpus.of(store_table(document_terms(pages, lexicon), "terms"), ["page_id"])
+
+
 def train_on_pages(pages: DataFrame, output: str, lexicon: Lexicon, settings: TopicSettings) -> TopicModel:
     """Fit a model on the wikitext of ``(page_id, text)`` and save it."""
-    corpus = Corpus.of(materialise(document_terms(pages.select("page_id", "text"), lexicon)), ["page_id"])
-    model = TopicModel.fit(corpus, settings)
+    model = TopicModel.fit(page_corpus(pages.select("page_id", "text"), lexicon), settings)
     with Output(pages.sparkSession, output).commit(full=True) as commit:
         model.save(commit.path("model"))
     return model
 
 
 def latest_model_folder(spark: SparkSession, output: str) -> str:
-    """Where in ``output`` the topic report or ``train_on_pages`` last saved a model."""
+    """Where in ``output`` the topic report, ``train_on_pages`` or a training stream last saved a model."""
     commits = Output(spark, output).current()
     if not commits:
         raise FileNotFoundError(f"no finished model in {output}")

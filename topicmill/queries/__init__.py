@@ -1,5 +1,29 @@
 """Ready-made reports. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` holds the tables of ``topicmill.sources.tables``. Reports that have to store something do
-so in a new folder under ``spark.checkpoint.dir``.
+so in a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a report's result, the
+folder ``sql`` has that statement for DuckDB, as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("dumps", "edits", "markup", "pages", "topics", "vocabulary", "wiki_topics", "words")
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All reports by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{module_name}") for module_name in _MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def equivalent_sql(report: str) -> str:
+    """DuckDB SQL for a report's result, over views named like the tables."""
+    return resources.files(__name__).joinpath("sql", f"{report}.sql").read_text(encoding="utf-8")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.operators.corpus import Corpus
 from topicmill.operators.documents import prose_terms
 from topicmill.sources.lexicon import Lexicon, read_entities, read_stop_words
-from topicmill.sources.storage import materialise
+from topicmill.sources.storage import store_table
 from topicmill.sources.tables import read_present_texts
 
 
@@ -36,4 +36,5 @@ def article_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_corpus(spark: SparkSession, data_dir: str, *columns: str) -> Corpus:
     """The articles as count vectors with ``doc_id`` and the given columns. The text is processed once."""
-    return Corpus.of(materialise(article_terms(spark, data_dir).select("doc_id", *columns, "terms")), ["doc_id"])
+    documents = article_terms(spark, data_dir).select("doc_id", *columns, "terms")
+    return Corpus.of(store_table(documents, "terms"), ["doc_id"])

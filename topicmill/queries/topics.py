@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.revisions import utc_date
-from topicmill.queries.inputs import article_corpus
+from topicmill.operators.term_statistics import display_forms, stem_dictionary
+from topicmill.queries.inputs import article_corpus, articles
 from topicmill.sources.tables import read_table
 from topicmill.topics import evaluation, summaries
 from topicmill.topics.labelled import LabelledTopics, predict_labels
@@ -53,6 +54,21 @@ def topic_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("topic", "doc_rank", "doc_id", "title", "topic_share", "top_terms")
 
 
+def topic_readable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's top terms with the most frequent word behind each, for readers who don't think in stems."""
+    matrix = TopicModel.fit(article_corpus(spark, data_dir), FAST_LEARNING).matrix
+    forms = display_forms(stem_dictionary(articles(spark, data_dir)), stop_words=())
+    # Ten rows per topic, whatever the size of the corpus.
+    listed = forms.join(F.broadcast(matrix.top_terms_table()), "term")
+    return listed.select("topic", "term_rank", "term", "display_word", "weight")
+
+
+def topic_subject_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant topics against editors' subjects, which the fit never sees, to check and to name the topics."""
+    _, scored = _fit_and_score(spark, data_dir, "subject")
+    return summaries.label_agreement(scored, "subject")
+
+
 def topic_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models with 5, 10 and 20 topics compared on held-out articles."""
     is_heldout = F.col("doc_id") % TOPIC_HOLDOUT == 0

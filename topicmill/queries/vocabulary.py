@@ -11,7 +11,7 @@ from topicmill.operators.ordering import number_densely
 from topicmill.operators.term_statistics import keywords
 from topicmill.plans.saved_vocabulary import load_vocabulary, save_vocabulary
 from topicmill.queries.inputs import article_corpus, article_terms, articles, prose_lexicon
-from topicmill.sources.storage import materialise, work_folder
+from topicmill.sources.storage import store_table, work_folder
 from topicmill.sources.tables import read_present_texts, read_table
 
 # Articles created before this instant shape the saved vocabulary; all others are vectorised with it.
@@ -57,7 +57,7 @@ def dense_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the corpus each candidate vocabulary size keeps."""
-    return corpus.coverage(materialise(article_terms(spark, data_dir).select("terms")), CANDIDATE_SIZES)
+    return corpus.coverage(store_table(article_terms(spark, data_dir).select("terms"), "terms"), CANDIDATE_SIZES)
 
 
 def corpus_summary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: a third of the size for terms, and read column by column."""
+    location = work_folder(rows.sparkSession, label)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """``materialise`` the rows and count those that meet the condition, as a loop's stopping test."""
     stored = materialise(rows)

@@ -38,11 +38,15 @@ def flatten_revision(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", F.col("revision.text")).drop("revision")
 
 
+def read_texts_at(spark: SparkSession, location: str, shaped_like: str) -> DataFrame:
+    """Parquet ready for text processing: wikitext is un-nested, and all cores get their share."""
+    table = spark.read.schema(SCHEMAS[shaped_like]).parquet(location)
+    return storage.spread(flatten_revision(table) if "revision" in table.columns else table, location)
+
+
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table ready for text processing: wikitext is un-nested, and all cores get their share."""
-    table = read_table(spark, data_dir, name)
-    flat = flatten_revision(table) if "revision" in table.columns else table
-    return storage.spread(flat, table_path(data_dir, name))
+    """``read_texts_at`` for a table of a data folder."""
+    return read_texts_at(spark, table_path(data_dir, name), name)
 
 
 def read_present_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,14 +13,16 @@ ENDING = ".wikitext"
 def read_wikitext_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, wikitext)`` for each page file below a folder, read whole as UTF-8.
 
-    Paths are relative to the folder. Spark yields no row for an empty file, so the texts are joined
-    to its file listing. As always in Spark, names that start with a dot or an underscore are hidden.
+    Paths are relative to the folder. Spark lists empty files but yields no row for them, so they are
+    found by comparing names, for which no file is opened. As always in Spark, names that start with a
+    dot or an underscore are hidden.
     """
-    scan = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    texts = scan.select(F.col("_metadata.file_path").alias("uri"), "value")
-
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("wikitext")
     prefix = storage.absolute_path(spark, folder).rstrip("/") + "/"
     file_path = F.substr(uri_path(F.col("uri")), F.lit(len(prefix) + 1)).alias("file_path")
-    files = listing.select(file_path).join(texts.select(file_path, "value").hint("merge"), "file_path", "left")
-    return storage.spread(files.select("file_path", F.coalesce("value", F.lit("")).alias("wikitext")), folder)
+    filled = scan.withColumn("uri", F.col("_metadata.file_path")).select(file_path, text)
+
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listing.select(file_path, F.lit("").alias("wikitext")).join(filled.hint("merge"), "file_path", "left_anti")
+    return storage.spread(filled.unionByName(empty), folder)

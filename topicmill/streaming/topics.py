@@ -31,10 +31,13 @@ def _pinned_model(spark: SparkSession, model_output: str, output: str) -> TopicM
 def start_edit_scoring(
     edits: DataFrame, model_output: str, output: str, lexicon: Lexicon, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the topic shares of every revision that is a document, once, under a saved model."""
+    """Append the topic shares of every revision that is a document, once, under a saved model.
+
+    Edits are scored where they are read, copies included, so that only scores are shuffled and no text.
+    """
     model = _pinned_model(edits.sparkSession, model_output, output)
-    revisions = edits.where("NOT is_deletion").select("rev_id", "page_id", "text").dropDuplicates(["rev_id"])
-    scores = score_wikitext(revisions, model, lexicon).select("rev_id", "page_id", "n_known", "mixture", "top_topic")
+    scored = score_wikitext(edits.where("NOT is_deletion"), model, lexicon)
+    scores = scored.select("rev_id", "page_id", "n_known", "mixture", "top_topic").dropDuplicates(["rev_id"])
     return checkpointed_writer(scores, output, interval).start(f"{output}/scores", "parquet")
 
 

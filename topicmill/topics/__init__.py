@@ -1,5 +1,5 @@
 """Topic models: fitting, scoring, judging and using them.
 
-Batch fits and scoring are Spark ML's. Where it has no interface, namely to continue a fit or to start
-from given topics, the same updates run as NumPy inside Spark tasks.
+Online fits and their scoring are Spark ML's. It has no way to continue a fit or to start from given
+topics, so for these, and for full-batch fits, the same updates run as NumPy inside Spark tasks.
 """

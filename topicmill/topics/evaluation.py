@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.corpus import Corpus
+from topicmill.parallel import side_by_side
 from topicmill.topics.matrix import TOP_TERMS, TopicMatrix
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
@@ -59,7 +60,8 @@ def coherence(matrix: TopicMatrix, corpus: Corpus, limit: int = TOP_TERMS) -> Da
 
 def seed_stability(corpus: Corpus, settings: TopicSettings, seeds: tuple[int, int] = (1, 2)) -> DataFrame:
     """Fit twice and match each topic with the other run's topic whose top terms overlap most with its own."""
-    runs = [TopicModel.fit(corpus, replace(settings, seed=seed)).matrix.top_term_lists() for seed in seeds]
+    models = TopicModel.fit_each(corpus, [replace(settings, seed=seed) for seed in seeds])
+    runs = [model.matrix.top_term_lists() for model in models]
     columns = {name: [] for name in ("run_no", "topic", "top_terms", "matched_topic", "overlap")}
     for run_no, own, others in ((1, *runs), (2, *reversed(runs))):
         for topic, terms in enumerate(own):
@@ -80,13 +82,13 @@ def compare_topic_counts(
     (n_train, train_occurrences), (n_heldout, occurrences) = (by_side.get(side, (0, 0)) for side in (False, True))
     training = replace(corpus, vectors=corpus.vectors.where(~is_heldout), size=n_train)
 
-    def log_perplexity(n_topics: int) -> float | None:
-        if not (train_occurrences and occurrences):
-            return None
-        model = TopicModel.fit(training, replace(settings, n_topics=n_topics))
+    def log_perplexity(model: TopicModel) -> float:
         return max(0.0, -model.log_likelihood(corpus.vectors.where(is_heldout)) / occurrences)
 
-    scores = {n_topics: log_perplexity(n_topics) for n_topics in candidates}
+    scores = dict.fromkeys(candidates)
+    if train_occurrences and occurrences:
+        models = TopicModel.fit_each(training, [replace(settings, n_topics=n_topics) for n_topics in candidates])
+        scores.update(zip(candidates, side_by_side(log_perplexity, models)))
     _, best = min(((score, n) for n, score in scores.items() if score is not None), default=(math.inf, 0))
     rows = pa.table({"n_topics": list(scores), "log_perplexity": list(scores.values())})
     return corpus.vocabulary.spark.createDataFrame(rows, "n_topics int, log_perplexity double").select(

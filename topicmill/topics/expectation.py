@@ -11,11 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.topics.arrays import flat_values, to_lists, to_matrix
 
+COUNT_COLUMNS = ["term_ids", "term_counts"]
+# Variational updates of a document's topic shares, unless a caller asks for another number.
+UPDATES_PER_DOCUMENT = 40
+
 # Documents are processed in blocks of about this many (entry, topic) cells, which fit a processor's cache.
 _BLOCK_CELLS = 1 << 18
 # Partial sums of up to this many cells in all are fetched as they are; more are first added by a shuffle.
@@ -52,7 +56,7 @@ class Block:
         for topic in range(phi.shape[1]):
             totals[:, topic] += np.bincount(self.term_ids.ravel(), amounts[:, :, topic].ravel(), len(phi))
 
-    def variational_gamma(self, phi: np.ndarray, prior: float, iterations: int) -> np.ndarray:
+    def variational_gamma(self, phi: np.ndarray, prior: float, iterations: int = UPDATES_PER_DOCUMENT) -> np.ndarray:
         """The Dirichlet parameters of each document's topic shares, refined from all ones."""
         term_weights = phi.take(self.term_ids, axis=0)
         gamma = np.ones((len(self.rows), phi.shape[1]))
@@ -77,6 +81,22 @@ def blocks(batch: pa.RecordBatch, n_topics: int) -> Iterator[Block]:
             yield Block(rows, term_ids[cells].astype(np.intp), np.where(is_entry, counts[cells], 0.0))
 
 
+def inferred_shares(
+    spark: SparkSession, weights: np.ndarray, prior: float, iterations: int = UPDATES_PER_DOCUMENT
+) -> Column:
+    """The topic shares of ``term_ids`` and ``term_counts`` under fixed topics, by variational updates."""
+    n_topics, phi = weights.shape[1], spark.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("array<double>")
+    def infer(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
+        gamma = np.ones((len(term_ids), n_topics))
+        for block in blocks(pa.record_batch([term_ids, term_counts], COUNT_COLUMNS), n_topics):
+            gamma[block.rows] = block.variational_gamma(phi.value, prior, iterations)
+        return to_lists(gamma / gamma.sum(axis=1, keepdims=True))
+
+    return infer(*COUNT_COLUMNS)
+
+
 def sum_term_amounts(
     vectors: DataFrame, shape: tuple[int, int], add_block: Callable[[np.ndarray, pa.RecordBatch, Block], None]
 ) -> np.ndarray:

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources import storage
-from topicmill.topics.arrays import to_matrix
 from topicmill.topics.expectation import Block, digamma, sum_term_amounts
 from topicmill.topics.matrix import TopicMatrix, check_matrix_size
+from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
-_UPDATES_PER_DOCUMENT = 40
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -57,12 +55,11 @@ class IncrementalModel:
     def _step(self, vectors: DataFrame, n_documents: int, n_occurrences: int) -> "IncrementalModel":
         """Move towards the topics that would fit if all documents seen so far were like this mini-batch."""
         settings, old = self.settings, self.matrix.amounts
-        document_prior = settings.document_prior or 1 / settings.n_topics
-        topic_prior = settings.topic_prior or 1 / settings.n_topics
+        document_prior, topic_prior = settings.priors
         phi = vectors.sparkSession.sparkContext.broadcast(np.exp(digamma(old) - digamma(old.sum(axis=0))))
 
         def add_block(totals: np.ndarray, _batch: pa.RecordBatch, block: Block) -> None:
-            gamma = block.variational_gamma(phi.value, document_prior, _UPDATES_PER_DOCUMENT)
+            gamma = block.variational_gamma(phi.value, document_prior)
             block.add_term_amounts(totals, np.exp(digamma(gamma)), phi.value)
 
         amounts = sum_term_amounts(vectors, old.shape, add_block)
@@ -75,17 +72,13 @@ class IncrementalModel:
         return replace(self, matrix=replace(self.matrix, amounts=old + step_size * (target - old)), progress=progress)
 
     def save(self, folder: str) -> None:
-        """Write the topics with their vocabulary, the settings and the progress into a new folder."""
-        self.matrix.wide_table().coalesce(1).write.parquet(f"{folder}/topics")
-        state = {"settings": asdict(self.settings), "progress": asdict(self.progress)}
-        storage.write_text(self.matrix.vocabulary.spark, f"{folder}/state.json", json.dumps(state))
+        """Write the progress, and the topics in the form that ``TopicModel.load`` reads for scoring."""
+        TopicModel(self.matrix, self.settings).save(folder)
+        storage.write_text(self.matrix.vocabulary.spark, f"{folder}/progress.json", json.dumps(asdict(self.progress)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "IncrementalModel":
         """Read what ``save`` wrote."""
-        state = json.loads(storage.read_text(spark, f"{folder}/state.json"))
-        settings = TopicSettings(**state["settings"])
-        rows = spark.read.parquet(f"{folder}/topics").toArrow().sort_by("term_id")
-        amounts = to_matrix(rows["amounts"]).reshape(-1, settings.n_topics)
-        matrix = TopicMatrix(Vocabulary(spark, rows.drop_columns("amounts")), amounts)
-        return cls(matrix, settings, Progress(**state["progress"]))
+        model = TopicModel.load(spark, folder)
+        progress = json.loads(storage.read_text(spark, f"{folder}/progress.json"))
+        return cls(model.matrix, model.settings, Progress(**progress))

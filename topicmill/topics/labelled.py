@@ -1,12 +1,10 @@
 """Topics that start from editors' labels: they have names and need no random start."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,14 +13,10 @@ from pyspark.sql import functions as F
 from topicmill.operators.corpus import Corpus
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources.storage import materialise
-from topicmill.topics.arrays import to_lists, to_matrix
-from topicmill.topics.expectation import Block, blocks, sum_term_amounts
+from topicmill.topics import em
+from topicmill.topics.expectation import COUNT_COLUMNS, inferred_shares
 from topicmill.topics.matrix import TopicMatrix, check_matrix_size, max_topics
 
-# Document weights are stored after this many iterations. In between a task recomputes them from the
-# earlier topic matrices, which costs less than writing the corpus out each time.
-_ITERATIONS_PER_CHECKPOINT = 5
-
 
 def _distinct_labels(vectors: DataFrame, label: str, vocabulary: Vocabulary) -> list[str]:
     found = vectors.select(label).dropna().distinct().take(max_topics(vocabulary) + 1)
@@ -34,40 +28,6 @@ def _label_array(labels: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(labels)), "array<string>")
 
 
-def _with_shares(vectors: DataFrame, kept: list[str], n_topics: int, weights_of: Callable[..., np.ndarray]) -> DataFrame:
-    """The ``kept`` columns and ``shares``: ``weights_of(batch, block)``, scaled to sum to 1 per document."""
-
-    def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = np.ones((batch.num_rows, n_topics))
-            for block in blocks(batch, n_topics):
-                weights[block.rows] = weights_of(batch, block)
-            yield batch.select(kept).append_column("shares", to_lists(weights / weights.sum(axis=1, keepdims=True)))
-
-    schema = vectors.select(*kept, F.lit(None).cast("array<double>").alias("shares")).schema
-    return vectors.mapInArrow(add_shares, schema)
-
-
-@dataclass(frozen=True)
-class _Replay:
-    """Expectation-maximisation steps since the document weights were last stored: one matrix each."""
-
-    matrices: tuple[Broadcast, ...]
-    document_smoothing: float
-
-    def theta(self, batch: pa.RecordBatch, block: Block, steps: int | None = None) -> np.ndarray:
-        if "shares" in batch.column_names:
-            theta = to_matrix(batch["shares"])[block.rows]
-        else:
-            theta = np.ones((len(block.rows), self.matrices[0].value.shape[1]))
-        for phi in self.matrices[:steps]:
-            theta = self.document_smoothing + block.document_amounts(theta, phi.value.take(block.term_ids, axis=0))
-        return theta
-
-    def add_last_step(self, totals: np.ndarray, batch: pa.RecordBatch, block: Block) -> None:
-        block.add_term_amounts(totals, self.theta(batch, block, steps=-1), self.matrices[-1].value)
-
-
 @dataclass(frozen=True, eq=False)
 class LabelledTopics:
     """One topic for each distinct value of the column ``label``; ``labels[topic]`` is its name."""
@@ -92,21 +52,10 @@ class LabelledTopics:
         self, corpus: Corpus, iterations: int = 10, document_smoothing: float = 5.0, term_smoothing: float = 0.1
     ) -> "LabelledTopics":
         """Improve the topics by expectation-maximisation on all documents, labelled or not."""
-        matrix = self.matrix
-        if not matrix.amounts.size:
+        if not self.matrix.amounts.size:
             return self
-        counts = ["term_ids", "term_counts"]
-        vectors = materialise(corpus.vectors.select(counts))
-        replay = _Replay((), document_smoothing)
-        for _ in range(iterations):
-            if len(replay.matrices) == _ITERATIONS_PER_CHECKPOINT:
-                vectors = materialise(_with_shares(vectors, counts, len(self.labels), replay.theta))
-                replay = _Replay((), document_smoothing)
-            phi = vectors.sparkSession.sparkContext.broadcast(matrix.weights)
-            replay = _Replay((*replay.matrices, phi), document_smoothing)
-            amounts = sum_term_amounts(vectors, matrix.amounts.shape, replay.add_last_step)
-            matrix = TopicMatrix(matrix.vocabulary, term_smoothing + amounts)
-        return LabelledTopics(self.label, self.labels, matrix)
+        vectors = materialise(corpus.vectors.select(COUNT_COLUMNS))
+        return replace(self, matrix=em.refine(self.matrix, vectors, iterations, document_smoothing, term_smoothing))
 
     def _name(self) -> Column:
         return F.get(_label_array(self.labels), F.col("topic")).alias(self.label)
@@ -117,14 +66,9 @@ class LabelledTopics:
 
     def infer_shares(self, vectors: DataFrame, key: str, prior: float = 0.1, iterations: int = 20) -> DataFrame:
         """``(key, label, topic_share)`` by variational updates, for every document with a vocabulary term."""
-        phi = vectors.sparkSession.sparkContext.broadcast(self.matrix.weights)
-
-        def gamma(_batch: pa.RecordBatch, block: Block) -> np.ndarray:
-            return block.variational_gamma(phi.value, prior, iterations)
-
-        usable = vectors.where((F.size("term_ids") > 0) & bool(self.labels)).select(key, "term_ids", "term_counts")
-        shares = _with_shares(usable, [key], len(self.labels), gamma)
-        cells = shares.select(key, F.posexplode("shares").alias("topic", "topic_share"))
+        shares = inferred_shares(vectors.sparkSession, self.matrix.weights, prior, iterations)
+        usable = vectors.where((F.size("term_ids") > 0) & bool(self.labels))
+        cells = usable.select(key, F.posexplode(shares).alias("topic", "topic_share"))
         return cells.select(key, self._name(), "topic_share")
 
 

@@ -4,16 +4,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary
-from topicmill.topics.arrays import to_lists
+from topicmill.topics.arrays import to_lists, to_matrix
 
 TOP_TERMS = 10
 # Every task gets a copy of the matrix: at most 128 MB.
 MAX_MATRIX_CELLS = 1 << 24
 
+_WIDE_SCHEMA = f"{VOCABULARY_SCHEMA}, amounts array<double>"
+
 
 def max_topics(vocabulary: Vocabulary) -> int:
     """The most topics that a model over this vocabulary may have."""
@@ -71,10 +73,21 @@ class TopicMatrix:
     def wide_table(self) -> DataFrame:
         """The vocabulary's table with each term's row of the matrix as the array ``amounts``."""
         rows = self.vocabulary.rows.append_column("amounts", to_lists(self.amounts))
-        return self.vocabulary.spark.createDataFrame(rows, f"{VOCABULARY_SCHEMA}, amounts array<double>")
+        return self.vocabulary.spark.createDataFrame(rows, _WIDE_SCHEMA)
 
     def long_table(self) -> DataFrame:
         """``(topic, term_id, term, weight)`` for every topic and term."""
         wide = TopicMatrix(self.vocabulary, self.weights).wide_table()
         cells = wide.select("term_id", "term", F.posexplode("amounts").alias("topic", "weight"))
         return cells.select("topic", "term_id", "term", "weight")
+
+    def write(self, location: str) -> None:
+        """Store ``wide_table`` as one Parquet file."""
+        self.wide_table().coalesce(1).write.parquet(location)
+
+    @classmethod
+    def read(cls, spark: SparkSession, location: str, n_topics: int) -> "TopicMatrix":
+        """Load what ``write`` stored."""
+        stored = Vocabulary.from_table(spark.read.schema(_WIDE_SCHEMA).parquet(location), MAX_MATRIX_CELLS // n_topics)
+        amounts = to_matrix(stored.rows["amounts"]).reshape(-1, n_topics)
+        return cls(Vocabulary(spark, stored.rows.drop_columns("amounts")), amounts)

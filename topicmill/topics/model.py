@@ -1,9 +1,10 @@
-"""Latent Dirichlet allocation with Spark ML: fit, score, save and load."""
+"""Latent Dirichlet allocation: fit, score, save and load."""
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import computed_once
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary
+from topicmill.operators.vocabulary import Vocabulary, vector_entries
+from topicmill.parallel import side_by_side
 from topicmill.sources import storage
+from topicmill.topics import em
+from topicmill.topics.expectation import inferred_shares
 from topicmill.topics.matrix import TopicMatrix, check_matrix_size
 from topicmill.topics.settings import TopicSettings
 
@@ -22,59 +26,67 @@ _MAX_DOCUMENTS_PER_TASK = 250_000
 
 
 def _in_fixed_layout(corpus: Corpus) -> DataFrame:
-    """The vectors in partitions and an order that depend on the documents alone.
+    """The vectors, stored in partitions and an order that depend on the documents alone.
 
-    Spark seeds its sampling by partition and row position, so this is what makes a seed repeat a fit.
-    Each task returns a whole topic matrix per iteration; their number therefore grows only with the
-    square root of the corpus until they are full.
+    Spark seeds its sampling by partition and row position, so this is what makes a seed repeat a fit,
+    even after the loss of an executor. Each task returns a whole topic matrix per iteration; their number
+    therefore grows only with the square root of the corpus until they are full.
     """
     n_tasks = math.ceil(max(math.sqrt(corpus.size) / 32, corpus.size / _MAX_DOCUMENTS_PER_TASK))
     vectors = corpus.vectors.select(F.xxhash64(*corpus.key).alias("place"), "features")
-    return vectors.repartition(n_tasks, "place").sortWithinPartitions("place", "features").select("features")
+    dealt = vectors.repartition(n_tasks, "place").sortWithinPartitions("place", "features")
+    return storage.materialise(dealt.select("features"))
 
 
-def _estimator(settings: TopicSettings, corpus_size: int) -> LDA:
-    lda = LDA(
+def _online_estimator(settings: TopicSettings, corpus_size: int) -> LDA:
+    document_prior, topic_prior = settings.priors
+    return LDA(
         k=settings.n_topics,
         maxIter=settings.iterations,
-        optimizer=settings.optimizer,
+        optimizer="online",
+        docConcentration=[document_prior],
+        topicConcentration=topic_prior,
+        optimizeDocConcentration=False,
         subsamplingRate=settings.batch_fraction(corpus_size),
         learningOffset=settings.learning_offset,
         learningDecay=settings.learning_decay,
-        optimizeDocConcentration=False,
         seed=settings.seed,
     )
-    if settings.document_prior is not None:
-        lda.setDocConcentration([settings.document_prior])
-    if settings.topic_prior is not None:
-        lda.setTopicConcentration(settings.topic_prior)
-    return lda
 
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A fitted model with its vocabulary and settings. ``lda`` is None if there was nothing to learn from."""
+    """Topics with the settings that they were learned under. ``lda`` is Spark ML's model after an online fit."""
 
-    vocabulary: Vocabulary
+    matrix: TopicMatrix
     settings: TopicSettings
-    lda: LocalLDAModel | None
+    lda: LocalLDAModel | None = None
 
     @classmethod
     def fit(cls, corpus: Corpus, settings: TopicSettings) -> "TopicModel":
         """Fit a model on all documents of the corpus."""
-        check_matrix_size(corpus.vocabulary, settings.n_topics)
-        if not (len(corpus.vocabulary) and corpus.size):
-            return cls(corpus.vocabulary, settings, None)
-        storage.shared_folder(corpus.vocabulary.spark)
-        lda = _estimator(settings, corpus.size).fit(_in_fixed_layout(corpus))
-        return cls(corpus.vocabulary, settings, lda.toLocal() if lda.isDistributed() else lda)
-
-    @cached_property
-    def matrix(self) -> TopicMatrix:
-        """The learned topics."""
-        if self.lda is None:
-            return TopicMatrix(self.vocabulary, np.ones((len(self.vocabulary), self.settings.n_topics)))
-        return TopicMatrix(self.vocabulary, self.lda.topicsMatrix().toArray())
+        return cls.fit_each(corpus, [settings])[0]
+
+    @classmethod
+    def fit_each(cls, corpus: Corpus, candidates: Sequence[TopicSettings]) -> list["TopicModel"]:
+        """Fit one model for each of the settings, side by side and on one stored copy of the vectors."""
+        vocabulary = corpus.vocabulary
+        check_matrix_size(vocabulary, max(settings.n_topics for settings in candidates))
+        if not (len(vocabulary) and corpus.size):
+            return [cls(TopicMatrix(vocabulary, np.ones((len(vocabulary), s.n_topics))), s) for s in candidates]
+        return side_by_side(partial(cls._fit, corpus, _in_fixed_layout(corpus)), candidates)
+
+    @classmethod
+    def _fit(cls, corpus: Corpus, vectors: DataFrame, settings: TopicSettings) -> "TopicModel":
+        if settings.optimizer == "em":
+            return cls(em.fit(corpus.vocabulary, vectors.select(*vector_entries()), settings), settings)
+        lda = _online_estimator(settings, corpus.size).fit(vectors)
+        return cls(TopicMatrix(corpus.vocabulary, lda.topicsMatrix().toArray()), settings, lda)
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        """The terms that the model knows."""
+        return self.matrix.vocabulary
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the topic shares, ``mixture``, and the first largest of them, ``top_topic``.
@@ -82,23 +94,26 @@ class TopicModel:
         Both are null for a document without vocabulary terms. A document's shares depend on it alone.
         """
         if self.lda is None:
-            scored = vectors.withColumn("mixture", F.lit(None).cast("array<double>"))
+            shares = inferred_shares(vectors.sparkSession, self.matrix.weights, self.settings.priors[0])
         else:
-            shares = F.when(F.size("term_ids") > 0, vector_to_array("topicDistribution"))
-            scored = self.lda.transform(vectors).withColumn("mixture", computed_once(shares)).drop("topicDistribution")
-        return scored.withColumn("top_topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))
+            vectors, shares = self.lda.transform(vectors), vector_to_array("topicDistribution")
+        scored = vectors.withColumn("mixture", computed_once(F.when(F.size("term_ids") > 0, shares)))
+        top_topic = F.array_position("mixture", F.array_max("mixture")) - 1
+        return scored.withColumn("top_topic", top_topic.cast("int")).drop("topicDistribution")
 
     def log_likelihood(self, vectors: DataFrame) -> float:
-        """The variational lower bound on the log-likelihood of the documents, given the topics.
+        """The variational lower bound on the log-likelihood of the documents, given the topics of an online fit.
 
         Spark's bound also holds a term for the topics themselves, which grows with their number and
         drowns a small held-out set. The bound of no documents is just that term, and is taken off.
         """
+        if self.lda is None:
+            raise ValueError("only an online fit has a variational bound")
         return self.lda.logLikelihood(vectors) - self.lda.logLikelihood(vectors.limit(0))
 
     def save(self, folder: str) -> None:
-        """Write the model, its vocabulary and its settings into a new folder."""
-        self.vocabulary.table().coalesce(1).write.parquet(f"{folder}/vocabulary")
+        """Write the table ``topics``, which includes the vocabulary, and the settings into a new folder."""
+        self.matrix.write(f"{folder}/topics")
         if self.lda is not None:
             self.lda.save(f"{folder}/lda")
         storage.write_text(self.vocabulary.spark, f"{folder}/settings.json", json.dumps(asdict(self.settings)))
@@ -107,6 +122,5 @@ class TopicModel:
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Read what ``save`` wrote."""
         settings = TopicSettings(**json.loads(storage.read_text(spark, f"{folder}/settings.json")))
-        vocabulary = Vocabulary.from_table(spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary"))
         lda = LocalLDAModel.load(f"{folder}/lda") if "lda" in storage.list_names(spark, folder) else None
-        return cls(vocabulary, settings, lda)
+        return cls(TopicMatrix.read(spark, f"{folder}/topics", settings.n_topics), settings, lda)

@@ -32,6 +32,15 @@ class TopicSettings:
             raise ValueError(f"the optimizer must be 'online' or 'em', not {self.optimizer!r}")
         if self.n_topics < 2 or self.iterations < 1:
             raise ValueError("a model needs at least two topics and one iteration")
+        if min(self.priors) <= (1 if self.optimizer == "em" else 0):
+            raise ValueError("priors must be above 0, and above 1 for the optimizer 'em'")
+
+    @property
+    def priors(self) -> tuple[float, float]:
+        """The document prior and the topic prior in effect."""
+        automatic = (50 / self.n_topics + 1, 1.1) if self.optimizer == "em" else (1 / self.n_topics,) * 2
+        given = (self.document_prior, self.topic_prior)
+        return tuple(default if prior is None else prior for prior, default in zip(given, automatic))
 
     def batch_fraction(self, corpus_size: int) -> float:
         """The share of a corpus in one mini-batch: 5% and one document, or ``min_batch_size`` documents."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.ranking import top_per_group
+from topicmill.sources.storage import materialise
 
 
 def typical_documents(scored: DataFrame, key: str, limit: int = 5) -> DataFrame:
@@ -22,3 +23,18 @@ def mean_shares(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.avg("share").alias("mean_share"),
         F.count_if(F.col("top_topic") == F.col("topic")).alias("n_dominant"),
     )
+
+
+def label_agreement(scored: DataFrame, label: str) -> DataFrame:
+    """Count the labelled documents by dominant ``topic`` and label.
+
+    ``share_of_topic`` says how purely the topic stands for the label, and ``share_of_label`` how much of
+    the label it covers. Documents without a label or a topic don't count.
+    """
+    known = scored.select(F.col("top_topic").alias("topic"), label).dropna()
+    cells = materialise(known.groupBy("topic", label).agg(F.count("*").alias("n_documents")))
+    rows, n_documents = cells, F.col("n_documents")
+    for key, name in (("topic", "share_of_topic"), (label, "share_of_label")):
+        totals = cells.groupBy(key).agg(F.sum(n_documents).alias("total"))
+        rows = rows.join(totals, key).withColumn(name, n_documents / F.col("total")).drop("total")
+    return rows.select("topic", label, n_documents, "share_of_topic", "share_of_label")
