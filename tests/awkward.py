@@ -61,7 +61,10 @@ def edit(rev_id, page_id, hours, text, delay=0.0, deletion=False):
 
 _PAGES = [
     ("Cats", "'''Cats''' chase [[mouse|mice]]s.\n== Food ==\n* fish &amp; milk\n{{cite|{{a}}}}[[Category:Pets]]"),
-    ("Mouse", "Mice fear [[cats]] and [[ Cats#Food |them]] [[cats|]].<ref>[http://x.example no]</ref>[[category: pets ]]"),
+    (
+        "Mouse",
+        "Mice fear [[cats]] and [[ Cats#Food |them]] [[cats|]].<ref>[http://x.example no]</ref>[[category: pets ]]",
+    ),
     ("mouse", "#REDIRECT [[Nowhere]]"),
     ("Empty", ""),
     ("Suppressed", None),

@@ -9,11 +9,20 @@ from tests import awkward
 from tests.support import DataFolder
 from topicmill.sources import storage
 
+# The tests run thousands of tiny jobs, so their time goes into building plans and compiling code.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")

@@ -44,4 +44,5 @@ def documents(data):
 
 
 def document_terms(data):
-    return [[term for term in stems.split(" ") if term and term not in data.stop_words] for *_, stems in documents(data)]
+    dropped = data.stop_words | {""}
+    return [[term for term in stems.split(" ") if term not in dropped] for *_, stems in documents(data)]

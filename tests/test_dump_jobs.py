@@ -54,6 +54,18 @@ def test_quarantine_names_file_and_reason(spark, awkward_data, tmp_path, output)
     }
 
 
+def test_all_of_xml_is_understood_and_nothing_else(spark, tmp_path, output):
+    # Made up for the test: legal and illegal ways to write a text, and misleading neighbours.
+    texts = ["a<![CDATA[<b>&]]>c", "a<!-- b -->c", "a<?b c?>d", "  ", "a\r\nb\rc&#13;", "null", "\x7f\x85"]
+    texts += ["\x01", "&#1;", "&#xD800;", "&nbsp;", "]]>", "\ufffe", "\uffff", "a</text><text>b"]
+    revisions = [f"<text>{text}</text>" for text in texts]
+    revisions += ["<comment>a & b</comment>", "<text a='1' a='2'/>", "<user><id>4</id><text>no</text></user>"]
+    records = [f"<page><title/><id>{n}</id><revision>{part}</revision></page>" for n, part in enumerate(revisions)]
+    file = {"file_name": "a.xml", "xml_text": "".join(records)}
+    dump = write_files(tmp_path / "dump", {"a.xml": file["xml_text"]})
+    assert_rows(dump_jobs.ingest(spark, dump, output), naive.pages([file]))
+
+
 def test_a_file_a_glob_and_a_compressed_file_can_be_read(spark, tmp_path):
     write_files(tmp_path, {"a.xml": awkward.record(1, "A", "x"), "b.xml": awkward.record(2, "B", "y")})
     (tmp_path / "c.xml.bz2").write_bytes(bz2.compress(awkward.record(3, "C", "z").encode()))
@@ -112,7 +124,8 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, data, dump, output, tm
     pages = wiki_pages(spark, data.path)
     scores = scoring.score_pages(pages, output, str(tmp_path / "scores"), data.lexicon)
     assert_mixtures(dicts(scores))
-    assert_rows(scores, tuples(scoring.score_wikitext(pages.repartition(3), model, data.lexicon).select(scores.columns)))
+    before_saving = scoring.score_wikitext(pages.repartition(3), model, data.lexicon)
+    assert_rows(scores, tuples(before_saving.select(scores.columns)))
 
     ids, expected = terms.term_ids(naive.document_terms(data)), []
     for page in data.rows("page_snapshot"):

@@ -2,26 +2,14 @@
 
 from importlib import resources
 
-import duckdb
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_matches_sql
 from topicmill import queries
-from topicmill.sources.tables import SCHEMAS, table_path
 
 NAMES = sorted(file.name.removesuffix(".sql") for file in (resources.files(queries) / "sql").iterdir())
 
 
-def assert_matches_sql(frame, sql, data):
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            database.read_parquet(table_path(data.path, table)).create_view(table)
-        expected = database.sql(sql).to_arrow_table()
-    assert frame.columns == expected.column_names
-    assert_rows(frame, (row.values() for row in expected.to_pylist()))
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_its_sql(spark, data, name):
     assert_matches_sql(queries.reports()[name](spark, data.path), queries.equivalent_sql(name), data)

@@ -68,7 +68,8 @@ FRAGMENTS = [
     *"{{ }} { } {| |} | [[ ]] [ ] [[File: [[:category: [http://x [//y < > <!-- --> <ref> </ref> <ref/>".split(),
     *"<math </MATH> <br <br> <br/> /> <b> '' ''' = == === ---- * # : ; & &amp; &#10; &#x41; &lt __A__".split(),
     *"a b7 9 .5 Word é 😀 #REDIRECT".split(),
-    *[" ", " ", "  ", "\n", "\n", "\n", "\n\n", "\r", "\t", "\f", "\x0b", "\x85", "\xa0", "\N{LINE SEPARATOR}", "x" * 50],
+    *[" ", " ", "  ", "\n", "\n", "\n", "\n\n", "\r", "\t", "\f", "\x0b", "\x85", "\xa0", "\N{LINE SEPARATOR}"],
+    "x" * 50,
 ]
 ALPHABETS = [
     FRAGMENTS,

@@ -29,7 +29,8 @@ def test_pages_with_text_leaves_a_view_for_sql(spark, data):
 
 
 def test_html_tags_strip(spark, data):
-    expected = [(row["page_id"], row["html"] and naive.html_text(row["html"], data.glyphs)) for row in data.rows("pages")]
+    rows = data.rows("pages")
+    expected = [(row["page_id"], row["html"] and naive.html_text(row["html"], data.glyphs)) for row in rows]
     assert_rows(markup.html_tags_strip(spark, data.path), expected)
 
 

@@ -143,3 +143,10 @@ def test_a_job_with_an_interval_keeps_running(spark, awkward_data, tmp_path, out
     finally:
         query.stop()
     assert_rows(feed_audit.read_feed_audit(spark, output), feeds.audit(awkward_data))
+
+
+def test_a_stream_does_not_start_on_the_output_of_a_batch_job(spark, tmp_path, output):
+    inbox = write_files(tmp_path / "inbox", {})
+    dump_jobs.ingest(spark, inbox, output)
+    with pytest.raises(ValueError, match="no stream checkpoint"):
+        feed_audit.start_feed_audit(runner.edit_stream(spark, inbox), output)

@@ -64,7 +64,8 @@ def test_mixtures_follow_the_subjects(data, scored):
         (doc_id, len(terms)) for doc_id, terms in known_terms(data).items()
     )
     subjects = {row["doc_id"]: row["subject"] for row in data.articles}
-    labelled = [(subjects[row["doc_id"]], row["top_topic"]) for row in scored if subjects[row["doc_id"]] and row["n_known"]]
+    pairs = [(subjects[row["doc_id"]], row["top_topic"]) for row in scored if row["n_known"]]
+    labelled = [pair for pair in pairs if pair[0]]
     if len(labelled) > 300:
         agree = grouped((a[0] == b[0], a[1] == b[1]) for a, b in combinations(labelled, 2))
         assert np.mean(agree[True]) > 1.5 * np.mean(agree[False])
@@ -185,7 +186,9 @@ def test_subject_topics_refinement(spark, data):
             theta[doc_id] = 5 + amounts.sum(axis=0)
             np.add.at(totals, occurrences, amounts)
         phi = totals / totals.sum(axis=0)
-    expected = [(name, term, float(phi[at, k])) for k, name in enumerate(subjects) for term, at in data.term_ids.items()]
+    expected = [
+        (name, term, float(phi[at, k])) for k, name in enumerate(subjects) for term, at in data.term_ids.items()
+    ]
     assert_rows(topics.subject_topics_refinement(spark, data.path), expected)
 
 

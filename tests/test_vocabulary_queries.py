@@ -88,7 +88,8 @@ def test_document_keywords(spark, data):
 def test_approx_distinct_terms(spark, data):
     groups = grouped((("subject", row["subject"]), row["terms"]) for row in data.articles)
     groups["all", None] = [row["terms"] for row in data.articles]
-    for scope, subject, n_documents, n_occurrences, estimate in tuples(vocabulary.approx_distinct_terms(spark, data.path)):
+    estimates = tuples(vocabulary.approx_distinct_terms(spark, data.path))
+    for scope, subject, n_documents, n_occurrences, estimate in estimates:
         documents = groups.pop((scope, subject))
         n_distinct = len(set().union(*documents))
         assert (n_documents, n_occurrences) == (len(documents), sum(map(len, documents)))

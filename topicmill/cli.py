@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -48,7 +49,7 @@ _ARGUMENTS = {
     "--learning-decay": {"type": float, "default": TopicSettings.learning_decay, "help": "default: %(default)s"},
     "--min-batch-size": {"type": int, "default": TopicSettings.min_batch_size, "help": "in documents"},
     "--seed": {"type": int, "default": TopicSettings.seed, "help": "default: %(default)s"},
-    "--interval": {"help": "keep running, with a batch every so often, such as '1 minute' (default: catch up and stop)"},
+    "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
 }
 _MODEL_OPTIONS = [f"--{field.name.replace('_', '-')}" for field in fields(TopicSettings)]
@@ -230,5 +231,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and other Spark settings come from ``spark-submit`` or Spark's defaults."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("topicmill").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"topicmill {args.command}").config("spark.ui.enabled", "false")
     args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)

@@ -1,13 +1,12 @@
 """Decoding of named entities and numeric character references."""
 
-import json
 import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import let
+from topicmill.functions.expressions import constant, let
 
 _ENTITY_NAME = re.compile(r"[A-Za-z][A-Za-z0-9]*")
 _BYTE_ORDER_MARK = "0000FEFF"
@@ -32,7 +31,7 @@ def decode_entities(text: Column, glyphs: Mapping[str, str]) -> Column:
     ``glyphs`` maps case-sensitive entity names to their characters. Output is never decoded again.
     """
     named = {name: glyph for name, glyph in glyphs.items() if _ENTITY_NAME.fullmatch(name)}
-    glyph_of = F.from_json(F.lit(json.dumps(named)), "map<string,string>")
+    glyph_of = constant(named, "map<string,string>")
 
     def decode_start(piece: Column, index: Column) -> Column:
         name, end = F.substring_index(piece, ";", 1), F.instr(piece, ";")

@@ -1,5 +1,6 @@
 """Building blocks shared by the text functions."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal. ``F.lit`` would make one call to the JVM per element, and untyped empty arrays."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def unchanged(value: Column) -> Column:
     """The rule that does nothing."""
     return value

@@ -108,9 +108,9 @@ _E_FOR_2 = f"{_apply(STEP_2, _MEASURE_OVER_0, adding='e')}|iti(?=lib{_MEASURE_OV
 
 # Quick tests that spare most words a sweep's full pattern. They affect speed only.
 _INFLECTIONS = ("s", "ed", "ing")
-_ENDINGS_FOR_E = [suffix for suffix, new in STEP_2.items() if new.endswith("e") and not suffix.startswith(new)]
+_ADDING_E = [suffix for suffix, new in STEP_2.items() if new.endswith("e") and not suffix.startswith(new)]
 _MAY_GAIN_I = _word_ending_in([*_INFLECTIONS, "y"]) + "(?=s?+(?:de|gni)?+y)"
-_MAY_GAIN_E = _word_ending_in([*_INFLECTIONS, *_ENDINGS_FOR_E]) + f"(?=(?:se?+)?+(?:de|gni|{_longest_of(_ENDINGS_FOR_E)}))"
+_MAY_GAIN_E = _word_ending_in([*_INFLECTIONS, *_ADDING_E]) + f"(?=(?:se?+)?+(?:de|gni|{_longest_of(_ADDING_E)}))"
 _MAY_LOSE_LETTERS = _word_ending_in([*_INFLECTIONS, *STEP_2, *STEP_3, *STEP_4, "e", "l"])
 
 _SWEEPS = (

@@ -28,8 +28,9 @@ def audit_files(file_names: DataFrame, parsed: DataFrame) -> DataFrame:
     kind = F.when(F.isnotnull("problem"), "bad").when(text.isNull(), "no_text").when(text == "", "empty_text")
     records = materialise(parsed.select("file_name", "page_id", kind.otherwise("with_text").alias("kind")))
 
-    ids = records.where("kind != 'bad'").groupBy("page_id").agg(F.count("*").alias("n"), F.min("file_name").alias("file"))
-    unique = ids.where("n = 1").selectExpr("file AS file_name", "'unique' AS kind")
+    good = records.where("kind != 'bad'")
+    ids = good.groupBy("page_id").agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
+    unique = ids.where("copies = 1").selectExpr("file_name", "'unique' AS kind")
     events = records.drop("page_id").unionByName(unique).unionByName(file_names, allowMissingColumns=True)
 
     count = {name: F.count_if(F.col("kind") == name) for name in ("bad", "no_text", "empty_text", "with_text")}

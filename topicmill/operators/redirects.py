@@ -59,6 +59,6 @@ def share_with_redirects(values: DataFrame, redirects: DataFrame) -> DataFrame:
 
     ``source_page_id`` names the page that a row's values come from.
     """
-    own = materialise(values).select("page_id", F.col("page_id").alias("source_page_id"), *values.drop("page_id").columns)
+    own = materialise(values).selectExpr("page_id AS source_page_id", "*")
     resolved = redirects.where("status = 'resolved'").selectExpr("page_id", "final_page_id AS source_page_id")
     return own.unionByName(resolved.join(own.drop("page_id"), "source_page_id"))

@@ -58,7 +58,8 @@ def term_changes(edits: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     texts = without_deleted_text(edits).select("rev_id", "text")
     cleaned = page_terms(texts, lexicon).select("rev_id", F.array_distinct("terms").alias("terms"))
-    terms = store_table(cleaned.dropDuplicates(["rev_id"]), "terms")
+    # Never broadcast: revisions resemble each other, so their size on disk says little about that in memory.
+    terms = store_table(cleaned.dropDuplicates(["rev_id"]), "terms").hint("merge")
     paired = linked.join(terms, "rev_id").join(terms.toDF("previous_rev_id", "before"), "previous_rev_id", "left")
 
     before = F.coalesce("before", F.array().cast("array<string>"))

@@ -20,22 +20,22 @@ def positioned_words(documents: DataFrame, key: str) -> DataFrame:
     return placed.withColumn("word_no", F.col("word_no") + 1)
 
 
+def _with_stem(counted_words: DataFrame) -> DataFrame:
+    return counted_words.withColumn("stem", computed_once(stem(F.col("word"))))
+
+
 def stem_dictionary(documents: DataFrame) -> DataFrame:
-    """``(word, stem, occurrences, doc_freq)`` for the prose in ``text``; each word is stemmed once."""
-    counted = term_frequencies(documents.select(computed_once(words(F.col("text"))).alias("terms")))
-    return counted.select(
-        F.col("term").alias("word"),
-        computed_once(stem(F.col("term"))).alias("stem"),
-        F.col("corpus_freq").alias("occurrences"),
-        "doc_freq",
-    )
+    """``(word, stem, occurrences)`` for the prose in ``text``; each word is stemmed once."""
+    uses = documents.select(F.explode(words(F.col("text"))).alias("word"))
+    return _with_stem(uses.groupBy("word").count()).selectExpr("word", "stem", "count AS occurrences")
 
 
-def stop_word_effects(dictionary: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def stop_word_effects(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Words whose fate depends on when stop words go: a stop word ``leaks``, or a content word is ``lost``."""
     word_listed, stem_listed = (F.col(name).isin(sorted(stop_words)) for name in ("word", "stem"))
     effect = F.when(word_listed, "leaks").otherwise("lost")
-    affected = dictionary.where(word_listed != stem_listed)
+    counted = term_frequencies(documents.select(computed_once(words(F.col("text"))).alias("terms")))
+    affected = _with_stem(counted.toDF("word", "occurrences", "doc_freq")).where(word_listed != stem_listed)
     return affected.select("word", "stem", effect.alias("effect"), "occurrences", "doc_freq")
 
 

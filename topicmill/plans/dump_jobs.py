@@ -27,6 +27,7 @@ _RECORD_SCHEMA = (
     "file_name string, block_start bigint, page_id bigint, ns int, title string, text string, "
     "problem string, record string"
 )
+_VECTOR_SCHEMA = "page_id bigint, title string, term_ids array<int>, term_counts array<bigint>"
 # Copies of a page share these only within one split of one file.
 _DOCUMENT_KEY = ("file_name", "block_start", "page_id")
 
@@ -72,7 +73,9 @@ def clean_documents(spark: SparkSession, dump: str, output: str, lexicon: Lexico
     return read_pages(spark, output)
 
 
-def corpus_summary(spark: SparkSession, dump: str, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def corpus_summary(
+    spark: SparkSession, dump: str, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE
+) -> DataFrame:
     """One row with the counts of ``summarise`` and the ``minibatch_fraction`` that a fit would use."""
     documents = document_terms(parse_records(read_records(spark, dump)), lexicon)
     summary = summarise(documents, vocabulary_size=vocabulary_size).drop("n_distinct_terms")
@@ -98,7 +101,13 @@ def count_vectors(
         corpus = _store_corpus(target, commit, dump, lexicon, vocabulary_size)
         target.write(commit, "vocabulary", corpus.vocabulary.table().coalesce(1))
         storage.write_text(spark, commit.path("summary.json"), json.dumps(_counts(corpus)))
-        return target.write(commit, "vectors", corpus.vectors.select("page_id", "title", "term_ids", "term_counts"))
+        target.write(commit, "vectors", corpus.vectors.select("page_id", "title", "term_ids", "term_counts"))
+    return read_vectors(spark, output)
+
+
+def read_vectors(spark: SparkSession, output: str) -> DataFrame:
+    """What ``count_vectors`` stored: ``(page_id, title, term_ids, term_counts)``."""
+    return Output(spark, output).read("vectors", _VECTOR_SCHEMA)
 
 
 @dataclass(frozen=True)

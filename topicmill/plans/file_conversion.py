@@ -30,4 +30,10 @@ def convert_folder(
     """Convert all page files below a folder; store them as the one table ``texts`` and return it."""
     target = Output(spark, output)
     with target.commit(full=True) as commit:
-        return target.write(commit, "texts", convert_files(read_wikitext_files(spark, folder), lexicon, wrap_column))
+        target.write(commit, "texts", convert_files(read_wikitext_files(spark, folder), lexicon, wrap_column))
+    return read_converted(spark, output)
+
+
+def read_converted(spark: SparkSession, output: str) -> DataFrame:
+    """What ``convert_folder`` stored."""
+    return Output(spark, output).read("texts", "file_path string, title string, output_path string, text string")

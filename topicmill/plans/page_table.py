@@ -39,5 +39,5 @@ def merge_edits(edits: DataFrame, output: str) -> None:
 
 
 def read_pages(spark: SparkSession, output: str) -> DataFrame:
-    """The existing pages. ``outcome`` says whether a page is ``kept`` from the snapshot, ``updated`` or ``inserted``."""
+    """The existing pages. Their ``outcome`` is ``kept`` from the snapshot, ``updated`` or ``inserted``."""
     return _table(spark, output).read().where("NOT is_deletion").drop("is_deletion")

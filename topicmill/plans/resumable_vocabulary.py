@@ -1,10 +1,12 @@
 """The vocabulary of a dump too large to risk in one go.
 
 Term and document counts add up over files. Each step converts some files and commits their counts
-together with their names, so a later run knows exactly which files are left.
+together with their names, so a later run knows exactly which files are left. Bad records are skipped;
+``dump_jobs.ingest`` lists them.
 """
 
 import json
+import logging
 from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,12 @@ from topicmill.sources.lexicon import Lexicon
 
 FILES_PER_STEP = 5000
 
+_log = logging.getLogger(__name__)
+
 
 def finished_files(spark: SparkSession, output: str) -> set[str]:
     """The paths of the files whose counts are committed."""
-    steps = Output(spark, f"{output}/steps").history()
+    steps = Output(spark, f"{output}/steps").current()
     return {path for step in steps for path in json.loads(storage.read_text(spark, step.path("files.json")))}
 
 
@@ -44,6 +48,7 @@ def count_pending_files(
     steps = Output(spark, f"{output}/steps")
     finished = finished_files(spark, output)
     pending = [path for path in list_files(spark, dump) if path not in finished]
+    _log.info("%d files are finished and %d are left", len(finished), len(pending))
     for files in islice(batched(pending, files_per_step), max_steps):
         documents = document_terms(parse_records(read_records(spark, dump, only=files)), lexicon)
         with steps.commit(full=False) as commit:

@@ -16,6 +16,6 @@ def save_vocabulary(documents: DataFrame, output: str, size: int = VOCABULARY_SI
 def load_vocabulary(spark: SparkSession, output: str) -> Vocabulary:
     """The newest vocabulary in the output of any job that stores one."""
     source = Output(spark, output)
-    if not source.history():
+    if not source.current():
         raise FileNotFoundError(f"no finished vocabulary in {output}")
     return Vocabulary.from_table(source.read_latest("vocabulary", VOCABULARY_SCHEMA))

@@ -10,6 +10,8 @@ from topicmill.sources.storage import store_table
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
+_SCORE_SCHEMA = "page_id bigint, n_known bigint, n_unknown bigint, mixture array<double>, top_topic int"
+
 
 def page_corpus(pages: DataFrame, lexicon: Lexicon) -> Corpus:
     """The documents among ``(page_id, text, ...)`` as count vectors. The wikitext is converted once."""
@@ -32,6 +34,11 @@ def latest_model_folder(spark: SparkSession, output: str) -> str:
     return commits[-1].path("model")
 
 
+def load_model(spark: SparkSession, output: str) -> TopicModel:
+    """The newest model in ``output``."""
+    return TopicModel.load(spark, latest_model_folder(spark, output))
+
+
 def score_wikitext(pages: DataFrame, model: TopicModel, lexicon: Lexicon) -> DataFrame:
     """The documents among a batch or stream of pages, with their count vectors and topic shares."""
     return model.score(model.vocabulary.vectorise(document_terms(pages, lexicon)))
@@ -40,7 +47,12 @@ def score_wikitext(pages: DataFrame, model: TopicModel, lexicon: Lexicon) -> Dat
 def score_pages(pages: DataFrame, model_output: str, output: str, lexicon: Lexicon) -> DataFrame:
     """Give pages their topic shares under a saved model; store them as the table ``scores`` and return it."""
     target = Output(pages.sparkSession, output)
-    model = TopicModel.load(target.spark, latest_model_folder(target.spark, model_output))
-    scored = score_wikitext(pages, model, lexicon)
+    scored = score_wikitext(pages, load_model(target.spark, model_output), lexicon)
     with target.commit(full=True) as commit:
-        return target.write(commit, "scores", scored.select("page_id", "n_known", "n_unknown", "mixture", "top_topic"))
+        target.write(commit, "scores", scored.select("page_id", "n_known", "n_unknown", "mixture", "top_topic"))
+    return read_scores(target.spark, output)
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """What ``score_pages`` stored: ``(page_id, n_known, n_unknown, mixture, top_topic)``."""
+    return Output(spark, output).read("scores", _SCORE_SCHEMA)

@@ -19,6 +19,7 @@ from topicmill.operators.vocabulary import (
 )
 from topicmill.sources.commits import KeyedTable, Output
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.storage import deal_out
 
 _PAGE_SCHEMA = "page_id bigint, edited_at timestamp, rev_id bigint, terms array<string>"
 
@@ -56,7 +57,7 @@ class TermCountStore:
         pages, totals = self._pages.read(), self._totals.read()
         winners = winning_edits(without_deleted_text(edits), pages.drop("terms"))
         with self._output.commit(full=self._output.is_due_for_compaction()) as commit:
-            new_pages = self._pages.upsert(commit, self._with_terms(winners))
+            new_pages = self._pages.upsert(commit, self._with_terms(deal_out(winners)))
             outdated = term_frequencies(pages.join(new_pages, "page_id", "left_semi"))
             taken_off = outdated.selectExpr("term", "-corpus_freq AS corpus_freq", "-doc_freq AS doc_freq")
             changes = add_frequencies(term_frequencies(new_pages).unionByName(taken_off))
@@ -70,7 +71,9 @@ def _apply_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """The new totals of just those terms whose counts move."""
     moved = changes.where("corpus_freq != 0 OR doc_freq != 0")
     joined = moved.join(totals.toDF("term", "old_corpus_freq", "old_doc_freq"), "term", "left").fillna(0)
-    return joined.selectExpr("term", "old_corpus_freq + corpus_freq AS corpus_freq", "old_doc_freq + doc_freq AS doc_freq")
+    return joined.selectExpr(
+        "term", "old_corpus_freq + corpus_freq AS corpus_freq", "old_doc_freq + doc_freq AS doc_freq"
+    )
 
 
 def refresh_and_compare(store: TermCountStore, edits: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def term_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot's term counts, refresh them from the feed and show how counts and ids move."""
     store = TermCountStore(spark, work_folder(spark, "term-counts"), read_lexicon(spark, data_dir))
     store.load_snapshot(read_texts(spark, data_dir, "page_snapshot"))
-    return refresh_and_compare(store, read_texts(spark, data_dir, "page_revisions"))
+    return refresh_and_compare(store, flatten_revision(read_table(spark, data_dir, "page_revisions")))
 
 
 def revision_term_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from topicmill.topics.neighbours import related_documents
 from topicmill.topics.sampling import draw_minibatches
 from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
-# Every n-th document id is held out of training, to judge a model by.
+# Every n-th document id is held out of training, to measure a model on.
 TOPIC_HOLDOUT = 10
 CLASSIFIER_HOLDOUT = 5
 
@@ -90,7 +90,8 @@ def topic_monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics' shares of the articles created in each UTC month, under one model."""
     _, scored = _fit_and_score(spark, data_dir, "created_at")
     month = F.trunc(utc_date(F.col("created_at")), "month")
-    return summaries.mean_shares(scored.where("created_at IS NOT NULL").withColumn("month_start", month), ["month_start"])
+    dated = scored.where("created_at IS NOT NULL").withColumn("month_start", month)
+    return summaries.mean_shares(dated, ["month_start"])
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A subject for each unlabelled article, and for held-out ones to judge the proposals by."""
+    """A subject for each unlabelled article, and for held-out ones to measure the accuracy on."""
     is_training = F.col("doc_id") % CLASSIFIER_HOLDOUT != 0
     predictions = predict_labels(article_corpus(spark, data_dir, "subject"), "subject", is_training)
     role = F.when(F.isnull("subject"), "unlabelled").otherwise("heldout").alias("doc_role")

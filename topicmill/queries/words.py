@@ -48,8 +48,7 @@ def distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_word_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop words that stemming lets through and the content words it loses, to tune the stop list."""
-    dictionary = term_statistics.stem_dictionary(articles(spark, data_dir))
-    return term_statistics.stop_word_effects(dictionary, read_stop_words(spark, data_dir))
+    return term_statistics.stop_word_effects(articles(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def stem_display_forms(spark: SparkSession, data_dir: str) -> DataFrame:

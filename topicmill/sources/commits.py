@@ -10,6 +10,7 @@ A run that dies leaves no marker, so readers keep seeing the output before it. N
 deleted, which makes this safe on object stores. An output has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from topicmill.sources import storage
 # A keyed table is written in full again after this many commits of changes.
 CHANGES_BEFORE_COMPACTION = 10
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,18 +52,21 @@ class Output:
         number, _, kind = name.split("-")
         return Commit(int(number), kind == "full", f"{self.root}/{name}")
 
-    def history(self) -> list[Commit]:
-        """All finished commits, oldest first."""
-        return [self._named(name) for name in storage.list_names(self.spark, f"{self.root}/_commits")]
+    def _newest_first(self) -> Iterator[Commit]:
+        return map(self._named, storage.names_descending(self.spark, f"{self.root}/_commits"))
 
     def current(self) -> list[Commit]:
-        """The commits that count: the last full one and all after it. Older folders may be deleted."""
-        commits = self.history()
-        return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
+        """The commits that count, oldest first: the last full one and all after it. Older ones may be deleted."""
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.is_full:
+                break
+        return commits[::-1]
 
     def last_number(self) -> int:
         """The number of the newest commit, or -1 before the first."""
-        return max((commit.number for commit in self.history()), default=-1)
+        return next((commit.number for commit in self._newest_first()), -1)
 
     def is_due_for_compaction(self) -> bool:
         """Whether the next commit of keyed tables should be a full one."""
@@ -68,11 +74,18 @@ class Output:
 
     @contextmanager
     def commit(self, full: bool, number: int | None = None) -> Iterator[Commit]:
-        """Give a new folder to write into; it counts once the block ends without an error."""
-        number = self.last_number() + 1 if number is None else number
+        """Give a new folder to write into; it counts once the block ends without an error.
+
+        It is refused if another writer committed meanwhile, because it may rest on outdated tables.
+        """
+        last_number = self.last_number()
+        number = last_number + 1 if number is None else number
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{'full' if full else 'part'}"
         yield self._named(name)
+        if self.last_number() != last_number:
+            raise RuntimeError(f"another job wrote to {self.root} while this one ran; run it again")
         storage.write_text(self.spark, f"{self.root}/_commits/{name}", "")
+        _log.info("committed %s/%s", self.root, name)
 
     def read(self, table: str, schema: str, commits: Iterable[Commit] | None = None) -> DataFrame:
         """A table's rows in the given commits, by default in all that count."""

@@ -2,17 +2,17 @@
 
 A record starts at each ``<page>`` and ends with the next ``</page>``, unless another ``<page>`` or the
 end of the file cuts it short. Records are cut out as text before any is parsed, so a damaged one
-never takes its neighbours with it.
+never takes its neighbours with it. The export format has no other element whose name starts with
+``page``; in a file that does, such a tag cuts its record short too, and the record is quarantined.
 """
 
-import json
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import computed_once, percent_decode, uri_path
+from topicmill.functions.expressions import computed_once, constant, percent_decode, uri_path
 from topicmill.sources import storage
 
 ROW_TAG = "page"
@@ -60,7 +60,7 @@ def read_records(spark: SparkSession, location: str, only: Sequence[str] | None
     """The records of a file, folder or glob. With ``only``, paths from ``list_files``, no other file is opened."""
     lines = spark.read.options(**TEXT_OPTIONS).text(location)
     if only is not None:
-        wanted = F.from_json(F.lit(json.dumps(list(only))), "array<string>")
+        wanted = constant(list(only), "array<string>")
         lines = lines.where(F.array_contains(wanted, uri_path(F.col("_metadata.file_path"))))
     return storage.spread(records_of_lines(lines), location)
 
@@ -83,9 +83,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     record, page = F.col("record"), F.col("page")
     parsed = F.from_xml(record, f"{PAGE_SCHEMA}, _malformed string", _XML_OPTIONS)
     page_id = _integer(page["id"], "bigint")
+    # XML forbids these two characters, but Spark's parser lets them through.
+    has_noncharacter = record.contains("\ufffe") | record.contains("\uffff")
     problem = (
         F.when(~record.endswith(_END), "cut short")
-        .when(page.isNull() | page["_malformed"].isNotNull(), "malformed XML")
+        .when(page.isNull() | page["_malformed"].isNotNull() | has_noncharacter, "malformed XML")
         .when(page["title"].isNull(), "no title")
         .when(page["id"].isNull(), "no id")
         .when(page_id.isNull(), "invalid id")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,10 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, path = hadoop_path(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, from last to first. Each is fetched from the JVM only when asked for."""
+    file_system, pattern = hadoop_path(spark, f"{folder}/*")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern) or []))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
@@ -66,6 +65,15 @@ def spread(rows: DataFrame, location: str) -> DataFrame:
     return rows.repartition(min(cores, 1 + size // _SMALLEST_TASK_BYTES))
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Deal texts that come out of a shuffle evenly to all shuffle partitions, ahead of their conversion.
+
+    Adaptive execution merges partitions by their size in bytes, which leaves too few tasks for work that
+    costs a hundred times as much as reading them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach: ``spark.checkpoint.dir``.
 

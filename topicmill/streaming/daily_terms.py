@@ -1,15 +1,13 @@
 """What is being edited: each day's terms that occur in the most edited pages.
 
 Counting distinct pages needs a memory of every (day, page, term). That is as large as the feed itself,
-so it is kept in tables and not in the state store. Each batch commits four:
+so it is kept in tables and not in the state store. Each batch commits three:
 
 * ``edits``: the terms of its revisions that no earlier batch had,
-* ``uses``: these counted by day, page and term, marked where they are the page's first that day,
-* ``counts``: what they add to each day's totals,
+* ``counts``: what they add to each day's totals, where a page adds only terms that are new to it that day,
 * ``top``: the corrected ranking of the days it touched.
 
-Every shuffle is keyed by revision or term and follows a partial aggregation, so neither a much-edited
-page nor a much-repeated revision ends up in one task.
+A batch reads earlier ones only for the range of days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,25 +21,28 @@ from topicmill.sources.commits import Commit, Output
 from topicmill.sources.lexicon import Lexicon
 from topicmill.streaming.runner import start_committing
 
-_USE = ["edit_day", "page_id", "term"]
-# The columns that later batches read again.
-_SCHEMAS = {
-    "edits": "edit_day date, rev_id bigint",
-    "uses": "edit_day date, page_id bigint, term string, n_pages bigint",
-    "counts": "edit_day date, term string, n_pages bigint, occurrences bigint",
-    "top": "edit_day date, term_rank int, term string, n_pages bigint, occurrences bigint, batch_no bigint",
-}
+_EDIT_SCHEMA = "rev_id bigint, edit_day date, page_id bigint, terms array<string>"
+_COUNT_SCHEMA = "edit_day date, term string, n_pages bigint, occurrences bigint"
+_TOP_SCHEMA = "edit_day date, term_rank int, term string, n_pages bigint, occurrences bigint, batch_no bigint"
 
 
-def _uses(edits: DataFrame, earlier_uses: DataFrame) -> DataFrame:
-    """``occurrences`` per day, page and term; ``n_pages`` is 0 if that page was counted before, else 1."""
-    counted = edits.withColumn("term", F.explode("terms")).groupBy(_USE).agg(F.count("*").alias("occurrences"))
-    known = earlier_uses.where("n_pages = 1").withColumn("n_pages", F.lit(0).cast("bigint"))
-    return counted.join(known, _USE, "left").fillna(1, "n_pages")
+def _added_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    same_pages = earlier.join(new, ["edit_day", "page_id"], "left_semi").withColumn("terms", F.array_distinct("terms"))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(same_pages.withColumn("is_new", F.lit(False)))
+    uses = both.select("edit_day", "page_id", "is_new", F.explode("terms").alias("term"))
+    per_page = uses.groupBy("edit_day", "page_id", "term").agg(
+        F.count_if("is_new").alias("occurrences"), F.bool_and("is_new").alias("is_first")
+    )
+    return (
+        per_page.where("occurrences > 0")
+        .groupBy("edit_day", "term")
+        .agg(F.count_if("is_first").alias("n_pages"), F.sum("occurrences").alias("occurrences"))
+    )
 
 
-def _daily_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("edit_day", "term").agg(*(F.sum(name).alias(name) for name in ("n_pages", "occurrences")))
+def _rank_days(counts: DataFrame, limit: int) -> DataFrame:
+    totals = counts.groupBy("edit_day", "term").agg(*(F.sum(name).alias(name) for name in ("n_pages", "occurrences")))
+    return top_per_group(totals, ["edit_day"], [F.desc("n_pages"), F.desc("occurrences"), "term"], limit, "term_rank")
 
 
 def start_daily_top_terms(
@@ -52,18 +53,14 @@ def start_daily_top_terms(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         first_day, last_day = batch.agg(F.min("edit_day"), F.max("edit_day")).first()
+        is_touched = F.col("edit_day").between(F.lit(first_day), F.lit(last_day))
+        earlier = target.read("edits", _EDIT_SCHEMA).where(is_touched)
 
-        def earlier(table: str) -> DataFrame:
-            return target.read(table, _SCHEMAS[table]).where(F.col("edit_day").between(first_day, last_day))
-
+        # Unlike on the stream, this drops copies within each task first, so a flood of them is never shuffled.
         revisions = document_terms(batch, lexicon).dropDuplicates(["rev_id"])
-        new = target.write(commit, "edits", revisions.join(earlier("edits"), "rev_id", "left_anti"))
-        uses = target.write(commit, "uses", _uses(new, earlier("uses")))
-        added = target.write(commit, "counts", _daily_totals(uses))
-
-        totals = _daily_totals(earlier("counts").unionByName(added))
-        order = [F.desc("n_pages"), F.desc("occurrences"), "term"]
-        top = top_per_group(totals, ["edit_day"], order, limit, "term_rank")
+        new = target.write(commit, "edits", revisions.join(earlier, "rev_id", "left_anti"))
+        added = target.write(commit, "counts", _added_counts(new, earlier))
+        top = _rank_days(target.read("counts", _COUNT_SCHEMA).where(is_touched).unionByName(added), limit)
         target.write(commit, "top", top.withColumn("batch_no", F.lit(commit.number).cast("bigint")))
 
     edit_day = utc_date(F.col("edited_at")).alias("edit_day")
@@ -73,6 +70,6 @@ def start_daily_top_terms(
 
 def read_daily_top_terms(spark: SparkSession, output: str) -> DataFrame:
     """The newest ranking of every day: ``(edit_day, term_rank, term, n_pages, occurrences)``."""
-    rankings = Output(spark, output).read("top", _SCHEMAS["top"])
+    rankings = Output(spark, output).read("top", _TOP_SCHEMA)
     age = F.rank().over(Window.partitionBy("edit_day").orderBy(F.desc("batch_no")))
     return rankings.withColumn("age", age).where("age = 1").drop("age", "batch_no")

@@ -9,10 +9,13 @@ from topicmill.operators.revisions import VERSION, winning_edits, without_delete
 from topicmill.plans.dump_jobs import clean_records, store_records
 from topicmill.sources.commits import KeyedTable, Output
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.storage import deal_out
 from topicmill.streaming.runner import start_committing, start_upserting
 
 
-def start_dump_cleaning(records: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None) -> StreamingQuery:
+def start_dump_cleaning(
+    records: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None
+) -> StreamingQuery:
     """Append the documents and bad records of arriving dump files.
 
     Read them with ``read_pages`` and ``read_quarantine`` of ``topicmill.plans.dump_jobs``.
@@ -28,7 +31,9 @@ def _latest_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(Output(spark, output), "documents", "page_id", schema)
 
 
-def start_latest_documents(edits: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None) -> StreamingQuery:
+def start_latest_documents(
+    edits: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None
+) -> StreamingQuery:
     """Keep the stems of each page's newest revision.
 
     Only an edit that beats the stored one is converted. Pages that are no documents keep a hidden row,
@@ -38,7 +43,7 @@ def start_latest_documents(edits: DataFrame, output: str, lexicon: Lexicon, inte
 
     def changes_of(batch: DataFrame) -> DataFrame:
         winners = winning_edits(batch, table.read().select("page_id", *VERSION))
-        return stem_pages(winners.select("page_id", "rev_id", "title", "edited_at", "text"), lexicon)
+        return stem_pages(deal_out(winners.select("page_id", "rev_id", "title", "edited_at", "text")), lexicon)
 
     return start_upserting(without_deleted_text(edits), table, interval, changes_of)
 

@@ -5,10 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from topicmill.sources import storage
 from topicmill.sources.commits import Commit, KeyedTable, Output
 from topicmill.sources.dumps import TEXT_OPTIONS, records_of_lines
 from topicmill.sources.tables import SCHEMAS, flatten_revision
 
+_CHECKPOINT = "_checkpoint"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -32,7 +35,7 @@ def article_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def checkpointed_writer(rows: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     """A stream writer whose checkpoint lies inside the output, so that the two cannot be parted."""
-    writer = rows.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
+    writer = rows.writeStream.option("checkpointLocation", f"{output}/{_CHECKPOINT}")
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
@@ -48,6 +51,8 @@ def start_committing(
     After a crash Spark repeats the last batch. If that has its commit already, it is only run through,
     because stateful operators rebuild their state as their rows are read.
     """
+    if output.last_number() >= 0 and _CHECKPOINT not in storage.names_descending(output.spark, output.root):
+        raise ValueError(f"{output.root} has results but no stream checkpoint; its first batches would be skipped")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= output.last_number():

@@ -40,13 +40,17 @@ def _register(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(Output(spark, output), "terms", "term", schema)
 
 
-def start_term_register(documents: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None) -> StreamingQuery:
+def start_term_register(
+    documents: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None
+) -> StreamingQuery:
     """Record the oldest dated document that holds each term. One that arrives late corrects the entry."""
     dated = prose_terms(documents.where("created_at IS NOT NULL"), lexicon)
     uses = dated.select("created_at", "doc_id", F.explode(F.array_distinct("terms")).alias("term"))
     first = F.min(F.struct("created_at", "doc_id"))
     entries = uses.groupBy("term").agg(
-        first["created_at"].alias("first_seen_at"), first["doc_id"].alias("first_doc_id"), F.count("*").alias("doc_freq")
+        first["created_at"].alias("first_seen_at"),
+        first["doc_id"].alias("first_doc_id"),
+        F.count("*").alias("doc_freq"),
     )
     return start_upserting(entries, _register(documents.sparkSession, output), interval)
 

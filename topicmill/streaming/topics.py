@@ -22,10 +22,10 @@ _SCORE_SCHEMA = "rev_id bigint, page_id bigint, n_known bigint, mixture array<do
 def _pinned_model(spark: SparkSession, model_output: str, output: str) -> TopicModel:
     """The model that was the newest when the stream first started; refits must not change topic numbers."""
     pin = Output(spark, f"{output}/_model")
-    if not pin.history():
+    if not pin.current():
         with pin.commit(full=True) as commit:
             storage.write_text(spark, commit.path("folder.txt"), latest_model_folder(spark, model_output))
-    return TopicModel.load(spark, storage.read_text(spark, pin.history()[0].path("folder.txt")))
+    return TopicModel.load(spark, storage.read_text(spark, pin.current()[0].path("folder.txt")))
 
 
 def start_edit_scoring(

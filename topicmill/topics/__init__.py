@@ -1,4 +1,4 @@
-"""Topic models: fitting, scoring, judging and using them.
+"""Topic models: fitting, scoring, assessing and using them.
 
 Online fits and their scoring are Spark ML's. It has no way to continue a fit or to start from given
 topics, so for these, and for full-batch fits, the same updates run as NumPy inside Spark tasks.

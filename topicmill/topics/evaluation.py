@@ -1,76 +1,80 @@
-"""Judging topics: do their terms belong together, do they come back, and how many should there be."""
+"""Assessing topics: do their terms belong together, do they come back, and how many should there be."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from topicmill.functions.expressions import constant
 from topicmill.operators.corpus import Corpus
 from topicmill.parallel import side_by_side
 from topicmill.topics.matrix import TOP_TERMS, TopicMatrix
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
+_COMPARISON_SCHEMA = (
+    "n_topics int, n_train bigint, n_heldout bigint, heldout_occurrences bigint, log_perplexity double, is_best boolean"
+)
+
+
+def _small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of one row per topic or model. By way of Arrow, reading it starts no Python workers."""
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(names)}), schema)
+
 
 def topic_labels(matrix: TopicMatrix, limit: int = TOP_TERMS) -> DataFrame:
     """Per topic its ``top_terms``, and as ``n_exclusive`` how many of them no other topic lists."""
     lists = matrix.top_term_lists(limit)
     n_exclusive = [sum(sum(term in other for other in lists) == 1 for term in terms) for terms in lists]
-    rows = pa.table({"topic": range(len(lists)), "top_terms": lists, "n_exclusive": n_exclusive})
-    return matrix.vocabulary.spark.createDataFrame(rows, "topic int, top_terms array<string>, n_exclusive int")
+    rows = list(zip(range(len(lists)), lists, n_exclusive))
+    return _small_table(matrix.vocabulary.spark, rows, "topic int, top_terms array<string>, n_exclusive int")
 
 
 def coherence(matrix: TopicMatrix, corpus: Corpus, limit: int = TOP_TERMS) -> DataFrame:
     """The coherence of Mimno et al. (2011): how often a topic's top terms share a document.
 
-    It adds ``ln((D(a, b) + 1) / D(a))`` over all terms a listed before b, where D counts documents. A
-    document is reduced to one bit mask per topic, of the listed terms that it holds. There are few
-    distinct masks, and all pair counts follow from theirs.
+    It adds ``ln((D(a, b) + 1) / D(a))`` over all terms a listed before b, where D counts documents.
+    Documents are first counted by which of a topic's listed terms they hold. There are few such subsets,
+    and all pair counts follow from theirs.
     """
-    term_ids = matrix.top_term_ids(limit)
-    n_listed = term_ids.shape[1]
+    term_ids = matrix.top_term_ids(limit).tolist()
+    lists = constant(term_ids, "array<array<int>>")
+    listed_pairs = constant([list(combinations(listed, 2)) for listed in term_ids], "array<array<array<int>>>")
 
-    def mask(listed: Column) -> Column:
-        return F.aggregate(
-            F.reverse(listed),
-            F.lit(0).cast("bigint"),
-            lambda bits, term_id: 2 * bits + F.array_contains("held", term_id).cast("bigint"),
-        )
+    documents = corpus.vectors.select(F.array_intersect("term_ids", F.flatten(lists)).alias("term_ids"))
+    held = F.transform(lists, lambda listed: F.array_intersect(listed, "term_ids"))
+    subsets = documents.select(F.posexplode(held).alias("topic", "held")).groupBy("topic", "held").count()
 
-    lists = F.from_json(F.lit(str(term_ids.tolist())), "array<array<int>>")
-    held = corpus.vectors.select(F.array_intersect("term_ids", F.flatten(lists)).alias("held"))
-    masks = held.select(F.posexplode(F.transform(lists, mask)).alias("topic", "mask")).groupBy("topic", "mask").count()
+    has_first, has_second = (F.array_contains("held", F.col("pair")[side]) for side in (0, 1))
+    n_first = F.sum(F.when(has_first, F.col("count")))
+    n_both = F.sum(F.when(has_first & has_second, F.col("count")).otherwise(0))
+    pairs = subsets.withColumn("pair", F.explode(listed_pairs[F.col("topic")]))
+    scores = pairs.groupBy("topic", "pair").agg(F.log((n_both + 1) / n_first).alias("score"))
 
-    places = str([[1 << a, 1 << a | 1 << b] for a in range(n_listed) for b in range(a + 1, n_listed)])
-    first, both = F.col("pair")[0], F.col("pair")[1]
+    # Decimals add up to the same total in any order, which makes the result repeat to the last bit.
+    totals = scores.groupBy("topic").agg(F.sum(F.col("score").cast("decimal(24,18)")).cast("double").alias("coherence"))
+    described = topic_labels(matrix, limit).join(totals, "topic", "left").fillna(0.0, "coherence")
+    return described.select("topic", "top_terms", "coherence", "n_exclusive")
 
-    def documents_with(bits: Column) -> Column:
-        return F.sum(F.when(F.col("mask").bitwiseAND(bits) == bits, F.col("count")).otherwise(0))
 
-    pairs = masks.withColumn("pair", F.explode(F.from_json(F.lit(places), "array<array<bigint>>")))
-    scores = pairs.groupBy("topic", "pair").agg(F.log((documents_with(both) + 1) / documents_with(first)).alias("score"))
-    sums = scores.groupBy("topic").agg(F.sort_array(F.collect_list("score")).alias("scores"))
-    total = F.coalesce(F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score), F.lit(0.0))
-    described = topic_labels(matrix, limit).join(sums, "topic", "left")
-    return described.select("topic", "top_terms", total.alias("coherence"), "n_exclusive")
+def _best_matches(run_no: int, own: list[list[str]], others: list[list[str]]) -> Iterator[tuple]:
+    for topic, terms in enumerate(own):
+        overlaps = [len(set(terms) & set(other)) / len(set(terms) | set(other)) for other in others]
+        yield run_no, topic, terms, overlaps.index(max(overlaps)), max(overlaps)
 
 
 def seed_stability(corpus: Corpus, settings: TopicSettings, seeds: tuple[int, int] = (1, 2)) -> DataFrame:
     """Fit twice and match each topic with the other run's topic whose top terms overlap most with its own."""
     models = TopicModel.fit_each(corpus, [replace(settings, seed=seed) for seed in seeds])
-    runs = [model.matrix.top_term_lists() for model in models]
-    columns = {name: [] for name in ("run_no", "topic", "top_terms", "matched_topic", "overlap")}
-    for run_no, own, others in ((1, *runs), (2, *reversed(runs))):
-        for topic, terms in enumerate(own):
-            overlaps = [len(set(terms) & set(other)) / len(set(terms) | set(other)) for other in others]
-            row = (run_no, topic, terms, overlaps.index(max(overlaps)), max(overlaps))
-            for column, value in zip(columns.values(), row):
-                column.append(value)
+    first, second = (model.matrix.top_term_lists() for model in models)
+    rows = [*_best_matches(1, first, second), *_best_matches(2, second, first)]
     schema = "run_no int, topic int, top_terms array<string>, matched_topic int, overlap double"
-    return corpus.vocabulary.spark.createDataFrame(pa.table(columns), schema)
+    return _small_table(corpus.vocabulary.spark, rows, schema)
 
 
 def compare_topic_counts(
@@ -85,17 +89,10 @@ def compare_topic_counts(
     def log_perplexity(model: TopicModel) -> float:
         return max(0.0, -model.log_likelihood(corpus.vectors.where(is_heldout)) / occurrences)
 
-    scores = dict.fromkeys(candidates)
+    scores, best = dict.fromkeys(candidates), None
     if train_occurrences and occurrences:
         models = TopicModel.fit_each(training, [replace(settings, n_topics=n_topics) for n_topics in candidates])
         scores.update(zip(candidates, side_by_side(log_perplexity, models)))
-    _, best = min(((score, n) for n, score in scores.items() if score is not None), default=(math.inf, 0))
-    rows = pa.table({"n_topics": list(scores), "log_perplexity": list(scores.values())})
-    return corpus.vocabulary.spark.createDataFrame(rows, "n_topics int, log_perplexity double").select(
-        "n_topics",
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        F.lit(n_heldout).cast("bigint").alias("n_heldout"),
-        F.lit(occurrences).cast("bigint").alias("heldout_occurrences"),
-        "log_perplexity",
-        (F.col("n_topics") == best).alias("is_best"),
-    )
+        best = min(sorted(candidates), key=scores.get)
+    rows = [(n_topics, n_train, n_heldout, occurrences, score, n_topics == best) for n_topics, score in scores.items()]
+    return _small_table(corpus.vocabulary.spark, rows, _COMPARISON_SCHEMA)

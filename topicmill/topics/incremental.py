@@ -27,6 +27,10 @@ class Progress:
     n_documents_seen: int = 0
     n_occurrences_seen: int = 0
 
+    def after_step(self, n_documents: int, n_occurrences: int) -> "Progress":
+        """The progress after one more mini-batch of this size."""
+        return Progress(self.steps + 1, self.n_documents_seen + n_documents, self.n_occurrences_seen + n_occurrences)
+
 
 @dataclass(frozen=True, eq=False)
 class IncrementalModel:
@@ -65,8 +69,7 @@ class IncrementalModel:
         amounts = sum_term_amounts(vectors, old.shape, add_block)
         phi.destroy()
 
-        seen = self.progress
-        progress = Progress(seen.steps + 1, seen.n_documents_seen + n_documents, seen.n_occurrences_seen + n_occurrences)
+        progress = self.progress.after_step(n_documents, n_occurrences)
         target = topic_prior + amounts * progress.n_documents_seen / n_documents
         step_size = (settings.learning_offset + progress.steps) ** -settings.learning_decay
         return replace(self, matrix=replace(self.matrix, amounts=old + step_size * (target - old)), progress=progress)

@@ -1,7 +1,5 @@
 """Topics that start from editors' labels: they have names and need no random start."""
 
-import json
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.expressions import constant
 from topicmill.operators.corpus import Corpus
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources.storage import materialise
@@ -24,8 +23,8 @@ def _distinct_labels(vectors: DataFrame, label: str, vocabulary: Vocabulary) ->
     return sorted(row[label] for row in found)
 
 
-def _label_array(labels: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(labels)), "array<string>")
+def _label_array(labels: list[str]) -> Column:
+    return constant(labels, "array<string>")
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,6 +1,7 @@
 """Latent Dirichlet allocation: fit, score, save and load."""
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ from topicmill.topics.settings import TopicSettings
 
 _MAX_DOCUMENTS_PER_TASK = 250_000
 
+_log = logging.getLogger(__name__)
+
 
 def _in_fixed_layout(corpus: Corpus) -> DataFrame:
     """The vectors, stored in partitions and an order that depend on the documents alone.
@@ -78,6 +81,7 @@ class TopicModel:
 
     @classmethod
     def _fit(cls, corpus: Corpus, vectors: DataFrame, settings: TopicSettings) -> "TopicModel":
+        _log.info("fitting %d documents over %d terms with %s", corpus.size, len(corpus.vocabulary), settings)
         if settings.optimizer == "em":
             return cls(em.fit(corpus.vocabulary, vectors.select(*vector_entries()), settings), settings)
         lda = _online_estimator(settings, corpus.size).fit(vectors)
@@ -122,5 +126,5 @@ class TopicModel:
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
         """Read what ``save`` wrote."""
         settings = TopicSettings(**json.loads(storage.read_text(spark, f"{folder}/settings.json")))
-        lda = LocalLDAModel.load(f"{folder}/lda") if "lda" in storage.list_names(spark, folder) else None
+        lda = LocalLDAModel.load(f"{folder}/lda") if "lda" in storage.names_descending(spark, folder) else None
         return cls(TopicMatrix.read(spark, f"{folder}/topics", settings.n_topics), settings, lda)

@@ -15,7 +15,6 @@ No listed neighbour is thus more than ``tolerance`` below the document's true la
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +66,7 @@ def _search_group(limit: int, group: pa.Table) -> pa.Table:
 
 
 def _search(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
-    search = partial(_search_group, limit)
-    return rows.groupBy(group).applyInArrow(lambda table: search(table), _PAIR_SCHEMA)
+    return rows.groupBy(group).applyInArrow(lambda table: _search_group(limit, table), _PAIR_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -173,5 +171,8 @@ def related_documents(
             shards = range(shards.stop, shards.stop * _SHARD_GROWTH)
     best = F.coalesce("best", nothing)
     return found.select(
-        F.col("id").alias(key), "mixture", best["related_id"].alias("related_ids"), best["similarity"].alias("similarities")
+        F.col("id").alias(key),
+        "mixture",
+        best["related_id"].alias("related_ids"),
+        best["similarity"].alias("similarities"),
     )
