@@ -66,6 +66,15 @@ def test_term_frequencies_take_one_shuffle_and_read_only_the_text(plan_of_report
     assert "ReadSchema: struct<text:string>" in plan
 
 
+def test_templates_are_counted_per_page_without_a_shuffle(plan_of_report):
+    assert plan_of_report("template_usage").count("Exchange") == 1
+
+
+def test_a_small_input_is_dealt_out_to_several_cores(spark, sample, monkeypatch):
+    monkeypatch.undo()
+    assert read_texts(spark, sample.path, "articles").rdd.getNumPartitions() > 1
+
+
 def test_a_much_edited_page_is_reduced_before_the_shuffle(spark, awkward_data, plan_of):
     plan = plan_of(latest_edits(read_texts(spark, awkward_data.path, "page_revisions")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

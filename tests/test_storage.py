@@ -40,6 +40,11 @@ def test_only_finished_commits_since_the_last_full_one_count(spark, output):
     assert ([commit.number for commit in target.current()], target.last_number()) == ([9, 10, 11], 11)
 
 
+def test_an_output_that_could_not_be_read_back_is_refused(spark, output):
+    with pytest.raises(ValueError, match="glob"):
+        Output(spark, f"{output}[1]")
+
+
 def test_of_two_overlapping_writers_the_slower_is_refused(spark, output):
     target = Output(spark, output)
     with pytest.raises(RuntimeError, match="another job"), target.commit(full=True):

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, tuples
+from tests.support import assert_rows, frame_of, tuples
 from tests.topic_checks import assert_related
 from topicmill.operators.corpus import Corpus
 from topicmill.topics import evaluation, expectation, matrix, neighbours
 from topicmill.topics.incremental import IncrementalModel
-from topicmill.topics.labelled import LabelledTopics, predict_labels
+from topicmill.topics.labelled import predict_labels, topics_from_labels
+from topicmill.topics.many_labels import StoredTopics
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
@@ -88,12 +89,35 @@ def test_a_corpus_of_one_word(spark, optimizer):
 @pytest.mark.parametrize("terms, label", [(["word"], None), ([], "subject")], ids=["no labels", "no terms"])
 def test_labelled_topics_with_nothing_to_learn_from(spark, terms, label):
     corpus = corpus_of(spark, [terms, terms], label)
-    topics = LabelledTopics.from_labels(corpus, "label")
+    topics = topics_from_labels(corpus, "label")
     assert tuples(topics.refined(corpus).table()) == tuples(topics.infer_shares(corpus.vectors, "doc_id")) == []
-    predictions = predict_labels(corpus, "label", F.col("doc_id") == 0).select("predicted", "confidence")
+    predictions = predict_labels(corpus, "doc_id", "label", F.col("doc_id") == 0).select("predicted", "confidence")
     assert set(tuples(predictions)) == {(label, label and 1.0)}
 
 
+def test_labels_too_many_to_broadcast_give_the_same_results_by_joins(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    labels = ["sea", "sea", "sky", "", None]
+    rows = [(n, labels[n % 5], rng.choice(THEMES[0] + THEMES[n % 3], n % 7).tolist()) for n in range(60)]
+    corpus = Corpus.of(frame_of(spark, rows, "doc_id bigint, subject string, terms array<string>"), ["doc_id"])
+
+    def results():
+        topics = topics_from_labels(corpus, "subject")
+        predictions = predict_labels(corpus, "doc_id", "subject", F.col("doc_id") < 40)
+        return type(topics), [
+            topics.refined(corpus, iterations=3).table(),
+            topics.infer_shares(corpus.vectors, "doc_id", iterations=3),
+            predictions.select("doc_id", "subject", "predicted", "confidence"),
+        ]
+
+    broadcast_kind, broadcast = results()
+    monkeypatch.setattr(matrix, "MAX_MATRIX_CELLS", 2 * len(corpus.vocabulary))
+    joined_kind, joined = results()
+    assert joined_kind is StoredTopics is not broadcast_kind
+    for result, expected in zip(joined, broadcast):
+        assert_rows(result, tuples(expected))
+
+
 def test_a_model_too_large_to_broadcast_is_refused(planted, monkeypatch):
     monkeypatch.setattr(matrix, "MAX_MATRIX_CELLS", 60)
     with pytest.raises(ValueError, match="at most 2 topics"):

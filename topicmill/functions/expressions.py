@@ -51,6 +51,20 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def tally(values: Column) -> Column:
+    """An array's distinct elements with their numbers of occurrences, as ``array<struct<value, count>>``."""
+
+    def runs(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+
+        def run(ends: Column, end: Column, at: Column) -> Column:
+            return F.struct(ordered[end - 1].alias("value"), (end - F.zeroifnull(F.get(ends, at - 1))).alias("count"))
+
+        return let(F.array_compact(places), lambda ends: F.transform(ends, lambda end, at: run(ends, end, at)))
+
+    return let(F.sort_array(values), runs)
+
+
 def trim_space(text: Column) -> Column:
     """Trim ASCII white space; no-break and other Unicode spaces count as text."""
     return F.btrim(text, F.lit(ASCII_SPACE))

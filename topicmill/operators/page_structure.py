@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions import headings, links
-from topicmill.functions.expressions import let, matches, null_if_empty, trim_space
+from topicmill.functions.expressions import let, matches, null_if_empty, tally, trim_space
 from topicmill.functions.markup import strip_comments
 from topicmill.functions.plain_text import visible_wikitext
 
@@ -77,9 +77,8 @@ def link_targets(pages: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def template_usage(pages: DataFrame) -> DataFrame:
-    """Per template: its uses, the pages using it and the most uses on one page."""
-    uses = pages.select("page_id", F.explode(links.template_names(F.col("text"))).alias("template"))
-    per_page = uses.groupBy("template", "page_id").count()
+    """Per template: its uses, the pages using it and the most uses on one page. No page id is shuffled."""
+    per_page = pages.select(F.inline(tally(links.template_names(F.col("text")))).alias("template", "count"))
     return per_page.groupBy("template").agg(
         F.sum("count").alias("n_uses"), F.count("*").alias("n_pages"), F.max("count").alias("max_per_page")
     )

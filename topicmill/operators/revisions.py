@@ -39,9 +39,11 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 def winning_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest edit of each page, if it is newer than the page's row in ``stored``.
 
-    That row comes along as the struct ``stored``, which is null for a new page.
+    That row comes along as the struct ``stored``, which is null for a new page. The stored table is cut
+    down to the edited pages first, so a feed small enough for Spark to broadcast spares it the shuffle.
     """
-    held = stored.select("page_id", F.struct(*stored.columns).alias("stored"))
+    edited = stored.join(edits.select("page_id").distinct(), "page_id", "left_semi")
+    held = edited.select("page_id", F.struct(*stored.columns).alias("stored"))
     held_version = F.struct(*(F.col("stored")[name].alias(name) for name in VERSION))
     joined = latest_edits(edits).join(held, "page_id", "left")
     return joined.where(F.isnull("stored") | (F.struct(*VERSION) > held_version))

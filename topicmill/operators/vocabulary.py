@@ -64,6 +64,11 @@ def vector_entries() -> tuple[Column, Column]:
     return vector["indices"].alias("term_ids"), vector["values"].cast("array<bigint>").alias("term_counts")
 
 
+def long_form(vectors: DataFrame, key: str) -> DataFrame:
+    """``(key, term_id, tf)`` for each non-zero entry of the count vectors."""
+    return vectors.select(key, F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "tf"))
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """A ranked vocabulary in memory, able to turn terms into count vectors without a shuffle."""
@@ -123,6 +128,5 @@ class Vocabulary:
         return vectors.drop("terms")
 
     def entries(self, vectors: DataFrame, key: str) -> DataFrame:
-        """Count vectors in long form: ``key``, ``tf`` and the vocabulary's columns for each non-zero entry."""
-        cells = vectors.select(key, F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "tf"))
-        return cells.join(F.broadcast(self.table()), "term_id")
+        """The ``long_form`` of count vectors with the vocabulary's columns."""
+        return long_form(vectors, key).join(F.broadcast(self.table()), "term_id")

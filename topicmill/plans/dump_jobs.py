@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.corpus import Corpus, summarise
 from topicmill.operators.documents import document_terms, is_document, split_terms, stem_pages
-from topicmill.operators.vocabulary import VOCABULARY_SIZE
+from topicmill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from topicmill.sources import storage
 from topicmill.sources.commits import Commit, Output
 from topicmill.sources.dumps import parse_records, read_records
@@ -84,7 +84,10 @@ def corpus_summary(
 
 def _store_corpus(output: Output, commit: Commit, dump: str, lexicon: Lexicon, vocabulary_size: int) -> Corpus:
     store_records(commit, clean_records(read_records(output.spark, dump), lexicon))
-    return Corpus.of(split_terms(_accepted(output, [commit]), lexicon), _DOCUMENT_KEY, vocabulary_size)
+    stored = _accepted(output, [commit])
+    documents = split_terms(stored, lexicon)
+    vocabulary = Vocabulary.fit(documents, vocabulary_size)
+    return Corpus(vocabulary.vectorise(documents), vocabulary, stored.count(), _DOCUMENT_KEY)
 
 
 def _counts(corpus: Corpus) -> dict[str, int]:

@@ -8,7 +8,7 @@ from topicmill.operators.term_statistics import display_forms, stem_dictionary
 from topicmill.queries.inputs import article_corpus, articles
 from topicmill.sources.tables import read_table
 from topicmill.topics import evaluation, summaries
-from topicmill.topics.labelled import LabelledTopics, predict_labels
+from topicmill.topics.labelled import predict_labels, topics_from_labels
 from topicmill.topics.model import TopicModel
 from topicmill.topics.neighbours import related_documents
 from topicmill.topics.sampling import draw_minibatches
@@ -103,7 +103,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A subject for each unlabelled article, and for held-out ones to measure the accuracy on."""
     is_training = F.col("doc_id") % CLASSIFIER_HOLDOUT != 0
-    predictions = predict_labels(article_corpus(spark, data_dir, "subject"), "subject", is_training)
+    predictions = predict_labels(article_corpus(spark, data_dir, "subject"), "doc_id", "subject", is_training)
     role = F.when(F.isnull("subject"), "unlabelled").otherwise("heldout").alias("doc_role")
     return predictions.select("doc_id", role, F.col("predicted").alias("predicted_subject"), "confidence")
 
@@ -111,10 +111,10 @@ def subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_topics_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     """One named topic per subject, started from its labelled articles and refined on all."""
     corpus = article_corpus(spark, data_dir, "subject")
-    return LabelledTopics.from_labels(corpus, "subject").refined(corpus).table()
+    return topics_from_labels(corpus, "subject").refined(corpus).table()
 
 
 def subject_mixture_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's shares of the fixed topics that the subject labels define."""
     corpus = article_corpus(spark, data_dir, "subject")
-    return LabelledTopics.from_labels(corpus, "subject").infer_shares(corpus.vectors, "doc_id")
+    return topics_from_labels(corpus, "subject").infer_shares(corpus.vectors, "doc_id")

@@ -48,6 +48,10 @@ class Output:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"the output {self.root} would be read back as a glob pattern")
+
     def _named(self, name: str) -> Commit:
         number, _, kind = name.split("-")
         return Commit(int(number), kind == "full", f"{self.root}/{name}")

@@ -62,7 +62,7 @@ def read_records(spark: SparkSession, location: str, only: Sequence[str] | None
     if only is not None:
         wanted = constant(list(only), "array<string>")
         lines = lines.where(F.array_contains(wanted, uri_path(F.col("_metadata.file_path"))))
-    return storage.spread(records_of_lines(lines), location)
+    return storage.spread(records_of_lines(lines))
 
 
 def split_records(files: DataFrame) -> DataFrame:

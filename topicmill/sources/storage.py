@@ -45,21 +45,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The total size of a file, a folder or all matches of a glob."""
-    file_system, path = hadoop_path(spark, location)
-    found = file_system.globStatus(path) or []
-    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from, as Spark found it when it listed them."""
+    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, location: str) -> DataFrame:
-    """Deal rows read from ``location`` out to all cores if the input has too few splits for them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if their files have too few splits for them.
 
     Text processing costs far more than moving the text, and one row group or gzip file is one task.
     An input that gives every core a full split is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = size_in_bytes(rows.sparkSession, location)
+    size = _input_bytes(rows)
     if size >= cores * _FULL_SPLIT_BYTES:
         return rows
     return rows.repartition(min(cores, 1 + size // _SMALLEST_TASK_BYTES))

@@ -41,7 +41,7 @@ def flatten_revision(pages: DataFrame) -> DataFrame:
 def read_texts_at(spark: SparkSession, location: str, shaped_like: str) -> DataFrame:
     """Parquet ready for text processing: wikitext is un-nested, and all cores get their share."""
     table = spark.read.schema(SCHEMAS[shaped_like]).parquet(location)
-    return storage.spread(flatten_revision(table) if "revision" in table.columns else table, location)
+    return storage.spread(flatten_revision(table) if "revision" in table.columns else table)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,4 +25,4 @@ def read_wikitext_files(spark: SparkSession, folder: str) -> DataFrame:
 
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     empty = listing.select(file_path, F.lit("").alias("wikitext")).join(filled.hint("merge"), "file_path", "left_anti")
-    return storage.spread(filled.unionByName(empty), folder)
+    return storage.spread(filled.unionByName(empty))

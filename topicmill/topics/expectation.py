@@ -26,12 +26,12 @@ _BLOCK_CELLS = 1 << 18
 _DIRECT_FETCH_CELLS = 1 << 22
 
 
-def digamma(x: np.ndarray) -> np.ndarray:
-    """The digamma function of positive numbers: its asymptotic series, reached by recurrence."""
+def digamma[T: (np.ndarray, Column)](x: T, log: Callable[[T], T] = np.log) -> T:
+    """The digamma function of a positive array or column: its asymptotic series, reached by recurrence."""
     shifted = x + 10
     u = 1 / (shifted * shifted)
     series = u * (1 / 12 - u * (1 / 120 - u * (1 / 252 - u * (1 / 240 - u * (1 / 132 - u * 691 / 32760)))))
-    return np.log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(10))
+    return log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(10))
 
 
 @dataclass(frozen=True)

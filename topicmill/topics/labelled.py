@@ -1,4 +1,8 @@
-"""Topics that start from editors' labels: they have names and need no random start."""
+"""Topics that start from editors' labels: they have names and need no random start.
+
+The data decides how many labels there are. While their topics fit in a broadcast matrix, no document is
+shuffled; beyond that, ``topicmill.topics.many_labels`` gives the same results by joins.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -10,21 +14,27 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import constant
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.vocabulary import Vocabulary
+from topicmill.operators.vocabulary import long_form
 from topicmill.sources.storage import materialise
 from topicmill.topics import em
 from topicmill.topics.expectation import COUNT_COLUMNS, inferred_shares
-from topicmill.topics.matrix import TopicMatrix, check_matrix_size, max_topics
+from topicmill.topics.many_labels import StoredTopics, naive_bayes
+from topicmill.topics.matrix import TopicMatrix, max_topics
+
+
+def _labels_if_few(corpus: Corpus, label: str) -> list[str] | None:
+    """The sorted distinct labels, or None if there are too many for a broadcast matrix."""
+    most = max_topics(corpus.vocabulary)
+    found = corpus.vectors.select(label).dropna().distinct().take(most + 1)
+    return sorted(row[label] for row in found) if len(found) <= most else None
 
 
-def _distinct_labels(vectors: DataFrame, label: str, vocabulary: Vocabulary) -> list[str]:
-    found = vectors.select(label).dropna().distinct().take(max_topics(vocabulary) + 1)
-    check_matrix_size(vocabulary, len(found))
-    return sorted(row[label] for row in found)
+def _number_of(label: str, labels: list[str]) -> Column:
+    return F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
 
 
-def _label_array(labels: list[str]) -> Column:
-    return constant(labels, "array<string>")
+def _name_of(number: Column, labels: list[str]) -> Column:
+    return F.get(constant(labels, "array<string>"), number.cast("int"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,18 +45,6 @@ class LabelledTopics:
     labels: list[str]
     matrix: TopicMatrix
 
-    @classmethod
-    def from_labels(cls, corpus: Corpus, label: str, smoothing: float = 0.1) -> "LabelledTopics":
-        """Weigh each topic's terms by ``smoothing`` plus their occurrences in the documents with its label."""
-        labels = _distinct_labels(corpus.vectors, label, corpus.vocabulary)
-        topic = F.array_position(_label_array(labels), F.col(label)) - 1
-        labelled = corpus.vectors.dropna(subset=label).withColumn("topic", topic)
-        entries = labelled.select("topic", F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "tf"))
-        cells = entries.groupBy("term_id", "topic").agg(F.sum("tf").alias("tf")).toArrow()
-        amounts = np.full((len(corpus.vocabulary), len(labels)), smoothing)
-        amounts[np.asarray(cells["term_id"]), np.asarray(cells["topic"])] += np.asarray(cells["tf"])
-        return cls(label, labels, TopicMatrix(corpus.vocabulary, amounts))
-
     def refined(
         self, corpus: Corpus, iterations: int = 10, document_smoothing: float = 5.0, term_smoothing: float = 0.1
     ) -> "LabelledTopics":
@@ -57,7 +55,7 @@ class LabelledTopics:
         return replace(self, matrix=em.refine(self.matrix, vectors, iterations, document_smoothing, term_smoothing))
 
     def _name(self) -> Column:
-        return F.get(_label_array(self.labels), F.col("topic")).alias(self.label)
+        return _name_of(F.col("topic"), self.labels).alias(self.label)
 
     def table(self) -> DataFrame:
         """``(label, term, weight)`` for every topic and term."""
@@ -71,21 +69,36 @@ class LabelledTopics:
         return cells.select(key, self._name(), "topic_share")
 
 
-def predict_labels(corpus: Corpus, label: str, is_training: Column, smoothing: float = 0.3) -> DataFrame:
+def topics_from_labels(corpus: Corpus, label: str, smoothing: float = 0.1) -> LabelledTopics | StoredTopics:
+    """Weigh each label's terms by ``smoothing`` plus their occurrences in the documents with that label."""
+    labels = _labels_if_few(corpus, label)
+    if labels is None:
+        return StoredTopics.from_labels(corpus, label, smoothing)
+    labelled = corpus.vectors.dropna(subset=label).withColumn("topic", _number_of(label, labels))
+    cells = long_form(labelled, "topic").groupBy("term_id", "topic").agg(F.sum("tf").alias("tf")).toArrow()
+    amounts = np.full((len(corpus.vocabulary), len(labels)), float(smoothing))
+    amounts[np.asarray(cells["term_id"]), np.asarray(cells["topic"])] += np.asarray(cells["tf"])
+    return LabelledTopics(label, labels, TopicMatrix(corpus.vocabulary, amounts))
+
+
+def predict_labels(corpus: Corpus, key: str, label: str, is_training: Column, smoothing: float = 0.3) -> DataFrame:
     """Learn ``label`` by multinomial naive Bayes; add ``predicted`` and ``confidence`` to all other documents.
 
     The training documents are the labelled ones where ``is_training`` holds. Without any, both are null.
+    ``key`` identifies a document.
     """
     trains = F.isnotnull(label) & is_training
-    training, others = corpus.vectors.where(trains), corpus.vectors.where(~trains)
-    labels = _distinct_labels(training, label, corpus.vocabulary)
+    training, others = replace(corpus, vectors=corpus.vectors.where(trains)), corpus.vectors.where(~trains)
+    labels = _labels_if_few(training, label)
+    if labels is None:
+        return naive_bayes(training, others, key, label, smoothing)
     if not labels:
         return others.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
 
-    label_no = (F.array_position(_label_array(labels), F.col(label)) - 1).cast("double")
-    model = NaiveBayes(labelCol="label_no", smoothing=smoothing).fit(training.withColumn("label_no", label_no))
+    numbered = training.vectors.withColumn("label_no", _number_of(label, labels).cast("double"))
+    model = NaiveBayes(labelCol="label_no", smoothing=smoothing).fit(numbered)
     return model.transform(others).select(
         *others.columns,
-        F.get(_label_array(labels), F.col("prediction").cast("int")).alias("predicted"),
+        _name_of(F.col("prediction"), labels).alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
