@@ -8,9 +8,9 @@ from functools import cached_property
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tests.naive import terms
+from topicmill.operators.documents import apply_rules
 from topicmill.sources.lexicon import Lexicon
 from topicmill.sources.tables import SCHEMAS, table_path
 
@@ -99,10 +99,10 @@ def frame_of(spark, rows, schema):
     return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(names)}), schema)
 
 
-def evaluate(spark, rule, texts):
-    """Apply a column function to each text, inside tasks."""
+def evaluate(spark, rules, texts):
+    """Apply a column function, or a tuple of them in turn, to each text, inside tasks."""
     rows = frame_of(spark, list(enumerate(texts)), "place int, text string").repartition(4)
-    return [result for _, result in sorted(tuples(rows.select("place", rule(F.col("text")).alias("result"))))]
+    return [result for _, result in sorted(tuples(apply_rules(rows, [rules] if callable(rules) else rules)))]
 
 
 @contextmanager

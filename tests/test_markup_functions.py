@@ -16,9 +16,7 @@ def decode(text):
     return entities.decode_entities(text, GLYPHS)
 
 
-def to_text(text):
-    return plain_text.wikitext_to_text(text, GLYPHS)
-
+TO_TEXT = (*plain_text.MARKUP_RULES, lambda text: plain_text.blocks_to_text(text, GLYPHS))
 
 EXAMPLES = {
     markup.strip_hidden: {
@@ -54,7 +52,7 @@ EXAMPLES = {
         "&amp;lt; &#38;amp; &#xFEFF;": "&lt; &amp; \N{ZERO WIDTH NO-BREAK SPACE}",
         "&foo; &AMP; &amp &#0; &#xD800; &#1114112; &#99999999999999999999;": None,
     },
-    to_text: {
+    TO_TEXT: {
         "a<!-- c -->{{t|{{u}}}}[[File:p.jpg|x]]b": "ab",
         "a [[Category:X]] b": "a b",
         "x [http://u.example lab] y": "x [1] y",
@@ -84,7 +82,7 @@ def random_pages(count=1500):
     return ["".join(rng.choices(pieces, k=rng.randrange(40))) for pieces in ALPHABETS for _ in range(count)]
 
 
-@pytest.mark.parametrize("rule", EXAMPLES, ids=lambda rule: rule.__name__)
+@pytest.mark.parametrize("rule", EXAMPLES, ids=lambda rule: getattr(rule, "__name__", "page"))
 def test_examples(spark, rule):
     examples = {text: text if result is None else result for text, result in EXAMPLES[rule].items()}
     assert evaluate(spark, rule, [*examples, "", None]) == [*examples.values(), "", None]
@@ -101,13 +99,13 @@ RULES = {
     "wrap": (lambda text: layout.wrap(text, 8), lambda text: naive.wrap(text, 8)),
     "title": (links.normalise_title, naive.normal_title),
     "html": (lambda text: plain_text.html_to_text(text, GLYPHS), lambda text: naive.html_text(text, GLYPHS)),
-    "page": (to_text, lambda text: naive.plain_text(text, GLYPHS)),
+    "page": (TO_TEXT, lambda text: naive.plain_text(text, GLYPHS)),
     "wrapped page": (
-        lambda text: plain_text.wikitext_to_text(text, GLYPHS, wrap_column=80),
+        (*plain_text.MARKUP_RULES, lambda text: plain_text.blocks_to_text(text, GLYPHS, wrap_column=80)),
         lambda text: naive.plain_text(text, GLYPHS, wrapped=True),
     ),
     "words without layout": (
-        lambda text: words(plain_text.wikitext_to_prose(text, GLYPHS)),
+        (*plain_text.MARKUP_RULES, lambda text: plain_text.blocks_to_prose(text, GLYPHS), words),
         lambda text: naive_terms.words(naive.plain_text(text, GLYPHS)),
     ),
 }
@@ -141,6 +139,16 @@ def test_huge_vandalised_pages_neither_overflow_nor_hang(spark):
     pieces = ["{{", "[[", "<!--", "<ref>", "<a ", "[//", "&", " ", "=", "== a ==\n", ": a\n", "* a\n", "a.", "y", "1,"]
     pages = [piece * (60_000 // len(piece)) + " }} ]]" for piece in pieces]
     started = time.monotonic()
-    results = evaluate(spark, lambda text: words(to_text(text)), pages)
+    results = evaluate(spark, (*TO_TEXT, words), pages)
     assert None not in results
     assert time.monotonic() - started < 60
+
+
+def test_floods_of_brackets_are_paired_quickly(spark):
+    # Made up for the test: unclosed, unopened and deeply nested brackets by the hundred thousand.
+    pages = [piece * 100_000 + "x}}]]" for piece in ("{{", "}}", "{|a", "[[a|", "]]")]
+    pages += ["a" + opener * 50_000 + closer * 50_000 for opener, closer in (("{{a|", "}}"), ("{a", "}"))]
+    started = time.monotonic()
+    results = evaluate(spark, TO_TEXT, pages)
+    assert time.monotonic() - started < 60
+    assert [result == naive.plain_text(page, GLYPHS) for page, result in zip(pages, results)] == [True] * len(pages)

@@ -54,6 +54,12 @@ def test_a_dump_is_parsed_and_converted_once_despite_the_filters_behind(spark, a
     assert (plan.count("from_xml("), plan.count("<WtDefinitionList />"), plan.count("Exchange")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("name", ["page_plain_text", "page_filter_funnel"])
+def test_conversion_needs_at_most_half_of_the_analyser_passes_allowed(spark, plan_of_report, name):
+    with configured(spark, {"spark.sql.analyzer.maxIterations": 50}):
+        assert plan_of_report(name)
+
+
 def test_filters_and_nested_columns_reach_the_scan(plan_of_report):
     plan = plan_of_report("section_outline")
     assert "IsNotNull(revision.text)" in plan

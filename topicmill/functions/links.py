@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import let, matches
 from topicmill.functions.markup import REDIRECT, strip_comments
-from topicmill.functions.nesting import balanced, rewrite_nested
+from topicmill.functions.nesting import rewrite_inside_out
 
 EXTERNAL_LINK = r"\[((?:https?:|ftp:)?//[^\[\]\n]*+)\]"
 
 _INTERNAL_LINK = r"\[\[([^\[\]]*+)\]\]"
 _CATEGORY_LINK = r"\[\[ *+(?i:category) *+:([^\[\]|]*+)[^\[\]]*+\]\]"
 _TEMPLATE_USE = r"\{(?<!\{\{)\{([^{}|]++)(?:\||\}\})"
-
-_HIDDEN_PREFIX = r" *+(?i:file|image|:?category) *+:"
-_LONE_BRACKET = r"\[(?!\[)|\](?!\])"
-_UNLINKED = rf"[^\[\]]+|{_LONE_BRACKET}"
-_HIDDEN_CONTENT = _HIDDEN_PREFIX + balanced(_UNLINKED, "[[", "]]")
-_SHOWN_CONTENT = rf"(?:(?:[^\[\]|]+|{_LONE_BRACKET})*+\|)?+((?:{_UNLINKED})*+)"
-_SIMPLE_LINK = rf"\[\[(?:{_HIDDEN_CONTENT}\]\]|{_SHOWN_CONTENT}\]\])"
+_HIDDEN_CONTENT = r"\A *+(?i:file|image|:?category) *+:"
 
 
 def link_label(content: Column) -> Column:
@@ -29,17 +23,10 @@ def link_label(content: Column) -> Column:
 def render_internal_links(text: Column) -> Column:
     """Replace ``[[links]]`` by their labels, inner ones first; images and categories vanish."""
 
-    def render(content: Column, *_pieces: Column) -> Column:
-        return F.when(content.rlike(rf"\A{_HIDDEN_PREFIX}"), "").otherwise(link_label(content))
-
-    return rewrite_nested(
-        text,
-        opener="[[",
-        closer="]]",
-        run_item=f"{_UNLINKED}|{_SIMPLE_LINK}",
-        rewrite_run=lambda run: F.regexp_replace(run, _SIMPLE_LINK, "$1"),
-        rewrite_pair=render,
-    )
+    def render(content: Column) -> Column:
+        return F.when(content.contains(":") & content.rlike(_HIDDEN_CONTENT), "").otherwise(link_label(content))
+
+    return rewrite_inside_out(text, "[[", "]]", render)
 
 
 def number_external_links(text: Column) -> Column:

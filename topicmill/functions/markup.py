@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import let, rewrite
-from topicmill.functions.nesting import replace_brace_spans
+from topicmill.functions.nesting import split_at_braces
 
 # What stands in the plain text for blocks that have no plain-text form.
 REDIRECT_PLACEHOLDER = "<WtRedirect />"
@@ -57,9 +57,14 @@ def strip_hidden(text: Column) -> Column:
     return rewrite(text, (_EXTENSION_ELEMENT, ""), (_PAGE_SWITCH, ""), (_ILLEGAL_CHARACTER, ""))
 
 
-def strip_templates(text: Column, replacement: str = "") -> Column:
-    """Remove ``{{templates}}`` and ``{{{parameters}}}`` at any depth, without expanding them."""
-    return replace_brace_spans(text, "{", "}", replacement)
+def split_at_templates(text: Column) -> Column:
+    """What stands before, between and after the outermost ``{{templates}}`` and ``{{{parameters}}}``."""
+    return split_at_braces(text, "{", "}")
+
+
+def strip_templates(text: Column) -> Column:
+    """Remove templates and parameters at any depth, without expanding them."""
+    return F.array_join(split_at_templates(text), "")
 
 
 def strip_inline(text: Column) -> Column:
@@ -71,7 +76,7 @@ def strip_inline(text: Column) -> Column:
 def mask_blocks(text: Column) -> Column:
     """Replace a leading redirect, tables and definition lists by their placeholders."""
     text = F.regexp_replace(text, REDIRECT, REDIRECT_PLACEHOLDER)
-    text = replace_brace_spans(text, "|", "|", TABLE_PLACEHOLDER)
+    text = F.array_join(split_at_braces(text, "|", "|"), TABLE_PLACEHOLDER)
     return F.regexp_replace(text, _DEFINITION_LIST, DEFINITION_LIST_PLACEHOLDER)
 
 

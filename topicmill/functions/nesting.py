@@ -1,9 +1,10 @@
-"""Rewriting of bracketed spans that nest to any depth.
+"""Bracketed spans that nest to any depth, which a regular expression cannot find.
 
-Java patterns cannot recurse, so the work is shared. A pattern cuts the text into *runs*, whose
-brackets balance within a fixed depth, and the single brackets between them. One ``regexp_replace``
-rewrites a whole run, and a fold pairs up the left-over brackets with a stack. An ordinary page is
-a single run; only very deep or unbalanced markup gives the fold anything to do.
+Each closer pairs with the nearest unclosed opener; brackets without a partner are ordinary text. No stack is
+needed to pair them: sorted by depth and then by place, every opener is directly followed by its closer.
+So even a page that holds nothing but brackets costs no more than a sort.
+
+A text is handled as an array of *pieces*, each a bracket with the text up to the next one.
 """
 
 import re
@@ -14,75 +15,113 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import ColumnRule, let, matches
 
-# How much nesting the patterns handle on their own. It affects speed only, never a result.
-PATTERN_DEPTH = 8
 
+def _pieces(text: Column, opener: str, closer: str) -> Column:
+    """Cut the text before every bracket. An extra closer in front makes the first piece like all others."""
+    bracket = f"{re.escape(opener)}|{re.escape(closer)}"
+    other_text = f"[^{re.escape(opener[0] + closer[0])}]+|(?!{bracket})."
+    return matches(F.concat(F.lit(closer), text), f"(?:{bracket})(?:{other_text})*+")
 
-def balanced(plain: str, opener: str, closer: str) -> str:
-    """A pattern for any mix of ``plain`` text and bracket pairs, up to ``PATTERN_DEPTH`` deep."""
-    pattern = f"(?:{plain})*+"
-    for _ in range(PATTERN_DEPTH):
-        pattern = f"(?:{plain}|{re.escape(opener)}{pattern}{re.escape(closer)})*+"
-    return pattern
 
+def _pairs(pieces: Column, opener: str, is_wanted: Callable[[Column, Column], Column]) -> Column:
+    """The places ``(opener, closer)`` of the wanted pairs of brackets."""
 
-def rewrite_nested(
-    text: Column,
-    opener: str,
-    closer: str,
-    run_item: str,
-    rewrite_run: ColumnRule,
-    rewrite_pair: Callable[[Column, Column, Column], Column],
-) -> Column:
-    """Rewrite every span from an ``opener`` to its ``closer``, inner spans first.
+    def opens(place: Column) -> Column:
+        return pieces[place].startswith(opener)
 
-    Each closer pairs with the nearest unclosed opener; brackets without a partner stay as text.
-    ``run_item`` matches text without brackets, or a span that ``rewrite_run`` can handle. Any other span
-    goes to ``rewrite_pair``, with its content as rewritten so far and its first and last piece as written.
-    """
+    def at_depth(depth: Column, place: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"))
+
+    def is_pair(pair: Column) -> Column:
+        first, second = pair["opener"], pair["closer"]
+        return opens(first) & (first < second) & ~opens(second) & is_wanted(first, second)
 
-    def frame(start: Column, content: Column) -> Column:
-        return F.array(F.struct(start.alias("start"), content.alias("content")))
-
-    def fold(pieces: Column) -> Column:
-        def take(stack: Column, at: Column) -> Column:
-            piece, top = pieces[at], stack[0]
-            closes = (piece == closer) & (F.size(stack) > 1)
-            closed = rewrite_pair(top["content"], pieces[top["start"] + 1], pieces[at - 1])
-            level = closes.cast("int")
-            content = F.concat(stack[level]["content"], F.when(closes, closed).otherwise(rewrite_run(piece)))
-            appended = F.concat(frame(stack[level]["start"], content), F.slice(stack, level + 2, F.size(stack)))
-            return F.when(piece == opener, F.concat(frame(at, F.lit("")), stack)).otherwise(appended)
-
-        # A fold copies its state at every step. So pieces are taken in chunks, each with only as much of
-        # the stack as it can reach; otherwise a flood of brackets would take quadratic time.
-        last, chunk = F.size(pieces) - 1, F.sqrt(F.size(pieces)).cast("int")
-
-        def take_chunk(stack: Column, first: Column) -> Column:
-            places = F.sequence(first, F.least(first + chunk - 1, last))
-            reached = F.aggregate(places, F.slice(stack, 1, chunk + 1), take)
-            return F.concat(reached, F.slice(stack, chunk + 2, F.size(stack)))
-
-        stack = F.aggregate(F.sequence(F.lit(0), last, chunk), frame(F.lit(0), F.lit("")), take_chunk)
-        return F.array_join(F.reverse(stack["content"]), opener)
-
-    return let(matches(text, rf"(?:{run_item})++|{re.escape(opener)}|{re.escape(closer)}|\A\z"), fold)
-
-
-def replace_brace_spans(text: Column, first: str, last: str, replacement: str) -> Column:
-    """Replace each outermost ``{...}`` whose content, as written, runs from ``first`` to ``last``."""
-    inside = balanced(r"[^{}]+", "{", "}")
-    wanted = rf"\{{(?={re.escape(first)}){inside}(?<={re.escape(last)})\}}"
-
-    def rewrite_pair(content: Column, first_piece: Column, last_piece: Column) -> Column:
-        is_wanted = first_piece.startswith(first) & last_piece.endswith(last)
-        return F.when(is_wanted, replacement).otherwise(F.concat(F.lit("{"), content, F.lit("}")))
-
-    return rewrite_nested(
-        text,
-        opener="{",
-        closer="}",
-        run_item=rf"[^{{}}]+|\{{{inside}\}}",
-        rewrite_run=lambda run: F.regexp_replace(run, wanted, replacement),
-        rewrite_pair=rewrite_pair,
+    def with_next(places: Column) -> Column:
+        return F.arrays_zip(places.alias("opener"), F.slice(places, 2, F.size(places)).alias("closer"))
+
+    # The depth outside a bracket is the openers less the closers, and its place is their sum.
+    places = F.sequence(F.lit(0), F.size(pieces) - 1)
+    openers = F.transform(F.filter(places, opens), lambda place, n_before: at_depth(2 * n_before - place, place))
+    closers = F.transform(
+        F.filter(places, lambda place: ~opens(place)), lambda place, n_before: at_depth(place - 2 * n_before - 1, place)
     )
+    return F.filter(let(F.sort_array(F.concat(openers, closers))["place"], with_next), is_pair)
+
+
+def _gaps(pairs: Column, n_pieces: Column) -> Column:
+    """The ranges ``(start, stop)`` of the pieces before, between and after the outermost pairs.
+
+    No pair is open between the n-th closer and the opener after the n-th, if they come in this order.
+    """
+
+    def candidates(found: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.sort_array(found["closer"]))
+        stops = F.concat(F.sort_array(found["opener"]), F.array(n_pieces))
+        return F.arrays_zip(starts.alias("start"), stops.alias("stop"))
+
+    return F.filter(let(pairs, candidates), lambda gap: gap["start"] < gap["stop"])
+
+
+def _take(pieces: Column, start: Column, stop: Column) -> Column:
+    """A range of at least one piece. ``F.slice`` would copy the whole array each time."""
+    return F.transform(F.sequence(start, stop - 1), lambda place: pieces[place])
+
+
+def _after(bracket: str, piece: Column) -> Column:
+    return F.substr(piece, F.lit(len(bracket) + 1))
+
+
+def _text_of(gap: Column, pieces: Column, closer: str) -> Column:
+    return _after(closer, F.array_join(_take(pieces, gap["start"], gap["stop"]), ""))
+
+
+def split_at_braces(text: Column, first: str, last: str) -> Column:
+    """Split the text at each outermost ``{...}`` whose content runs from the character ``first`` to ``last``."""
+
+    def split(pieces: Column) -> Column:
+        def is_wanted(opener: Column, closer: Column) -> Column:
+            beginning = F.concat(pieces[opener], F.get(pieces, opener + 1))
+            return F.get(pieces, closer - 1).endswith(last) & beginning.startswith("{" + first)
+
+        gaps = _gaps(_pairs(pieces, "{", is_wanted), F.size(pieces))
+        return F.transform(gaps, lambda gap: _text_of(gap, pieces, "}"))
+
+    return let(_pieces(text, "{", "}"), split)
+
+
+def _rewrite_span(pieces: Column, start: Column, end: Column, opener: str, rule: ColumnRule) -> Column:
+    """Rewrite the span between two places. Spans within it are folded on a stack of their contents.
+
+    A fold copies its state at every step. So pieces are taken in chunks, each with only as much of the
+    stack as it can reach; otherwise very deep nesting would take quadratic time.
+    """
+    chunk = F.sqrt(end - start).cast("int")
+
+    def step(stack: Column, piece: Column) -> Column:
+        opened = F.concat(F.array(_after(opener, piece)), stack)
+        closed = F.array(F.concat(stack[1], rule(stack[0]), _after(opener, piece)))
+        return F.when(piece.startswith(opener), opened).otherwise(F.concat(closed, F.slice(stack, 3, F.size(stack))))
+
+    def step_chunk(stack: Column, first: Column) -> Column:
+        reached = F.aggregate(_take(pieces, first, F.least(first + chunk, end)), F.slice(stack, 1, chunk + 1), step)
+        return F.concat(reached, F.slice(stack, chunk + 2, F.size(stack)))
+
+    folded = F.aggregate(F.sequence(start, end - 1, chunk), F.array().cast("array<string>"), step_chunk)[0]
+    return let(F.when(end == start + 1, _after(opener, pieces[start])).otherwise(folded), rule)
+
+
+def rewrite_inside_out(text: Column, opener: str, closer: str, rule: ColumnRule) -> Column:
+    """Replace every span by the ``rule`` of its content, inner spans first. Both brackets are equally long."""
+
+    def rewrite(pieces: Column, gaps: Column) -> Column:
+        def span_and_gap(gap: Column, gap_no: Column) -> Column:
+            span = _rewrite_span(pieces, gaps[gap_no - 1]["stop"], gap["start"], opener, rule)
+            return F.concat(F.when(gap_no > 0, span).otherwise(""), _text_of(gap, pieces, closer))
+
+        return F.array_join(F.transform(gaps, span_and_gap), "")
+
+    def with_gaps(pieces: Column) -> Column:
+        gaps = _gaps(_pairs(pieces, opener, lambda *_: F.lit(True)), F.size(pieces))
+        return let(gaps, lambda found: rewrite(pieces, found))
+
+    return let(_pieces(text, opener, closer), with_gaps)

@@ -1,4 +1,4 @@
-"""Whole-page conversion to plain text: the single rules in their proper order."""
+"""The rules of whole-page conversion in their proper order. ``topicmill.operators.documents`` applies them."""
 
 from collections.abc import Mapping
 
@@ -8,14 +8,14 @@ from topicmill.functions import layout, links, markup
 from topicmill.functions.entities import decode_entities
 from topicmill.functions.expressions import rewrite, trim_space
 
+# These remove all that a reader does not see, in this order.
+HIDING_RULES = (markup.strip_hidden, markup.strip_templates, markup.strip_inline, markup.mask_blocks)
+# After these, only block markup and entities are left.
+MARKUP_RULES = (*HIDING_RULES, links.render_links)
 
-def visible_wikitext(text: Column) -> Column:
-    """Wikitext without all that a reader does not see, but with its links and block markup."""
-    return markup.mask_blocks(markup.strip_inline(markup.strip_templates(markup.strip_hidden(text))))
 
-
-def wikitext_to_text(text: Column, glyphs: Mapping[str, str], wrap_column: int | None = None) -> Column:
-    """Convert wikitext to readable plain text; with ``wrap_column``, all but headings is wrapped.
+def blocks_to_text(text: Column, glyphs: Mapping[str, str], wrap_column: int | None = None) -> Column:
+    """Lay out what ``MARKUP_RULES`` leave as readable text; with ``wrap_column``, all but headings is wrapped.
 
     Entities are decoded after every markup rule, so ``&lt;b&gt;`` gives the text ``<b>``.
     """
@@ -26,12 +26,12 @@ def wikitext_to_text(text: Column, glyphs: Mapping[str, str], wrap_column: int |
     def finish_body(body: Column) -> Column:
         return decode(body) if wrap_column is None else layout.wrap(decode(body), wrap_column)
 
-    return layout.layout_blocks(links.render_links(visible_wikitext(text)), decode, finish_body)
+    return layout.layout_blocks(text, decode, finish_body)
 
 
-def wikitext_to_prose(text: Column, glyphs: Mapping[str, str]) -> Column:
-    """A text with the same words as ``wikitext_to_text`` gives, at less cost because it has no layout."""
-    return decode_entities(layout.flatten_blocks(links.render_links(visible_wikitext(text))), glyphs)
+def blocks_to_prose(text: Column, glyphs: Mapping[str, str]) -> Column:
+    """A text with the same words as ``blocks_to_text`` gives, at less cost because it has no layout."""
+    return decode_entities(layout.flatten_blocks(text), glyphs)
 
 
 def html_to_text(html: Column, glyphs: Mapping[str, str]) -> Column:

@@ -7,6 +7,7 @@ The expressions are large enough for their construction to take a noticeable tim
 once per word list. They all read a column named ``text``.
 """
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.ml import Pipeline
@@ -14,8 +15,8 @@ from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import computed_once
-from topicmill.functions.plain_text import wikitext_to_prose, wikitext_to_text
+from topicmill.functions.expressions import ColumnRule, computed_once
+from topicmill.functions.plain_text import MARKUP_RULES, blocks_to_prose, blocks_to_text
 from topicmill.functions.stemming import stem
 from topicmill.functions.words import spaced_words, without_stop_words, words
 from topicmill.sources.lexicon import Lexicon
@@ -24,19 +25,19 @@ from topicmill.sources.lexicon import Lexicon
 REDIRECT_MARK = "wtredirect"
 
 
-@lru_cache(maxsize=1)
-def _prose_stems() -> Column:
-    return stem(spaced_words(F.col("text")))
+@lru_cache(maxsize=32)
+def _built(rule: ColumnRule) -> Column:
+    return rule(F.col("text"))
 
 
 @lru_cache(maxsize=8)
 def _plain_text(entities: frozenset[tuple[str, str]], wrap_column: int | None) -> Column:
-    return wikitext_to_text(F.col("text"), dict(entities), wrap_column)
+    return blocks_to_text(F.col("text"), dict(entities), wrap_column)
 
 
 @lru_cache(maxsize=8)
-def _page_stems(entities: frozenset[tuple[str, str]]) -> Column:
-    return stem(spaced_words(wikitext_to_prose(F.col("text"), dict(entities))))
+def _prose(entities: frozenset[tuple[str, str]]) -> Column:
+    return blocks_to_prose(F.col("text"), dict(entities))
 
 
 @lru_cache(maxsize=8)
@@ -44,19 +45,31 @@ def _terms(stop_words: frozenset[str]) -> Column:
     return without_stop_words(F.split(F.coalesce("text", F.lit("")), " "), stop_words | {""})
 
 
+def apply_rules(rows: DataFrame, rules: Iterable[ColumnRule]) -> DataFrame:
+    """Rewrite ``text`` by each rule in turn.
+
+    Every rule is a projection of its own. Spark merges them again, but analyses them one at a time; as a
+    single expression they would come close to its limit on nested lambdas.
+    """
+    for rule in rules:
+        rows = rows.withColumn("text", _built(rule))
+    return rows
+
+
 def convert_pages(pages: DataFrame, lexicon: Lexicon, wrap_column: int | None = None) -> DataFrame:
     """Replace the wikitext in ``text`` by readable plain text."""
-    return pages.withColumn("text", computed_once(_plain_text(lexicon.entities, wrap_column)))
+    blocks = apply_rules(pages, MARKUP_RULES)
+    return blocks.withColumn("text", computed_once(_plain_text(lexicon.entities, wrap_column)))
 
 
 def stem_prose(documents: DataFrame) -> DataFrame:
     """Replace the prose in ``text`` by its stems, joined by single spaces."""
-    return documents.withColumn("text", computed_once(_prose_stems()))
+    return apply_rules(documents, [spaced_words]).withColumn("text", computed_once(_built(stem)))
 
 
 def stem_pages(pages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace the wikitext in ``text`` by the stems of its plain text, joined by single spaces."""
-    return pages.withColumn("text", computed_once(_page_stems(lexicon.entities)))
+    return stem_prose(apply_rules(pages, MARKUP_RULES).withColumn("text", _prose(lexicon.entities)))
 
 
 def is_document(stems: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topicmill.functions import headings, links
 from topicmill.functions.expressions import let, matches, null_if_empty, tally, trim_space
 from topicmill.functions.markup import strip_comments
-from topicmill.functions.plain_text import visible_wikitext
+from topicmill.functions.plain_text import HIDING_RULES
+from topicmill.operators.documents import apply_rules
 
 _NO_PAGE_LINK = r"\A(?::?(?i:file|image|category):|\z)"
 
@@ -37,9 +38,9 @@ def sections(pages: DataFrame) -> DataFrame:
 
 def external_links(pages: DataFrame) -> DataFrame:
     """The ``url`` and ``label`` behind each running ``link_no`` that a page's plain text shows."""
-    visible = links.render_internal_links(visible_wikitext(F.col("text")))
-    found = F.posexplode(matches(visible, links.EXTERNAL_LINK, 1)).alias("place", "content")
-    return pages.select("page_id", found).select(
+    visible = apply_rules(pages, [*HIDING_RULES, links.render_internal_links])
+    found = F.posexplode(matches(F.col("text"), links.EXTERNAL_LINK, 1)).alias("place", "content")
+    return visible.select("page_id", found).select(
         "page_id",
         (F.col("place") + 1).alias("link_no"),
         F.regexp_extract("content", r"\A\S*+", 0).alias("url"),

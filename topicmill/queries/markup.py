@@ -35,13 +35,8 @@ def strip_hidden_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page without templates, and as ``n_removed`` how many outermost ones it had."""
-    wikitext = F.col("text")
-    stripped = wiki_pages(spark, data_dir).select(
-        "page_id",
-        markup.strip_templates(wikitext).alias("text"),
-        F.octet_length(markup.strip_templates(wikitext, replacement=" ")).alias("one_byte_each"),
-    )
-    return stripped.select("page_id", "text", (F.col("one_byte_each") - F.octet_length("text")).alias("n_removed"))
+    parts = _apply_to_pages(spark, data_dir, markup.split_at_templates)
+    return parts.select("page_id", F.array_join("text", "").alias("text"), (F.size("text") - 1).alias("n_removed"))
 
 
 def strip_inline_markup(spark: SparkSession, data_dir: str) -> DataFrame:
