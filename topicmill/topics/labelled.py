@@ -21,10 +21,13 @@ from topicmill.topics.expectation import COUNT_COLUMNS, inferred_shares
 from topicmill.topics.many_labels import StoredTopics, naive_bayes
 from topicmill.topics.matrix import TopicMatrix, max_topics
 
+# Labels become a constant of the query plan, so they are limited even where the vocabulary is tiny.
+MAX_BROADCAST_LABELS = 10_000
+
 
 def _labels_if_few(corpus: Corpus, label: str) -> list[str] | None:
     """The sorted distinct labels, or None if there are too many for a broadcast matrix."""
-    most = max_topics(corpus.vocabulary)
+    most = min(max_topics(corpus.vocabulary), MAX_BROADCAST_LABELS)
     found = corpus.vectors.select(label).dropna().distinct().take(most + 1)
     return sorted(row[label] for row in found) if len(found) <= most else None
 
