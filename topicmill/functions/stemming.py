@@ -58,6 +58,7 @@ _AFTER_CONSONANT = r"(?:yy)*+(?:[^aeiouy ]|y(?![^aeiou ]))"
 _V = rf"(?:[aeiou]|y(?={_AFTER_CONSONANT}))"
 _C = rf"(?:[^aeiouy ]|y(?!{_AFTER_CONSONANT}))"
 
+# The paper's conditions on what is left of the word: *v*, m > 0, m > 1, and m = 1 together with *o.
 _HAS_VOWEL = f"{_C}*+{_V}"
 _MEASURE_OVER_0 = f"{_V}*+{_C}++{_V}"
 _MEASURE_OVER_1 = f"{_V}*+{_C}++{_V}++{_C}++{_V}"
@@ -94,6 +95,7 @@ def _word_ending_in(endings: Iterable[str]) -> str:
 
 _ED_OR_ING = f"(?:de(?!e)|gni)(?={_HAS_VOWEL})"
 
+# The letters that each step takes off a word's end. Step 1b also halves a doubled consonant, as in "hopping".
 _CUT_1A = _apply(STEP_1A)
 _CUT_1B = rf"d(?=ee{_MEASURE_OVER_0})|{_ED_OR_ING}(?:(?=(?<twin>[^lsz])\k<twin>){_C})?+"
 _CUT_2 = _apply(STEP_2, _MEASURE_OVER_0)
@@ -102,6 +104,7 @@ _CUT_4 = f"(?!noi[^st]){_longest_of(STEP_4)}(?={_MEASURE_OVER_1})"
 _CUT_5A = f"e(?={_MEASURE_OVER_0})(?!{_ONE_SHORT_SYLLABLE})"
 _CUT_5B = f"l(?=l)(?={_MEASURE_OVER_1})"
 
+# The letters that give way to a new i or e. Only "biliti" keeps one from their middle, the l of "ble".
 _I_FOR_1C = f"y(?={_HAS_VOWEL})"
 _E_FOR_1B = f"{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})"
 _E_FOR_2 = f"{_apply(STEP_2, _MEASURE_OVER_0, adding='e')}|iti(?=lib{_MEASURE_OVER_0})(?<ell>l)i"

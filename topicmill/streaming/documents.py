@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.operators.documents import is_document, stem_pages
 from topicmill.operators.revisions import VERSION, winning_edits, without_deleted_text
 from topicmill.plans.dump_jobs import clean_records, store_records
-from topicmill.sources.commits import KeyedTable, Output
+from topicmill.sources.commits import Commit, KeyedTable, Output
 from topicmill.sources.lexicon import Lexicon
-from topicmill.sources.storage import deal_out
+from topicmill.sources.storage import deal_out, spread
 from topicmill.streaming.runner import start_committing, start_upserting
 
 
@@ -21,9 +21,11 @@ def start_dump_cleaning(
     Read them with ``read_pages`` and ``read_quarantine`` of ``topicmill.plans.dump_jobs``.
     """
     target = Output(records.sparkSession, output)
-    return start_committing(
-        clean_records(records, lexicon), target, lambda batch, commit: store_records(commit, batch), interval
-    )
+
+    def clean(batch: DataFrame, commit: Commit) -> None:
+        store_records(commit, clean_records(spread(batch), lexicon))
+
+    return start_committing(records, target, clean, interval)
 
 
 def _latest_table(spark: SparkSession, output: str) -> KeyedTable:
