@@ -1,6 +1,8 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,6 @@ from topicmill.operators.ranking import top_per_group
 from topicmill.operators.revisions import latest_edits
 from topicmill.plans.dump_jobs import clean_records
 from topicmill.queries import reports
-from topicmill.sources import storage
 from topicmill.sources.dumps import read_records
 from topicmill.sources.tables import read_texts
 from topicmill.sources.wikitext_files import read_wikitext_files
@@ -23,9 +24,15 @@ ROW_BY_ROW = """
 """.split()
 
 
-@pytest.fixture(autouse=True)
-def inputs_count_as_large(monkeypatch):
-    monkeypatch.setattr(storage, "_FULL_SPLIT_BYTES", 0)
+@pytest.fixture(scope="module")
+def well_split(spark, awkward_data, tmp_path_factory):
+    """The awkward tables with their texts in one file per core."""
+    folder = tmp_path_factory.mktemp("well_split")
+    for table in Path(awkward_data.path).glob("*.parquet"):
+        (folder / table.name).mkdir()
+        for copy in range(1 if table.stem in ("stop_words", "char_entities") else spark.sparkContext.defaultParallelism):
+            shutil.copy(table, folder / table.name / f"{copy}.parquet")
+    return str(folder)
 
 
 @pytest.fixture
@@ -39,8 +46,8 @@ def plan_of(spark, capsys):
 
 
 @pytest.fixture
-def plan_of_report(spark, awkward_data, plan_of):
-    return lambda name: plan_of(reports()[name](spark, awkward_data.path))
+def plan_of_report(spark, well_split, plan_of):
+    return lambda name: plan_of(reports()[name](spark, well_split))
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
@@ -76,8 +83,7 @@ def test_templates_are_counted_per_page_without_a_shuffle(plan_of_report):
     assert plan_of_report("template_usage").count("Exchange") == 1
 
 
-def test_a_small_input_is_dealt_out_to_several_cores(spark, sample, monkeypatch):
-    monkeypatch.undo()
+def test_a_single_row_group_is_dealt_out_to_several_cores(spark, sample):
     assert read_texts(spark, sample.path, "articles").rdd.getNumPartitions() > 1
 
 

@@ -1,11 +1,14 @@
 """The shared folder, commits and the checked size limits."""
 
+import gzip
+import random
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_rows, file_listing, frame_of
+from tests.support import assert_rows, configured, file_listing, frame_of
 from topicmill.operators.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary, rank_terms
 from topicmill.parallel import side_by_side
 from topicmill.plans.saved_vocabulary import load_vocabulary
@@ -14,19 +17,64 @@ from topicmill.sources import lexicon, storage
 from topicmill.sources.commits import KeyedTable, Output
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
+def local_folder(location):
+    return Path(urlparse(location).path)
+
+
+def assert_intermediate_results_go_to(spark, folder):
     for keep in (storage.materialise, lambda rows: storage.store_table(rows, "numbers")):
-        before = file_listing(shared)
+        before = file_listing(folder)
         assert keep(spark.range(3)).count() == 3
-        assert file_listing(shared) > before
+        assert file_listing(folder) - before
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    assert_intermediate_results_go_to(spark, local_folder(storage.shared_folder(spark)))
+
+
+def test_a_checkpoint_folder_set_by_the_caller_wins_over_the_setting(spark, tmp_path):
+    earlier = storage.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        assert_intermediate_results_go_to(spark, tmp_path)
+    finally:
+        spark.sparkContext.setCheckpointDir(earlier)
+
 
+def session_without_a_folder(master, setting):
+    session = Mock(**{"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    return session
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+
+def test_the_setting_names_the_shared_folder():
+    cluster = session_without_a_folder("yarn", "hdfs:///scratch")
+    storage.shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_folder(cluster)
+        storage.shared_folder(session_without_a_folder(master, None))
+
+
+def test_a_loop_keeps_only_its_latest_round(spark):
+    rounds, numbers = storage.Rounds("doubling"), spark.range(3)
+    for _ in range(3):
+        numbers = rounds.store(numbers.selectExpr("2 * id AS id"))
+    assert_rows(numbers, [(0,), (8,), (16,)])
+    assert len(list(local_folder(storage.shared_folder(spark)).glob("doubling-*"))) == 1
+
+
+@pytest.mark.parametrize(("name", "pack", "is_shuffled"), [("a.txt", bytes, False), ("a.txt.gz", gzip.compress, True)])
+def test_only_an_input_that_cannot_be_split_is_dealt_out(spark, tmp_path, name, pack, is_shuffled):
+    (tmp_path / name).write_bytes(pack(random.Random(0).randbytes(1 << 20).hex("\n", 40).encode()))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1 << 15}):
+        lines = spark.read.text(str(tmp_path))
+        dealt = storage.spread(lines)
+        assert (dealt is not lines) == is_shuffled
+        assert dealt.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 16)
 
 
 def test_only_finished_commits_since_the_last_full_one_count(spark, output):

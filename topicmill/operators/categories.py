@@ -8,12 +8,12 @@ from topicmill.functions.links import category_names, normalise_title
 from topicmill.operators.documents import document_terms
 from topicmill.operators.term_statistics import top_terms
 from topicmill.sources.lexicon import Lexicon
-from topicmill.sources.storage import materialise, materialise_counting
+from topicmill.sources.storage import Rounds, materialise
 
 TITLE_PREFIX = "Category:"
 
-# Levels of the category graph that are searched between two checkpoints.
-_LEVELS_PER_PASS = 6
+# Levels of the category graph that are searched before the result so far is stored.
+_LEVELS_PER_PASS = 4
 
 
 def category_terms(pages: DataFrame, lexicon: Lexicon, limit: int = 10) -> DataFrame:
@@ -24,26 +24,24 @@ def category_terms(pages: DataFrame, lexicon: Lexicon, limit: int = 10) -> DataF
     return ranked.selectExpr("category", "term_rank", "term", "corpus_freq AS occurrences", "doc_freq AS n_pages")
 
 
-def _descend(reached: DataFrame, edges: DataFrame, level: int) -> DataFrame:
-    """Add the subcategories of the categories at ``level``, keeping each one's least level per root."""
-    joined = reached.join(edges, (F.col("category") == F.col("parent")) & (F.col("level") == level), "left")
-    child = F.struct(F.col("child").alias("category"), F.lit(level + 1).alias("level"))
-    both = joined.select("root_category", F.inline(F.array(F.struct("category", "level"), child)))
-    return both.where("category IS NOT NULL").groupBy("root_category", "category").agg(F.min("level").alias("level"))
+def subcategories(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct children of each root's categories. In an inner join, Spark can split a parent with very many."""
+    children = frontier.join(edges, F.col("category") == F.col("parent"))
+    return children.select("root_category", F.col("child").alias("category")).distinct()
 
 
 def _categories_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from all roots at once, until a level holds nothing new."""
-    reached = roots.select(F.col("category").alias("root_category"), "category", F.lit(0).alias("level"))
-    level, n_deepest = 0, None
-    while n_deepest != 0:
-        found = reached.where(F.col("level") == level)
-        behind = reached.where(F.col("level") < level)
+    rounds, level = Rounds("categories"), 0
+    start = roots.select(F.col("category").alias("root_category"), "category", F.lit(0).alias("level"))
+    reached, n_deepest = rounds.store_counting(start, F.lit(True))
+    while n_deepest:
+        frontier = reached.where(F.col("level") == level)
         for _ in range(_LEVELS_PER_PASS):
-            found = _descend(found, edges, level)
-            level += 1
-        merged = behind.unionByName(found).groupBy("root_category", "category").agg(F.min("level").alias("level"))
-        reached, n_deepest = materialise_counting(merged, F.col("level") == level)
+            frontier, level = subcategories(frontier, edges), level + 1
+            reached = reached.unionByName(frontier.withColumn("level", F.lit(level)))
+        merged = reached.groupBy("root_category", "category").agg(F.min("level").alias("level"))
+        reached, n_deepest = rounds.store_counting(merged, F.col("level") == level)
     return reached
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.links import normalise_title, redirect_target
 from topicmill.functions.markup import is_redirect
-from topicmill.sources.storage import materialise, materialise_counting
+from topicmill.sources.storage import Rounds, materialise
 
 
 def _first_hops(pages: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def resolve_redirects(pages: DataFrame) -> DataFrame:
     the rest are loops. Both sides of every join are stored tables, which lets adaptive execution split
     a page that very many redirects lead to.
     """
-    is_open = F.isnull("status")
-    chains, n_open = materialise_counting(_first_hops(pages), is_open)
+    is_open, rounds = F.isnull("status"), Rounds("redirects")
+    chains, n_open = rounds.store_counting(_first_hops(pages), is_open)
     n_open_before = None
     while n_open not in (0, n_open_before):
         n_open_before = n_open
-        chains, n_open = materialise_counting(_double(chains), is_open)
+        chains, n_open = rounds.store_counting(_double(chains), is_open)
 
     resolved = F.col("status") == "resolved"
     return chains.select(

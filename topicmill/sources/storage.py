@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FULL_SPLIT_BYTES = 128 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _SMALLEST_TASK_BYTES = 64 << 10
 
 
@@ -50,17 +50,33 @@ def _input_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
 
 
+def _largest_split_bytes(rows: DataFrame) -> int:
+    """The most bytes that one task has to read in one piece; 0 if the rows come from no file.
+
+    Spark lists the longest split first. It cuts Parquet files anywhere, but a row group is read by one task.
+    """
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head().execute()
+    while not scan.dependencies().isEmpty():
+        scan = scan.dependencies().head().rdd()
+    if scan.getClass().getSimpleName() != "FileScanRDD" or scan.filePartitions().isEmpty():
+        return 0
+    split = scan.filePartitions().head().files()[0]
+    if split.toPath().getName().endswith(".parquet"):
+        return min(split.fileSize(), max(split.length(), _ROW_GROUP_BYTES))
+    return split.length()
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal freshly read rows out to all cores if their files have too few splits for them.
+    """Deal freshly read rows out to all cores if one split holds more than twice a core's share of them.
 
-    Text processing costs far more than moving the text, and one row group or gzip file is one task.
-    An input that gives every core a full split is returned as it is, without a shuffle.
+    Text processing costs far more than moving the text, and one row group or gzip file is one task, however
+    large. A well-split input of any size is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _input_bytes(rows)
-    if size >= cores * _FULL_SPLIT_BYTES:
+    if _largest_split_bytes(rows) <= max(2 * size / cores, _SMALLEST_TASK_BYTES):
         return rows
-    return rows.repartition(min(cores, 1 + size // _SMALLEST_TASK_BYTES))
+    return rows.repartition(max(min(cores, 1 + size // _SMALLEST_TASK_BYTES), size // _ROW_GROUP_BYTES))
 
 
 def deal_out(rows: DataFrame) -> DataFrame:
@@ -73,21 +89,22 @@ def deal_out(rows: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that all executors can reach: ``spark.checkpoint.dir``.
+    """This application's folder for intermediate data, which all executors can reach.
 
-    Only a session on a single machine may leave it unset; it gets a temporary folder of its own.
+    It is the context's checkpoint folder: one inside ``spark.checkpoint.dir``, unless the caller has set another.
+    Only a session on a single machine may have neither; it gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="topicmill-")
-        file_system, path = hadoop_path(spark, folder)
-        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="topicmill-")
+            file_system, path = hadoop_path(spark, folder)
+            file_system.deleteOnExit(path)
         context.setCheckpointDir(folder)
-    return folder
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -101,14 +118,33 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialise``, but as Parquet: a third of the size for terms, and read column by column."""
-    location = work_folder(rows.sparkSession, label)
-    rows.write.parquet(location)
+def _write_and_read(rows: DataFrame, location: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialise`` the rows and count those that meet the condition, as a loop's stopping test."""
-    stored = materialise(rows)
-    return stored, stored.where(condition).count()
+def store_table(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+    """Like ``materialise``, but as Parquet: a third of the size for terms, and read column by column."""
+    return _write_and_read(rows, work_folder(rows.sparkSession, label), compression)
+
+
+class Rounds:
+    """The table that a loop rewrites in every round. Only the latest version takes up room."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._location: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store this round's rows, then delete the folder of the round before, which must not be read again."""
+        superseded, self._location = self._location, work_folder(rows.sparkSession, self._label)
+        stored = _write_and_read(rows, self._location)
+        if superseded:
+            file_system, path = hadoop_path(rows.sparkSession, superseded)
+            file_system.delete(path, True)
+        return stored
+
+    def store_counting(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """``store`` the rows and count those that meet the condition, as the loop's stopping test."""
+        stored = self.store(rows)
+        return stored, stored.where(condition).count()
