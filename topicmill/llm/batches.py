@@ -56,6 +56,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in order, each once. On many integers, sorting is several times faster than ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[run_offsets(numbers)[:-1]]
+
+
 def places_within(offsets: np.ndarray) -> np.ndarray:
     """For each row, how many rows of its part come before it."""
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))

@@ -15,13 +15,18 @@ from topicmill.llm.optimise import minimise, sigmoid
 PRIOR_LOG_ODDS = 2.0
 
 
-def _neighbours(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each line's own place, that of the line before and that of the line after. At an end a line is its own."""
-    own = np.arange(offsets[-1])
-    before, after = own - 1, own + 1
-    before[offsets[:-1]] += 1
-    after[offsets[1:] - 1] -= 1
-    return own, before, after
+def _of_previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each line the value of the line before it; 0 at the start of a chain."""
+    shifted = np.roll(values, 1)
+    shifted[offsets[:-1]] = 0
+    return shifted
+
+
+def _of_next(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each line the value of the line after it; 0 at the end of a chain."""
+    shifted = np.roll(values, -1)
+    shifted[offsets[1:] - 1] = 0
+    return shifted
 
 
 def _sweep(evidence: np.ndarray, coupling: float, firsts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
@@ -49,16 +54,20 @@ def forward_backward(evidence: np.ndarray, coupling: float, offsets: np.ndarray)
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """``weights`` has a row per feature and a column each for the line itself, the one before and the one after."""
+    """``weights`` has a row per feature and a column each for the line itself, the one before and the one after.
 
+    Features count by how far they are from ``centre``, so a missing neighbour counts like an average line.
+    """
+
+    centre: np.ndarray
     weights: np.ndarray
     bias: float
     coupling: float
 
     def evidence(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each line's evidence for label 1."""
-        terms = features @ self.weights
-        return self.bias + sum(terms[places, role] for role, places in enumerate(_neighbours(offsets)))
+        own, as_previous, as_next = (features @ self.weights - self.centre @ self.weights).T
+        return self.bias + own + _of_previous(as_previous, offsets) + _of_next(as_next, offsets)
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each line's probability of label 1, given its whole chain."""
@@ -67,28 +76,26 @@ class ChainCrf:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float = 10.0) -> "ChainCrf":
         """The model under which the labels are likeliest, with a ridge ``penalty`` on standardised features."""
-        prior = np.concatenate([np.zeros(3 * features.shape[1]), [PRIOR_LOG_ODDS, 0.0]])
-
-        def model(parameters: np.ndarray) -> ChainCrf:
-            return cls(parameters[:-2].reshape(-1, 3), float(parameters[-2]), float(parameters[-1]))
-
+        n_features = features.shape[1]
         if not len(labels):
-            return model(prior)
+            return cls(np.zeros(n_features), np.zeros((n_features, 3)), PRIOR_LOG_ODDS, 0.0)
         # A feature that hardly varies in the sample must not be blown up, or it would dominate wherever it does vary.
-        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-        standard, neighbours = (features - centre) / scale, _neighbours(offsets)
-        n_agreeing = np.count_nonzero(labels == labels[neighbours[1]]) - (len(offsets) - 1)
+        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)[:, None]
+        prior = np.concatenate([np.zeros(3 * n_features), [PRIOR_LOG_ODDS, 0.0]])
+        n_agreeing = np.count_nonzero(np.delete(labels, offsets[:-1]) == np.delete(labels, offsets[1:] - 1))
+
+        def model(parameters: np.ndarray) -> ChainCrf:
+            return cls(centre, parameters[:-2].reshape(-1, 3) / scale, float(parameters[-2]), float(parameters[-1]))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             candidate, away = model(parameters), parameters - prior
-            evidence = candidate.evidence(standard, offsets)
+            evidence = candidate.evidence(features, offsets)
             marginals, agreeing, log_partition = forward_backward(evidence, candidate.coupling, offsets)
             errors = marginals - labels
-            by_role = np.stack([np.bincount(places, errors, len(errors)) for places in neighbours], axis=1)
-            gradient = np.concatenate([(standard.T @ by_role).ravel(), [errors.sum(), agreeing - n_agreeing]])
+            by_role = np.stack([errors, _of_next(errors, offsets), _of_previous(errors, offsets)], axis=1)
+            of_weights = (features.T @ by_role - np.outer(centre, by_role.sum(axis=0))) / scale
+            gradient = np.concatenate([of_weights.ravel(), [errors.sum(), agreeing - n_agreeing]])
             value = log_partition - evidence @ labels - candidate.coupling * n_agreeing
             return value + penalty / 2 * (away @ away), gradient + penalty * away
 
-        best = model(minimise(loss, prior))
-        weights = best.weights / scale[:, None]
-        return cls(weights, best.bias - float((centre @ weights).sum()), best.coupling)
+        return model(minimise(loss, prior))

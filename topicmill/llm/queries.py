@@ -5,16 +5,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import mixing, packing, pseudonyms, quality_rules, simhash
+from topicmill.llm import cross_entropy, mixing, packing, pseudonyms, quality_rules, simhash, warc
+from topicmill.llm.main_text import Extractor
 from topicmill.llm.quality_classifier import QualityModel
-from topicmill.sources.storage import spread
+from topicmill.llm.vector_search import VectorIndex
+from topicmill.sources.storage import spread, work_folder
 from topicmill.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.7
+QUERY_STRIDE, N_NEIGHBOURS = 20, 20
 NEAR_DUPLICATES = simhash.SimHash(shingle_words=3, max_distance=2)
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 TOKENIZER_FILE, SEQUENCE_LENGTH, END_ID = "byte_bpe_50k.json", 1024, 2
 
+# More ids than this are joined by a shuffle.
+MAX_BROADCAST_IDS = 5_000_000
+
 # Spark hides settings with "secret" in their names. The fallback is public, so it only serves for trials.
 KEY_SETTING, TRIAL_KEY = "spark.topicmill.pseudonyms.secret", "public trial key"
 
@@ -65,6 +71,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner products."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), N_NEIGHBOURS).neighbours
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = encode_pieces(_documents(spark, data_dir))
@@ -81,6 +93,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(_documents(spark, data_dir), NEAR_DUPLICATES)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as it is read back from the web archives that the pages were written to."""
+    folder = work_folder(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and those of its language and source."""
     return quality_rules.judge_documents(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document surprises a model of those labelled good than a model of the whole corpus."""
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
+    good = F.broadcast(good) if good.count() <= MAX_BROADCAST_IDS else good
+    documents = _documents(spark, data_dir).select("doc_id", "text").join(good, "doc_id", "left")
+    return cross_entropy.cross_entropy_difference(documents, F.col("quality") == 1)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = _table(spark, data_dir, "pages")
+    return Extractor.fit(pages).extract(spread(pages))
