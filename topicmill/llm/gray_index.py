@@ -42,11 +42,12 @@ class GrayIndex:
             shared = np.bitwise_and.reduce(sibling_masks & ~(siblings ^ siblings[:, :1]), axis=1)
             self._levels.append((siblings, sibling_masks & ~shared[:, None], len(patterns)))
             patterns, masks = siblings[:, 0], shared
+        self._root_pattern, self._root_mask = patterns[0], masks[0]
 
     def search(self, codes: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a code and a leaf within the distance, as their places, in batches of bounded size."""
-        at_root = np.zeros(len(codes), np.intp)
-        pending = [(len(self._levels) - 1, np.arange(len(codes)), at_root, at_root.astype(np.uint8))]
+        at_root = np.bitwise_count((codes ^ self._root_pattern) & self._root_mask)
+        pending = [(len(self._levels) - 1, np.arange(len(codes)), np.zeros(len(codes), np.intp), at_root)]
         while pending:
             level, *visits = pending.pop()
             if len(visits[0]) > _STEP_SIZE:
