@@ -2,7 +2,7 @@
 
 import numpy as np
 
-# The orders k of the staircase functions that ``lower_bound`` tries.
+# The orders k of the staircase functions that ``tightest_function`` tries.
 _STAIRCASE_ORDERS = range(1, 21)
 
 
@@ -27,27 +27,31 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing can stay below.
+def tightest_function(counts: np.ndarray) -> np.ndarray:
+    """The dual-feasible function with the highest bound for ``counts`` items of each length from 0 to the capacity.
 
-    A dual-feasible function maps lengths so that whatever fits into a bin still does, so the sum of the mapped
-    lengths bounds the bins. Tried are those of Fekete and Schepers (2001): the identity and the staircases, each
-    after rounding lengths below a threshold down to nothing and those that leave less room than that up to a bin.
+    Such a function maps lengths so that whatever fits into a bin still does, so the sum of the mapped lengths
+    bounds the bins. Tried are those of Fekete and Schepers (2001): the identity and the staircases, each after
+    rounding lengths below a threshold down to nothing and those that leave less room than that up to a whole bin.
     """
-    counts, sizes = np.bincount(lengths, minlength=capacity + 1), np.arange(capacity + 1)
+    capacity = len(counts) - 1
+    sizes, thresholds = np.arange(capacity + 1), np.arange(1, (capacity + 1) // 2 + 1)
     functions = [sizes]
     for order in _STAIRCASE_ORDERS:
         steps, rest = np.divmod(sizes * (order + 1), capacity)
         functions.append(np.where(rest == 0, sizes * order, steps * capacity))
 
-    thresholds = np.arange(1, (capacity + 1) // 2 + 1)
-    n_alone = len(lengths) - np.cumsum(counts)[capacity - thresholds]
-    best = 0
-    for values in functions:
-        up_to = np.cumsum(values * counts)
-        between = up_to[capacity - thresholds] - up_to[thresholds - 1]
-        best = max(best, int((n_alone - (-between // values[capacity])).max()))
-    return best
+    up_to = np.cumsum([values / values[-1] * counts for values in functions], axis=1)
+    n_alone = counts.sum() - np.cumsum(counts)[capacity - thresholds]
+    bounds = n_alone + up_to[:, capacity - thresholds] - up_to[:, thresholds - 1]
+    function, place = np.unravel_index(bounds.argmax(), bounds.shape)
+    values, threshold = functions[function], thresholds[place]
+    return np.select([sizes < threshold, sizes > capacity - threshold], [0, values[-1]], values)
+
+
+def lower_bound(lengths: np.ndarray, function: np.ndarray) -> int:
+    """A number of bins that no packing of these items can stay below, by a dual-feasible function."""
+    return int(-(-function[lengths].sum() // function[-1]))
 
 
 def repack(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:

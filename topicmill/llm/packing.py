@@ -1,9 +1,11 @@
 """Best-fit packing of documents into training sequences, with a certificate of how good the packing is.
 
 Only documents longer than a sequence are cut. Pieces that fill a sequence stay where they are. The others are
-dealt into partitions of bounded size, each packed by best-fit decreasing and held against a lower bound. A
-partition that meets its bound is optimal and done. Those with a gap meet in small groups, exchange their pieces
-and pack again, with other partners in every round. Only lengths take part in the rounds, never token ids.
+dealt into partitions of bounded size, each packed by best-fit decreasing and held against a lower bound. All
+bounds come from the one dual-feasible function that is tightest for the whole corpus, so they add up: a partition
+that meets its bound is optimal, has no room that another could use, and is done. Those with a gap meet in small
+groups, exchange their pieces and pack again, with other partners in every round. Only lengths take part in the
+rounds, never token ids.
 """
 
 import math
@@ -58,7 +60,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     return documents.select("doc_id", "text").mapInArrow(encode, schema)
 
 
-def _placements(items: pa.Table, bins: np.ndarray, capacity: int) -> pa.Table:
+def _placements(items: pa.Table, bins: np.ndarray, function: np.ndarray) -> pa.Table:
     """Deal the bins out to the items' partitions and certify each. A sequence is named after its first item."""
     order = np.argsort(bins, kind="stable")
     items, bins = items.take(order), bins[order]
@@ -67,7 +69,7 @@ def _placements(items: pa.Table, bins: np.ndarray, capacity: int) -> pa.Table:
 
     owners = bins % len(names)
     n_bins = np.bincount(np.arange(bins[-1] + 1) % len(names), minlength=len(names))
-    bounds = [bin_packing.lower_bound(lengths[owners == owner], capacity) for owner in range(len(names))]
+    bounds = [bin_packing.lower_bound(lengths[owners == owner], function) for owner in range(len(names))]
     placed = {
         "partition": names[owners],
         "sequence_id": items["item"].take(first),
@@ -77,21 +79,23 @@ def _placements(items: pa.Table, bins: np.ndarray, capacity: int) -> pa.Table:
     return pa.table({name: items[name] for name in ("item", "lot", "length")} | placed)
 
 
-def _plan(items: DataFrame, capacity: int, partition_size: int, max_rounds: int) -> DataFrame:
-    """The place of each item (``item``, ``lot``, ``length``), with its partition's gap to the lower bound."""
+def _plan(items: DataFrame, counts: np.ndarray, partition_size: int, max_rounds: int) -> DataFrame:
+    """The place of each item (``item``, ``lot``, ``length``) and its partition's gap, given the counts by length."""
+    capacity, function = len(counts) - 1, bin_packing.tightest_function(counts)
     in_order = [("lot", "ascending"), ("item", "ascending")]
 
     def pack(partition: pa.Table) -> pa.Table:
         partition = partition.sort_by(in_order)
-        return _placements(partition, bin_packing.best_fit_decreasing(partition["length"].to_numpy(), capacity), capacity)
+        bins = bin_packing.best_fit_decreasing(partition["length"].to_numpy(), capacity)
+        return _placements(partition, bins, function)
 
     def exchange(partners: pa.Table) -> pa.Table:
         partners = partners.sort_by(in_order)
         _, first, bins = np.unique(partners["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
         bins = np.argsort(np.argsort(first))[bins]
-        return _placements(partners, bin_packing.repack(partners["length"].to_numpy(), bins, capacity), capacity)
+        return _placements(partners, bin_packing.repack(partners["length"].to_numpy(), bins, capacity), function)
 
-    n_partitions = max(1, math.ceil(items.count() / partition_size))
+    n_partitions = max(1, math.ceil(counts.sum() / partition_size))
     rounds = Rounds("placements")
     dealt = items.withColumn("partition", F.pmod("lot", F.lit(n_partitions)))
     placed = rounds.store(dealt.groupBy("partition").applyInArrow(pack, _PLACEMENT))
@@ -126,11 +130,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 15,
         F.struct("*").alias("row"),
     )
     stored = store_table(numbered, "pieces", compression="zstd")
-    if not stored.where(F.isnull("length") | ~F.col("length").between(1, capacity)).isEmpty():
+    counted = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    if None in counted:
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
 
     short = stored.where(F.col("length") < capacity)
-    plan = _plan(_spread_copies(short.drop("row"), partition_size), capacity, partition_size, max_rounds)
+    counts = np.array([*(counted.get(length, 0) for length in range(capacity)), 0])
+    plan = _plan(_spread_copies(short.drop("row"), partition_size), counts, partition_size, max_rounds)
     shared = short.select("item", "row").join(plan, "item").select("row", "sequence_id", "offset", "gap")
     alone = stored.where(F.col("length") == capacity).select("row", "item", F.lit(0), F.lit(0))
     return shared.union(alone).select("row.*", "sequence_id", "offset", "gap")
