@@ -34,6 +34,7 @@ _MAIN_NAMES = re.compile(r"\b(?:content|main)\b")
 # Classes that tell what an element has or is about, and not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|category|tag)[-_]\S+")
 _WORD_BREAK = re.compile(r"[\d_]+|(?<=[a-z])(?=[A-Z])")
+_TAG_START = re.compile("<[!/?A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -82,6 +83,12 @@ def _part(tag: str, attributes: dict[str, str | None]) -> Part:
     return found[0] if found[0] < Part.UNKNOWN else found[-1]
 
 
+def _with_clean_end(html: str) -> str:
+    """Mend what the parser would show as text or raise on: a last tag or comment left open, and marked sections."""
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    return html[: cut_off.start() if cut_off else None].replace("<![", "<!-[") + "<!---->"
+
+
 class Page(HTMLParser):
     """A parsed page: ``elements`` in the order of their start tags, the root first, and ``blocks`` in page order.
 
@@ -94,8 +101,7 @@ class Page(HTMLParser):
         self.blocks: list[Block] = []
         self._top, self._n_open = 0, Counter()
         self._pieces, self._n_linked = [], 0
-        # Older versions of the parser raise on marked sections, which HTML treats as comments.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+        self.feed(_with_clean_end(html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
 

@@ -42,6 +42,8 @@ PRIOR_WEIGHTS = {
 
 _CAPACITY_UNIT = 100
 _BLOCKS_PER_LABEL = 8
+# The penalty is paid for this many blocks more than there are, so that a handful of pages changes little.
+_PRIOR_BLOCKS = 2000
 
 
 class Layout:
@@ -50,6 +52,10 @@ class Layout:
     def __init__(self, html: bytes):
         page = Page(html.decode(errors="replace"))
         self.blocks, self._elements = page.blocks, page.elements
+        in_article = self._with_descendants([element.part == Part.ARTICLE for element in self._elements])
+        for block in self.blocks:
+            # An article's headline often links to the article itself.
+            block.link_share *= not (in_article[block.box] and self._elements[block.box].tag == "h1")
         self._plain = [len(block.text) * (1 - block.link_share) for block in self.blocks]
         self._in_furniture = self._furniture()
         kept = [0 if self._in_furniture[block.box] else size for block, size in zip(self.blocks, self._plain)]
@@ -193,7 +199,7 @@ class Extractor:
         The ``penalty`` per block holds the weights near the prior ones, as a crawl may show very few templates.
         """
         examples, prior = _marked_blocks(pages, max_pages), np.array(cls().weights)
-        labels, looks, n_blocks = examples[:, 0], examples[:, 1:], max(1, len(examples))
+        labels, looks, n_blocks = examples[:, 0], examples[:, 1:], len(examples) + _PRIOR_BLOCKS
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             log_odds, away = looks @ weights, weights - prior
