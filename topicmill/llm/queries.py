@@ -93,6 +93,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(_documents(spark, data_dir), NEAR_DUPLICATES)
 
 
+# What ``archived_pages`` must read back, stated for DuckDB as an independent check.
+PAGE_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), linked AS (
+    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    FROM payloads
+)
+SELECT
+    page_id, payload_bytes, payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, NULL::VARCHAR AS problem
+FROM linked
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as it is read back from the web archives that the pages were written to."""
     folder = work_folder(spark, "archives")
