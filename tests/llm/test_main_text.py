@@ -30,7 +30,8 @@ TEMPLATES = {
     "nameless": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>{ARTICLE}</div>"
     f"<div class=x4><div><b>Ann</b><p>{OTHER}</p></div></div></div><div class=x5>All rights reserved.</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td colspan=2>All rights reserved.</table>",
-    "wrapping form": f"<form><div class='layout sidebar-left'><nav>{LINKS}</nav><article>{ARTICLE}</article></div></form>",
+    "wrapping form": f"<form><div class='layout sidebar-left'><nav>{LINKS}</nav>"
+    f"<article>{ARTICLE}</article></div></form>",
     "own header": f"<article><header><h1><a href=/>Title</a></h1></header><div class=post-body>{BODY}</div></article>",
     "title outside": f"<main><h1>Title</h1><article>{BODY}</article><div><p>{OTHER}</p></div></main>",
     "teasers": f"<article>{ARTICLE}<ul>{LINKS}</ul></article><div><article><h2>Next</h2><p>{OTHER}</p></article></div>",
@@ -42,7 +43,8 @@ TEMPLATES = {
 
 @pytest.fixture(scope="module", params=["prior", "fitted"])
 def extractor(request, spark, sample):
-    return Extractor() if request.param == "prior" else Extractor.fit(spark.read.parquet(f"{sample.path}/pages.parquet"))
+    pages = spark.read.parquet(f"{sample.path}/pages.parquet")
+    return Extractor() if request.param == "prior" else Extractor.fit(pages)
 
 
 def test_the_cut_is_the_cheapest_labelling():
@@ -71,7 +73,8 @@ def test_references_white_space_and_inline_markup(extractor):
 
 def test_the_articles_of_the_sample(spark, sample):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page, re.S)[1])).split())
+        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in sample.rows("pages")]
     assert_rows(queries.main_texts(spark, sample.path), expected)

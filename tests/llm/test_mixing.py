@@ -12,7 +12,8 @@ from topicmill.llm import mixing, queries
 
 def assert_mix(usage, rows):
     """The usage of (doc_id, text, lang, source) rows has the production weights, share and epochs."""
-    sizes = {source: sum(found) for source, found in grouped((row[3], len(naive.words(row[1]))) for row in rows).items()}
+    by_source = grouped((row[3], len(naive.words(row[1]))) for row in rows)
+    sizes = {source: sum(found) for source, found in by_source.items()}
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(in_order)}
     targets = naive.targets(sizes, weights, 1.5 * sum(sizes.values()), 2)

@@ -16,7 +16,7 @@ from topicmill.llm import bin_packing, packing, queries
 from topicmill.llm.token_ids import Encoder
 
 # Made up for the test: bits of text at which a split pattern could go wrong.
-FRAGMENTS = [*"aZ9.'!_ é漢😀\x00\x1c\x85\xa0\u2003\u3000\u0301\ufeff", " ", " ", "\n", "\r\n", "\t", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.'!_   é漢😀\x00\x1c\x85\xa0 　́﻿\n\t", "\r\n", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,8 @@ def test_odd_tables(spark, rows, capacity):
 
 
 def pieces_of(spark, lengths):
-    return frame_of(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id bigint, piece int, length bigint")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    return frame_of(spark, rows, "doc_id bigint, piece int, length bigint")
 
 
 def test_exchanges_save_sequences_whatever_the_layout(spark):
@@ -102,7 +103,7 @@ def test_exchanges_save_sequences_whatever_the_layout(spark):
 
 
 def test_a_flood_of_one_row_is_dealt_out(spark):
-    items = spark.range(3000).select(F.col("id").alias("item"), F.lit(7).cast("long").alias("lot"), F.lit(5).alias("length"))
+    items = spark.range(3000).selectExpr("id AS item", "7L AS lot", "5 AS length")
     sizes = packing._spread_copies(items, 100).groupBy(F.pmod("lot", F.lit(30))).count()
     assert max(size for _, size in tuples(sizes)) < 200
 

@@ -18,7 +18,8 @@ def folder(spark, tmp_path_factory):
     texts = [*map(prose, range(60)), *map(junk, range(60, 90)), prose(5), prose(5).replace("\n", " \n")]
     texts += [f"{prose(seed)} Write to {ADDRESS} today." for seed in (92, 93)]
     path = tmp_path_factory.mktemp("corpus")
-    documents(spark, [(n, text, "en", "abc"[n % 3]) for n, text in enumerate(texts)]).write.parquet(f"{path}/documents.parquet")
+    rows = [(n, text, "en", "abc"[n % 3]) for n, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{path}/documents.parquet")
     labels = [(n, int(n < 60)) for n in range(20, 80)]
     frame_of(spark, labels, "doc_id bigint, quality int").write.parquet(f"{path}/labels.parquet")
     return str(path)

@@ -84,7 +84,8 @@ def test_one_value_has_one_pseudonym_in_every_spelling(spark):
     cards = rewritten(spark, ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"])
     phones = rewritten(spark, ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "1-202-555-0143"])
     emails = rewritten(spark, ["ann.lee@example.com", "Ann.Lee@Example.com"])
-    assert len({*map(digits, cards)}) == len({digits(phone)[-10:] for phone in phones}) == len({*map(str.lower, emails)}) == 1
+    assert len({*map(digits, cards)}) == len({digits(phone)[-10:] for phone in phones}) == 1
+    assert emails[0] == emails[1].lower()
     assert rewritten(spark, ["4111111111111111"], key="another made-up key") != cards[:1]
 
 

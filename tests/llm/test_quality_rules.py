@@ -45,7 +45,8 @@ def test_thresholds_follow_the_language_and_source(spark):
 
 def test_merged_sketches_equal_the_sketch_of_everything_and_keep_their_error(spark):
     values = [*np.random.default_rng(0).lognormal(0, 3, 3000).tolist(), *[0.0] * 200]
-    rows = frame_of(spark, [("all", n % 7, value) for n, value in enumerate([*values, None])], "k string, part int, v double")
+    in_parts = [("all", n % 7, value) for n, value in enumerate([*values, None])]
+    rows = frame_of(spark, in_parts, "k string, part int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "part"], "v"), ["k"])
     assert_rows(merged, tuples(quantile_sketch.sketch(rows, ["k"], "v")))
 

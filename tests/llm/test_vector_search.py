@@ -3,7 +3,6 @@ from dataclasses import replace
 from functools import reduce
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
@@ -76,7 +75,8 @@ def test_odd_rows(spark):
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [3.0]), (4, [1.0, 1.0]), (-1, [-1.0, 0.0]), (None, [9.0, 9.0])]
     table = with_clashing_columns(frame_of(spark, [*rows, *enumerate(unusable, 20)], SCHEMA))
     asked = table.where("vec_id = 0 OR vec_id >= 20 OR vec_id IS NULL")
-    assert_rows(VectorIndex.build(table).search(asked, 20).neighbours, [(0, 1, 4, 3.0), (0, 2, 5, 3.0), (0, 3, -1, -1.0)])
+    found = VectorIndex.build(table).search(asked, 20).neighbours
+    assert_rows(found, [(0, 1, 4, 3.0), (0, 2, 5, 3.0), (0, 3, -1, -1.0)])
     for indexed, asking in ((table.limit(0), table), (table, table.limit(0)), (asked, asked)):
         assert_rows(VectorIndex.build(indexed).search(asking, 20).neighbours, [])
 

@@ -15,7 +15,8 @@ from topicmill.llm import queries, warc, warc_format
 
 def record(number, block=b"hello", **fields):
     mandatory = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2024-01-01T00:00:00Z"}
-    return warc_format.format_record(mandatory | {name.replace("_", "-"): value for name, value in fields.items()}, block)
+    given = {name.replace("_", "-"): value for name, value in fields.items()}
+    return warc_format.format_record(mandatory | given, block)
 
 
 def outcomes(archive):
@@ -38,11 +39,13 @@ def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
 
     pages = [(page_id, (html or "").encode(), html == large and page_id != 9) for page_id, _, html in rows]
     records = warc.read_archives(spark, folder)
-    assert_rows(records.select("page_id", "payload", "problem"), [(n, b"" if again else html, None) for n, html, again in pages])
+    payloads = [(page_id, b"" if is_revisit else html, None) for page_id, html, is_revisit in pages]
+    assert_rows(records.select("page_id", "payload", "problem"), payloads)
+    kinds = {True: ("revisit", 9), False: ("response", None)}
     assert_rows(records.where("page_id IN (10, 12)").select("url"), [("about:blank",), ("a%20b%0D%0AX:%20%C3%A9",)])
     assert_rows(
         warc.resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        [(n, len(html), hashlib.sha1(html).hexdigest(), *(("revisit", 9) if again else ("response", None))) for n, html, again in pages],
+        [(n, len(html), hashlib.sha1(html).hexdigest(), *kinds[is_revisit]) for n, html, is_revisit in pages],
     )
 
 
@@ -97,11 +100,13 @@ def test_an_invalid_record_costs_only_itself(content, problem):
 
 def test_damaged_frames_are_reported(spark, tmp_path):
     frame = zstandard.ZstdCompressor(write_checksum=True).compress(record(1))
-    archives = {"flipped": frame[:-1] + bytes([frame[-1] ^ 1]) + frame, "cut": frame + frame[:-9], "junk": frame + b"junk", "empty": b""}
+    flipped = frame[:-1] + bytes([frame[-1] ^ 1])
+    archives = {"flipped": flipped + frame, "cut": frame + frame[:-9], "junk": frame + b"junk", "empty": b""}
     for name, archive in archives.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(archive)
     rows = dicts(warc.read_archives(spark, str(tmp_path)))
     assert [row["payload"] for row in rows if not row["problem"]] == [b"hello"] * 3
     problems = {Path(row["path"]).name.split(".")[0]: (row["offset"], row["problem"]) for row in rows if row["problem"]}
     assert "checksum" in problems.pop("flipped")[1]
-    assert problems == {"cut": (len(frame), "the file ends inside a frame"), "junk": (len(frame), "no Zstandard frame starts here")}
+    assert problems.pop("cut") == (len(frame), "the file ends inside a frame")
+    assert problems == {"junk": (len(frame), "no Zstandard frame starts here")}

@@ -47,7 +47,8 @@ class CentroidGraph:
         count, own = len(centroids), np.arange(len(centroids))[:, None]
         n_nearest = min(_N_NEAREST + 1, count)
         parts = np.array_split(centroids, math.ceil(count * count / MAX_CELLS))
-        nearest = [np.argpartition(squared_distances(part, centroids), n_nearest - 1)[:, :n_nearest].copy() for part in parts]
+        orders = (np.argpartition(squared_distances(part, centroids), n_nearest - 1) for part in parts)
+        nearest = [order[:, :n_nearest].copy() for order in orders]
         distant = np.random.default_rng(0).integers(count, size=(count, _N_RANDOM))
         links = np.sort(np.hstack([np.vstack(nearest), distant, (own + 1) % count]))
         # A repeated link becomes a loop, which no search follows.

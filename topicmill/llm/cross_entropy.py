@@ -140,7 +140,8 @@ def _encode(documents: DataFrame, vocabulary: pa.Array, block_bytes: int) -> Dat
 
     schema = documents.select(F.array("doc_id").cast(f"array<{documents.dtypes[0][1]}>").alias("doc_ids")).schema
     schema = schema.add("tokens", "binary").add("lengths", "binary").add("in_target", "binary")
-    return store_table(documents.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()), "tokens")
+    blocks = documents.mapInArrow(encode, schema)
+    return store_table(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens")
 
 
 def _word_counts(blocks: DataFrame, n_ids: int) -> np.ndarray:
@@ -175,7 +176,8 @@ def _bigram_counts(blocks: DataFrame) -> DataFrame:
             cuts = run_offsets(shards)
             arrays = {"bigrams": bigrams, "target": np.diff(in_target), "background": np.diff(runs)}
             parts = {name: [_pack(part) for part in np.split(array, cuts[1:-1])] for name, array in arrays.items()}
-            yield pa.record_batch({"block": pa.repeat(batch["block"][at], len(cuts) - 1), "shard": shards[cuts[:-1]]} | parts)
+            addresses = {"block": pa.repeat(batch["block"][at], len(cuts) - 1), "shard": shards[cuts[:-1]]}
+            yield pa.record_batch(addresses | parts)
 
     def add_up(shard: pa.Table) -> pa.Table:
         asked = [_unpack(packed) for packed in shard["bigrams"].to_pylist()]
@@ -213,7 +215,9 @@ def _score_block(block: _Block, answers: pa.Table, word_counts: np.ndarray, smoo
     return scores
 
 
-def cross_entropy_difference(documents: DataFrame, in_target: Column, models: BigramModels = BigramModels()) -> DataFrame:
+def cross_entropy_difference(
+    documents: DataFrame, in_target: Column, models: BigramModels = BigramModels()
+) -> DataFrame:
     """Score each row of ``documents`` (``doc_id``, ``text``) against those for which ``in_target`` holds.
 
     Returns ``doc_id``, ``in_target``, ``n_tokens`` (with the end of the document), ``target_bits`` and
@@ -234,6 +238,7 @@ def cross_entropy_difference(documents: DataFrame, in_target: Column, models: Bi
         scores = _score_block(_Block.of(block, 0), answers.sort_by("shard"), word_counts.value, models.smoothing)
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten()} | scores)
 
-    schema = f"doc_id {marked.dtypes[0][1]}, in_target boolean, n_tokens long, target_bits double, background_bits double"
+    measures = "in_target boolean, n_tokens long, target_bits double, background_bits double"
+    schema = f"doc_id {marked.dtypes[0][1]}, {measures}"
     scored = blocks.groupBy("block").cogroup(_bigram_counts(blocks).groupBy("block")).applyInArrow(score, schema)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))

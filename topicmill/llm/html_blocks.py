@@ -17,13 +17,14 @@ _UNSEEN = frozenset(
     "title video".split()
 )
 # The open elements that a start tag ends. Any block also ends a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CELLS, _DEFINITIONS = {"td", "th"}, {"dd", "dt"}
+_ENDS = {"li": {"li"}, "dd": _DEFINITIONS, "dt": _DEFINITIONS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # What pages commonly call their parts, in tags, roles, classes and ids.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_NAMES = re.compile(
     r"\b(?:ads?|adv|advert\w*|adsense|ad(?:box|slot|unit)|alert\w*|aside|banner|breadcrumbs?|byline|comments?|"
-    r"comment(?:list|form)|complementary|consent|contentinfo|cookies?\w*|copyright|dialog|discussion|disqus|foot|footer|"
+    r"comment(?:list|form)|complementary|consent|contentinfo|cookie\w*|copyright|dialog|discussion|disqus|foot|footer|"
     r"gdpr|login|masthead|menu|menubar|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|pagination|popup|"
     r"promo\w*|recommended|related|replies|reply|respond|search|share|sharing|side|sidebar|signup|skip|social|"
     r"sponsor\w*|subscribe|tags|toolbar|topbar|widgets?)\b"

@@ -11,6 +11,7 @@ the crawl itself, with well-marked pages as the teacher, and decides on the page
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,8 @@ class Layout:
         def is_furniture(number: int) -> bool:
             if self._elements[number].part == Part.HEADER and in_content[number] and self._is_title_area(number):
                 return False
-            holds_article = headlines[number] or (not headlines[0] and not in_content[number] and content[number] == content[0] > 0)
+            holds_all_content = not in_content[number] and content[number] == content[0] > 0
+            holds_article = headlines[number] if headlines[0] else holds_all_content
             return not (holds_article and 2 * plain[number] > plain[0] and plain[number] > 200)
 
         marks = [element.part < Part.UNKNOWN and is_furniture(at) for at, element in enumerate(self._elements)]
@@ -123,7 +125,7 @@ class Layout:
     def markup_log_odds(self) -> np.ndarray:
         """What the markup says of each block; 0 where it says nothing. A headline may stand before its article."""
         has_content = any(self._in_content)
-        lacks_headline = not any(self._in_content[block.box] for block, is_one in zip(self.blocks, self._headlines) if is_one)
+        lacks_headline = not any(self._in_content[block.box] for block in compress(self.blocks, self._headlines))
 
         def log_odds(box: int, is_headline: bool) -> float:
             if self._in_furniture[box]:
@@ -157,7 +159,8 @@ class Layout:
             ancestors = [self._container(block.box)]
             while len(ancestors) < 4:
                 ancestors.append(self._container(ancestors[-1]))
-            steps = (up + previous_ancestors.index(box) for up, box in enumerate(ancestors) if box in previous_ancestors)
+            shared = (box for box in ancestors if box in previous_ancestors)
+            steps = (ancestors.index(box) + previous_ancestors.index(box) for box in shared)
             if (distance := next(steps, None)) is not None:
                 yield place - 1, place, NEIGHBOUR_TIE / 2**distance
             family = ancestors[0], self._elements[block.box].tag
@@ -181,8 +184,9 @@ def _marked_blocks(pages: DataFrame, max_pages: int) -> np.ndarray:
         return np.column_stack([said > 0, layout.looks()])[chosen]
 
     stride = 1 + pages.count() // max_pages
-    drawn = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(stride)) == 0).select(F.xxhash64("html").alias("lot"), "html")
-    sample = drawn.mapInArrow(examples, "lot long, examples binary").distinct().orderBy("lot").limit(max_pages).toArrow()
+    drawn = pages.where(F.xxhash64("page_id") % stride == 0).select(F.xxhash64("html").alias("lot"), "html")
+    measured = drawn.mapInArrow(examples, "lot long, examples binary")
+    sample = measured.distinct().orderBy("lot").limit(max_pages).toArrow()
     return np.frombuffer(b"".join(sample["examples"].to_pylist())).reshape(-1, 1 + len(PRIOR_WEIGHTS))
 
 

@@ -108,7 +108,8 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
     everything = Window.partitionBy()
     words_left = F.sum("source_size").over(everything) * float(total_share) - (F.sum(cap).over(filling) - cap)
     levels = sources.withColumn("level", F.try_divide(words_left, F.sum(weight).over(draining)))
-    return levels.withColumn("target", F.least(cap, weight * F.zeroifnull(F.max("level").over(everything)))).drop("level")
+    level = F.zeroifnull(F.max("level").over(everything))
+    return levels.withColumn("target", F.least(cap, weight * level)).drop("level")
 
 
 def _sum_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
@@ -120,7 +121,8 @@ def _sum_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str
     earlier_parts = F.sum("total").over(Window.partitionBy("source_rank").orderBy("part")) - F.col("total")
     starts = totals.select("source_rank", "part", earlier_parts.alias(name))
     so_far = Window.partitionBy("source_rank", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(starts, ["source_rank", "part"]).withColumn(name, F.col(name) + F.sum(amount).over(so_far) - amount)
+    earlier_rows = F.sum(amount).over(so_far) - amount
+    return rows.join(starts, ["source_rank", "part"]).withColumn(name, F.col(name) + earlier_rows)
 
 
 def _schedule(sources: DataFrame, block_words: int) -> DataFrame:

@@ -156,4 +156,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids")
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"))
+    members = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
+    return sequences.select("sequence_id", ids, *members)

@@ -35,7 +35,8 @@ class _Leaders:
     def __init__(self, vectors: pa.Table, queries: pa.Table, width: int, k: int):
         self._vectors, self._queries = as_matrix(vectors["embedding"], width), as_matrix(queries["embedding"], width)
         self._vec_ids, self._query_ids, self._k = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), k
-        self._slack = 1e-12 * np.linalg.norm(self._queries, axis=1) * np.linalg.norm(self._vectors, axis=1).max(initial=0)
+        longest = np.linalg.norm(self._vectors, axis=1).max(initial=0)
+        self._slack = 1e-12 * longest * np.linalg.norm(self._queries, axis=1)
         self._floors = np.full(len(queries), -np.inf)
         # A query's and a vector's place are kept as one number.
         self._stride = max(1, len(vectors))

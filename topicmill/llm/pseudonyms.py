@@ -21,6 +21,8 @@ from topicmill.llm.feistel import Feistel
 _BEFORE = r"(?<![0-9A-Za-z])(?<![0-9][.-])"
 _AFTER = r"(?![0-9A-Za-z]|[.-][0-9])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:[ ()-]{0,2}\d){7,14}"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Ways to write a date, as Spark's format and as a shape. The first format that gives a real day counts.
@@ -101,7 +103,8 @@ def _social_security_number(value: Column, cipher: Feistel) -> Column:
     """Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001."""
 
     def written(parts: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", parts[0] + 1 + (parts[0] >= 665).cast("int"), parts[1] + 1, parts[2] + 1)
+        area = parts[0] + 1 + (parts[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", area, parts[1] + 1, parts[2] + 1)
 
     def pseudonym(parts: Column) -> Column:
         from_zero = F.array(parts[0] - 1 - (parts[0] > 666).cast("int"), parts[1] - 1, parts[2] - 1)
@@ -150,7 +153,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
     def pseudonym(day: Column) -> Column:
         number = F.datediff(day, F.lit(_FIRST_DAY))
-        digits = cipher.permute(F.array(F.floor(number / base), number % base), F.lit(list(_DAY_RADICES)), F.lit("date"))
+        in_two_digits = F.array(F.floor(number / base), number % base)
+        digits = cipher.permute(in_two_digits, F.lit(list(_DAY_RADICES)), F.lit("date"))
         other_day = F.date_add(F.lit(_FIRST_DAY), let(digits, lambda digits: digits[0] * base + digits[1]))
         return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.call_function("date_format", other_day, form))
 
@@ -195,7 +199,7 @@ KINDS = (
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip", rf"(?:{_OCTET}\.){{3}}{_OCTET}", _ip_address),
     Kind("date", "|".join(dict.fromkeys(_DATE_FORMATS.values())), _date, after=rf"(?:(?=T\d)|{_AFTER})"),
-    Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
+    Kind("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
 )
 
 

@@ -74,7 +74,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner products."""
     vectors = _table(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), N_NEIGHBOURS).neighbours
+    asked = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return VectorIndex.build(vectors).search(asked, N_NEIGHBOURS).neighbours
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,9 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), linked AS (
-    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER copies, page_id), NULL) AS refers_to
     FROM payloads
+    WINDOW copies AS (PARTITION BY payload_digest)
 )
 SELECT
     page_id, payload_bytes, payload_digest,

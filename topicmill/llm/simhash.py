@@ -94,7 +94,8 @@ def _probes(shards: DataFrame, max_distance: int) -> DataFrame:
                 sent, targets = codes[asking[wanted]], numbers[leaves[wanted]]
                 offsets = run_offsets(targets)
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), sent)
-                yield pa.record_batch({"shard": targets[offsets[:-1]], "salt": sent[offsets[:-1]], "fingerprints": lists})
+                addresses = {"shard": targets[offsets[:-1]], "salt": sent[offsets[:-1]]}
+                yield pa.record_batch(addresses | {"fingerprints": lists})
 
     return shards.select("fingerprint", "shard").mapInArrow(route, "shard int, salt long, fingerprints array<long>")
 

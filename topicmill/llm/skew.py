@@ -24,6 +24,7 @@ def bounded_cogroups(members: DataFrame, probes: DataFrame, load: Column, max_lo
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
 
     def grouped(rows: DataFrame, part: Column) -> GroupedData:
-        return rows.join(parts, "shard").select(*rows.columns, part).toDF(*rows.columns, "part").groupBy("shard", "part")
+        dealt = rows.join(parts, "shard").select(*rows.columns, part)
+        return dealt.toDF(*rows.columns, "part").groupBy("shard", "part")
 
     return grouped(members, every_part).cogroup(grouped(probes, F.pmod(F.hash("salt"), "n_parts")))

@@ -109,10 +109,12 @@ class Router:
         beam, distances = self.graph.nearest(_levelled(as_matrix(embeddings, self.width), self.max_norm), _BEAM_WIDTH)
         is_chosen, centroids = distances <= settings.replica_ratio**2 * distances[:, :1], self.graph.centroids[beam]
         for place in range(1, beam.shape[1]):
-            apart, earlier = np.square(centroids[:, :place] - centroids[:, place, None]).sum(axis=2), is_chosen[:, :place]
+            earlier = is_chosen[:, :place]
+            apart = np.square(centroids[:, :place] - centroids[:, place, None]).sum(axis=2)
             is_behind = (earlier & (apart < distances[:, place, None])).any(axis=1)
             is_chosen[:, place] &= ~is_behind & (earlier.sum(axis=1) < settings.max_replicas)
-        return pa.ListArray.from_arrays(offsets_of(is_chosen.sum(axis=1)).astype(np.int32), beam[is_chosen].astype(np.int32))
+        offsets = offsets_of(is_chosen.sum(axis=1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), beam[is_chosen].astype(np.int32))
 
     def select(self, embeddings: pa.Array, ratio: float, n_at_home: np.ndarray, k: int) -> np.ndarray:
         """Which lists each query reads: those within the ratio, and more while they are home to too few vectors."""
@@ -186,7 +188,8 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> "VectorIndex":
         """Fit the centroids on a bounded sample, and file every row of ``vectors`` (``vec_id``, ``embedding``)."""
         usable = _usable(vectors)
-        n_ids, width, max_norm = usable.agg(F.count_distinct("vec_id"), F.max(F.size("embedding")), F.max("norm")).first()
+        extent = usable.agg(F.count_distinct("vec_id"), F.max(F.size("embedding")), F.max("norm"))
+        n_ids, width, max_norm = extent.first()
         if not n_ids:
             return cls(usable, None, settings)
         sample = _draw(usable, n_ids, max(1, settings.max_sample_values // max(width, 64)))["embedding"]
@@ -234,7 +237,7 @@ class VectorIndex:
         return Search(_ranked(found, k), ratio, *trial)
 
     def _calibrate(self, candidates: DataFrame, trial: pa.Table, layout: _Layout, k: int) -> tuple[float, float, float]:
-        """The smallest ratio that gives the trial queries the target recall, that recall, and the share of lists read."""
+        """The smallest ratio that gives the trial queries the target recall, their recall and their share of lists."""
         router, width = self.router.value, self.router.value.width
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,5 +257,5 @@ class VectorIndex:
             return ratio, len(np.unique(pairs[is_read[askers, lists]])) / len(truth), float(is_read.mean())
 
         ratios = [1.0, *(1 + np.geomspace(0.01, 1000, 1000)).tolist(), math.inf]
-        enough = bisect.bisect_left(ratios, self.settings.target_recall, hi=len(ratios) - 1, key=lambda ratio: outcome(ratio)[1])
+        enough = bisect.bisect_left(ratios[:-1], self.settings.target_recall, key=lambda ratio: outcome(ratio)[1])
         return outcome(ratios[enough])

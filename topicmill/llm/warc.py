@@ -24,6 +24,7 @@ PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BUFFER_BYTES, _BATCH_BYTES = 1 << 20, 4 << 20
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]~"
 # The columns that are read straight from a field.
 _FIELD_COLUMNS = {
@@ -77,8 +78,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
                 yield from _read_file(path)
 
     # Spark lists the files and shares them out by size; asked only for their paths, it opens none.
-    files = spark.read.load(location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).select("path")
-    records = files.mapInArrow(read_files, from_arrow_schema(_RECORDS))
+    files = spark.read.load(location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    records = files.select("path").mapInArrow(read_files, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -112,7 +113,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         PAGE_ID_FIELD: page_id,
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page["html"])
+    head = _HTTP_HEAD % len(page["html"])
     if is_revisit:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
     return warc_format.format_record(fields, head if is_revisit else head + page["html"])
