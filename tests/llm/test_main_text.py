@@ -29,6 +29,13 @@ TEMPLATES = {
     f"<div class=sidebar2><p>{OTHER}</p></div><div class=comment-list><p>{OTHER}</p></div></div>",
     "nameless": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>{ARTICLE}</div>"
     f"<div class=x4><div><b>Ann</b><p>{OTHER}</p></div></div></div><div class=x5>All rights reserved.</div>",
+    "nameless sections": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><section>"
+    + BODY.replace("<h2>", "</section><section><h2>")
+    + f"</section></div><div>{f'<div><p>{OTHER}</p></div>' * 8}</div>",
+    "loose text": f"<div>{LINKS}</div><div><h1>Title</h1>{FIRST}<h2>Part</h2>Yes.<br>one<br>two<br>{SECOND} More here."
+    "</div><div>All rights reserved.</div>",
+    "misleading class": f"<article class='post comments-open'>{ARTICLE}</article><div id=comments>{COMMENTS}</div>",
+    "titled parts": f"<div><h1 class=entry-title>Title</h1><div class=entry-content>{BODY}</div></div><p>{OTHER}",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td colspan=2>All rights reserved.</table>",
     "wrapping form": f"<form><div class='layout sidebar-left'><nav>{LINKS}</nav>"
     f"<article>{ARTICLE}</article></div></form>",

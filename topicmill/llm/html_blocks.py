@@ -108,7 +108,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            self._pieces.append(" " if tag in ("br", "hr") else "")
+            if tag in ("br", "hr") and not self.elements[self._top].is_unseen:
+                self._pieces.append(" ")
             return
         is_box = tag not in _INLINE and tag not in _UNSEEN
         if is_box and not self.elements[self._top].is_unseen:

@@ -8,10 +8,8 @@ The log odds have two parts. What the markup says outright has fixed weights. Ho
 the crawl itself, with well-marked pages as the teacher, and decides on the pages whose markup says nothing.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.batches import as_bytes, slices
-from topicmill.llm.html_blocks import Page, Part
 from topicmill.llm.min_cut import source_side
 from topicmill.llm.optimise import minimise, sigmoid
+from topicmill.llm.page_layout import PRIOR_WEIGHTS, Layout
 
-# Log odds: in a menu or the like, in the marked content, beside the marked content, and of being one whole link.
-IN_FURNITURE, IN_CONTENT, BESIDE_CONTENT, ALL_LINK = -20.0, 7.0, -6.0, -6.0
+# The log odds of being content for a block that is one whole link.
+ALL_LINK = -9.0
 # A block's looks weigh at most this much, so they never overrule the markup.
 MAX_LOOKS = 4.0
-# The cost of parting two neighbours in one container, which halves with each step between them, and two siblings.
-NEIGHBOUR_TIE, SIBLING_TIE = 2.0, 0.5
-
-# The features of a block's looks, with the weights that training starts from and is drawn towards.
-PRIOR_WEIGHTS = {
-    "bias": -3.0,
-    "log_words": 0.3,
-    "link_share": -4.0,
-    "ends_sentence": 0.5,
-    "is_paragraph": 0.5,
-    "is_headline": 3.0,
-    "in_densest_container": 4.0,
-}
 
 _CAPACITY_UNIT = 100
 _BLOCKS_PER_LABEL = 8
@@ -47,128 +32,6 @@ _BLOCKS_PER_LABEL = 8
 _PRIOR_BLOCKS = 2000
 
 
-class Layout:
-    """What a page's tree says about each of its blocks."""
-
-    def __init__(self, html: bytes):
-        page = Page(html.decode(errors="replace"))
-        self.blocks, self._elements = page.blocks, page.elements
-        in_article = self._with_descendants([element.part == Part.ARTICLE for element in self._elements])
-        for block in self.blocks:
-            # An article's headline often links to the article itself.
-            block.link_share *= not (in_article[block.box] and self._elements[block.box].tag == "h1")
-        self._plain = [len(block.text) * (1 - block.link_share) for block in self.blocks]
-        self._in_furniture = self._furniture()
-        kept = [0 if self._in_furniture[block.box] else size for block, size in zip(self.blocks, self._plain)]
-        self._headlines = [size > 0 and self._elements[block.box].tag == "h1" for block, size in zip(self.blocks, kept)]
-        self._in_content, self._in_densest = self._content(kept), self._densest(kept)
-
-    def _totals(self, per_block: list[float]) -> list[float]:
-        """For each element the sum over all blocks inside it."""
-        totals = [0.0] * len(self._elements)
-        for block, value in zip(self.blocks, per_block):
-            totals[block.box] += value
-        for number in range(len(totals) - 1, 0, -1):
-            totals[self._elements[number].parent] += totals[number]
-        return totals
-
-    def _with_descendants(self, marks: list[bool]) -> list[bool]:
-        for number, element in enumerate(self._elements):
-            marks[number] = marks[number] or marks[element.parent]
-        return marks
-
-    def _container(self, box: int) -> int:
-        return self._elements[self._elements[box].parent].box
-
-    def _furniture(self) -> list[bool]:
-        """Elements in menus and the like. The header of an article is none, nor is what wraps the whole article."""
-        in_content = self._with_descendants([element.part > Part.UNKNOWN for element in self._elements])
-        plain = self._totals(self._plain)
-        headlines = self._totals([self._elements[block.box].tag == "h1" for block in self.blocks])
-        content = self._totals([size * in_content[block.box] for block, size in zip(self.blocks, self._plain)])
-
-        def is_furniture(number: int) -> bool:
-            if self._elements[number].part == Part.HEADER and in_content[number] and self._is_title_area(number):
-                return False
-            holds_all_content = not in_content[number] and content[number] == content[0] > 0
-            holds_article = headlines[number] if headlines[0] else holds_all_content
-            return not (holds_article and 2 * plain[number] > plain[0] and plain[number] > 200)
-
-        marks = [element.part < Part.UNKNOWN and is_furniture(at) for at, element in enumerate(self._elements)]
-        return self._with_descendants(marks)
-
-    def _is_title_area(self, number: int) -> bool:
-        container = self._elements[self._container(number)]
-        return container.part == Part.ARTICLE or container.tag == "main"
-
-    def _content(self, kept: list[float]) -> list[bool]:
-        """Elements in the marked content. Teasers marked as articles are told from it by their size."""
-        plain, headlines = self._totals(kept), self._totals(self._headlines)
-        for part in (Part.ARTICLE, Part.MAIN):
-            marked = [number for number, element in enumerate(self._elements) if element.part == part]
-            largest = max((plain[number] for number in marked), default=0)
-            titled = {number for number in marked if headlines[number] and 4 * plain[number] >= largest}
-            if chosen := titled or {number for number in marked if 3 * plain[number] >= largest > plain[0] / 4}:
-                return self._with_descendants([number in chosen for number in range(len(plain))])
-        return [False] * len(plain)
-
-    def _densest(self, kept: list[float]) -> list[bool]:
-        """Elements in the container whose own blocks hold the most text. A headline among them counts threefold."""
-        sizes, factors = [0.0] * len(self._elements), [1] * len(self._elements)
-        for block, size, is_headline in zip(self.blocks, kept, self._headlines):
-            sizes[self._container(block.box)] += size
-            if is_headline:
-                factors[self._container(block.box)] = 3
-        densest = max(range(len(sizes)), key=lambda number: sizes[number] * factors[number])
-        return self._with_descendants([number == densest for number in range(len(sizes))])
-
-    def markup_log_odds(self) -> np.ndarray:
-        """What the markup says of each block; 0 where it says nothing. A headline may stand before its article."""
-        has_content = any(self._in_content)
-        lacks_headline = not any(self._in_content[block.box] for block in compress(self.blocks, self._headlines))
-
-        def log_odds(box: int, is_headline: bool) -> float:
-            if self._in_furniture[box]:
-                return IN_FURNITURE
-            if not has_content:
-                return 0.0
-            return IN_CONTENT if self._in_content[box] or (is_headline and lacks_headline) else BESIDE_CONTENT
-
-        return np.array([log_odds(block.box, is_one) for block, is_one in zip(self.blocks, self._headlines)])
-
-    def looks(self) -> np.ndarray:
-        """Each block's features, in the order of ``PRIOR_WEIGHTS``."""
-        rows = [
-            (
-                1,
-                math.log1p(block.text.count(" ")),
-                block.link_share,
-                block.text[-1] in ".!?\"”。",
-                self._elements[block.box].tag in ("p", "pre", "blockquote"),
-                is_headline,
-                self._in_densest[block.box],
-            )
-            for block, is_headline in zip(self.blocks, self._headlines)
-        ]
-        return np.array(rows, np.float64).reshape(-1, len(PRIOR_WEIGHTS))
-
-    def ties(self) -> Iterator[tuple[int, int, float]]:
-        """The smoothness edges: from each block to the one before it, and to the last sibling with the same tag."""
-        last_sibling, previous_ancestors = {}, []
-        for place, block in enumerate(self.blocks):
-            ancestors = [self._container(block.box)]
-            while len(ancestors) < 4:
-                ancestors.append(self._container(ancestors[-1]))
-            shared = (box for box in ancestors if box in previous_ancestors)
-            steps = (ancestors.index(box) + previous_ancestors.index(box) for box in shared)
-            if (distance := next(steps, None)) is not None:
-                yield place - 1, place, NEIGHBOUR_TIE / 2**distance
-            family = ancestors[0], self._elements[block.box].tag
-            if family in last_sibling:
-                yield last_sibling[family], place, SIBLING_TIE
-            last_sibling[family], previous_ancestors = place, ancestors
-
-
 def _marked_blocks(pages: DataFrame, max_pages: int) -> np.ndarray:
     """Rows of a label from the markup and the looks, for a few blocks of each label from each page of a sample."""
 
