@@ -26,8 +26,9 @@ def document_key(*content: str) -> Column:
 def pick_documents(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """For each row of ``picks``, which has a unique ``key``, one document with that key, as the struct ``document``.
 
-    The struct keeps the documents' column names apart from all others. Texts are shuffled once.
+    The struct keeps the documents' column names apart from all others. Texts are shuffled once, and each task
+    sends only one of the rows that repeat a key.
     """
     keyed = documents.select(key, F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed.join(picks, "key").withColumn("place", place).where("place = 1").drop("place")
+    return keyed.withColumn("place", place).where("place = 1").drop("place").join(picks, "key")
