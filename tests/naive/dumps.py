@@ -19,7 +19,7 @@ def elements(xml_text):
 def last_text(element, *path):
     for name in path:
         element = None if element is None else next(reversed(element.findall(name)), None)
-    return None if element is None else element.text or ""
+    return None if element is None else "".join(element.itertext())
 
 
 def integer(text, bits):

@@ -30,7 +30,8 @@ def well_split(spark, awkward_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("well_split")
     for table in Path(awkward_data.path).glob("*.parquet"):
         (folder / table.name).mkdir()
-        for copy in range(1 if table.stem in ("stop_words", "char_entities") else spark.sparkContext.defaultParallelism):
+        is_list = table.stem in ("stop_words", "char_entities")
+        for copy in range(1 if is_list else spark.sparkContext.defaultParallelism):
             shutil.copy(table, folder / table.name / f"{copy}.parquet")
     return str(folder)
 
@@ -104,5 +105,4 @@ def test_the_terms_of_revisions_are_never_broadcast(plan_of_report):
 
 def test_an_export_is_read_once_and_only_names_are_shuffled(spark, tmp_path, plan_of):
     plan = plan_of(read_wikitext_files(spark, write_files(tmp_path, {"A.wikitext": "a", "B.wikitext": ""})))
-    before_join, join = plan.split("SortMergeJoin")
-    assert "content:binary" in before_join and "content:binary" not in join
+    assert "wikitext" not in plan[plan.index("Exchange") :]

@@ -78,8 +78,3 @@ def null_if_empty(text: Column) -> Column:
 def percent_decode(uri: Column) -> Column:
     """Undo the escapes of a URI path, in which a plus sign is no space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def uri_path(uri: Column) -> Column:
-    """The decoded path of a file URI. Spark spells the part before it differently from place to place."""
-    return percent_decode(F.regexp_replace(uri, r"\A[^:/]++:(?://[^/]*+)?", ""))

@@ -3,13 +3,12 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
-from xml.etree.ElementTree import TreeBuilder
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.sources.dumps import element_tree
 from topicmill.sources.storage import materialise
 
 # From narrowest to widest; a field has the widest type among its occurrences.
@@ -48,14 +47,8 @@ def _type_no(value: str | None) -> int:
 
 def _fields(record: str) -> Iterator[tuple[str, int]]:
     """The path and type of every element and attribute below the record's root; none if it is malformed."""
-    tree, parser = TreeBuilder(), expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
-    try:
-        parser.Parse(record, True)
-    except expat.ExpatError:
-        return
-    waiting = [(child.tag, child) for child in tree.close()]
+    root = element_tree(record)
+    waiting = [] if root is None else [(child.tag, child) for child in root]
     while waiting:
         path, element = waiting.pop()
         yield path, _VALUE_TYPES.index("struct") if len(element) else _type_no(element.text)

@@ -81,5 +81,7 @@ def template_usage(pages: DataFrame) -> DataFrame:
     """Per template: its uses, the pages using it and the most uses on one page. No page id is shuffled."""
     per_page = pages.select(F.inline(tally(links.template_names(F.col("text")))).alias("template", "count"))
     return per_page.groupBy("template").agg(
-        F.sum("count").alias("n_uses"), F.count("*").alias("n_pages"), F.max("count").alias("max_per_page")
+        F.sum("count").alias("n_uses"),
+        F.count("*").alias("n_pages"),
+        F.max("count").cast("bigint").alias("max_per_page"),
     )

@@ -7,8 +7,10 @@ together with their names, so a later run knows exactly which files are left. Ba
 
 import json
 import logging
-from itertools import batched, islice
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.documents import document_terms
@@ -22,18 +24,32 @@ from topicmill.operators.vocabulary import (
 )
 from topicmill.sources import storage
 from topicmill.sources.commits import Output
-from topicmill.sources.dumps import list_files, parse_records, read_records
+from topicmill.sources.dumps import list_files, parse_records, read_listed_files
 from topicmill.sources.lexicon import Lexicon
 
-FILES_PER_STEP = 5000
+BYTES_PER_STEP = 64 << 30
+# The names of one step's files are held in memory.
+MAX_FILES_PER_STEP = 100_000
 
 _log = logging.getLogger(__name__)
 
 
-def finished_files(spark: SparkSession, output: str) -> set[str]:
-    """The paths of the files whose counts are committed."""
-    steps = Output(spark, f"{output}/steps").current()
-    return {path for step in steps for path in json.loads(storage.read_text(spark, step.path("files.json")))}
+def finished_files(spark: SparkSession, output: str) -> DataFrame:
+    """The ``path`` of each file whose counts are committed."""
+    return Output(spark, f"{output}/steps").read("files", "path string")
+
+
+def _in_steps(files: DataFrame, bytes_per_step: int) -> Iterator[list[str]]:
+    """The paths of one step at a time. A step ends with the file that fills it."""
+    paths, n_bytes = [], 0
+    for path, length in files.toLocalIterator():
+        paths.append(path)
+        n_bytes += length
+        if n_bytes >= bytes_per_step or len(paths) == MAX_FILES_PER_STEP:
+            yield paths
+            paths, n_bytes = [], 0
+    if paths:
+        yield paths
 
 
 def count_pending_files(
@@ -41,19 +57,22 @@ def count_pending_files(
     dump: str,
     output: str,
     lexicon: Lexicon,
-    files_per_step: int = FILES_PER_STEP,
+    bytes_per_step: int = BYTES_PER_STEP,
     max_steps: int | None = None,
 ) -> None:
-    """Count the terms of the files that no earlier run finished; stop early after ``max_steps``."""
+    """Count the terms of the files that no earlier run finished; stop early after ``max_steps``.
+
+    The dump is listed once, and a step touches only its own files.
+    """
     steps = Output(spark, f"{output}/steps")
-    finished = finished_files(spark, output)
-    pending = [path for path in list_files(spark, dump) if path not in finished]
-    _log.info("%d files are finished and %d are left", len(finished), len(pending))
-    for files in islice(batched(pending, files_per_step), max_steps):
-        documents = document_terms(parse_records(read_records(spark, dump, only=files)), lexicon)
+    pending = list_files(spark, dump).join(finished_files(spark, output), "path", "left_anti")
+    pending = storage.store_table(pending.hint("rebalance"), "pending")
+    for paths in islice(_in_steps(pending, bytes_per_step), max_steps):
+        _log.info("counting the terms of %d files", len(paths))
+        documents = document_terms(parse_records(read_listed_files(spark, paths)), lexicon)
         with steps.commit(full=False) as commit:
             steps.write(commit, "counts", term_frequencies(documents))
-            storage.write_text(spark, commit.path("files.json"), json.dumps(files))
+            steps.write(commit, "files", spark.createDataFrame(pa.table({"path": paths})).coalesce(1))
 
 
 def build_vocabulary(
@@ -62,10 +81,10 @@ def build_vocabulary(
     output: str,
     lexicon: Lexicon,
     size: int = VOCABULARY_SIZE,
-    files_per_step: int = FILES_PER_STEP,
+    bytes_per_step: int = BYTES_PER_STEP,
 ) -> DataFrame:
     """Finish the remaining files, then store and return the vocabulary. With nothing new, write nothing."""
-    count_pending_files(spark, dump, output, lexicon, files_per_step)
+    count_pending_files(spark, dump, output, lexicon, bytes_per_step)
     steps, published = Output(spark, f"{output}/steps"), Output(spark, output)
     basis = json.dumps({"last_step": steps.last_number(), "size": size})
     if basis not in (storage.read_text(spark, commit.path("basis.json")) for commit in published.current()):

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.dump_checks import audit_files, profile_schema
 from topicmill.sources.dumps import parse_records, split_records
-from topicmill.sources.storage import spread
+from topicmill.sources.storage import deal_out
 from topicmill.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(split_records(read_table(spark, data_dir, "dump_files")))
+    """The records are always dealt out, because one row of the table may hold most of them."""
+    return deal_out(split_records(read_table(spark, data_dir, "dump_files")))
 
 
 def dump_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word with its stem and its occurrences."""
-    return term_statistics.stem_dictionary(articles(spark, data_dir)).drop("doc_freq")
+    return term_statistics.stem_dictionary(articles(spark, data_dir))
 
 
 def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,39 @@
 
 A record starts at each ``<page>`` and ends with the next ``</page>``, unless another ``<page>`` or the
 end of the file cuts it short. Records are cut out as text before any is parsed, so a damaged one
-never takes its neighbours with it. The export format has no other element whose name starts with
-``page``; in a file that does, such a tag cuts its record short too, and the record is quarantined.
+never takes its neighbours with it.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import getitem
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
-from topicmill.functions.expressions import computed_once, constant, percent_decode, uri_path
+from topicmill.functions.expressions import computed_once, let, percent_decode
 from topicmill.sources import storage
 
 ROW_TAG = "page"
 # Numbers are declared as strings and checked here, because the XML parser would accept " 1" or "+1".
 PAGE_SCHEMA = "title string, ns string, id string, revision struct<text: string>"
 
-# Hadoop's line reader splits a file of any size at this separator, plain or bzip2-compressed. The tag's
-# last character is left on the line: it tells a record from the head of the file.
-TEXT_OPTIONS = {"lineSep": f"<{ROW_TAG}", "recursiveFileLookup": "true"}
-
 _START, _END = f"<{ROW_TAG}>", f"</{ROW_TAG}>"
+# Hadoop's line reader splits a file of any size at this separator, plain or bzip2-compressed.
+TEXT_OPTIONS = {"lineSep": _START, "recursiveFileLookup": "true"}
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
+
+_FIELDS = ("title", "ns", "id", "revision.text")
+# What Spark's parser gets wrong: a wanted name in another case or with a prefix, and markup inside a wanted value.
+_UNUSUAL = (
+    r"<(?:(?!(?:title|ns|id|revision|text)[\s/>])(?:[\w.-]++:)?(?iu:title|ns|id|revision|text|_malformed)[\s/>]"
+    r"""|(?:title|ns|id|text)(?:\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+>[^<]*+<(?!/))"""
+)
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_malformed",
@@ -37,32 +48,53 @@ def _record(after_start: Column) -> Column:
     return F.concat(F.lit(_START), F.substring_index(after_start, _END, 1), end)
 
 
+def _running_totals(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For lines given by their split and their length, the lengths in that split so far."""
+    current, total = None, 0
+    for splits, lengths in batches:
+        totals = []
+        for split, length in zip(splits.to_numpy().tolist(), lengths.to_numpy().tolist()):
+            current, total = split, length + (total if split == current else 0)
+            totals.append(total)
+        yield pa.array(totals, pa.int64())
+
+
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """``(file_name, block_start, record)`` from a batch or stream of text read with ``TEXT_OPTIONS``.
 
-    ``block_start`` is the byte offset of the file's split that held the record.
+    ``block_start`` is the byte offset of the file's split that held the record. The first line of a file is what
+    comes before its first record, and only its position tells. Spark has no expression for that, so Python adds up
+    the lines' lengths; it sees no text. A start tag at the very end of a file leaves no line at all. That empty
+    record is restored where the position shows it: in a plain file of one split.
     """
-    line = F.col("value")
-    return lines.where(line.startswith(">")).select(
-        percent_decode(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        _record(F.substr(line, F.lit(2))).alias("record"),
+    file, length = F.col("_metadata"), F.octet_length("value") + len(_START)
+    running_total = F.arrow_udf(_running_totals, LongType()).asNondeterministic()
+    placed = lines.select(
+        percent_decode(file["file_name"]).alias("file_name"),
+        file["file_block_start"].alias("block_start"),
+        file["file_size"].alias("file_size"),
+        "value",
+        running_total(F.xxhash64(file["file_path"], file["file_block_start"]), length).alias("total"),
     )
+    end = F.when(F.col("block_start") == 0, F.col("total"))
+    ends_file = (end == F.col("file_size")) & ~F.col("file_name").rlike(_COMPRESSED)
+    records = F.array(F.when(~end.eqNullSafe(length), _record(F.col("value"))), F.when(ends_file, _START))
+    return placed.select("file_name", "block_start", F.explode(records).alias("record")).where("record IS NOT NULL")
+
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``(path, length)`` of the dump files in a file, folder or glob, apart from empty ones. None is opened."""
+    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
-def list_files(spark: SparkSession, location: str) -> list[str]:
-    """The sorted absolute paths of the dump files in a file, folder or glob."""
-    uris = spark.read.options(**TEXT_OPTIONS).text(location).inputFiles()
-    return sorted(unquote(urlsplit(uri).path) for uri in uris)
 
+def read_records(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The records of a file, folder or glob, or of several."""
+    return storage.spread(records_of_lines(spark.read.options(**TEXT_OPTIONS).text(location)))
 
-def read_records(spark: SparkSession, location: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The records of a file, folder or glob. With ``only``, paths from ``list_files``, no other file is opened."""
-    lines = spark.read.options(**TEXT_OPTIONS).text(location)
-    if only is not None:
-        wanted = constant(list(only), "array<string>")
-        lines = lines.where(F.array_contains(wanted, uri_path(F.col("_metadata.file_path"))))
-    return storage.spread(records_of_lines(lines))
+
+def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of just these files from ``list_files``, whatever characters their names hold."""
+    return read_records(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -75,29 +107,67 @@ def _integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast(data_type))
 
 
+def element_tree(record: str) -> Element | None:
+    """The record's root element, with all names as they are written; None if it is malformed."""
+    tree, parser = TreeBuilder(), expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    try:
+        parser.Parse(record, True)
+    except expat.ExpatError:
+        return None
+    return tree.close()
+
+
+def _exact_values(records: pa.Array) -> pa.Array:
+    """The character content of each record's fields; null for a malformed record. The last of equal names counts."""
+
+    def content(element: Element | None, path: str) -> str | None:
+        for name in path.split("."):
+            element = None if element is None else next((child for child in element[::-1] if child.tag == name), None)
+        return None if element is None else "".join(element.itertext())
+
+    pages = (element_tree(record) if record else None for record in records.to_pylist())
+    values = [None if page is None else [content(page, path) for path in _FIELDS] for page in pages]
+    return pa.array(values, pa.list_(pa.string()))
+
+
+def _values(record: Column) -> Column:
+    """Like ``_exact_values``, but by Spark's parser. Only the rare records that it would get wrong reach Python."""
+
+    def listed(page: Column) -> Column:
+        # XML forbids these two characters, but Spark's parser lets them through.
+        has_noncharacter = record.contains("\ufffe") | record.contains("\uffff")
+        is_good = page.isNotNull() & page["_malformed"].isNull() & ~has_noncharacter
+        return F.when(is_good, F.array(*(reduce(getitem, path.split("."), page) for path in _FIELDS)))
+
+    is_unusual = F.col("is_unusual")
+    exact = F.arrow_udf(_exact_values, ArrayType(StringType()))(F.when(is_unusual, F.make_valid_utf8(record)))
+    ordinary = let(F.from_xml(record, f"{PAGE_SCHEMA}, _malformed string", _XML_OPTIONS), listed)
+    return F.when(is_unusual, exact).when(record.endswith(_END), ordinary)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add ``page_id``, ``ns``, ``title``, ``text`` and ``problem``, which is null for a good record.
 
     A good record is well-formed XML with a title and a 64-bit id. Only bad ones keep their ``record``.
     """
-    record, page = F.col("record"), F.col("page")
-    parsed = F.from_xml(record, f"{PAGE_SCHEMA}, _malformed string", _XML_OPTIONS)
-    page_id = _integer(page["id"], "bigint")
-    # XML forbids these two characters, but Spark's parser lets them through.
-    has_noncharacter = record.contains("\ufffe") | record.contains("\uffff")
+    record, values = F.col("record"), F.col("values")
+    title, ns, page_id, text = (values[place] for place in range(len(_FIELDS)))
     problem = (
         F.when(~record.endswith(_END), "cut short")
-        .when(page.isNull() | page["_malformed"].isNotNull() | has_noncharacter, "malformed XML")
-        .when(page["title"].isNull(), "no title")
-        .when(page["id"].isNull(), "no id")
-        .when(page_id.isNull(), "invalid id")
+        .when(values.isNull(), "malformed XML")
+        .when(title.isNull(), "no title")
+        .when(page_id.isNull(), "no id")
+        .when(_integer(page_id, "bigint").isNull(), "invalid id")
     )
     fields = {
-        "page_id": page_id,
-        "ns": _integer(page["ns"], "int"),
-        "title": page["title"],
-        "text": F.when(F.isnull("problem"), page["revision"]["text"]),
+        "page_id": _integer(page_id, "bigint"),
+        "ns": _integer(ns, "int"),
+        "title": title,
+        "text": F.when(F.isnull("problem"), text),
         "record": F.when(F.isnotnull("problem"), record),
     }
-    with_page = records.withColumn("page", computed_once(F.when(record.endswith(_END), parsed)))
-    return with_page.withColumn("problem", problem).withColumns(fields).drop("page")
+    parsed = records.withColumn("is_unusual", record.rlike(_UNUSUAL)).withColumn("values", _values(record))
+    parsed = parsed.withColumn("values", computed_once(values))
+    return parsed.withColumn("problem", problem).withColumns(fields).drop("is_unusual", "values")

@@ -19,12 +19,6 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location's path from the root of its file system, without scheme and host."""
-    file_system, path = hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
-
-
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, if it exists, from last to first. Each is fetched from the JVM only when asked for."""
     file_system, pattern = hadoop_path(spark, f"{folder}/*")
@@ -119,7 +113,10 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, location: str, compression: str | None = None) -> DataFrame:
+    """Write the rows to a new ``work_folder``, which is deleted when the application ends."""
     rows.write.parquet(location, compression=compression)
+    file_system, path = hadoop_path(rows.sparkSession, location)
+    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

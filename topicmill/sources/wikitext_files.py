@@ -1,28 +1,62 @@
-"""Exports that hold one page per file, named ``TITLE.wikitext``."""
+"""Exports that hold one page per file, named ``TITLE.wikitext``.
+
+Spark's file sources hide names that start with a dot or an underscore, skip empty files and trip over colons, and
+pages have all of these. The files are therefore listed and read inside tasks, and no name is ever collected.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import uri_path
-from topicmill.sources import storage
+from topicmill.sources.storage import deal_out
+from topicmill.sources.task_files import arrow_path, qualified
 
 ENDING = ".wikitext"
 
+# The folders of this many levels are dealt out to the tasks. Below them, a task lists a whole subtree.
+_DEALT_LEVELS = 2
+_FILES_PER_BATCH = 256
+
+
+def _open_folders(folder: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the folders among the entries by the page files in them, and by their subfolders unless recursive."""
+    file_system, root = arrow_path(folder)
+    prefix = root.rstrip("/") + "/"
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for subfolder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(prefix + subfolder, recursive=recursive))
+            entries = [
+                {"file_path": entry.path.removeprefix(prefix), "is_folder": not entry.is_file}
+                for entry in found
+                if (entry.is_file and entry.path.endswith(ENDING))
+                or (entry.type == fs.FileType.Directory and not recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = arrow_path(folder)
+
+    def read(file_path: str) -> str:
+        with file_system.open_input_file(f"{root}/{file_path}") as file:
+            return file.read().decode(errors="replace")
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            paths = batch["file_path"].slice(start, _FILES_PER_BATCH)
+            yield pa.record_batch({"file_path": paths, "wikitext": list(map(read, paths.to_pylist()))})
+
 
 def read_wikitext_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, wikitext)`` for each page file below a folder, read whole as UTF-8.
-
-    Paths are relative to the folder. Spark lists empty files but yields no row for them, so they are
-    found by comparing names, for which no file is opened. As always in Spark, names that start with a
-    dot or an underscore are hidden.
-    """
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("wikitext")
-    prefix = storage.absolute_path(spark, folder).rstrip("/") + "/"
-    file_path = F.substr(uri_path(F.col("uri")), F.lit(len(prefix) + 1)).alias("file_path")
-    filled = scan.withColumn("uri", F.col("_metadata.file_path")).select(file_path, text)
-
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(file_path, F.lit("").alias("wikitext")).join(filled.hint("merge"), "file_path", "left_anti")
-    return storage.spread(filled.unionByName(empty))
+    """``(file_path, wikitext)`` for each page file below a folder, read whole as UTF-8. Paths are relative to it."""
+    folder = qualified(spark, folder)
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+    for level in range(_DEALT_LEVELS + 1):
+        entries = deal_out(entries.mapInArrow(partial(_open_folders, folder, level == _DEALT_LEVELS), entries.schema))
+    return entries.mapInArrow(partial(_read_files, folder), "file_path string, wikitext string")

@@ -11,10 +11,12 @@ from topicmill.sources.dumps import TEXT_OPTIONS, records_of_lines
 from topicmill.sources.tables import SCHEMAS, flatten_revision
 
 _CHECKPOINT = "_checkpoint"
+# By default Spark skips files that are a week older than the newest, such as those of a backfill.
+_ANY_AGE = "365000d"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
