@@ -4,6 +4,8 @@ Edits have ``page_id``, ``rev_id``, ``edited_at``, ``is_deletion`` and ``text``.
 order and more than once; rows with the same ``rev_id`` are copies.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ def without_deleted_text(edits: DataFrame) -> DataFrame:
     return edits.withColumn("text", F.when(~F.col("is_deletion"), F.col("text")))
 
 
+def thin_out_copies(edits: DataFrame) -> DataFrame:
+    """Keep one copy of a revision per batch of rows that a task reads; on a stream too, and without a shuffle.
+
+    A stream's ``dropDuplicates`` sends all copies of a revision to one task. After this step a flood of them is
+    some thousand times smaller, and no work is spent on it. Only the ids are passed to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        flags = np.zeros(len(ids), bool)
+        flags[np.unique(ids.dictionary_encode("encode").indices, return_index=True)[1]] = True
+        return pa.array(flags)
+
+    return edits.where(is_first.asNondeterministic()("rev_id"))
+
+
 def latest_edits(edits: DataFrame) -> DataFrame:
     """Each page's newest edit. Every task passes on only its own newest, however often a page is edited."""
     return top_per_group(edits, ["page_id"], [F.desc(name) for name in VERSION], 1, "recency").drop("recency")

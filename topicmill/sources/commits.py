@@ -16,9 +16,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicmill.sources import storage
 
@@ -68,6 +70,10 @@ class Output:
                 break
         return commits[::-1]
 
+    def newest(self) -> Commit | None:
+        """The last commit, if there is one."""
+        return next(self._newest_first(), None)
+
     def last_number(self) -> int:
         """The number of the newest commit, or -1 before the first."""
         return next((commit.number for commit in self._newest_first()), -1)
@@ -91,14 +97,14 @@ class Output:
         storage.write_text(self.spark, f"{self.root}/_commits/{name}", "")
         _log.info("committed %s/%s", self.root, name)
 
-    def read(self, table: str, schema: str, commits: Iterable[Commit] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str | StructType, commits: Iterable[Commit] | None = None) -> DataFrame:
         """A table's rows in the given commits, by default in all that count."""
         paths = [commit.path(table) for commit in (self.current() if commits is None else commits)]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every commit writes anew."""
-        return self.read(table, schema, self.current()[-1:])
+        return self.read(table, schema, islice(self._newest_first(), 1))
 
     def write(self, commit: Commit, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored, so that later steps don't compute it again."""

@@ -5,32 +5,35 @@ so it is kept in tables and not in the state store. Each batch commits three:
 
 * ``edits``: the terms of its revisions that no earlier batch had,
 * ``counts``: what they add to each day's totals, where a page adds only terms that are new to it that day,
-* ``top``: the corrected ranking of the days it touched.
+* ``top``: the ranking of every day, corrected for the days it touched.
 
-A batch reads earlier ones only for the range of days that it touches.
+The first two are partitioned by day, and a batch opens only the days that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.operators.documents import document_terms
 from topicmill.operators.ranking import top_per_group
-from topicmill.operators.revisions import utc_date
+from topicmill.operators.revisions import thin_out_copies, utc_date
 from topicmill.sources.commits import Commit, Output
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.partitioned import PartitionedTable
 from topicmill.streaming.runner import start_committing
 
 _EDIT_SCHEMA = "rev_id bigint, edit_day date, page_id bigint, terms array<string>"
 _COUNT_SCHEMA = "edit_day date, term string, n_pages bigint, occurrences bigint"
-_TOP_SCHEMA = "edit_day date, term_rank int, term string, n_pages bigint, occurrences bigint, batch_no bigint"
+_TOP_SCHEMA = "edit_day date, term_rank int, term string, n_pages bigint, occurrences bigint"
 
 
 def _added_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    same_pages = earlier.join(new, ["edit_day", "page_id"], "left_semi").withColumn("terms", F.array_distinct("terms"))
-    both = new.withColumn("is_new", F.lit(True)).unionByName(same_pages.withColumn("is_new", F.lit(False)))
-    uses = both.select("edit_day", "page_id", "is_new", F.explode("terms").alias("term"))
-    per_page = uses.groupBy("edit_day", "page_id", "term").agg(
+    page_of_day = ["edit_day", "page_id"]
+    same_pages = earlier.join(new.select(page_of_day).distinct(), page_of_day, "left_semi")
+    known = same_pages.withColumns({"terms": F.array_distinct("terms"), "is_new": F.lit(False)})
+    both = new.withColumn("is_new", F.lit(True)).unionByName(known)
+    uses = both.select(*page_of_day, "is_new", F.explode("terms").alias("term"))
+    per_page = uses.groupBy(*page_of_day, "term").agg(
         F.count_if("is_new").alias("occurrences"), F.bool_and("is_new").alias("is_first")
     )
     return (
@@ -40,28 +43,29 @@ def _added_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _rank_days(counts: DataFrame, limit: int) -> DataFrame:
-    totals = counts.groupBy("edit_day", "term").agg(*(F.sum(name).alias(name) for name in ("n_pages", "occurrences")))
-    return top_per_group(totals, ["edit_day"], [F.desc("n_pages"), F.desc("occurrences"), "term"], limit, "term_rank")
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("edit_day", "term").agg(*(F.sum(name).alias(name) for name in ("n_pages", "occurrences")))
 
 
 def start_daily_top_terms(
     edits: DataFrame, output: str, lexicon: Lexicon, limit: int = 10, interval: str | None = None
 ) -> StreamingQuery:
     """Rank each UTC day's terms by edited pages, then occurrences. Redelivered revisions count once."""
-    target = Output(edits.sparkSession, output)
+    target, day = Output(edits.sparkSession, output), F.unix_date("edit_day")
+    seen = PartitionedTable(target, "edits", _EDIT_SCHEMA, day)
+    counts = PartitionedTable(target, "counts", _COUNT_SCHEMA, day, _totals)
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        first_day, last_day = batch.agg(F.min("edit_day"), F.max("edit_day")).first()
-        is_touched = F.col("edit_day").between(F.lit(first_day), F.lit(last_day))
-        earlier = target.read("edits", _EDIT_SCHEMA).where(is_touched)
+        days = seen.partitions_of(batch)
+        earlier = seen.read(days)
+        revisions = document_terms(thin_out_copies(batch), lexicon).dropDuplicates(["rev_id"])
+        new = seen.append(commit, revisions.join(earlier, "rev_id", "left_anti"))
+        totals = _totals(counts.read(days).unionByName(counts.append(commit, _added_counts(new, earlier))))
 
-        # Unlike on the stream, this drops copies within each task first, so a flood of them is never shuffled.
-        revisions = document_terms(batch, lexicon).dropDuplicates(["rev_id"])
-        new = target.write(commit, "edits", revisions.join(earlier, "rev_id", "left_anti"))
-        added = target.write(commit, "counts", _added_counts(new, earlier))
-        top = _rank_days(target.read("counts", _COUNT_SCHEMA).where(is_touched).unionByName(added), limit)
-        target.write(commit, "top", top.withColumn("batch_no", F.lit(commit.number).cast("bigint")))
+        order = [F.desc("n_pages"), F.desc("occurrences"), "term"]
+        top = top_per_group(totals, ["edit_day"], order, limit, "term_rank")
+        untouched = target.read_latest("top", _TOP_SCHEMA).where(~day.isin(days))
+        target.write(commit, "top", untouched.unionByName(top).repartition(1))
 
     edit_day = utc_date(F.col("edited_at")).alias("edit_day")
     texts = edits.where("NOT is_deletion").select("rev_id", edit_day, "page_id", "text")
@@ -69,7 +73,5 @@ def start_daily_top_terms(
 
 
 def read_daily_top_terms(spark: SparkSession, output: str) -> DataFrame:
-    """The newest ranking of every day: ``(edit_day, term_rank, term, n_pages, occurrences)``."""
-    rankings = Output(spark, output).read("top", _TOP_SCHEMA)
-    age = F.rank().over(Window.partitionBy("edit_day").orderBy(F.desc("batch_no")))
-    return rankings.withColumn("age", age).where("age = 1").drop("age", "batch_no")
+    """The ranking of every day: ``(edit_day, term_rank, term, n_pages, occurrences)``."""
+    return Output(spark, output).read_latest("top", _TOP_SCHEMA)

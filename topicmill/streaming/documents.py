@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.operators.documents import is_document, stem_pages
-from topicmill.operators.revisions import VERSION, winning_edits, without_deleted_text
+from topicmill.operators.revisions import VERSION, latest_edits, winning_edits, without_deleted_text
 from topicmill.plans.dump_jobs import clean_records, store_records
-from topicmill.sources.commits import Commit, KeyedTable, Output
+from topicmill.sources.commits import Commit, Output
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.partitioned import PartitionedTable
 from topicmill.sources.storage import deal_out, spread
-from topicmill.streaming.runner import start_committing, start_upserting
+from topicmill.streaming.runner import start_committing
+
+# Runs of consecutive page ids are dealt to the buckets in turn, so that new pages touch few of them.
+IDS_PER_RUN, N_BUCKETS = 4096, 1024
 
 
 def start_dump_cleaning(
@@ -28,28 +32,30 @@ def start_dump_cleaning(
     return start_committing(records, target, clean, interval)
 
 
-def _latest_table(spark: SparkSession, output: str) -> KeyedTable:
+def _latest_table(spark: SparkSession, output: str) -> PartitionedTable:
     schema = "page_id bigint, rev_id bigint, title string, edited_at timestamp, text string"
-    return KeyedTable(Output(spark, output), "documents", "page_id", schema)
+    bucket = F.pmod(F.expr(f"page_id DIV {IDS_PER_RUN}"), F.lit(N_BUCKETS))
+    return PartitionedTable(Output(spark, output), "documents", schema, bucket, latest_edits)
 
 
 def start_latest_documents(
     edits: DataFrame, output: str, lexicon: Lexicon, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the stems of each page's newest revision.
+    """Keep the stems of each page's newest revision. A batch reads and writes only the buckets of its pages.
 
     Only an edit that beats the stored one is converted. Pages that are no documents keep a hidden row,
     so that an older edit cannot bring them back.
     """
     table = _latest_table(edits.sparkSession, output)
 
-    def changes_of(batch: DataFrame) -> DataFrame:
-        winners = winning_edits(batch, table.read().select("page_id", *VERSION))
-        return stem_pages(deal_out(winners.select("page_id", "rev_id", "title", "edited_at", "text")), lexicon)
+    def upsert(batch: DataFrame, commit: Commit) -> None:
+        stored = latest_edits(table.read(table.partitions_of(batch)).select("page_id", *VERSION))
+        winners = winning_edits(batch, stored).select("page_id", "rev_id", "title", "edited_at", "text")
+        table.append(commit, stem_pages(deal_out(winners), lexicon))
 
-    return start_upserting(without_deleted_text(edits), table, interval, changes_of)
+    return start_committing(without_deleted_text(edits), table.output, upsert, interval)
 
 
 def read_latest_documents(spark: SparkSession, output: str) -> DataFrame:
     """The pages whose newest revision is a document."""
-    return _latest_table(spark, output).read().where(is_document(F.col("text")))
+    return latest_edits(_latest_table(spark, output).read()).where(is_document(F.col("text")))

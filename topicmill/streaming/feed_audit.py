@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.markup import is_redirect
-from topicmill.operators.revisions import utc_date
+from topicmill.operators.revisions import thin_out_copies, utc_date
 from topicmill.sources.commits import KeyedTable, Output
 from topicmill.streaming.runner import start_upserting
 
@@ -34,7 +34,7 @@ def start_feed_audit(edits: DataFrame, output: str, interval: str | None = None)
         (is_edit & is_redirect(text)).alias("n_redirects"),
     )
     deliveries = flagged.select("edit_day", F.lit(True).alias("n_rows"))
-    both = flagged.dropDuplicates(["rev_id"]).unionByName(deliveries, allowMissingColumns=True)
+    both = thin_out_copies(flagged).dropDuplicates(["rev_id"]).unionByName(deliveries, allowMissingColumns=True)
     days = both.groupBy("edit_day").agg(*(F.count_if(name).alias(name) for name in _COUNTS))
     return start_upserting(days, _table(edits.sparkSession, output), interval)
 
