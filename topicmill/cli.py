@@ -19,7 +19,7 @@ from topicmill.sources.lexicon import Lexicon, english_lexicon, read_lexicon
 from topicmill.sources.tables import read_texts_at
 from topicmill.streaming import daily_terms, documents, feed_audit, runner, terms, topics
 from topicmill.topics.matrix import TOP_TERMS
-from topicmill.topics.settings import TopicSettings
+from topicmill.topics.settings import OPTIMIZERS, TopicSettings
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -29,7 +29,8 @@ _ARGUMENTS = {
     "inbox": {"help": "the folder where new files arrive"},
     "pages": {"help": "Parquet shaped like the table page_snapshot"},
     "edits": {"help": "Parquet shaped like the table page_revisions"},
-    "model": {"help": "the output of 'topics' or 'follow-topics'"},
+    "model": {"help": "the output of 'topics', 'fit', 'carry-over' or 'follow-topics'"},
+    "vectors": {"help": "the output of 'vectors'"},
     "vocabulary": {"help": "the output of a command that stores a vocabulary"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(queries.reports()), "metavar": "name"},
     "tables": {"help": "a folder of NAME.parquet tables"},
@@ -38,16 +39,15 @@ _ARGUMENTS = {
     "--lexicon": {"help": "a folder with stop_words.parquet and char_entities.parquet (default: English, XHTML)"},
     "--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE, "help": "default: %(default)s"},
     "--wrap-column": {"type": int, "default": WRAP_COLUMN, "help": "default: %(default)s"},
-    "--files-per-step": {"type": int, "default": resumable_vocabulary.FILES_PER_STEP, "help": "default: %(default)s"},
+    "--bytes-per-step": {"type": int, "default": resumable_vocabulary.BYTES_PER_STEP, "help": "default: %(default)s"},
     "--top-terms": {"type": int, "default": TOP_TERMS, "help": "terms listed per topic (default: %(default)s)"},
     "--n-topics": {"type": int, "default": TopicSettings.n_topics, "help": "default: %(default)s"},
     "--iterations": {"type": int, "default": TopicSettings.iterations, "help": "default: %(default)s"},
-    "--optimizer": {"choices": ("online", "em"), "default": TopicSettings.optimizer},
+    "--optimizer": {"choices": OPTIMIZERS, "default": TopicSettings.optimizer},
     "--document-prior": {"type": float, "help": "default: automatic"},
     "--topic-prior": {"type": float, "help": "default: automatic"},
     "--learning-offset": {"type": float, "default": TopicSettings.learning_offset, "help": "lower learns faster"},
     "--learning-decay": {"type": float, "default": TopicSettings.learning_decay, "help": "default: %(default)s"},
-    "--min-batch-size": {"type": int, "default": TopicSettings.min_batch_size, "help": "in documents"},
     "--seed": {"type": int, "default": TopicSettings.seed, "help": "default: %(default)s"},
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
@@ -70,6 +70,10 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return read_lexicon(spark, args.lexicon) if args.lexicon else english_lexicon()
 
 
+def _settings(args: Namespace) -> TopicSettings:
+    return TopicSettings(**{field.name: getattr(args, field.name) for field in fields(TopicSettings)})
+
+
 def _print_record_counts(spark: SparkSession, output: str) -> None:
     accepted, bad = dump_jobs.read_pages(spark, output), dump_jobs.read_quarantine(spark, output)
     print(f"{accepted.count()} rows stored, {bad.count()} records quarantined")
@@ -78,8 +82,7 @@ def _print_record_counts(spark: SparkSession, output: str) -> None:
 @_command("topics", "dump", "output", "--lexicon", "--vocabulary-size", "--top-terms", *_MODEL_OPTIONS)
 def _topics(spark: SparkSession, args: Namespace) -> None:
     """Fit a topic model on a dump, save it and print its report."""
-    settings = TopicSettings(**{field.name: getattr(args, field.name) for field in fields(TopicSettings)})
-    job = (spark, args.dump, args.output, _lexicon(spark, args), settings, args.vocabulary_size, args.top_terms)
+    job = (spark, args.dump, args.output, _lexicon(spark, args), _settings(args), args.vocabulary_size, args.top_terms)
     print(dump_jobs.topic_report(*job, save_model=True).text(), end="")
 
 
@@ -110,11 +113,24 @@ def _vectors(spark: SparkSession, args: Namespace) -> None:
     dump_jobs.count_vectors(spark, args.dump, args.output, _lexicon(spark, args), args.vocabulary_size)
 
 
-@_command("vocabulary", "dump", "output", "--lexicon", "--vocabulary-size", "--files-per-step")
+@_command("fit", "vectors", "output", "--top-terms", *_MODEL_OPTIONS)
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit a topic model on stored count vectors, save it and print its report."""
+    report = dump_jobs.fit_stored_vectors(spark, args.vectors, args.output, _settings(args), args.top_terms)
+    print(report.text(), end="")
+
+
+@_command("carry-over", "model", "pages", "output")
+def _carry_over(spark: SparkSession, args: Namespace) -> None:
+    """Let a saved model go on learning from newer pages and their vocabulary; topics keep their numbers."""
+    scoring.continue_on_pages(read_texts_at(spark, args.pages, "page_snapshot"), args.model, args.output)
+
+
+@_command("vocabulary", "dump", "output", "--lexicon", "--vocabulary-size", "--bytes-per-step")
 def _vocabulary(spark: SparkSession, args: Namespace) -> None:
     """Build a dump's vocabulary in steps; run it again to resume after a stop."""
     job = (spark, args.dump, args.output, _lexicon(spark, args))
-    resumable_vocabulary.build_vocabulary(*job, args.vocabulary_size, args.files_per_step)
+    resumable_vocabulary.build_vocabulary(*job, args.vocabulary_size, args.bytes_per_step)
 
 
 @_command("convert", "export", "output", "--lexicon", "--wrap-column")
@@ -123,11 +139,10 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     file_conversion.convert_folder(spark, args.export, args.output, _lexicon(spark, args), args.wrap_column)
 
 
-@_command("score", "model", "pages", "output", "--lexicon")
+@_command("score", "model", "pages", "output")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Store the topic shares of pages under a saved model."""
-    pages = read_texts_at(spark, args.pages, "page_snapshot")
-    scoring.score_pages(pages, args.model, args.output, _lexicon(spark, args))
+    scoring.score_pages(read_texts_at(spark, args.pages, "page_snapshot"), args.model, args.output)
 
 
 @_command("merge-pages", "edits", "output", "--snapshot")
@@ -188,11 +203,10 @@ def _follow_daily_terms(spark: SparkSession, args: Namespace) -> None:
     daily_terms.start_daily_top_terms(*job, interval=args.interval).awaitTermination()
 
 
-@_command("follow-scores", "model", "inbox", "output", "--lexicon", *_STREAM_OPTIONS)
+@_command("follow-scores", "model", "inbox", "output", *_STREAM_OPTIONS)
 def _follow_scores(spark: SparkSession, args: Namespace) -> None:
     """Give every arriving edit its topic shares under a saved model."""
-    job = (_edits(spark, args), args.model, args.output, _lexicon(spark, args))
-    topics.start_edit_scoring(*job, args.interval).awaitTermination()
+    topics.start_edit_scoring(_edits(spark, args), args.model, args.output, args.interval).awaitTermination()
 
 
 @_command("follow-vocabulary", "inbox", "output", "--lexicon", "--vocabulary-size", *_STREAM_OPTIONS)

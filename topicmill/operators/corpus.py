@@ -18,13 +18,13 @@ _EVERY_DOCUMENT = ""
 class Corpus:
     """Documents as count vectors (see ``Vocabulary.vectorise``), their vocabulary and their number.
 
-    ``key`` names columns whose values few documents share; they decide how work is dealt out.
+    ``key`` names the columns that identify a document, if there are any; they decide how work is dealt out.
     """
 
     vectors: DataFrame
     vocabulary: Vocabulary
     size: int
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, documents: DataFrame, key: Sequence[str], vocabulary_size: int = VOCABULARY_SIZE) -> "Corpus":

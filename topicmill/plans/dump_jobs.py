@@ -8,12 +8,15 @@ import json
 from dataclasses import dataclass
 from itertools import groupby
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicmill.operators.corpus import Corpus, summarise
 from topicmill.operators.documents import document_terms, is_document, split_terms, stem_pages
-from topicmill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, VOCABULARY_SIZE, Vocabulary, vector_entries
+from topicmill.plans.scoring import SavedModel
 from topicmill.sources import storage
 from topicmill.sources.commits import Commit, Output
 from topicmill.sources.dumps import parse_records, read_records
@@ -27,9 +30,7 @@ _RECORD_SCHEMA = (
     "file_name string, block_start bigint, page_id bigint, ns int, title string, text string, "
     "problem string, record string"
 )
-_VECTOR_SCHEMA = "page_id bigint, title string, term_ids array<int>, term_counts array<bigint>"
-# Copies of a page share these only within one split of one file.
-_DOCUMENT_KEY = ("file_name", "block_start", "page_id")
+_VECTOR_SCHEMA = StructType().add("page_id", "long").add("title", "string").add("features", VectorUDT())
 
 
 def store_records(commit: Commit, records: DataFrame) -> None:
@@ -87,7 +88,7 @@ def _store_corpus(output: Output, commit: Commit, dump: str, lexicon: Lexicon, v
     stored = _accepted(output, [commit])
     documents = split_terms(stored, lexicon)
     vocabulary = Vocabulary.fit(documents, vocabulary_size)
-    return Corpus(vocabulary.vectorise(documents), vocabulary, stored.count(), _DOCUMENT_KEY)
+    return Corpus(vocabulary.vectorise(documents), vocabulary, stored.count())
 
 
 def _counts(corpus: Corpus) -> dict[str, int]:
@@ -98,19 +99,20 @@ def _counts(corpus: Corpus) -> dict[str, int]:
 def count_vectors(
     spark: SparkSession, dump: str, output: str, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Store the tables ``vocabulary`` and ``vectors``, and ``summary.json``; return the vectors."""
+    """Store the tables ``vocabulary`` and ``vectors``, the lexicon and ``summary.json``; return the vectors."""
     target = Output(spark, output)
     with target.commit(full=True) as commit:
         corpus = _store_corpus(target, commit, dump, lexicon, vocabulary_size)
         target.write(commit, "vocabulary", corpus.vocabulary.table().coalesce(1))
         storage.write_text(spark, commit.path("summary.json"), json.dumps(_counts(corpus)))
-        target.write(commit, "vectors", corpus.vectors.select("page_id", "title", "term_ids", "term_counts"))
+        lexicon.save(spark, commit.folder)
+        target.write(commit, "vectors", corpus.vectors.select(_VECTOR_SCHEMA.names))
     return read_vectors(spark, output)
 
 
 def read_vectors(spark: SparkSession, output: str) -> DataFrame:
     """What ``count_vectors`` stored: ``(page_id, title, term_ids, term_counts)``."""
-    return Output(spark, output).read("vectors", _VECTOR_SCHEMA)
+    return Output(spark, output).read("vectors", _VECTOR_SCHEMA).select("page_id", "title", *vector_entries())
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,9 @@ class TopicReport:
     top_terms: int
 
     def table(self) -> DataFrame:
-        """``(topic, term_rank, term, weight)`` with the three counts on every row."""
+        """``(topic, term_rank, term_id, term, weight)`` with the three counts on every row."""
         counts = [F.lit(count).cast("bigint").alias(name) for name, count in self.counts.items()]
-        return self.model.matrix.top_terms_table(self.top_terms).select("topic", "term_rank", "term", "weight", *counts)
+        return self.model.matrix.top_terms_table(self.top_terms).select("*", *counts)
 
     def text(self) -> str:
         """The same for reading: a block of terms and weights per topic, then the counts."""
@@ -139,6 +141,12 @@ class TopicReport:
         return "\n".join(lines) + "\n"
 
 
+def _fit_and_report(corpus: Corpus, commit: Commit, settings: TopicSettings, top_terms: int) -> TopicReport:
+    report = TopicReport(TopicModel.fit(corpus, settings), _counts(corpus), top_terms)
+    storage.write_text(corpus.vocabulary.spark, commit.path("report.txt"), report.text())
+    return report
+
+
 def topic_report(
     spark: SparkSession,
     dump: str,
@@ -153,8 +161,27 @@ def topic_report(
     target = Output(spark, output)
     with target.commit(full=True) as commit:
         corpus = _store_corpus(target, commit, dump, lexicon, vocabulary_size)
-        report = TopicReport(TopicModel.fit(corpus, settings), _counts(corpus), top_terms)
-        storage.write_text(spark, commit.path("report.txt"), report.text())
+        report = _fit_and_report(corpus, commit, settings, top_terms)
         if save_model:
-            report.model.save(commit.path("model"))
+            SavedModel(report.model, lexicon).save(commit.path("model"))
+    return report
+
+
+def fit_stored_vectors(
+    spark: SparkSession,
+    vectors: str,
+    output: str,
+    settings: TopicSettings = TopicSettings(),
+    top_terms: int = TOP_TERMS,
+) -> TopicReport:
+    """Fit topics on the output of ``count_vectors``, without the dump; write ``report.txt`` and the ``model``."""
+    source = Output(spark, vectors)
+    if not (stored := source.newest()):
+        raise FileNotFoundError(f"no finished count vectors in {vectors}")
+    vocabulary = Vocabulary.from_table(source.read("vocabulary", VOCABULARY_SCHEMA, [stored]))
+    size = json.loads(storage.read_text(spark, stored.path("summary.json")))["corpus_size"]
+    corpus = Corpus(source.read("vectors", _VECTOR_SCHEMA, [stored]), vocabulary, size)
+    with Output(spark, output).commit(full=True) as commit:
+        report = _fit_and_report(corpus, commit, settings, top_terms)
+        SavedModel(report.model, Lexicon.load(spark, stored.folder)).save(commit.path("model"))
     return report

@@ -1,5 +1,7 @@
 """Fitting a model once and scoring other pages with it later."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.corpus import Corpus
@@ -7,6 +9,7 @@ from topicmill.operators.documents import document_terms
 from topicmill.sources.commits import Output
 from topicmill.sources.lexicon import Lexicon
 from topicmill.sources.storage import store_table
+from topicmill.topics.carry_over import carry_over
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
@@ -18,36 +21,63 @@ def page_corpus(pages: DataFrame, lexicon: Lexicon) -> Corpus:
     return Corpus.of(store_table(document_terms(pages, lexicon), "terms"), ["page_id"])
 
 
-def train_on_pages(pages: DataFrame, output: str, lexicon: Lexicon, settings: TopicSettings) -> TopicModel:
+@dataclass(frozen=True)
+class SavedModel:
+    """A model with the lexicon that its terms were counted with, which is all it takes to score a page."""
+
+    model: TopicModel
+    lexicon: Lexicon
+
+    def save(self, folder: str) -> None:
+        """Write the topics, the vocabulary, the settings and the lexicon into a new folder."""
+        self.model.save(folder)
+        self.lexicon.save(self.model.vocabulary.spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SavedModel":
+        """Read what ``save`` wrote."""
+        return cls(TopicModel.load(spark, folder), Lexicon.load(spark, folder))
+
+    def publish(self, output: str) -> "SavedModel":
+        """Save it as the newest model of an output."""
+        with Output(self.model.vocabulary.spark, output).commit(full=True) as commit:
+            self.save(commit.path("model"))
+        return self
+
+    def score_wikitext(self, pages: DataFrame) -> DataFrame:
+        """The documents among a batch or stream of pages, with their count vectors and topic shares."""
+        return self.model.score(self.model.vocabulary.vectorise(document_terms(pages, self.lexicon)))
+
+
+def train_on_pages(pages: DataFrame, output: str, lexicon: Lexicon, settings: TopicSettings) -> SavedModel:
     """Fit a model on the wikitext of ``(page_id, text)`` and save it."""
     model = TopicModel.fit(page_corpus(pages.select("page_id", "text"), lexicon), settings)
-    with Output(pages.sparkSession, output).commit(full=True) as commit:
-        model.save(commit.path("model"))
-    return model
+    return SavedModel(model, lexicon).publish(output)
+
+
+def continue_on_pages(pages: DataFrame, model_output: str, output: str) -> SavedModel:
+    """Carry a saved model over to the vocabulary and wikitext of ``(page_id, text)``, and save the result."""
+    saved = load_model(pages.sparkSession, model_output)
+    model = carry_over(saved.model, page_corpus(pages.select("page_id", "text"), saved.lexicon))
+    return SavedModel(model, saved.lexicon).publish(output)
 
 
 def latest_model_folder(spark: SparkSession, output: str) -> str:
-    """Where in ``output`` the topic report, ``train_on_pages`` or a training stream last saved a model."""
-    commits = Output(spark, output).current()
-    if not commits:
+    """Where in ``output`` a job or a training stream last saved a model."""
+    if not (commit := Output(spark, output).newest()):
         raise FileNotFoundError(f"no finished model in {output}")
-    return commits[-1].path("model")
+    return commit.path("model")
 
 
-def load_model(spark: SparkSession, output: str) -> TopicModel:
+def load_model(spark: SparkSession, output: str) -> SavedModel:
     """The newest model in ``output``."""
-    return TopicModel.load(spark, latest_model_folder(spark, output))
-
-
-def score_wikitext(pages: DataFrame, model: TopicModel, lexicon: Lexicon) -> DataFrame:
-    """The documents among a batch or stream of pages, with their count vectors and topic shares."""
-    return model.score(model.vocabulary.vectorise(document_terms(pages, lexicon)))
+    return SavedModel.load(spark, latest_model_folder(spark, output))
 
 
-def score_pages(pages: DataFrame, model_output: str, output: str, lexicon: Lexicon) -> DataFrame:
+def score_pages(pages: DataFrame, model_output: str, output: str) -> DataFrame:
     """Give pages their topic shares under a saved model; store them as the table ``scores`` and return it."""
     target = Output(pages.sparkSession, output)
-    scored = score_wikitext(pages, load_model(target.spark, model_output), lexicon)
+    scored = load_model(target.spark, model_output).score_wikitext(pages)
     with target.commit(full=True) as commit:
         target.write(commit, "scores", scored.select("page_id", "n_known", "n_unknown", "mixture", "top_topic"))
     return read_scores(target.spark, output)

@@ -7,11 +7,12 @@ from topicmill.operators.revisions import utc_date
 from topicmill.operators.term_statistics import display_forms, stem_dictionary
 from topicmill.queries.inputs import article_corpus, articles
 from topicmill.sources.tables import read_table
-from topicmill.topics import evaluation, summaries
+from topicmill.topics import browsing, evaluation, summaries
 from topicmill.topics.labelled import predict_labels, topics_from_labels
 from topicmill.topics.model import TopicModel
 from topicmill.topics.neighbours import related_documents
 from topicmill.topics.sampling import draw_minibatches
+from topicmill.topics.semantic_space import document_coordinates
 from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
 # Every n-th document id is held out of training, to measure a model on.
@@ -46,6 +47,23 @@ def document_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "n_known", "mixture", "top_topic")
 
 
+def term_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every term of every article the topic that best explains it there, to show texts coloured by topic."""
+    model, scored = _fit_and_score(spark, data_dir)
+    return browsing.term_assignments(model.matrix, scored, "doc_id")
+
+
+def topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's size, its distances to the others and its place on a plane, for a topic browser."""
+    model, scored = _fit_and_score(spark, data_dir)
+    return browsing.topic_map(model.matrix, scored)
+
+
+def latent_semantic_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's place among the ten strongest concepts of the weighted document-term matrix."""
+    return document_coordinates(article_corpus(spark, data_dir), "doc_id")
+
+
 def topic_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's five most typical articles beside its top terms, so that a reader can name it."""
     model, scored = _fit_and_score(spark, data_dir, "title")

@@ -1,15 +1,21 @@
-"""A topic model of the wiki's pages, set beside the wiki's own structure."""
+"""Topic models of the wiki's pages, set beside the wiki's own structure."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.links import category_names
+from topicmill.operators.categories import subcorpora
+from topicmill.operators.documents import document_terms
 from topicmill.operators.redirects import resolve_redirects, share_with_redirects
-from topicmill.plans.scoring import page_corpus
+from topicmill.plans.scoring import continue_on_pages, page_corpus, train_on_pages
+from topicmill.queries.edits import page_snapshot_merge
 from topicmill.queries.inputs import wiki_pages
 from topicmill.sources.lexicon import read_lexicon
+from topicmill.sources.storage import deal_out, work_folder
 from topicmill.sources.tables import flatten_revision, read_table
+from topicmill.topics.carry_over import compare_topics
 from topicmill.topics.model import TopicModel
+from topicmill.topics.per_group import top_terms_per_group
 from topicmill.topics.settings import FAST_LEARNING
 from topicmill.topics.summaries import mean_shares
 
@@ -31,3 +37,19 @@ def title_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(wiki_pages(spark, data_dir).select("page_id", "text"), data_dir).dropna(subset="mixture")
     shared = share_with_redirects(scored.select("page_id", "mixture", "top_topic"), resolve_redirects(pages))
     return pages.select("page_id", "title").join(shared, "page_id")
+
+
+def category_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes within every field: the topics of a separate model of all pages under each top category."""
+    pages = wiki_pages(spark, data_dir)
+    documents = document_terms(pages.select("page_id", "text"), read_lexicon(spark, data_dir))
+    members = documents.hint("merge").join(subcorpora(pages), "page_id")
+    return top_terms_per_group(members, "root_category", "page_id", FAST_LEARNING)
+
+
+def topic_model_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the snapshot, carry it over to the edited wiki, and show how each topic's weights move."""
+    models = work_folder(spark, "models")
+    before = train_on_pages(wiki_pages(spark, data_dir), models, read_lexicon(spark, data_dir), FAST_LEARNING)
+    after = continue_on_pages(deal_out(page_snapshot_merge(spark, data_dir)), models, models)
+    return compare_topics(before.model.matrix, after.model.matrix)

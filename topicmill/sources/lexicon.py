@@ -1,11 +1,13 @@
 """The two word lists that text processing depends on: stop words and named entities."""
 
+import json
 from dataclasses import dataclass
 from html.entities import name2codepoint
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Row, SparkSession
 
+from topicmill.sources import storage
 from topicmill.sources.tables import SCHEMAS, table_path
 
 # The lists become constants of the query plan, so their size is checked when they are read.
@@ -24,6 +26,17 @@ class Lexicon:
         """The character of each entity name."""
         return dict(sorted(self.entities))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write both lists into the folder of whatever was counted with them."""
+        lists = {"stop_words": sorted(self.stop_words), "entities": self.glyphs}
+        storage.write_text(spark, f"{folder}/lexicon.json", json.dumps(lists))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Lexicon":
+        """Read what ``save`` wrote."""
+        lists = json.loads(storage.read_text(spark, f"{folder}/lexicon.json"))
+        return cls(frozenset(lists["stop_words"]), frozenset(lists["entities"].items()))
+
 
 def english_lexicon() -> Lexicon:
     """Spark's English stop words with the entities of XHTML. Needs an active session."""

@@ -5,38 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.operators.documents import prose_terms
+from topicmill.operators.revisions import thin_out_copies
 from topicmill.operators.vocabulary import Vocabulary
-from topicmill.plans.scoring import latest_model_folder, score_wikitext
+from topicmill.plans.scoring import SavedModel, latest_model_folder
 from topicmill.sources import storage
 from topicmill.sources.commits import Commit, Output
 from topicmill.sources.lexicon import Lexicon
 from topicmill.streaming.runner import checkpointed_writer, start_committing
 from topicmill.topics.incremental import IncrementalModel
 from topicmill.topics.matrix import TOP_TERMS
-from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
 _SCORE_SCHEMA = "rev_id bigint, page_id bigint, n_known bigint, mixture array<double>, top_topic int"
 
 
-def _pinned_model(spark: SparkSession, model_output: str, output: str) -> TopicModel:
+def _pinned_model(spark: SparkSession, model_output: str, output: str) -> SavedModel:
     """The model that was the newest when the stream first started; refits must not change topic numbers."""
     pin = Output(spark, f"{output}/_model")
     if not pin.current():
         with pin.commit(full=True) as commit:
             storage.write_text(spark, commit.path("folder.txt"), latest_model_folder(spark, model_output))
-    return TopicModel.load(spark, storage.read_text(spark, pin.current()[0].path("folder.txt")))
+    return SavedModel.load(spark, storage.read_text(spark, pin.current()[0].path("folder.txt")))
 
 
-def start_edit_scoring(
-    edits: DataFrame, model_output: str, output: str, lexicon: Lexicon, interval: str | None = None
-) -> StreamingQuery:
-    """Append the topic shares of every revision that is a document, once, under a saved model.
+def start_edit_scoring(edits: DataFrame, model_output: str, output: str, interval: str | None = None) -> StreamingQuery:
+    """Append the topic shares of every revision that is a document, once, under a saved model and its lexicon.
 
-    Edits are scored where they are read, copies included, so that only scores are shuffled and no text.
+    Edits are scored where they are read, so that only scores are shuffled and no text.
     """
-    model = _pinned_model(edits.sparkSession, model_output, output)
-    scored = score_wikitext(edits.where("NOT is_deletion"), model, lexicon)
+    saved = _pinned_model(edits.sparkSession, model_output, output)
+    scored = saved.score_wikitext(thin_out_copies(edits.where("NOT is_deletion")))
     scores = scored.select("rev_id", "page_id", "n_known", "mixture", "top_topic").dropDuplicates(["rev_id"])
     return checkpointed_writer(scores, output, interval).start(f"{output}/scores", "parquet")
 
@@ -66,6 +64,7 @@ def start_topic_training(
         nonlocal model
         model = model.learn(vectors, steps_per_batch)
         model.save(commit.path("model"))
+        lexicon.save(target.spark, commit.path("model"))
 
     vectors = model.matrix.vocabulary.vectorise(prose_terms(documents.select("text"), lexicon))
     return start_committing(vectors.drop("features"), target, learn, interval, is_full=lambda: True)

@@ -5,12 +5,15 @@ for the topic times the topic's weight for the term. Sums per document stay insi
 term are added up over the cluster.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +29,22 @@ _BLOCK_CELLS = 1 << 18
 _DIRECT_FETCH_CELLS = 1 << 22
 
 
-def digamma[T: (np.ndarray, Column)](x: T, log: Callable[[T], T] = np.log) -> T:
-    """The digamma function of a positive array or column: its asymptotic series, reached by recurrence."""
+@contextmanager
+def shared_for_now(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast for the actions within the block, whose memory is then freed everywhere."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function of a positive array: its asymptotic series, reached by recurrence."""
     shifted = x + 10
     u = 1 / (shifted * shifted)
     series = u * (1 / 12 - u * (1 / 120 - u * (1 / 252 - u * (1 / 240 - u * (1 / 132 - u * 691 / 32760)))))
-    return log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(10))
+    return np.log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(10))
 
 
 @dataclass(frozen=True)
@@ -53,8 +66,12 @@ class Block:
         """Add each term's amount per topic to ``totals``."""
         term_weights = phi.take(self.term_ids, axis=0)
         amounts = term_weights * theta[:, None, :] * self._scaled_counts(theta, term_weights)[:, :, None]
-        for topic in range(phi.shape[1]):
-            totals[:, topic] += np.bincount(self.term_ids.ravel(), amounts[:, :, topic].ravel(), len(phi))
+        self.add_by_term(totals, amounts)
+
+    def add_by_term(self, totals: np.ndarray, amounts: np.ndarray) -> None:
+        """Add a row of amounts per entry to the row of its term in ``totals``."""
+        for topic in range(totals.shape[1]):
+            totals[:, topic] += np.bincount(self.term_ids.ravel(), amounts[:, :, topic].ravel(), len(totals))
 
     def variational_gamma(self, phi: np.ndarray, prior: float, iterations: int = UPDATES_PER_DOCUMENT) -> np.ndarray:
         """The Dirichlet parameters of each document's topic shares, refined from all ones."""
@@ -73,7 +90,8 @@ def blocks(batch: pa.RecordBatch, n_topics: int) -> Iterator[Block]:
     size_classes = np.ceil(2 * np.log2(np.maximum(lengths, 1)))
     for size_class in np.unique(size_classes[lengths > 0]):
         members = np.flatnonzero((size_classes == size_class) & (lengths > 0))
-        places = np.arange(lengths[members].max())
+        # The width is that of the class, so that no rounding in a document's result depends on its neighbours.
+        places = np.arange(math.ceil(2 ** (size_class / 2)))
         step = max(1, _BLOCK_CELLS // (len(places) * n_topics))
         for rows in np.split(members, range(step, len(members), step)):
             is_entry = places < lengths[rows, None]
@@ -103,18 +121,26 @@ def sum_term_amounts(
     """Call ``add_block(totals, batch, block)`` for all blocks of stored vectors; add up the tasks' totals."""
     n_terms, n_topics = shape
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape, order="F")
-        for batch in batches:
-            for block in blocks(batch, n_topics):
-                add_block(totals, batch, block)
-        seen = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch({"term_id": seen, "amounts": to_lists(totals[seen])})
+    def add_vectors(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        for block in blocks(batch, n_topics):
+            add_block(totals, batch, block)
+
+    def add_partial(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.add.at(totals, np.asarray(batch["term_id"]), to_matrix(batch["amounts"]))
+
+    def per_task(rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None]) -> DataFrame:
+        def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(shape, order="F")
+            for batch in batches:
+                add_batch(totals, batch)
+            seen = np.flatnonzero(totals.any(axis=1))
+            yield pa.record_batch({"term_id": seen, "amounts": to_lists(totals[seen])})
+
+        return rows.mapInArrow(task_totals, "term_id bigint, amounts array<double>")
 
-    partial = vectors.mapInArrow(task_totals, "term_id bigint, amounts array<double>")
+    partial = per_task(vectors, add_vectors)
     if vectors.rdd.getNumPartitions() * n_terms * n_topics > _DIRECT_FETCH_CELLS:
-        sums = [F.sum(F.col("amounts")[topic]) for topic in range(n_topics)]
-        partial = partial.groupBy("term_id").agg(F.array(*sums).alias("amounts"))
+        partial = per_task(partial.repartition("term_id"), add_partial)
     fetched = partial.toArrow()
     term_ids, amounts = np.asarray(fetched["term_id"]), to_matrix(fetched["amounts"]).reshape(-1, n_topics)
     return np.column_stack([np.bincount(term_ids, column, n_terms) for column in amounts.T])

@@ -1,20 +1,15 @@
-"""A topic model that goes on learning from new documents.
-
-The updates are those of Hoffman, Blei and Bach, "Online learning for latent Dirichlet allocation" (2010).
-"""
+"""A topic model that goes on learning from new documents, by the steps of ``topicmill.topics.variational``."""
 
 import json
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources import storage
-from topicmill.topics.expectation import Block, digamma, sum_term_amounts
-from topicmill.topics.matrix import TopicMatrix, check_matrix_size
+from topicmill.topics import variational
+from topicmill.topics.matrix import TopicMatrix
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
 
@@ -43,9 +38,7 @@ class IncrementalModel:
     @classmethod
     def start(cls, vocabulary: Vocabulary, settings: TopicSettings) -> "IncrementalModel":
         """A model that has seen nothing: topics that are equal but for a little noise."""
-        check_matrix_size(vocabulary, settings.n_topics)
-        noise = np.random.default_rng(settings.seed).gamma(100, 0.01, (len(vocabulary), settings.n_topics))
-        return cls(TopicMatrix(vocabulary, noise), settings)
+        return cls(variational.random_start(vocabulary, settings), settings)
 
     def learn(self, vectors: DataFrame, steps: int = 1) -> "IncrementalModel":
         """The model after seeing each of these documents once, dealt into ``steps`` mini-batches."""
@@ -58,21 +51,10 @@ class IncrementalModel:
 
     def _step(self, vectors: DataFrame, n_documents: int, n_occurrences: int) -> "IncrementalModel":
         """Move towards the topics that would fit if all documents seen so far were like this mini-batch."""
-        settings, old = self.settings, self.matrix.amounts
-        document_prior, topic_prior = settings.priors
-        phi = vectors.sparkSession.sparkContext.broadcast(np.exp(digamma(old) - digamma(old.sum(axis=0))))
-
-        def add_block(totals: np.ndarray, _batch: pa.RecordBatch, block: Block) -> None:
-            gamma = block.variational_gamma(phi.value, document_prior)
-            block.add_term_amounts(totals, np.exp(digamma(gamma)), phi.value)
-
-        amounts = sum_term_amounts(vectors, old.shape, add_block)
-        phi.destroy()
-
         progress = self.progress.after_step(n_documents, n_occurrences)
-        target = topic_prior + amounts * progress.n_documents_seen / n_documents
-        step_size = (settings.learning_offset + progress.steps) ** -settings.learning_decay
-        return replace(self, matrix=replace(self.matrix, amounts=old + step_size * (target - old)), progress=progress)
+        scale = progress.n_documents_seen / n_documents
+        matrix = variational.step(self.matrix, vectors, scale, progress.steps, self.settings)
+        return replace(self, matrix=matrix, progress=progress)
 
     def save(self, folder: str) -> None:
         """Write the progress, and the topics in the form that ``TopicModel.load`` reads for scoring."""

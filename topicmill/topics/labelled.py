@@ -1,107 +1,68 @@
-"""Topics that start from editors' labels: they have names and need no random start.
+"""Topics that start from editors' labels: they have names and need no random start. Labels may be any number."""
 
-The data decides how many labels there are. While their topics fit in a broadcast matrix, no document is
-shuffled; beyond that, ``topicmill.topics.many_labels`` gives the same results by joins.
-"""
-
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import reduce
+from itertools import chain
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import constant
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.vocabulary import long_form
-from topicmill.sources.storage import materialise
-from topicmill.topics import em
-from topicmill.topics.expectation import COUNT_COLUMNS, inferred_shares
-from topicmill.topics.many_labels import StoredTopics, naive_bayes
-from topicmill.topics.matrix import TopicMatrix, max_topics
-
-# Labels become a constant of the query plan, so they are limited even where the vocabulary is tiny.
-MAX_BROADCAST_LABELS = 10_000
-
-
-def _labels_if_few(corpus: Corpus, label: str) -> list[str] | None:
-    """The sorted distinct labels, or None if there are too many for a broadcast matrix."""
-    most = min(max_topics(corpus.vocabulary), MAX_BROADCAST_LABELS)
-    found = corpus.vectors.select(label).dropna().distinct().take(most + 1)
-    return sorted(row[label] for row in found) if len(found) <= most else None
-
-
-def _number_of(label: str, labels: list[str]) -> Column:
-    return F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-
+from topicmill.sources.storage import store_table
+from topicmill.topics.expectation import COUNT_COLUMNS, blocks, shared_for_now
+from topicmill.topics.label_blocks import LabelledTopics, label_blocks, name_of
+from topicmill.topics.many_labels import StoredTopics
 
-def _name_of(number: Column, labels: list[str]) -> Column:
-    return F.get(constant(labels, "array<string>"), number.cast("int"))
 
+def topics_from_labels(corpus: Corpus, label: str, smoothing: float = 0.1) -> LabelledTopics | StoredTopics:
+    """Weigh each label's terms by ``smoothing`` plus their occurrences in the documents with that label.
 
-@dataclass(frozen=True, eq=False)
-class LabelledTopics:
-    """One topic for each distinct value of the column ``label``; ``labels[topic]`` is its name."""
-
-    label: str
-    labels: list[str]
-    matrix: TopicMatrix
-
-    def refined(
-        self, corpus: Corpus, iterations: int = 10, document_smoothing: float = 5.0, term_smoothing: float = 0.1
-    ) -> "LabelledTopics":
-        """Improve the topics by expectation-maximisation on all documents, labelled or not."""
-        if not self.matrix.amounts.size:
-            return self
-        vectors = materialise(corpus.vectors.select(COUNT_COLUMNS))
-        return replace(self, matrix=em.refine(self.matrix, vectors, iterations, document_smoothing, term_smoothing))
+    A single block of labels has nothing to exchange with another, so it needs no stored state between rounds.
+    """
+    remaining = label_blocks(corpus, label, smoothing)
+    first = next(remaining)
+    return first if first.is_last else StoredTopics.of(label, chain([first], remaining))
 
-    def _name(self) -> Column:
-        return _name_of(F.col("topic"), self.labels).alias(self.label)
 
-    def table(self) -> DataFrame:
-        """``(label, term, weight)`` for every topic and term."""
-        return self.matrix.long_table().select(self._name(), "term", "weight")
+def _best_of_block(topics: LabelledTopics, documents: DataFrame, smoothing: float) -> DataFrame:
+    """Replace each document's counts by its ``best`` of these labels, with the log of their summed odds."""
+    log_priors = np.log(np.add(topics.sizes, smoothing))
+    with shared_for_now(documents.sparkSession, np.log(topics.matrix.weights)) as log_weights:
 
-    def infer_shares(self, vectors: DataFrame, key: str, prior: float = 0.1, iterations: int = 20) -> DataFrame:
-        """``(key, label, topic_share)`` by variational updates, for every document with a vocabulary term."""
-        shares = inferred_shares(vectors.sparkSession, self.matrix.weights, prior, iterations)
-        usable = vectors.where((F.size("term_ids") > 0) & bool(self.labels))
-        cells = usable.select(key, F.posexplode(shares).alias("topic", "topic_share"))
-        return cells.select(key, self._name(), "topic_share")
+        @F.arrow_udf("struct<cost: double, topic: bigint, total: double>")
+        def classify(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
+            def verdicts(scores: np.ndarray) -> list[np.ndarray]:
+                return [-scores.max(axis=1), scores.argmax(axis=1), np.logaddexp.reduce(scores, axis=1)]
 
+            columns = [values.repeat(len(term_ids)) for values in verdicts(log_priors[None])]
+            for block in blocks(pa.record_batch([term_ids, term_counts], COUNT_COLUMNS), len(log_priors)):
+                scores = log_priors + (block.counts[:, None, :] @ log_weights.value[block.term_ids])[:, 0]
+                for column, values in zip(columns, verdicts(scores)):
+                    column[block.rows] = values
+            return pa.StructArray.from_arrays(columns, ["cost", "topic", "total"])
 
-def topics_from_labels(corpus: Corpus, label: str, smoothing: float = 0.1) -> LabelledTopics | StoredTopics:
-    """Weigh each label's terms by ``smoothing`` plus their occurrences in the documents with that label."""
-    labels = _labels_if_few(corpus, label)
-    if labels is None:
-        return StoredTopics.from_labels(corpus, label, smoothing)
-    labelled = corpus.vectors.dropna(subset=label).withColumn("topic", _number_of(label, labels))
-    cells = long_form(labelled, "topic").groupBy("term_id", "topic").agg(F.sum("tf").alias("tf")).toArrow()
-    amounts = np.full((len(corpus.vocabulary), len(labels)), float(smoothing))
-    amounts[np.asarray(cells["term_id"]), np.asarray(cells["topic"])] += np.asarray(cells["tf"])
-    return LabelledTopics(label, labels, TopicMatrix(corpus.vocabulary, amounts))
+        best = F.struct("best.cost", name_of(F.col("best.topic"), topics.labels).alias("name"), "best.total")
+        classified = documents.withColumn("best", classify(*COUNT_COLUMNS)).withColumn("best", best)
+        return store_table(classified.drop(*COUNT_COLUMNS), "predictions")
 
 
 def predict_labels(corpus: Corpus, key: str, label: str, is_training: Column, smoothing: float = 0.3) -> DataFrame:
-    """Learn ``label`` by multinomial naive Bayes; add ``predicted`` and ``confidence`` to all other documents.
+    """Learn ``label`` by multinomial naive Bayes; return ``(key, label, predicted, confidence)`` for other documents.
 
-    The training documents are the labelled ones where ``is_training`` holds. Without any, both are null.
-    ``key`` identifies a document.
+    The training documents are the labelled ones where ``is_training`` holds. Without any, the last two are null.
+    ``key`` identifies a document. Only each block's best label for a document is shuffled.
     """
     trains = F.isnotnull(label) & is_training
-    training, others = replace(corpus, vectors=corpus.vectors.where(trains)), corpus.vectors.where(~trains)
-    labels = _labels_if_few(training, label)
-    if labels is None:
-        return naive_bayes(training, others, key, label, smoothing)
-    if not labels:
-        return others.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-
-    numbered = training.vectors.withColumn("label_no", _number_of(label, labels).cast("double"))
-    model = NaiveBayes(labelCol="label_no", smoothing=smoothing).fit(numbered)
-    return model.transform(others).select(
-        *others.columns,
-        _name_of(F.col("prediction"), labels).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    others = corpus.vectors.where(~trains).select(key, label, *COUNT_COLUMNS)
+    learned = label_blocks(replace(corpus, vectors=corpus.vectors.where(trains)), label, smoothing)
+    candidates = [_best_of_block(topics, others, smoothing) for topics in learned if topics.labels]
+    if not candidates:
+        return others.selectExpr(key, label, "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS confidence")
+
+    best_first = F.sort_array(F.collect_list("best")).alias("all")
+    ranked = reduce(DataFrame.union, candidates).groupBy(key, label).agg(best_first)
+    winner = F.col("all")[0]
+    odds = F.aggregate("all", F.lit(0.0), lambda so_far, best: so_far + F.exp(best["total"] + winner["cost"]))
+    return ranked.select(key, label, winner["name"].alias("predicted"), (1 / odds).alias("confidence"))

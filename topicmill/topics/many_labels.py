@@ -1,106 +1,148 @@
-"""The computations of ``topicmill.topics.labelled`` as joins, for more labels than a broadcast matrix can hold.
+"""The rounds of ``LabelledTopics`` across several blocks of labels.
 
-Topics are a stored table with one row per label and term, so nothing is collected or broadcast. The results
-are the same. The price is a shuffle of one row per label and count-vector entry in every iteration.
+Splitting a count among the topics needs just one number from the other blocks: the sum of their claims on it. So
+each block is broadcast in turn and works on arrays of its own labels, and between rounds only the claims are added
+up. Every table has one row per document or per term and block, never one per count and label.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.ranking import top_per_group
-from topicmill.operators.vocabulary import Vocabulary, long_form
-from topicmill.sources.storage import store_table
-from topicmill.topics.expectation import digamma
+from topicmill.sources.storage import Rounds, store_table
+from topicmill.topics.arrays import to_matrix
+from topicmill.topics.expectation import COUNT_COLUMNS, Block, digamma, shared_for_now, sum_term_amounts
+from topicmill.topics.label_blocks import LabelledTopics, name_of
+from topicmill.topics.matrix import TopicMatrix
 
-# An extra term that every document holds once. Its weight is a label's number of training documents, smoothed.
-_PRIOR_TERM_ID = -1
+Strength = Callable[[np.ndarray], np.ndarray]
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Between two stored tables, adaptive execution can split the join of a term that most documents hold."""
-    return store_table(rows, "labels").hint("merge")
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def _normalised(amounts: DataFrame) -> DataFrame:
-    """Turn ``(label, term_id, amount)`` into each term's ``weight`` within its label; that is a vocabulary of rows."""
-    weight = F.col("amount") / F.sum("amount").over(Window.partitionBy("label"))
-    return _stored(amounts.select("label", "term_id", weight.alias("weight")))
+class _DocumentWeights:
+    """One block's ``theta`` for every document ``id``, with the block's ``claims`` on the document's counts."""
 
+    def __init__(self, documents: DataFrame, phi: np.ndarray, smoothing: float, strength: Strength):
+        """Start with all weights at 1. A topic's claim is the term's probability times its weight's ``strength``."""
+        self._rounds, self._smoothing, self._strength = Rounds("label-weights"), smoothing, strength
+        self._store(documents, phi, phi)
 
-def _split(entries: DataFrame, weights: DataFrame, theta: DataFrame | None) -> DataFrame:
-    """Each label's ``amount`` of every count, in proportion to its weight for the term and for the document."""
-    cells = entries.join(weights, "term_id")
-    if theta is not None:
-        cells = cells.join(theta, ["id", "label"]).withColumn("weight", F.col("weight") * F.col("theta"))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("id", "term_id"))
-    return cells.select("id", "term_id", "label", (F.col("tf") * share).alias("amount"))
+    def advance(self, scaled: DataFrame, phi: np.ndarray, next_phi: np.ndarray) -> None:
+        """Split the counts under the topics ``phi``, and claim them for the next round under ``next_phi``."""
+        self._store(self._with_theta(scaled), phi, next_phi)
 
+    def term_amounts(self, scaled: DataFrame, phi: np.ndarray) -> np.ndarray:
+        """What that same split gives each topic of each term."""
+        strength = self._strength
 
-def _entries(vectors: DataFrame, document: Column) -> DataFrame:
-    return _stored(long_form(vectors.withColumn("id", document), "id"))
+        def add_block(totals: np.ndarray, batch: pa.RecordBatch, block: Block) -> None:
+            theta = strength(to_matrix(batch["theta"])[block.rows])
+            np.add.at(totals, block.term_ids, block.counts[:, :, None] * theta[:, None, :])
+
+        return phi * sum_term_amounts(self._with_theta(scaled), phi.shape, add_block)
+
+    def _with_theta(self, scaled: DataFrame) -> DataFrame:
+        return scaled.join(self.rows.select("id", "theta").hint("merge"), "id")
+
+    def _store(self, documents: DataFrame, phi: np.ndarray, next_phi: np.ndarray) -> None:
+        smoothing, strength = self._smoothing, self._strength
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            now, upcoming = matrices.value
+            for batch in batches:
+                term_ids, counts = ([row.values.to_numpy() for row in batch[name]] for name in COUNT_COLUMNS)
+                theta = np.ones((len(batch), now.shape[1]))
+                if "theta" in batch.column_names:
+                    per_strength = [scaled @ now[ids] for ids, scaled in zip(term_ids, counts)]
+                    theta = smoothing + strength(to_matrix(batch["theta"])) * per_strength
+                claims = [upcoming[ids] @ weights for ids, weights in zip(term_ids, strength(theta))]
+                yield pa.record_batch({"id": batch["id"], "theta": list(theta), "claims": claims})
+
+        schema = f"{documents.select('id').schema.toDDL()}, theta array<double>, claims array<double>"
+        with shared_for_now(documents.sparkSession, (phi, next_phi)) as matrices:
+            self.rows = self._rounds.store(documents.mapInArrow(update, schema))
+
+
+def _scaled_counts(documents: DataFrame, weights: list[_DocumentWeights]) -> DataFrame:
+    """The documents with each count divided by the claims of all blocks on it."""
+    claims = reduce(DataFrame.union, (block.rows.select("id", "claims") for block in weights))
+    gathered = documents.join(claims.groupBy("id").agg(F.collect_list("claims").alias("claims")), "id")
+    scaled = F.transform("term_counts", lambda count, at: count / _total(F.transform("claims", lambda own: own[at])))
+    return gathered.select("id", "term_ids", scaled.alias("term_counts"))
 
 
 @dataclass(frozen=True, eq=False)
 class StoredTopics:
-    """One topic for each distinct value of the column ``label``, as the table ``(label, term_id, weight)``."""
+    """One topic for each value of the column ``label``: per block its names and the stored table of its weights."""
 
     label: str
-    vocabulary: Vocabulary
-    weights: DataFrame
+    blocks: list[tuple[list[str], DataFrame]]
 
     @classmethod
-    def from_labels(cls, corpus: Corpus, label: str, smoothing: float) -> "StoredTopics":
-        """Weigh each topic's terms by ``smoothing`` plus their occurrences in the documents with its label."""
-        labelled = corpus.vectors.dropna(subset=label).withColumn("label", F.col(label))
-        every_term = F.posexplode(F.array_repeat(F.lit(smoothing), len(corpus.vocabulary))).alias("term_id", "tf")
-        counts = labelled.select("label").distinct().select("label", every_term).union(long_form(labelled, "label"))
-        amounts = counts.groupBy("label", "term_id").agg(F.sum("tf").alias("amount"))
-        return cls(label, corpus.vocabulary, _normalised(amounts))
+    def of(cls, label: str, blocks: Iterable[LabelledTopics]) -> "StoredTopics":
+        """Store the blocks as they come, so that only one at a time is in memory."""
+        tables = ((block.labels, block.matrix.normalised().wide_table()) for block in blocks)
+        return cls(label, [(labels, store_table(table, "labels")) for labels, table in tables])
+
+    def _matrices(self) -> Iterator[TopicMatrix]:
+        return (TopicMatrix.from_table(table, len(labels)) for labels, table in self.blocks)
 
     def refined(
         self, corpus: Corpus, iterations: int = 10, document_smoothing: float = 5.0, term_smoothing: float = 0.1
     ) -> "StoredTopics":
         """Improve the topics by expectation-maximisation on all documents, labelled or not."""
-        entries, weights, theta = _entries(corpus.vectors, F.monotonically_increasing_id()), self.weights, None
+        documents = _stored_documents(corpus.vectors, F.monotonically_increasing_id())
+        weights = [_DocumentWeights(documents, phi.amounts, document_smoothing, np.asarray) for phi in self._matrices()]
+        topics, splits, stores = self, Rounds("label-splits"), [Rounds("labels") for _ in self.blocks]
         for _ in range(iterations):
-            amounts, total = _stored(_split(entries, weights, theta)), F.sum("amount")
-            theta = amounts.groupBy("id", "label").agg((document_smoothing + total).alias("theta"))
-            weights = _normalised(amounts.groupBy("label", "term_id").agg((term_smoothing + total).alias("amount")))
-        return replace(self, weights=weights)
+            scaled, refined = splits.store(_scaled_counts(documents, weights)), []
+            for (labels, _), matrix, own, store in zip(self.blocks, topics._matrices(), weights, stores):
+                new = replace(matrix, amounts=term_smoothing + own.term_amounts(scaled, matrix.amounts)).normalised()
+                own.advance(scaled, matrix.amounts, new.amounts)
+                refined.append((labels, store.store(new.wide_table())))
+            topics = replace(self, blocks=refined)
+        return topics
+
+    def _by_label(self, tables: Iterable[DataFrame], key: str, values: str) -> DataFrame:
+        """``(key, label, value)`` from one table per block with an array of ``values``."""
+        cells = (table.select(key, F.posexplode(values).alias("topic", "value")) for table in tables)
+        names = (name_of(F.col("topic"), labels).alias(self.label) for labels, _ in self.blocks)
+        return reduce(DataFrame.union, (rows.select(key, name, "value") for rows, name in zip(cells, names)))
 
     def table(self) -> DataFrame:
         """``(label, term, weight)`` for every topic and term."""
-        named = self.weights.join(F.broadcast(self.vocabulary.table()), "term_id")
-        return named.select(F.col("label").alias(self.label), "term", "weight")
+        cells = self._by_label((table for _, table in self.blocks), "term", "amounts")
+        return cells.select(self.label, "term", F.col("value").alias("weight"))
 
     def infer_shares(self, vectors: DataFrame, key: str, prior: float = 0.1, iterations: int = 20) -> DataFrame:
         """``(key, label, topic_share)`` by variational updates, for every document with a vocabulary term."""
-        entries = _entries(vectors, F.col(key))
-
-        def updated(theta: DataFrame | None) -> DataFrame:
-            amounts = _split(entries, self.weights, theta)
-            return _stored(amounts.groupBy("id", "label").agg((prior + F.sum("amount")).alias("gamma")))
-
-        gamma = updated(None)
-        for _ in range(iterations - 1):
-            gamma = updated(gamma.withColumn("theta", F.exp(digamma(F.col("gamma"), log=F.log))))
-        share = F.col("gamma") / F.sum("gamma").over(Window.partitionBy("id"))
-        return gamma.select(F.col("id").alias(key), F.col("label").alias(self.label), share.alias("topic_share"))
-
-
-def naive_bayes(training: Corpus, others: DataFrame, key: str, label: str, smoothing: float) -> DataFrame:
-    """Add to ``others`` the most probable label, ``predicted``, and its probability, ``confidence``."""
-    sizes = training.vectors.groupBy(label).count().select(label, F.lit(_PRIOR_TERM_ID), F.col("count") + smoothing)
-    weights = _stored(StoredTopics.from_labels(training, label, smoothing).weights.union(sizes))
-    entries = _stored(long_form(others, key).union(others.select(key, F.lit(_PRIOR_TERM_ID), F.lit(1))))
-    score = F.sum(F.col("tf") * F.log("weight")).alias("score")
-    scores = entries.join(weights, "term_id").groupBy(key, F.col("label").alias("predicted")).agg(score)
-
-    document = Window.partitionBy(key)
-    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(document)))
-    candidates = odds.withColumn("confidence", F.col("odds") / F.sum("odds").over(document))
-    best = top_per_group(candidates, [key], [F.desc("score"), "predicted"], 1, "place")
-    return others.join(best.select(key, "predicted", "confidence"), key)
+
+        def strength(gamma: np.ndarray) -> np.ndarray:
+            return np.exp(digamma(gamma))
+
+        documents, splits = _stored_documents(vectors, F.col(key)), Rounds("label-splits")
+        weights = [_DocumentWeights(documents, matrix.amounts, prior, strength) for matrix in self._matrices()]
+        for _ in range(iterations):
+            scaled = splits.store(_scaled_counts(documents, weights))
+            for matrix, own in zip(self._matrices(), weights):
+                own.advance(scaled, matrix.amounts, matrix.amounts)
+
+        # Every count is split in full, so a document's weights add up to its counts and the priors.
+        n_labels = sum(len(labels) for labels, _ in self.blocks)
+        totals = documents.select("id", (_total("term_counts") + prior * n_labels).alias("total"))
+        shares = F.transform("theta", lambda gamma: gamma / F.col("total"))
+        tables = (own.rows.join(totals, "id").withColumn("shares", shares) for own in weights)
+        return self._by_label(tables, "id", "shares").toDF(key, self.label, "topic_share")
+
+
+def _stored_documents(vectors: DataFrame, key: Column) -> DataFrame:
+    return store_table(vectors.where(F.size("term_ids") > 0).select(key.alias("id"), *COUNT_COLUMNS), "vectors")

@@ -40,6 +40,10 @@ class TopicMatrix:
         """The probabilities themselves: every column sums to 1."""
         return self.amounts / self.amounts.sum(axis=0)
 
+    def normalised(self) -> "TopicMatrix":
+        """The same topics with their probabilities as amounts."""
+        return TopicMatrix(self.vocabulary, self.weights)
+
     def top_term_ids(self, limit: int = TOP_TERMS) -> np.ndarray:
         """One row per topic with the ids of its heaviest terms, ties by term; no rows without terms."""
         if not len(self.vocabulary):
@@ -77,7 +81,7 @@ class TopicMatrix:
 
     def long_table(self) -> DataFrame:
         """``(topic, term_id, term, weight)`` for every topic and term."""
-        wide = TopicMatrix(self.vocabulary, self.weights).wide_table()
+        wide = self.normalised().wide_table()
         cells = wide.select("term_id", "term", F.posexplode("amounts").alias("topic", "weight"))
         return cells.select("topic", "term_id", "term", "weight")
 
@@ -88,6 +92,11 @@ class TopicMatrix:
     @classmethod
     def read(cls, spark: SparkSession, location: str, n_topics: int) -> "TopicMatrix":
         """Load what ``write`` stored."""
-        stored = Vocabulary.from_table(spark.read.schema(_WIDE_SCHEMA).parquet(location), MAX_MATRIX_CELLS // n_topics)
+        return cls.from_table(spark.read.schema(_WIDE_SCHEMA).parquet(location), n_topics)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, n_topics: int) -> "TopicMatrix":
+        """Load a ``wide_table``; refuse one that is too large to broadcast."""
+        stored = Vocabulary.from_table(table, MAX_MATRIX_CELLS // n_topics)
         amounts = to_matrix(stored.rows["amounts"]).reshape(-1, n_topics)
-        return cls(Vocabulary(spark, stored.rows.drop_columns("amounts")), amounts)
+        return cls(Vocabulary(stored.spark, stored.rows.drop_columns("amounts")), amounts)

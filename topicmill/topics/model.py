@@ -18,27 +18,43 @@ from topicmill.operators.corpus import Corpus
 from topicmill.operators.vocabulary import Vocabulary, vector_entries
 from topicmill.parallel import side_by_side
 from topicmill.sources import storage
-from topicmill.topics import em
-from topicmill.topics.expectation import inferred_shares
+from topicmill.topics import em, variational
+from topicmill.topics.expectation import COUNT_COLUMNS, inferred_shares
 from topicmill.topics.matrix import TopicMatrix, check_matrix_size
 from topicmill.topics.settings import TopicSettings
 
+_MIN_DOCUMENTS_PER_STEP = 150
 _MAX_DOCUMENTS_PER_TASK = 250_000
+_SHARES_PER_TASK = 16
 
 _log = logging.getLogger(__name__)
 
 
-def _in_fixed_layout(corpus: Corpus) -> DataFrame:
-    """The vectors, stored in partitions and an order that depend on the documents alone.
+def _shares_of_copies(vectors: DataFrame, max_shares: int) -> DataFrame:
+    """Each distinct vector in up to ``max_shares`` rows, with a hash ``place`` and the ``copies`` each stands for."""
+    counted = vectors.groupBy("features").count().withColumn("n_shares", F.least("count", F.lit(max_shares)))
+    shares = counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    return shares.selectExpr("xxhash64(features, share) AS place", "features", "(count + share) DIV n_shares AS copies")
 
-    Spark seeds its sampling by partition and row position, so this is what makes a seed repeat a fit,
-    even after the loss of an executor. Each task returns a whole topic matrix per iteration; their number
-    therefore grows only with the square root of the corpus until they are full.
+
+def in_fixed_layout(corpus: Corpus, settings: TopicSettings) -> DataFrame:
+    """The vectors with a hash ``place``, stored in partitions and an order that depend on the documents alone.
+
+    Spark seeds its sampling by partition and row position, so this is what makes a seed repeat a fit, whatever the
+    input's splits and even after the loss of an executor. Documents without a key are placed by their content, and
+    a flood of copies is dealt out in shares. Each task returns a whole topic matrix per iteration; their number
+    therefore grows only with the square root of a large corpus, until they are full.
     """
-    n_tasks = math.ceil(max(math.sqrt(corpus.size) / 32, corpus.size / _MAX_DOCUMENTS_PER_TASK))
-    vectors = corpus.vectors.select(F.xxhash64(*corpus.key).alias("place"), "features")
+    seen = settings.batch_fraction(corpus.size) if settings.optimizer == "online" else 1 / settings.n_batches
+    worthwhile = min(corpus.size * seen / _MIN_DOCUMENTS_PER_STEP, math.sqrt(corpus.size) / 2)
+    n_tasks = math.ceil(max(worthwhile, corpus.size / _MAX_DOCUMENTS_PER_TASK))
+    if corpus.key:
+        vectors = corpus.vectors.select(F.xxhash64(*corpus.key).alias("place"), "features", F.lit(1).alias("copies"))
+    else:
+        vectors = _shares_of_copies(corpus.vectors, _SHARES_PER_TASK * n_tasks)
     dealt = vectors.repartition(n_tasks, "place").sortWithinPartitions("place", "features")
-    return storage.materialise(dealt.select("features"))
+    documents = dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("place", "features")
+    return storage.materialise(documents).select("*", *vector_entries())
 
 
 def _online_estimator(settings: TopicSettings, corpus_size: int) -> LDA:
@@ -77,14 +93,17 @@ class TopicModel:
         check_matrix_size(vocabulary, max(settings.n_topics for settings in candidates))
         if not (len(vocabulary) and corpus.size):
             return [cls(TopicMatrix(vocabulary, np.ones((len(vocabulary), s.n_topics))), s) for s in candidates]
-        return side_by_side(partial(cls._fit, corpus, _in_fixed_layout(corpus)), candidates)
+        return side_by_side(partial(cls._fit, corpus, in_fixed_layout(corpus, candidates[0])), candidates)
 
     @classmethod
     def _fit(cls, corpus: Corpus, vectors: DataFrame, settings: TopicSettings) -> "TopicModel":
         _log.info("fitting %d documents over %d terms with %s", corpus.size, len(corpus.vocabulary), settings)
         if settings.optimizer == "em":
-            return cls(em.fit(corpus.vocabulary, vectors.select(*vector_entries()), settings), settings)
-        lda = _online_estimator(settings, corpus.size).fit(vectors)
+            return cls(em.fit(corpus.vocabulary, vectors.select(COUNT_COLUMNS), settings), settings)
+        if settings.optimizer == "cyclic":
+            start = variational.random_start(corpus.vocabulary, settings)
+            return cls(variational.cycle(start, vectors, settings), settings)
+        lda = _online_estimator(settings, corpus.size).fit(vectors.select("features"))
         return cls(TopicMatrix(corpus.vocabulary, lda.topicsMatrix().toArray()), settings, lda)
 
     @property
@@ -106,14 +125,8 @@ class TopicModel:
         return scored.withColumn("top_topic", top_topic.cast("int")).drop("topicDistribution")
 
     def log_likelihood(self, vectors: DataFrame) -> float:
-        """The variational lower bound on the log-likelihood of the documents, given the topics of an online fit.
-
-        Spark's bound also holds a term for the topics themselves, which grows with their number and
-        drowns a small held-out set. The bound of no documents is just that term, and is taken off.
-        """
-        if self.lda is None:
-            raise ValueError("only an online fit has a variational bound")
-        return self.lda.logLikelihood(vectors) - self.lda.logLikelihood(vectors.limit(0))
+        """The variational lower bound on the log-likelihood of the documents, given the topics."""
+        return variational.likelihood_bound(self.matrix, vectors, self.settings.priors[0])
 
     def save(self, folder: str) -> None:
         """Write the table ``topics``, which includes the vocabulary, and the settings into a new folder."""

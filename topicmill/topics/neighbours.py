@@ -1,178 +1,108 @@
-"""The most similar documents by topic shares, with a guaranteed error and without comparing all pairs.
+"""The most similar documents by topic shares, approximately and at a constant cost per document.
 
 The similarity of two mixtures is the sum of ``sqrt(p * q)`` over the topics: the dot product of their
 square roots, which are points on the unit sphere.
 
-1. Each document goes to the cell of its nearest pivot. A crowded cell is cut into shards by hash, so
-   no group is large, however many documents are copies of each other.
-2. Each document searches its own shard. If its last neighbour is within ``tolerance`` of 1, nothing
-   can be better by more than that and it is done. The denser the corpus, the more end here.
-3. The others search just those cells whose bounding box leaves room for a neighbour better by more
-   than ``tolerance``. They take a few shards first and ever more later, leaving as soon as they are done.
-
-No listed neighbour is thus more than ``tolerance`` below the document's true last one.
+Each document is filed under its few nearest pivots, so that neighbours almost always share a cell. The entries
+are sorted by cell, and within a cell by position along a space-filling curve. That order is cut into equal
+windows, and documents are compared only within their windows. A crowded cell, or a flood of copies, thus fills
+more windows and never a larger one.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.ranking import top_per_group
-from topicmill.sources.storage import materialise
-from topicmill.topics.arrays import to_matrix
+from topicmill.operators.ordering import number_densely
+from topicmill.sources.storage import store_table
+from topicmill.topics.arrays import to_lists, to_matrix
 
-CELL_SIZE = 512
-# Bounds the pivots, boxes and per-cell counts that are collected and broadcast.
+CELL_SIZE = 96
+CELLS_PER_DOCUMENT = 4
+WINDOW_SIZE = 2048
+# Bounds the pivots, which are collected and broadcast.
 MAX_CELLS = 16_384
 
-_CELLS_PER_SHARD = 4
-_SHARD_GROWTH = 16
-_QUERIES_PER_GROUP = 100_000
 _CHUNK_ROWS = 256
-_NOTHING_FOUND = -1.0
-_PAIR_SCHEMA = "id bigint, related_id bigint, similarity double"
+_CURVE_BITS = 62
+_PAIRS_TYPE = "array<struct<cost: double, id: bigint>>"
+_FOUND_SCHEMA = "id bigint, mixture array<double>, related_ids array<bigint>, similarities array<double>"
 
 
 def _points(mixtures: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.sqrt(to_matrix(mixtures))
 
 
-def _chunks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_CHUNK_ROWS, len(rows), _CHUNK_ROWS))
-
-
-def _search_group(limit: int, group: pa.Table) -> pa.Table:
-    """For each row with a ``floor``, its best candidates in the group that reach that floor."""
-    group = group.sort_by("id")
-    ids, points, floors = np.asarray(group["id"]), _points(group["mixture"]), np.asarray(group["floor"])
-    candidates = np.flatnonzero(group["is_candidate"])
-    askers, found = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)]
-    for queries in _chunks(np.flatnonzero(~np.isnan(floors))):
-        similarities = points[queries] @ points[candidates].T
-        for _ in range(min(limit + 1, len(candidates))):
-            best = similarities.argmax(axis=1)
-            similarities[np.arange(len(queries)), best] = -np.inf
-            askers.append(queries)
-            found.append(candidates[best])
-    asker, other = np.concatenate(askers), np.concatenate(found)
-    # Added up again pair by pair, so that equal mixtures tie to the last bit in whatever group they meet.
-    similarity = (points[asker] * points[other]).sum(axis=1)
-    kept = (ids[asker] != ids[other]) & (similarity >= floors[asker])
-    return pa.table({"id": ids[asker[kept]], "related_id": ids[other[kept]], "similarity": similarity[kept]})
-
-
-def _search(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
-    return rows.groupBy(group).applyInArrow(lambda table: _search_group(limit, table), _PAIR_SCHEMA)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """Documents as ``(id, mixture, cell, shard)``, and per cell its ``n_shards`` and box from ``low`` to ``high``."""
-
-    documents: DataFrame
-    cells: pa.Table
-    shard_counts: DataFrame
-
-    @classmethod
-    def build(cls, mixtures: DataFrame, n_documents: int, cell_size: int) -> "_Index":
-        spark = mixtures.sparkSession
-        n_cells = min(MAX_CELLS, math.ceil(n_documents / cell_size))
-        sample = mixtures.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
-        pivots = spark.sparkContext.broadcast(np.unique(_points(sample["mixture"]), axis=0))
-
-        @F.arrow_udf("bigint")
-        def nearest_pivot(mixture: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([(x @ pivots.value.T).argmax(axis=1) for x in _chunks(_points(mixture))]))
-
-        placed = materialise(mixtures.withColumn("cell", nearest_pivot("mixture")))
-        shares = [F.col("mixture")[topic] for topic in range(pivots.value.shape[1])]
-        cells = placed.groupBy("cell").agg(
-            F.ceil(F.count("*") / (cell_size * _CELLS_PER_SHARD)).alias("n_shards"),
-            F.array(*map(F.min, shares)).alias("low"),
-            F.array(*map(F.max, shares)).alias("high"),
-        )
-        cell_rows = cells.toArrow()
-        shard_counts = F.broadcast(spark.createDataFrame(cell_rows.select(["cell", "n_shards"])))
-        sharded = placed.join(shard_counts, "cell").withColumn("shard", F.pmod(F.hash("id"), "n_shards"))
-        return cls(sharded.drop("n_shards"), cell_rows, shard_counts)
-
-    def promising_cells(self, mixture: Column, threshold: Column) -> Column:
-        """The cells whose box may hold a point with a similarity above the threshold."""
-        boxes = (np.asarray(self.cells["cell"]), _points(self.cells["low"]).T, _points(self.cells["high"]).T)
-        shared = self.documents.sparkSession.sparkContext.broadcast(boxes)
-
-        @F.arrow_udf("array<bigint>")
-        def find(mixtures: pa.Array, thresholds: pa.Array) -> pa.Array:
-            cells, lows, highs = shared.value
-            points, needed, found = _points(mixtures), np.asarray(thresholds), []
-            for rows in _chunks(np.arange(len(points))):
-                sides = zip(points[rows].T[:, :, None], lows, highs)
-                squared_gap = sum((x - np.clip(x, low, high)) ** 2 for x, low, high in sides)
-                found.extend(cells[within] for within in 1 - squared_gap / 2 > needed[rows, None])
-            return pa.array(found, pa.list_(pa.int64()))
-
-        return find(mixture, threshold)
-
-    def search_shards(self, askers: DataFrame, shards: range, limit: int, tolerance: float) -> DataFrame:
-        """Search these shards of every promising cell, but not a document's own shard again.
-
-        Where very many documents ask one cell, they are dealt into lanes that each get a copy of it.
-        """
-        home = F.struct("cell", "shard")
-        cell = F.explode(self.promising_cells(F.col("mixture"), F.col("floor") + tolerance))
-        probes = askers.select("id", "mixture", "floor", home.alias("home")).withColumn("cell", cell)
-        probes = materialise(probes.join(self.shard_counts, "cell").where(F.col("n_shards") > shards.start))
-        lanes = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("n_lanes")))
-
-        shard = F.explode(F.sequence(F.lit(shards.start), F.least("n_shards", F.lit(shards.stop)) - 1))
-        queries = probes.join(lanes, "cell").withColumn("shard", shard).where(home != F.col("home"))
-        queries = queries.withColumns({"lane": F.pmod(F.xxhash64("id"), "n_lanes"), "is_candidate": F.lit(False)})
-        candidates = (
-            self.documents.where(F.col("shard").between(shards.start, shards.stop - 1))
-            .join(lanes, "cell")
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-            .withColumns({"floor": F.lit(None), "is_candidate": F.lit(True)})
-        )
-        group = ["cell", "shard", "lane"]
-        columns = [*group, "id", "mixture", "floor", "is_candidate"]
-        return _search(queries.select(columns).union(candidates.select(columns)), group, limit)
-
-    def with_best(self, pairs: DataFrame, limit: int) -> DataFrame:
-        """The documents with their ``best`` pairs in order, and as ``floor`` the similarity to beat."""
-        ranked = top_per_group(pairs, ["id"], [F.desc("similarity"), "related_id"], limit, "place")
-        listed = F.sort_array(F.collect_list(F.struct("place", "related_id", "similarity")))
-        joined = self.documents.join(ranked.groupBy("id").agg(listed.alias("best")), "id", "left")
-        floor = F.coalesce(F.get("best", limit - 1)["similarity"], F.lit(_NOTHING_FOUND))
-        return materialise(joined.withColumn("floor", floor))
-
-
-def related_documents(
-    scored: DataFrame, key: str, limit: int = 5, tolerance: float = 0.01, cell_size: int = CELL_SIZE
-) -> DataFrame:
+def _most_similar(points: np.ndarray, others: np.ndarray, count: int, skip_own: bool = False) -> np.ndarray:
+    """For each point the places of its ``count`` most similar others."""
+    best = np.empty((len(points), count), np.int64)
+    for start in range(0, len(points), _CHUNK_ROWS):
+        similarities = points[start : start + _CHUNK_ROWS] @ others.T
+        rows = np.arange(len(similarities))
+        if skip_own:
+            similarities[rows, start + rows] = -np.inf
+        for place in range(count):
+            best[start + rows, place] = found = similarities.argmax(axis=1)
+            similarities[rows, found] = -np.inf
+    return best
+
+
+def _curve_positions(points: np.ndarray) -> np.ndarray:
+    """Positions on the Z-order curve: the leading bits of all coordinates, interleaved."""
+    positions = np.zeros(len(points), np.int64)
+    for level, axis in (divmod(bit, points.shape[1]) for bit in range(_CURVE_BITS)):
+        positions = 2 * positions + (np.minimum(points[:, axis], 1 - 1e-12) * 2 ** (level + 1)).astype(np.int64) % 2
+    return positions
+
+
+def cell_entries(mixtures: DataFrame, n_documents: int, cell_size: int = CELL_SIZE) -> DataFrame:
+    """Each ``(id, mixture)`` once for each of its nearest pivots, with the ``order`` to sort the entries by."""
+    n_cells = min(MAX_CELLS, math.ceil(n_documents / cell_size))
+    sample = mixtures.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
+    pivots = mixtures.sparkSession.sparkContext.broadcast(np.unique(_points(sample["mixture"]), axis=0))
+
+    @F.arrow_udf("struct<cells: array<bigint>, position: bigint>")
+    def locate(mixture: pa.Array) -> pa.Array:
+        points = _points(mixture)
+        cells = _most_similar(points, pivots.value, min(CELLS_PER_DOCUMENT, len(pivots.value)))
+        return pa.StructArray.from_arrays([to_lists(cells), _curve_positions(points)], ["cells", "position"])
+
+    filed = mixtures.withColumn("place", locate("mixture")).withColumn("cell", F.explode_outer("place.cells"))
+    return filed.select("id", "mixture", F.struct("cell", "place.position", "id").alias("order"))
+
+
+def _search_window(limit: int, window: pa.Table) -> pa.Table:
+    ids, rows = np.unique(np.asarray(window["id"]), return_index=True)
+    mixtures = window["mixture"].take(rows)
+    points = _points(mixtures)
+    best = _most_similar(points, points, min(limit, len(ids) - 1), skip_own=True)
+    # Added up again pair by pair, so that a pair has the same similarity to the last bit in whatever window it meets.
+    similarities = (points[:, None] * points[best]).sum(axis=2)
+    found = {"related_ids": to_lists(ids[best]), "similarities": to_lists(similarities)}
+    return pa.table({"id": ids, "mixture": mixtures} | found)
+
+
+def related_documents(scored: DataFrame, key: str, limit: int = 5, window_size: int = WINDOW_SIZE) -> DataFrame:
     """``(key, mixture, related_ids, similarities)`` for each document with a mixture, best first, ties by key.
 
-    ``key`` is a unique whole number. A ``tolerance`` of 0 makes the search exact.
+    ``key`` is a unique whole number. Every document gets ``limit`` others, or all if there are fewer. A larger
+    window finds more of the very best, at a cost in proportion.
     """
-    mixtures = materialise(scored.dropna(subset="mixture").select(F.col(key).cast("bigint").alias("id"), "mixture"))
-    nothing = F.array().cast("array<struct<place: int, related_id: bigint, similarity: double>>")
-    found = mixtures.withColumn("best", nothing)
+    mixtures = scored.select(F.col(key).cast("bigint").alias("id"), "mixture").dropna(subset="mixture")
+    mixtures, window_size = store_table(mixtures, "mixtures"), max(window_size, CELLS_PER_DOCUMENT * (limit + 1))
+    found = scored.sparkSession.createDataFrame([], _FOUND_SCHEMA)
     if n_documents := mixtures.count():
-        index = _Index.build(mixtures, n_documents, cell_size)
-        everyone = index.documents.withColumns({"floor": F.lit(_NOTHING_FOUND), "is_candidate": F.lit(True)})
-        found = index.with_best(_search(everyone, ["cell", "shard"], limit), limit)
-        shards = range(_SHARD_GROWTH)
-        while shards.start < max(index.cells["n_shards"].to_pylist()):
-            further = index.search_shards(found.where(F.col("floor") < 1 - tolerance), shards, limit, tolerance)
-            found = index.with_best(found.select("id", F.inline("best")).drop("place").union(further), limit)
-            shards = range(shards.stop, shards.stop * _SHARD_GROWTH)
-    best = F.coalesce("best", nothing)
-    return found.select(
-        F.col("id").alias(key),
-        "mixture",
-        best["related_id"].alias("related_ids"),
-        best["similarity"].alias("similarities"),
-    )
+        entries = store_table(cell_entries(mixtures, n_documents), "cells")
+        last_window = max(0, entries.count() // window_size - 1)
+        window = F.least(F.floor(F.col("number") / window_size), F.lit(last_window))
+        windows = number_densely(entries, "order", "number").select("id", "mixture", window.alias("window"))
+        found = windows.groupBy("window").applyInArrow(lambda table: _search_window(limit, table), _FOUND_SCHEMA)
+
+    pairs = F.arrays_zip(F.transform("similarities", lambda value: -value), "related_ids").cast(_PAIRS_TYPE)
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, limit)
+    merged = found.groupBy(F.col("id").alias(key)).agg(F.first("mixture").alias("mixture"), best.alias("best"))
+    similarities = F.transform("best.cost", lambda cost: -cost).alias("similarities")
+    return merged.select(key, "mixture", F.col("best.id").alias("related_ids"), similarities)

@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 
+OPTIMIZERS = ("online", "cyclic", "em")
 BASE_BATCH_FRACTION = 0.05
+BATCHES_PER_CYCLE = 5
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How latent Dirichlet allocation is fitted.
 
-    ``optimizer`` is ``online`` (variational Bayes on mini-batches) or ``em`` (all documents in every
-    iteration). A prior of None is chosen automatically: online, both are ``1 / n_topics``; for EM the
-    document prior is ``50 / n_topics + 1`` and the topic prior 1.1.
+    ``optimizer`` is ``online`` (variational Bayes on random samples of 5%), ``cyclic`` (the same on fifths of the
+    corpus in turn, so that five iterations see every document once) or ``em`` (all documents in every iteration).
+    A prior of None is chosen automatically: for EM the document prior is ``50 / n_topics + 1`` and the topic prior
+    1.1; otherwise both are ``1 / n_topics``.
 
-    The online step size at iteration t is ``(learning_offset + t) ** -learning_decay``. The defaults
+    The variational step size at iteration t is ``(learning_offset + t) ** -learning_decay``. The defaults
     suit corpora whose mini-batches hold many thousand documents.
     """
 
@@ -24,12 +27,11 @@ class TopicSettings:
     topic_prior: float | None = None
     learning_offset: float = 1024.0
     learning_decay: float = 0.51
-    min_batch_size: int = 0
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if self.optimizer not in ("online", "em"):
-            raise ValueError(f"the optimizer must be 'online' or 'em', not {self.optimizer!r}")
+        if self.optimizer not in OPTIMIZERS:
+            raise ValueError(f"the optimizer must be one of {OPTIMIZERS}, not {self.optimizer!r}")
         if self.n_topics < 2 or self.iterations < 1:
             raise ValueError("a model needs at least two topics and one iteration")
         if min(self.priors) <= (1 if self.optimizer == "em" else 0):
@@ -43,9 +45,18 @@ class TopicSettings:
         return tuple(default if prior is None else prior for prior, default in zip(given, automatic))
 
     def batch_fraction(self, corpus_size: int) -> float:
-        """The share of a corpus in one mini-batch: 5% and one document, or ``min_batch_size`` documents."""
-        return min(1.0, max(BASE_BATCH_FRACTION + 1 / corpus_size, self.min_batch_size / corpus_size))
+        """The share of a corpus in one sampled mini-batch: 5% and one document."""
+        return min(1.0, BASE_BATCH_FRACTION + 1 / corpus_size)
+
+    @property
+    def n_batches(self) -> int:
+        """The mini-batches of a cycle; never more than there are iterations, so that no document is left out."""
+        return min(BATCHES_PER_CYCLE, self.iterations)
+
+    def step_size(self, number: int) -> float:
+        """How far the variational step with this number, from 1, moves the topics."""
+        return (self.learning_offset + number) ** -self.learning_decay
 
 
-# For analyses that need distinct topics from a corpus of any size: large steps, and no tiny mini-batches.
-FAST_LEARNING = TopicSettings(learning_offset=1.0, min_batch_size=2000)
+# For analyses that need distinct topics from a corpus of any size: large steps, and every document twice.
+FAST_LEARNING = TopicSettings(optimizer="cyclic", learning_offset=1.0)
