@@ -1,22 +1,29 @@
 import bz2
+import gzip
 import json
 import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.naive import dumps as naive
 from tests.naive import terms, wikitext
 from tests.support import assert_rows, configured, dicts, file_listing, grouped, tuples, write_files
 from tests.topic_checks import assert_mixtures, assert_top_terms
+from topicmill.operators.corpus import Corpus
 from topicmill.plans import dump_jobs, file_conversion, resumable_vocabulary, scoring
 from topicmill.plans.saved_vocabulary import load_vocabulary
 from topicmill.queries import dumps
 from topicmill.queries.inputs import wiki_pages
 from topicmill.sources.commits import Output
 from topicmill.sources.dumps import parse_records, read_records
+from topicmill.sources.lexicon import Lexicon
+from topicmill.topics.model import in_fixed_layout
+from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
 
 def unpack(data, folder):
@@ -66,6 +73,34 @@ def test_all_of_xml_is_understood_and_nothing_else(spark, tmp_path, output):
     assert_rows(dump_jobs.ingest(spark, dump, output), naive.pages([file]))
 
 
+def test_only_exact_names_count_and_the_audit_agrees(spark, tmp_path, output):
+    # Made up for the test: elements that resemble the wanted ones, and a file that starts inside a record.
+    records = [
+        "<title>A</title><id>1</id><pageid>9</pageid><page_props/>",
+        "<title>B</title><id>2</id><revision><text><![CDATA[<pages a='1'/>]]></text></revision>",
+        "<title>C</title><id>3</id><ID>99</ID><Revision><text>no</text></Revision>",
+        "<title>D<i>d</i></title><id>4</id><revision><text a='/>'>a<b>c<text/></b>d</text></revision>",
+        "<Title>U</Title><ID>5</ID>",
+        "<title>E</title><id>6</id><revision><text>a<b>c</text></revision>",
+    ]
+    xml_text = "<title>Head</title><id>0</id></page>" + "".join(f"<page>{record}</page>" for record in records)
+    dump = write_files(tmp_path / "dump", {f"{number}.xml": xml_text for number in range(17)})
+    pages = dump_jobs.ingest(spark, dump, output)
+    expected = [(1, "A", None), (2, "B", "<pages a='1'/>"), (3, "C", None), (4, "Dd", "acd")]
+    assert_rows(pages.select("page_id", "title", "text"), expected * 17)
+    assert dump_jobs.read_quarantine(spark, output).count() == 2 * 17
+
+    tables = awkward.write_tables(tmp_path, {"dump_files": [("a", xml_text)]})
+    assert_rows(dumps.dump_ingest_audit(spark, str(tables)), [("a", 6, 2, 2, 0, 2, 0)])
+
+
+def test_a_large_gzip_dump_is_cleaned_by_many_tasks(spark, sample, tmp_path):
+    xml_text = "".join(row["xml_text"] for row in sample.rows("dump_files"))
+    (tmp_path / "all.xml.gz").write_bytes(gzip.compress(xml_text.encode()))
+    per_task = tuples(read_records(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count())
+    assert len(per_task) > 2 and sum(count for _, count in per_task) == xml_text.count("<page>")
+
+
 def test_a_file_a_glob_and_a_compressed_file_can_be_read(spark, tmp_path):
     write_files(tmp_path, {"a.xml": awkward.record(1, "A", "x"), "b.xml": awkward.record(2, "B", "y")})
     (tmp_path / "c.xml.bz2").write_bytes(bz2.compress(awkward.record(3, "C", "z").encode()))
@@ -122,9 +157,9 @@ def test_topic_report(spark, data, dump, output):
 def test_a_loaded_model_scores_like_the_fitted_one(spark, data, dump, output, tmp_path):
     model = dump_jobs.topic_report(spark, dump, output, data.lexicon, save_model=True).model
     pages = wiki_pages(spark, data.path)
-    scores = scoring.score_pages(pages, output, str(tmp_path / "scores"), data.lexicon)
+    scores = scoring.score_pages(pages, output, str(tmp_path / "scores"))
     assert_mixtures(dicts(scores))
-    before_saving = scoring.score_wikitext(pages.repartition(3), model, data.lexicon)
+    before_saving = scoring.SavedModel(model, data.lexicon).score_wikitext(pages.repartition(3))
     assert_rows(scores, tuples(before_saving.select(scores.columns)))
 
     ids, expected = terms.term_ids(naive.document_terms(data)), []
@@ -135,12 +170,49 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, data, dump, output, tm
     assert_rows(scores.select("page_id", "n_known", "n_unknown"), expected)
 
 
+def test_the_report_repeats_whatever_the_splits_and_a_flood_of_one_page_is_spread(spark, sample, tmp_path, output):
+    flood = awkward.record(1, "Sandbox", "ponies running") * 5
+    dump = write_files(tmp_path / "dump", {"all.xml": flood.join(row["xml_text"] for row in sample.rows("dump_files"))})
+    reports = []
+    for split_bytes in (100_000, 10_000_000):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            reports.append(dump_jobs.topic_report(spark, dump, output, sample.lexicon).text())
+    assert reports[0] == reports[1]
+
+    documents = spark.range(9000).selectExpr("array(IF(id % 3 = 0, 'copy', hex(id))) AS terms")
+    layout = in_fixed_layout(Corpus.of(documents, key=()), FAST_LEARNING)
+    per_task = layout.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("term_ids[0] = 0")))
+    copies = [count for _, count in tuples(per_task)]
+    assert sum(copies) == 3000 and max(copies) < 600
+
+
+def test_a_fit_from_stored_vectors_equals_the_main_job_and_keeps_the_lexicon(spark, data, dump, output, tmp_path):
+    settings, vectors = TopicSettings(n_topics=4, seed=3), str(tmp_path / "vectors")
+    expected = dump_jobs.topic_report(spark, dump, str(tmp_path / "report"), data.lexicon, settings).text()
+    dump_jobs.count_vectors(spark, dump, vectors, data.lexicon)
+    for file in Path(dump).iterdir():
+        file.write_text("")
+    assert dump_jobs.fit_stored_vectors(spark, vectors, output, settings).text() == expected
+    saved = scoring.load_model(spark, output)
+    assert (saved.model.settings, saved.lexicon) == (settings, data.lexicon)
+
+
+def test_steps_are_sized_by_bytes_and_the_dump_is_listed_once(spark, tmp_path, output, monkeypatch):
+    page = awkward.record(1, "A", "ponies")
+    names = ["a[1].xml", "b{c} *.xml", "d%20.xml", "e/f.xml", "g.xml"]
+    dump = write_files(tmp_path / "dump", dict.fromkeys(names, page))
+    monkeypatch.setattr(resumable_vocabulary, "list_files", listing := Mock(wraps=resumable_vocabulary.list_files))
+    vocabulary = resumable_vocabulary.build_vocabulary(spark, dump, output, Lexicon(), bytes_per_step=2 * len(page))
+    assert_rows(vocabulary, [(0, "poni", 5, 5)])
+    assert (listing.call_count, len(Output(spark, f"{output}/steps").current())) == (1, 3)
+
+
 def test_a_resumed_vocabulary_equals_an_unbroken_one(spark, data, dump, output):
-    resumable_vocabulary.count_pending_files(spark, dump, output, data.lexicon, files_per_step=1, max_steps=2)
-    finished = resumable_vocabulary.finished_files(spark, output)
+    resumable_vocabulary.count_pending_files(spark, dump, output, data.lexicon, bytes_per_step=1, max_steps=2)
+    finished = tuples(resumable_vocabulary.finished_files(spark, output))
     assert len(finished) == min(2, len(data.rows("dump_files")))
-    for path in finished:
-        Path(path).write_text(awkward.record(1, "Proof", "that finished files are never converted again"))
+    for (path,) in finished:
+        Path(path.removeprefix("file:")).write_text(awkward.record(1, "Proof", "that it is never converted again"))
 
     expected = terms.vocabulary(naive.document_terms(data))
     assert_rows(resumable_vocabulary.build_vocabulary(spark, dump, output, data.lexicon), expected)
@@ -195,3 +267,10 @@ def test_convert_folder(spark, data, tmp_path, output):
     ]
     folder = write_files(tmp_path / "an export", files)
     assert_rows(file_conversion.convert_folder(spark, folder, output, data.lexicon), expected)
+
+
+def test_titles_that_spark_would_hide_or_refuse_are_converted(spark, tmp_path, output):
+    paths = ["A", ".NET", "_x", "Talk:B", "_a/.b/c:d/e/f/[g]*", "h.wikitext/i"]
+    folder = write_files(tmp_path / "export", {f"{path}.wikitext": "''text''" for path in paths})
+    converted = file_conversion.convert_folder(spark, folder, output, Lexicon())
+    assert_rows(converted.drop("file_path"), [(path.split("/")[-1], f"{path}.text", "text") for path in paths])

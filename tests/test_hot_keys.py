@@ -10,6 +10,7 @@ from tests import awkward
 from tests.support import assert_rows, configured, frame_of, tuples
 from topicmill.operators import categories, ordering, redirects, revisions, term_statistics
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.storage import materialise
 
 N_ROWS = 9000
 PAGE_SCHEMA = "page_id bigint, title string, text string"
@@ -52,6 +53,15 @@ def test_a_huge_category(spark, was_split):
     assert was_split(result)
 
 
+def test_a_parent_with_a_third_of_all_subcategories(spark, was_split):
+    links = [(f"C{key_of(n)}", f"S{n}") for n in range(N_ROWS)]
+    edges = materialise(frame_of(spark, links, "parent string, child string").repartition(4))
+    frontier = edges.selectExpr("parent AS root_category", "parent AS category").distinct()
+    result = categories.subcategories(materialise(frontier), edges)
+    assert_rows(result, links)
+    assert was_split(result)
+
+
 def test_a_term_that_starts_a_third_of_all_pairs(spark, was_split):
     rows = [([f"a{key_of(n)}", f"b{n}"],) for n in range(N_ROWS)]
     result = term_statistics.collocations(frame_of(spark, rows, "terms array<string>"), min_freq=1)
@@ -63,8 +73,8 @@ def test_a_page_that_a_third_of_all_redirects_lead_to(spark, was_split):
     articles = [(n, f"P{n}", "text") for n in range(N_ROWS)]
     pointers = [(N_ROWS + n, f"R{n}", f"#REDIRECT [[P{key_of(n)}]]") for n in range(N_ROWS)]
     resolved = redirects.resolve_redirects(frame_of(spark, articles + pointers, PAGE_SCHEMA).repartition(4))
-    tasks = resolved.where("final_page_id = 0").select(F.spark_partition_id()).distinct()
-    assert tasks.count() > 1
+    writing_tasks = resolved.where("final_page_id = 0").select(F.input_file_name()).distinct()
+    assert writing_tasks.count() > 1
 
     result = redirects.share_with_redirects(spark.range(N_ROWS).toDF("page_id"), resolved)
     assert_rows(result, [row for n in range(N_ROWS) for row in ((n, n), (key_of(n), N_ROWS + n))])

@@ -1,19 +1,26 @@
 """Every job gets its input in shuffled parts, with a crash before one commit and a repeat of another."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.naive import dumps, feeds
 from tests.naive import terms as naive_terms
-from tests.support import assert_rows, configured, dicts, tuples, write_files
+from tests.support import assert_rows, configured, dicts, frame_of, tuples, write_files
 from tests.topic_checks import assert_mixtures, assert_top_terms
+from topicmill.operators.revisions import thin_out_copies
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.plans import dump_jobs, scoring
 from topicmill.queries.inputs import article_terms, wiki_pages
 from topicmill.sources import commits
+from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.partitioned import PartitionedTable
 from topicmill.sources.tables import read_texts
 from topicmill.streaming import daily_terms, documents, feed_audit, runner, terms, topics
 from topicmill.topics.settings import TopicSettings
@@ -108,16 +115,16 @@ def test_edit_scoring_keeps_its_first_model(spark, data, feed, output, tmp_path)
     models, model_output = [], str(tmp_path / "model")
 
     def refit_and_start(edits):
-        settings = TopicSettings(iterations=2, min_batch_size=50, seed=len(models))
+        settings = TopicSettings(iterations=2, seed=len(models))
         models.append(scoring.train_on_pages(wiki_pages(spark, data.path), model_output, data.lexicon, settings))
-        return topics.start_edit_scoring(edits, model_output, output, data.lexicon)
+        return topics.start_edit_scoring(edits, model_output, output)
 
     feed("page_revisions", refit_and_start, crash=False)
     scores = topics.read_edit_scores(spark, output)
     assert_rows(scores.select("rev_id", "page_id", "n_known"), feeds.known_terms_per_edit(data))
     assert_mixtures(dicts(scores))
     all_edits = read_texts(spark, data.path, "page_revisions").where("NOT is_deletion").distinct()
-    assert_rows(scores, tuples(scoring.score_wikitext(all_edits, models[0], data.lexicon).select(scores.columns)))
+    assert_rows(scores, tuples(models[0].score_wikitext(all_edits).select(scores.columns)))
 
 
 def test_topic_training_learns_from_each_article_once(spark, data, feed, output):
@@ -150,3 +157,64 @@ def test_a_stream_does_not_start_on_the_output_of_a_batch_job(spark, tmp_path, o
     dump_jobs.ingest(spark, inbox, output)
     with pytest.raises(ValueError, match="no stream checkpoint"):
         feed_audit.start_feed_audit(runner.edit_stream(spark, inbox), output)
+
+
+@pytest.mark.parametrize("table", SOURCES)
+def test_files_a_month_older_than_the_newest_are_read(spark, sample, tmp_path, output, table):
+    inbox, month_ago, counts = tmp_path / "inbox", time.time() - 31 * 86_400, []
+    inbox.mkdir()
+    for part in range(N_PARTS):
+        deliver(sample, table, part, inbox / str(part))
+        for file in (inbox / str(part)).iterdir():
+            os.utime(file, (month_ago, month_ago) if part else None)
+        writer = runner.checkpointed_writer(SOURCES[table](spark, str(inbox)), output, None)
+        writer.foreachBatch(lambda batch, _: counts.append(batch.count())).start().awaitTermination()
+    assert len(counts) == N_PARTS and min(counts) > 0
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "n_rows"),
+    [
+        (daily_terms.start_daily_top_terms, daily_terms.read_daily_top_terms, 4),
+        (documents.start_latest_documents, documents.read_latest_documents, 3),
+    ],
+)
+def test_a_batch_opens_only_its_own_days_and_buckets(spark, tmp_path, output, monkeypatch, start, read, n_rows):
+    monkeypatch.setattr(commits, "CHANGES_BEFORE_COMPACTION", 1)
+
+    def catch_up(number, edits):
+        (folder := tmp_path / str(number)).mkdir()
+        rows = [awkward.edit(10 * number + day, day * documents.IDS_PER_RUN, 24 * day, text) for day, text in edits]
+        awkward.write_tables(folder, {"page_revisions": rows})
+        start(runner.edit_stream(spark, f"{tmp_path}/*/page_revisions.parquet"), output, Lexicon()).awaitTermination()
+
+    catch_up(0, [(0, "cats"), (1, "cats"), (2, "cats")])
+    _, middle, _ = sorted({folder.name for folder in Path(output).rglob("part=*")})
+    untouched = {file: file.read_bytes() for file in Path(output).rglob(f"{middle}/*.parquet")}
+    for file in untouched:
+        # Spoilt on purpose: the next batch fails if it opens the file.
+        file.write_bytes(b"no Parquet")
+    catch_up(1, [(0, "dogs"), (2, "cats")])
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert untouched and read(spark, output).count() == n_rows
+
+
+def test_a_partition_never_has_more_than_a_few_folders(spark, output, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(commits, "CHANGES_BEFORE_COMPACTION", 3)
+    table = PartitionedTable(commits.Output(spark, output), "counts", "day int, n bigint", F.col("day"), add_up)
+    for number in range(12):
+        with table.output.commit(full=False) as commit:
+            table.append(commit, frame_of(spark, [(-1, 1), (number, 1)], table.schema))
+        assert len(table.read([-1]).inputFiles()) <= 3
+    assert_rows(add_up(table.read()), [(-1, 12), *((number, 1) for number in range(12))])
+
+
+def test_a_flood_of_one_revision_is_reduced_without_a_shuffle(spark):
+    edits = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id) AS rev_id")
+    tasks = thin_out_copies(edits).groupBy(F.spark_partition_id())
+    per_task = tasks.agg(F.count_if(F.col("rev_id") == 0), F.count("*"))
+    assert_rows(per_task, [(0, 1, 6667), (1, 1, 6668), (2, 1, 6668)])

@@ -1,13 +1,15 @@
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame_of, tuples
+from tests.support import assert_rows, frame_of, grouped, tuples
 from tests.topic_checks import assert_related
 from topicmill.operators.corpus import Corpus
-from topicmill.topics import evaluation, expectation, matrix, neighbours
+from topicmill.topics import evaluation, expectation, label_blocks, matrix, neighbours, per_group
+from topicmill.topics.carry_over import best_order, carry_over
 from topicmill.topics.incremental import IncrementalModel
 from topicmill.topics.labelled import predict_labels, topics_from_labels
 from topicmill.topics.many_labels import StoredTopics
@@ -34,13 +36,14 @@ def themes_of(topics):
     return sorted(map(sorted, topics.top_term_lists()))
 
 
-@pytest.mark.parametrize("settings", [SETTINGS, TopicSettings(3, 30, "em", document_prior=1.1)], ids=["online", "em"])
+@pytest.mark.parametrize("settings", [SETTINGS, TopicSettings(3, 30, "em", document_prior=1.1)], ids=["cyclic", "em"])
 def test_planted_themes_are_found(planted, settings):
     assert themes_of(TopicModel.fit(planted, settings).matrix) == THEMES
 
 
-def test_a_seed_repeats_a_fit_whatever_the_layout(planted):
-    settings = TopicSettings(n_topics=3, iterations=3)
+@pytest.mark.parametrize("optimizer", ["online", "cyclic"])
+def test_a_seed_repeats_a_fit_whatever_the_layout(planted, optimizer):
+    settings = TopicSettings(n_topics=3, iterations=3, optimizer=optimizer)
     first = TopicModel.fit(planted, settings).matrix.weights
     reordered = replace(planted, vectors=planted.vectors.repartition(7))
     assert np.array_equal(first, TopicModel.fit(reordered, settings).matrix.weights)
@@ -77,7 +80,7 @@ def test_digamma_at_known_points():
     assert expectation.digamma(np.array([0.5, 1.0, 100.0])) == pytest.approx(expected, rel=1e-13)
 
 
-@pytest.mark.parametrize("optimizer", ["online", "em"])
+@pytest.mark.parametrize("optimizer", ["online", "cyclic", "em"])
 def test_a_corpus_of_one_word(spark, optimizer):
     corpus = corpus_of(spark, [["only"]])
     model = TopicModel.fit(corpus, TopicSettings(optimizer=optimizer))
@@ -95,7 +98,7 @@ def test_labelled_topics_with_nothing_to_learn_from(spark, terms, label):
     assert set(tuples(predictions)) == {(label, label and 1.0)}
 
 
-def test_labels_too_many_to_broadcast_give_the_same_results_by_joins(spark, monkeypatch):
+def test_labels_in_several_blocks_give_the_same_results_as_in_one(spark, monkeypatch):
     rng = np.random.default_rng(2)
     labels = ["sea", "sea", "sky", "", None]
     rows = [(n, labels[n % 5], rng.choice(THEMES[0] + THEMES[n % 3], n % 7).tolist()) for n in range(60)]
@@ -118,6 +121,33 @@ def test_labels_too_many_to_broadcast_give_the_same_results_by_joins(spark, monk
         assert_rows(result, tuples(expected))
 
 
+def test_a_thousand_labels_in_two_blocks_match_brute_force_over_all_rounds(spark, monkeypatch):
+    monkeypatch.setattr(label_blocks, "MAX_BLOCK_LABELS", 600)
+    rng = np.random.default_rng(6)
+    rows = [(n, f"{n:04d}" if n < 1000 else None, rng.choice(THEMES[n % 3], 20).tolist()) for n in range(1050)]
+    corpus = Corpus.of(frame_of(spark, rows, "doc_id bigint, subject string, terms array<string>"), ["doc_id"])
+    counts = np.array([[row[2].count(term) for term in sum(THEMES, [])] for row in rows])
+    start = (0.1 + counts[:1000]) / (0.1 + counts[:1000]).sum(axis=1, keepdims=True)
+
+    phi, theta, gamma = start, np.ones((1050, 1000)), np.ones((50, 1000))
+    for _ in range(10):
+        scaled = counts / (theta @ phi)
+        theta, phi = 5 + theta * (scaled @ phi.T), 0.1 + phi * (theta.T @ scaled)
+        phi /= phi.sum(axis=1, keepdims=True)
+    for _ in range(20):
+        strength = np.exp(expectation.digamma(gamma))
+        gamma = 0.1 + strength * (counts[1000:] / (strength @ start) @ start.T)
+
+    def values(cells):
+        return np.asarray(cells.toArrow().sort_by([(name, "ascending") for name in cells.columns[:2]])[2])
+
+    topics = topics_from_labels(corpus, "subject")
+    assert len(topics.blocks) == 2
+    assert np.allclose(values(topics.refined(corpus).table()), phi.ravel(), rtol=1e-9, atol=0)
+    shares = values(topics.infer_shares(corpus.vectors.where("subject IS NULL"), "doc_id"))
+    assert np.allclose(shares, (gamma / gamma.sum(axis=1, keepdims=True)).ravel(), rtol=1e-7, atol=0)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(planted, monkeypatch):
     monkeypatch.setattr(matrix, "MAX_MATRIX_CELLS", 60)
     with pytest.raises(ValueError, match="at most 2 topics"):
@@ -137,13 +167,55 @@ def related(spark, mixtures, **options):
     return rows
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.01])
-def test_neighbours_keep_their_guarantee_when_a_third_are_copies(spark, tolerance, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_GROUP", 100)
-    mixtures = np.random.default_rng(1).dirichlet(np.full(10, 0.2), 2000).tolist()
-    assert_related(related(spark, mixtures + mixtures[:1] * 1000, tolerance=tolerance, cell_size=12), tolerance)
+@pytest.mark.parametrize("max_cells", [neighbours.MAX_CELLS, 40], ids=["small cells", "crowded cells"])
+def test_neighbours_are_found_when_a_third_are_copies(spark, max_cells, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", max_cells)
+    mixtures = np.random.default_rng(1).dirichlet(np.full(10, 0.3), 20_000).tolist()
+    assert_related(related(spark, mixtures + mixtures[:1] * 10_000), step=50)
+
+
+def test_a_document_costs_the_same_in_a_corpus_twelve_times_as_large(spark):
+    shares = F.array(*(F.rand(topic) / 10 for topic in range(10))).alias("mixture")
+    for size in (10_000, 120_000):
+        entries = neighbours.cell_entries(spark.range(size).select("id", shares), size)
+        assert entries.count() == neighbours.CELLS_PER_DOCUMENT * size
 
 
 @pytest.mark.parametrize("size", [0, 1, 4])
 def test_neighbours_in_a_tiny_corpus(spark, size):
-    assert_related(related(spark, [*np.eye(4)[:size].tolist(), None], cell_size=1), 0.0)
+    assert_related(related(spark, [*np.eye(4)[:size].tolist(), None], window_size=1))
+
+
+def test_the_cycle_learns_from_every_document(spark):
+    corpus = corpus_of(spark, [[f"term{n}"] * 50 for n in range(400)])
+    assert TopicModel.fit(corpus, SETTINGS).matrix.amounts.sum(axis=1).min() > 10
+
+
+def test_a_model_carried_over_keeps_its_topic_numbers_and_learns_new_terms(spark, planted):
+    before, rng = TopicModel.fit(planted, SETTINGS), np.random.default_rng(3)
+    renamed = [[*theme[1:], f"{theme[0]}new"] for theme in THEMES]
+    after = carry_over(before, corpus_of(spark, [rng.choice(renamed[n % 3], 60).tolist() for n in range(300)]))
+    for old, new in zip(before.matrix.top_term_lists(), after.matrix.top_term_lists()):
+        assert {term.removesuffix("new") for term in new} == set(old) != set(new)
+
+
+def test_the_best_order_beats_every_other():
+    for gains in np.random.default_rng(4).integers(0, 6, (200, 5, 5)) / 7:
+        order = best_order(gains)
+        best = max(gains[range(5), other].sum() for other in permutations(range(5)))
+        assert sorted(order) == list(range(5)) and gains[range(5), order].sum() == pytest.approx(best)
+
+
+def test_a_groups_model_depends_on_neither_other_groups_nor_its_shards(spark, monkeypatch):
+    def listed(rows):
+        documents = frame_of(spark, rows, "field string, doc_id bigint, terms array<string>")
+        return sorted(tuples(per_group.top_terms_per_group(documents, "field", "doc_id", SETTINGS)))
+
+    rng = np.random.default_rng(5)
+    nature = [("nature", n, rng.choice(THEMES[n % 3], 60).tolist()) for n in range(300)]
+    alone = listed(nature)
+    assert sorted(map(sorted, grouped((row[1], row[3]) for row in alone).values())) == THEMES
+    monkeypatch.setattr(per_group, "DOCUMENTS_PER_SHARD", 20)
+    together = listed([*nature, ("silent", 1, []), ("tiny", 1, ["seaa"]), ("tiny", 2, [])])
+    assert together[:30] == [(*row[:4], pytest.approx(row[4], rel=1e-5), *row[5:]) for row in alone]
+    assert together[30:] == [("tiny", topic, 1, "seaa", 1.0, 1, 2, 1) for topic in range(3)]

@@ -71,6 +71,53 @@ def test_mixtures_follow_the_subjects(data, scored):
         assert np.mean(agree[True]) > 1.5 * np.mean(agree[False])
 
 
+@pytest.fixture(scope="session")
+def topic_map(spark, data):
+    return sorted(dicts(topics.topic_map(spark, data.path)), key=lambda row: row["topic"])
+
+
+def test_topic_map(data, mixtures, topic_map):
+    assert [row["topic"] for row in topic_map] == (list(range(10)) if data.term_ids else [])
+    if topic_map:
+        _, prevalence, weights, distances, x, y = (np.array([row[name] for row in topic_map]) for name in topic_map[0])
+        n_known = {doc_id: len(terms) for doc_id, terms in known_terms(data).items()}
+        assert prevalence == pytest.approx(np.average([*mixtures.values()], 0, [*map(n_known.get, mixtures)]))
+        assert weights.shape == (10, len(data.term_ids)) and weights.min() > 0
+        assert weights.sum(axis=1) == pytest.approx(1)
+
+        one_way = (weights * np.log(2 * weights / (weights + weights[:, None]))).sum(axis=2)
+        assert distances == pytest.approx((one_way + one_way.T) / 2, abs=1e-12)
+        squares = distances**2
+        values, axes = np.linalg.eigh((squares.mean(0) + squares.mean(1)[:, None] - squares - squares.mean()) / 2)
+        assert np.outer(x, x) + np.outer(y, y) == pytest.approx(axes[:, -2:] * values[-2:] @ axes[:, -2:].T, abs=1e-9)
+
+
+def test_term_topic_assignments(spark, data, mixtures, topic_map):
+    weights, expected = np.array([row["weights"] for row in topic_map]).T, []
+    for doc_id, terms in known_terms(data).items():
+        for term, tf in Counter(terms).items():
+            claims = weights[term_id := data.term_ids[term]] * mixtures[doc_id]
+            factors = mixtures[doc_id][topic := int(claims.argmax())], weights[term_id, topic]
+            expected.append((doc_id, term_id, term, tf, topic, *factors, claims[topic] / claims.sum()))
+    assert_rows(topics.term_topic_assignments(spark, data.path), expected)
+
+
+def test_latent_semantic_space(spark, data):
+    documents, found = known_terms(data), dict(tuples(topics.latent_semantic_space(spark, data.path)))
+    assert sorted(found) == sorted(documents)
+    matrix = np.zeros((len(documents), len(data.term_ids)))
+    for row, terms in zip(matrix, documents.values()):
+        np.add.at(row, [data.term_ids[term] for term in terms], 1)
+    matrix *= np.log((len(matrix) + 1) / ((matrix > 0).sum(axis=0) + 1))
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+
+    gram, concepts = matrix @ matrix.T, np.array([found[doc_id] for doc_id in documents]).reshape(-1, 10).T
+    for concept, squared in zip(concepts, np.linalg.eigvalsh(gram)[::-1]):
+        assert concept @ concept == pytest.approx(squared, rel=0.01, abs=1e-12)
+        assert np.linalg.norm(gram @ concept - squared * concept) <= 0.01 * abs(squared) ** 1.5 + 1e-12
+    assert np.triu(concepts @ concepts.T, 1) == pytest.approx(0, abs=1e-9)
+
+
 def test_topic_top_documents(spark, data, mixtures):
     titles = {row["doc_id"]: row["title"] for row in data.articles}
     expected = [
@@ -113,7 +160,7 @@ def test_topic_monthly_shares(spark, data, mixtures):
 def test_related_articles(spark, data, mixtures):
     rows = tuples(topics.related_articles(spark, data.path))
     assert len(rows) == len(mixtures) and all(row[1] == pytest.approx(mixtures[row[0]]) for row in rows)
-    assert_related(rows, tolerance=0.01)
+    assert_related(rows)
 
 
 def test_topic_coherence(spark, data):
@@ -134,6 +181,7 @@ def test_topic_seed_stability(spark, data):
     for run_no, _, top_terms, matched_topic, overlap in rows:
         overlaps = [len({*top_terms} & {*row[2]}) / len({*top_terms, *row[2]}) for row in rows if row[0] != run_no]
         assert (matched_topic, overlap) == (np.argmax(overlaps), max(overlaps))
+    assert not rows or [row[2] for row in rows[:10]] != [row[2] for row in rows[10:]]
 
 
 def test_topic_count_selection(spark, data):

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
-from tests.naive import wikitext
+from tests.naive import feeds, terms, wikitext
 from tests.support import assert_rows, dicts, grouped
+from tests.topic_checks import assert_top_terms
 from topicmill.queries import pages, wiki_topics
+from topicmill.topics.carry_over import best_order
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +36,36 @@ def test_categories_average_the_shares_of_their_pages(spark, data, titles):
         for topic in range(10)
     ]
     assert_rows(wiki_topics.category_topic_shares(spark, data.path), expected)
+
+
+def test_each_top_category_gets_a_model_of_its_own_pages(spark, data):
+    texts = {row["page_id"]: row["text"] for row in data.rows("page_snapshot")}
+    kept = [page_id for page_id, text in texts.items() if terms.clean(text, data.glyphs) is not None]
+    documents = {page_id: data.page_terms(texts[page_id]) for page_id in kept}
+    members = [row for row in dicts(pages.category_subcorpora(spark, data.path)) if row["page_id"] in documents]
+    corpora = grouped((row["root_category"], documents[row["page_id"]]) for row in members)
+    models = grouped((row["root_category"], row) for row in dicts(wiki_topics.category_topic_models(spark, data.path)))
+    assert set(models) == {root for root, corpus in corpora.items() if any(corpus)}
+    for root, rows in models.items():
+        assert_top_terms(rows, corpora[root])
+        occurrences = {term: n for _, term, n, _ in terms.vocabulary(corpora[root])}
+        sizes = {(row["corpus_size"], row["vocabulary_size"]) for row in rows}
+        assert sizes == {(len(corpora[root]), len(occurrences))}
+        assert all(row["corpus_freq"] == occurrences[row["term"]] for row in rows)
+
+
+def test_the_model_is_carried_over_to_the_edited_wiki(spark, data):
+    states = data.rows("page_snapshot"), feeds.merged_pages(data)
+    before, after = (terms.term_ids(data.page_terms(page["text"]) for page in state) for state in states)
+    rows = dicts(wiki_topics.topic_model_carry_over(spark, data.path))
+    rows.sort(key=lambda row: (row["term"], row["topic"]))
+    status = dict.fromkeys(before, "left") | {term: "kept" if term in before else "entered" for term in after}
+    expected = [[topic, term, status[term]] for term in sorted(status) for topic in range(10)]
+    assert [[*row.values()][:3] for row in rows] == expected
+
+    weights = []
+    for name, vocabulary in (("weight_before", before), ("weight_after", after)):
+        assert all(row[name] > 0 if row["term"] in vocabulary else row[name] is None for row in rows)
+        weights.append(np.array([row[name] or 0 for row in rows]).reshape(-1, 10))
+        assert weights[-1].sum(axis=0) == pytest.approx(float(bool(vocabulary)))
+    assert best_order(np.sqrt(weights[0]).T @ np.sqrt(weights[1])).tolist() == list(range(10))

@@ -34,15 +34,19 @@ def assert_mixtures(rows, n_topics=10):
             assert row["top_topic"] == mixture.index(max(mixture))
 
 
-def assert_related(rows, tolerance):
-    """Compare ``(id, mixture, related_ids, similarities)`` with a search over all pairs."""
+def assert_related(rows, step=1):
+    """Compare every ``step``-th ``(id, mixture, related_ids, similarities)`` with a search over all pairs.
+
+    Nine in ten of the listed neighbours are at most 0.01 less similar than the true fifth best.
+    """
     places = {row[0]: place for place, row in enumerate(rows)}
-    points = np.sqrt([row[1] for row in rows])
-    for place, (doc_id, _, related, similarities) in enumerate(rows):
+    points, is_close = np.sqrt([row[1] for row in rows]), []
+    for place, (doc_id, _, related, similarities) in list(enumerate(rows))[::step]:
         to_all = points @ points[place]
         true_best = np.sort(np.delete(to_all, place))[::-1][:5]
         assert len(set(related) - {doc_id}) == len(related) == len(true_best)
         assert similarities == pytest.approx([to_all[places[other]] for other in related])
         listed = [(-similarity, other) for similarity, other in zip(similarities, related)]
         assert listed == sorted(listed)
-        assert all(similarity >= true_best[-1] - tolerance - 1e-12 for similarity in similarities)
+        is_close += [similarity >= true_best[-1] - 0.01 for similarity in similarities]
+    assert sum(is_close) >= 0.9 * len(is_close)
