@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import let, trim_space
+from topicmill.functions.expressions import ColumnRule, let, trim_space
 from topicmill.llm import quantile_sketch
 from topicmill.llm.columns import document_key, text_or_empty, words
 from topicmill.sources.storage import store_table
@@ -63,21 +63,34 @@ def _n_characters(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
+def _with_twins(values: Column, key: ColumnRule) -> Column:
+    """The values whose ``key``, their leading part, another value shares. Sorting puts those side by side."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: key(value).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
+
+    return let(F.sort_array(values), twins)
+
+
 def _n_repeat_words(tokens: Column) -> Column:
-    """How many words lie in a window of three that occurs more than once. Sorting puts equal windows side by side."""
+    """How many words lie in a window of three that occurs more than once.
 
-    def window_at(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("words"), at.alias("at"))
+    Numbers sort far faster than strings, so a hash of each window, packed with its place, first singles out the
+    suspects. Only those are compared by their words.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
+    def window(at: Column) -> list[Column]:
+        return [tokens[at], tokens[at + 1], tokens[at + 2]]
 
-        starts = F.filter(windows, has_twin)["at"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def spelt_out(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window_at))
-    return F.when(F.size(tokens) > 3, let(windows, covered)).otherwise(0)
+    places = F.sequence(F.lit(0), F.size(tokens) - 3)
+    hashed = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(_with_twins(hashed, lambda n: F.shiftright(n, 32)), lambda n: F.pmod(n, 1 << 32).cast("int"))
+    starts = _with_twins(F.transform(suspects, spelt_out), lambda suspect: suspect["words"])["at"]
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    return F.when(F.size(tokens) > 3, F.size(covered)).otherwise(0)
 
 
 def measure(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
