@@ -76,6 +76,12 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark):
     assert_rows(twice, [row for row in tuples(table) if naive.words(row[1])] * 2)
 
 
+def test_whole_documents_come_in_the_order_of_the_schedule(lopsided):
+    sources = [row["source"] for row in dicts(plan(lopsided).whole_documents(lopsided))]
+    assert len(sources) == pytest.approx(810, abs=2)
+    assert all(abs(sources[start : start + 35].count("big") - 25) <= 3 for start in range(len(sources) - 35))
+
+
 def test_too_many_sources_are_refused(lopsided, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="at most 3 sources"):

@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm import naive
 from tests.llm.support import ODD_DOCUMENTS, documents, junk, prose, with_clashing_columns
 from tests.support import assert_rows, dicts, frame_of, tuples
+from topicmill.llm.packing import assemble_sequences
 
 # Made up for the test.
 ADDRESS = "ann.lee@example.com"
@@ -42,8 +43,11 @@ def test_every_stage_takes_effect(spark, folder, tmp_path):
     assert Counter(row["source"] for row in mixed) == pytest.approx({"a": 42, "b": 17, "c": 34}, abs=1)
 
     pieces = [(row["doc_id"], *piece) for row in mixed for piece in naive.pieces(row["text"], 1024)]
-    for packed in (docs, corpus_pipeline.run(spark, folder)):
-        assert_rows(packed.drop("sequence_id", "offset", "gap"), pieces)
+    assert_rows(docs.drop("sequence_id", "offset", "gap"), pieces)
+
+    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert_rows(sequences.drop("sequence_id"), tuples(assemble_sequences(docs).drop("sequence_id")))
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])

@@ -24,7 +24,7 @@ def document_key(*content: str) -> Column:
 
 
 def pick_documents(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
-    """For each row of ``picks``, which has a unique ``key``, one document with that key, as the struct ``document``.
+    """For each row of ``picks`` one document with its ``key``, as the struct ``document``.
 
     The struct keeps the documents' column names apart from all others. Texts are shuffled once, and each task
     sends only one of the rows that repeat a key.

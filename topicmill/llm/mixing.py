@@ -39,14 +39,17 @@ class Mix:
         rows = self.sizes.join(F.broadcast(self.sources), "source_rank").join(taken, "row", "left")
         return rows.fillna({"taken": 0}).select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
-    def whole_documents(self, documents: DataFrame) -> DataFrame:
-        """The mixed documents with all their columns, each as often as the mix takes it.
+    def whole_documents(self, documents: DataFrame, in_order: bool = True) -> DataFrame:
+        """The mixed documents with all their columns, each as often as the mix takes it, in the schedule's order.
 
-        The one document per source in which the target is reached counts if at least half of it is taken.
+        The one document per source in which the target is reached counts if at least half of it is taken. Where
+        the order does not matter, leaving it out saves one of two shuffles of the texts.
         """
-        copies = self.spans.groupBy("key").agg(F.round(F.sum("n_words") / F.max("size")).cast("int").alias("copies"))
-        picked = pick_documents(documents, document_key("source", "text"), copies.where("copies > 0"))
-        return picked.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+        is_taken = 2 * F.sum("n_words") >= F.max("size")
+        start = F.min(F.struct("slot", "offset")).alias("start")
+        copies = self.spans.groupBy("row", "key", "epoch").agg(start, is_taken.alias("is_taken")).where("is_taken")
+        picked = pick_documents(documents, document_key("source", "text"), copies)
+        return (picked.orderBy("start.slot", "start.offset") if in_order else picked).select("document.*")
 
 
 def repeating_weights(weights: Sequence[float]) -> Column:

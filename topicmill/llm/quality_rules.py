@@ -108,7 +108,8 @@ def measure(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "n_repeat_words": _n_repeat_words(F.col("words")),
     }
     parts = texts.withColumns({"words": words(text), "lines": lines})
-    measured = parts.select("key", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))
+    columns = (count.cast("long").alias(name) for name, count in counts.items())
+    measured = parts.select("key", "lang", "source", *columns)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
@@ -129,11 +130,12 @@ def sketch_signals(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The union of the sketches of several deliveries is a sketch of them all.
     """
     values = measured.where("NOT base_failed").select("lang", "source", F.posexplode(_signal_values(rules)))
-    return quantile_sketch.sketch(values.toDF("lang", "source", "signal", "value"), ["lang", "source", "signal"], "value")
+    keys = ["lang", "source", "signal"]
+    return quantile_sketch.sketch(values.toDF(*keys, "value"), keys, "value")
 
 
 def fences(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per ``lang`` and ``source`` with ``fences``: for each signal in turn its ``name``, ``low`` and ``high``."""
+    """Per ``lang`` and ``source`` the ``fences``: for each signal in turn its ``name``, ``low`` and ``high``."""
     scopes = F.explode(F.array(*map(_scope, range(3))))
     merged = quantile_sketch.merge(sketches.withColumn("scope", scopes), ["scope", "signal"])
     quartiles = quantile_sketch.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "upper": 0.75})
