@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: classify, deduplicate, pseudonymise, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
-that the stage before it kept. All but the last return the columns of their input.
+that the stage before it kept. All but the last return the columns of their input, whatever their names. Every
+stage takes nulls in any column, texts of any length, repeated rows and empty tables, as its operator defines.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,11 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources have their target weights. Repeats keep their id."""
-    return queries.plan_mix(spread(docs)).whole_documents(docs)
+    """Repeat or leave out whole documents until the sources have their target weights. Repeats keep their id.
+
+    Documents without a word go. The rows are not sorted into the schedule's order, since packing regroups them.
+    """
+    return queries.plan_mix(spread(docs)).whole_documents(docs, in_order=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    packing.assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
