@@ -1,8 +1,9 @@
 """Scoring documents by the difference of their cross-entropies under two language models (Moore and Lewis, 2010).
 
 One bigram model is counted on the target documents and one on all documents. They are matched: they share the
-target's vocabulary, their order and their smoothing, so what differs is only what they have seen. A document is
-scored as if it had been left out of both, or each model would just reward what it has memorised.
+target's vocabulary, their order and their smoothing, and the background's counts are scaled down to the target's
+size, so that neither wins by having seen more. A document is scored as if it had been left out of both, or each
+model would just reward what it has memorised.
 
 The bigram counts are exact and never leave the cluster. The corpus is stored once as blocks of token ids. Each
 block sends the counts of its distinct bigrams to the shards that own them, and gets the corpus-wide counts back.
@@ -196,7 +197,10 @@ def _bigram_counts(blocks: DataFrame) -> DataFrame:
 
 
 def _score_block(block: _Block, answers: pa.Table, word_counts: np.ndarray, smoothing: float) -> dict[str, np.ndarray]:
-    """Each document's bits per token under both models, with its own counts taken out of those that hold it."""
+    """Each document's bits per token under both models, with its own counts taken out of those that hold it.
+
+    A ``unit`` is as many occurrences in a model as make up one in a corpus of the target's size.
+    """
     keys, places = block.sorted_bigrams()
     run_sizes, lengths = np.diff(run_offsets(keys)), np.bincount(block.owners)
     own_bigrams, own_words = block.own_counts(keys, places), block.own_counts(*_sorted_with_places(block.tokens))
@@ -206,11 +210,13 @@ def _score_block(block: _Block, answers: pa.Table, word_counts: np.ndarray, smoo
         bigrams[places] = np.repeat(_unpack_all(answers[name]), run_sizes)
         bigrams -= own_bigrams * holds_token
         words = counts[block.tokens] - own_words * holds_token
-        bigrams += smoothing * (words + 1) / (counts.sum() - lengths * is_held + len(counts))[block.owners]
+        unit = max(1, counts.sum()) / max(1, word_counts[0].sum())
+        n_words = counts.sum() - lengths * is_held + unit * len(counts)
+        bigrams += unit * smoothing * (words + unit) / n_words[block.owners]
         # Every occurrence of a word is also the context of one bigram.
         contexts = np.roll(words, 1)
         contexts[offsets_of(lengths)[:-1]] = counts[BOUNDARY] - is_held
-        bigrams /= contexts + smoothing
+        bigrams /= contexts + unit * smoothing
         scores[f"{name}_bits"] = -np.bincount(block.owners, np.log2(bigrams)) / lengths
     return scores
 
