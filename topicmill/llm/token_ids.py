@@ -6,7 +6,7 @@ that are such boundaries for certain, and only the distinct fragments that are n
 
 import json
 import string
-import struct
+from functools import cached_property
 from itertools import islice
 from pathlib import Path
 
@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from topicmill.llm.batches import as_bytes, byte_set, cut_bytes, flat_bytes
+from topicmill.llm.batches import byte_set, cut_bytes, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_KNOWN_FRAGMENTS = 600_000
 _MAX_KNOWN_BYTES = 32
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 256
 
 _IS_LETTER = byte_set(string.ascii_letters.encode())
 _IS_OTHER_ASCII = byte_set(range(128)) & ~_IS_LETTER
@@ -29,6 +29,10 @@ _IS_OTHER_ASCII = byte_set(range(128)) & ~_IS_LETTER
 _STARTS_NO_SPACE = byte_set(range(0x21, 256)) & ~byte_set(b"\xc2\xe1\xe2\xe3")
 
 
+def _is_space_before_word(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) & np.append(_STARTS_NO_SPACE.take(data[1:]), False)
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer applies the byte-level split pattern to the text as it is."""
     splitter = definition.get("pre_tokenizer") or {}
@@ -47,16 +51,27 @@ class Encoder:
         parsed = json.loads(self._definition)
         self._may_cut = _splits_at_words(parsed)
         self._added_tokens = [token["content"] for token in parsed.get("added_tokens", [])]
-        self._tokenizer: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _n_bytes_of_id(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special token added, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(as_bytes(fragments.dictionary)), pa.binary())
-        ids, ends = flat_bytes(encoded.take(fragments.indices))
+        ids, ends = flat_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)].astype(np.int64) // ID_TYPE.itemsize
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,29 +79,41 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut and len(data):
             is_cut[1:-1] = _IS_LETTER.take(data[:-1]) & _IS_OTHER_ASCII.take(data[1:])
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & _STARTS_NO_SPACE.take(data[1:])
+            is_cut[:-1] |= _is_space_before_word(data)
             for token in self._added_tokens:
                 for text in np.flatnonzero(pc.match_substring(cut_bytes(data, offsets), token)):
                     is_cut[offsets[text] : offsets[text + 1]] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments, from memory where possible."""
         if len(self._known) > _MAX_KNOWN_FRAGMENTS:
             # Frequent fragments turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _MAX_KNOWN_FRAGMENTS // 2))
-
-        encoded = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(fragments[place]) <= _MAX_KNOWN_BYTES:
-                    self._known[fragments[place]] = encoded[place]
-        return encoded
+        texts = fragments.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, texts), object, len(texts))
+        is_new = np.equal(encoded, None)
+        data, offsets = flat_bytes(fragments)
+        is_word = self._may_cut & _is_space_before_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        for is_chosen, encode in ((is_new & is_word, self._encode_together), (is_new & ~is_word, self._encode_each)):
+            places = np.flatnonzero(is_chosen)
+            for start in range(0, len(places), _FRAGMENTS_PER_CALL):
+                part = places[start : start + _FRAGMENTS_PER_CALL]
+                encoded[part] = encode(texts[part].tolist()).to_numpy(zero_copy_only=False)
+        is_kept = is_new & (np.diff(offsets) <= _MAX_KNOWN_BYTES)
+        self._known.update(zip(texts[is_kept], encoded[is_kept]))
+        return pa.array(encoded, pa.binary())
+
+    def _encode_each(self, fragments: list[bytes]) -> pa.Array:
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_together(self, words: list[bytes]) -> pa.Array:
+        """Words that bring their own space stay apart in one text, which costs half as much as a text each."""
+        ids = flat_bytes(self._encode_each([b"".join(words)]))[0].view(ID_TYPE)
+        id_offsets, word_offsets = offsets_of(self._n_bytes_of_id[ids]), offsets_of(list(map(len, words)))
+        if id_offsets[-1] != word_offsets[-1]:
+            return self._encode_each(words)
+        return cut_bytes(ids, np.searchsorted(id_offsets, word_offsets))
