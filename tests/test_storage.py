@@ -53,7 +53,7 @@ def test_the_setting_names_the_shared_folder():
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(session_without_a_folder(master, None))
