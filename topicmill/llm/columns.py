@@ -29,6 +29,8 @@ def pick_documents(documents: DataFrame, key: Column, picks: DataFrame) -> DataF
     The struct keeps the documents' column names apart from all others. Texts are shuffled once, and each task
     sends only one of the rows that repeat a key.
     """
-    keyed = documents.select(key, F.struct("*").alias("document"))
+    # As structs, the two keys would differ in nullability, and the cast between them would cost a second shuffle.
+    keyed = documents.select(F.to_json(key).alias("key"), F.struct("*").alias("document"))
+    picks = picks.withColumn("key", F.to_json("key"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.withColumn("place", place).where("place = 1").drop("place").join(picks, "key")
