@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from topicmill.llm.skew import lookup_table
 from topicmill.sources.storage import Rounds
 
+# Links are far fewer than documents, so a file per shuffle partition would be mostly overhead.
+_LINKS_PER_FILE = 1 << 20
+
 
 def stars(links: np.ndarray) -> np.ndarray:
     """The fewest links with the same components: each node with the smallest it can reach. Links are columns."""
@@ -34,6 +37,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     rounds = Rounds("components")
     links, n_moved = rounds.store_counting(links, F.lit(True))
+    n_files = max(links.sparkSession.sparkContext.defaultParallelism, n_moved // _LINKS_PER_FILE)
     while n_moved:
         above = lowest_root(links).withColumnRenamed("node", "root")
         lifted = links.select("node", "root").join(above, "root", "left")
@@ -46,5 +50,5 @@ def component_roots(links: DataFrame) -> DataFrame:
             (F.col("moved") | ~is_lowest).alias("moved"),
         )
         distinct = merged.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        links, n_moved = rounds.store_counting(distinct, F.col("moved"))
+        links, n_moved = rounds.store_counting(distinct.coalesce(n_files), F.col("moved"))
     return links.select("node", "root")
