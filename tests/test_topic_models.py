@@ -1,5 +1,7 @@
 from dataclasses import replace
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame_of, grouped, tuples
 from tests.topic_checks import assert_related
 from topicmill.operators.corpus import Corpus
-from topicmill.topics import evaluation, expectation, label_blocks, matrix, neighbours, per_group
+from topicmill.sources import storage
+from topicmill.topics import em, evaluation, expectation, label_blocks, matrix, neighbours, per_group
 from topicmill.topics.carry_over import best_order, carry_over
 from topicmill.topics.incremental import IncrementalModel
 from topicmill.topics.labelled import predict_labels, topics_from_labels
@@ -75,6 +78,18 @@ def test_sums_by_shuffle_equal_sums_fetched_directly(planted, monkeypatch):
     assert np.allclose(start.learn(planted.vectors).matrix.amounts, fetched, rtol=1e-12)
 
 
+def test_stored_document_weights_equal_replayed_ones_and_only_the_latest_are_kept(spark, planted, monkeypatch):
+    settings, shared = TopicSettings(n_topics=3, optimizer="em", iterations=4), storage.shared_folder(spark)
+
+    def stored_tables():
+        return set(Path(urlparse(shared).path).glob("document-weights-*"))
+
+    replayed, before = TopicModel.fit(planted, settings), stored_tables()
+    monkeypatch.setattr(em, "_ITERATIONS_PER_CHECKPOINT", 1)
+    assert np.allclose(TopicModel.fit(planted, settings).matrix.amounts, replayed.matrix.amounts, rtol=1e-10)
+    assert len(stored_tables() - before) == 1
+
+
 def test_digamma_at_known_points():
     expected = [-np.euler_gamma - 2 * np.log(2), -np.euler_gamma, -np.euler_gamma + sum(1 / n for n in range(1, 100))]
     assert expectation.digamma(np.array([0.5, 1.0, 100.0])) == pytest.approx(expected, rel=1e-13)

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from topicmill.operators.vocabulary import Vocabulary
-from topicmill.sources.storage import materialise
+from topicmill.sources.storage import Rounds
 from topicmill.topics.arrays import to_lists, to_matrix
 from topicmill.topics.expectation import COUNT_COLUMNS, Block, blocks, sum_term_amounts
 from topicmill.topics.matrix import TopicMatrix
@@ -62,11 +62,11 @@ def refine(
     Each iteration splits all counts among the topics once. A document's new weights are its amounts plus
     ``document_smoothing``, and a topic's new weights are its amounts plus ``term_smoothing``.
     """
-    n_topics, matrices = matrix.amounts.shape[1], ()
+    n_topics, matrices, rounds = matrix.amounts.shape[1], (), Rounds("document-weights")
     for _ in range(iterations):
         if len(matrices) == _ITERATIONS_PER_CHECKPOINT:
             replay = _Replay(matrices, n_topics, document_smoothing)
-            vectors = materialise(vectors.mapInArrow(replay.with_theta, _STORED_SCHEMA))
+            vectors = rounds.store(vectors.mapInArrow(replay.with_theta, _STORED_SCHEMA))
             _release(matrices)
             matrices = ()
         matrices += (vectors.sparkSession.sparkContext.broadcast(matrix.weights),)
