@@ -104,7 +104,7 @@ def test_exchanges_save_sequences_whatever_the_layout(spark):
 
 def test_a_flood_of_one_row_is_dealt_out(spark):
     items = spark.range(3000).selectExpr("id AS item", "7L AS lot", "5 AS length")
-    sizes = packing._spread_copies(items, 100).groupBy(F.pmod("lot", F.lit(30))).count()
+    sizes = packing._spread_copies(items, items.count(), 100).groupBy(F.pmod("lot", F.lit(30))).count()
     assert max(size for _, size in tuples(sizes)) < 200
 
 

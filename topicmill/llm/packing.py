@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from topicmill.llm import bin_packing
 from topicmill.llm.batches import cut_bytes, offsets_of, places_within, run_offsets, slices
+from topicmill.llm.skew import broadcast_if_small, lookup_table
 from topicmill.llm.token_ids import Encoder
 from topicmill.sources.storage import Rounds, store_table
 
@@ -104,10 +105,11 @@ def _plan(items: DataFrame, counts: np.ndarray, partition_size: int, max_rounds:
         n_with_gap = with_gap.count()
         if n_with_gap < 2:
             break
-        # One row per partition is ranked and broadcast.
+        # One row per partition is ranked.
         seat = F.row_number().over(Window.orderBy(F.xxhash64("partition", F.lit(number)))) - 1
-        meetings = F.broadcast(with_gap.withColumn("meeting", seat % math.ceil(n_with_gap / PARTNERS)))
-        repacked = placed.join(meetings, "partition").groupBy("meeting").applyInArrow(exchange, _PLACEMENT)
+        meetings = with_gap.withColumn("meeting", seat % math.ceil(n_with_gap / PARTNERS))
+        seated = placed.join(broadcast_if_small(meetings, n_with_gap), "partition")
+        repacked = seated.groupBy("meeting").applyInArrow(exchange, _PLACEMENT)
         placed = rounds.store(repacked.unionByName(placed.where("gap = 0")))
         if n_with_gap <= PARTNERS:
             break
@@ -136,17 +138,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 15,
 
     short = stored.where(F.col("length") < capacity)
     counts = np.array([*(counted.get(length, 0) for length in range(capacity)), 0])
-    plan = _plan(_spread_copies(short.drop("row"), partition_size), counts, partition_size, max_rounds)
+    items = _spread_copies(short.drop("row"), int(counts.sum()), partition_size)
+    plan = _plan(items, counts, partition_size, max_rounds)
     shared = short.select("item", "row").join(plan, "item").select("row", "sequence_id", "offset", "gap")
     alone = stored.where(F.col("length") == capacity).select("row", "item", F.lit(0), F.lit(0))
     return shared.union(alone).select("row.*", "sequence_id", "offset", "gap")
 
 
-def _spread_copies(items: DataFrame, partition_size: int) -> DataFrame:
+def _spread_copies(items: DataFrame, n_items: int, partition_size: int) -> DataFrame:
     """Draw a lot of its own for each copy of a piece that is repeated so often that it would swell its partition."""
-    crowded = items.groupBy("lot").count().where(F.col("count") > max(1, partition_size // 16))
-    # At most 16 lots per partition can be that frequent.
-    marked = items.join(F.broadcast(crowded), "lot", "left")
+    max_copies = max(1, partition_size // 16)
+    crowded = lookup_table(items, "lot", F.count("*").alias("count")).where(F.col("count") > max_copies)
+    marked = items.join(broadcast_if_small(crowded, n_items // max_copies), "lot", "left")
     lot = F.when(F.isnull("count"), F.col("lot")).otherwise(F.xxhash64("item"))
     return marked.select("item", lot.alias("lot"), "length")
 

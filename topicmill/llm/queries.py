@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.llm import cross_entropy, mixing, packing, pseudonyms, quality_rules, simhash, warc
 from topicmill.llm.main_text import Extractor
 from topicmill.llm.quality_classifier import QualityModel
+from topicmill.llm.skew import broadcast_if_small
 from topicmill.llm.vector_search import VectorIndex
 from topicmill.sources.storage import spread, work_folder
 from topicmill.sources.tables import table_path
@@ -18,9 +19,6 @@ NEAR_DUPLICATES = simhash.SimHash(shingle_words=3, max_distance=2)
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 TOKENIZER_FILE, SEQUENCE_LENGTH, END_ID = "byte_bpe_50k.json", 1024, 2
 
-# More ids than this are joined by a shuffle.
-MAX_BROADCAST_IDS = 5_000_000
-
 # Spark hides settings with "secret" in their names. The fallback is public, so it only serves for trials.
 KEY_SETTING, TRIAL_KEY = "spark.topicmill.pseudonyms.secret", "public trial key"
 
@@ -127,7 +125,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document surprises a model of those labelled good than a model of the whole corpus."""
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
-    good = F.broadcast(good) if good.count() <= MAX_BROADCAST_IDS else good
+    good = broadcast_if_small(good, good.count())
     documents = _documents(spark, data_dir).select("doc_id", "text").join(good, "doc_id", "left")
     return cross_entropy.cross_entropy_difference(documents, F.col("quality") == 1)
 

@@ -69,9 +69,8 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(hash_texts, texts.select("key").schema.add("fingerprint", "long"))
 
 
-def _shards(rows: DataFrame, shard_size: int) -> DataFrame:
+def _shards(rows: DataFrame, n_shards: int) -> DataFrame:
     """The distinct fingerprints, each with the ``shard`` of its stretch of the Gray order."""
-    n_shards = max(1, math.ceil(rows.count() / shard_size))
     ranked = rows.select("fingerprint").distinct().withColumn("rank", gray_rank(F.col("fingerprint")))
     in_order = ranked.repartitionByRange(n_shards, "rank").sortWithinPartitions("rank")
     return store_table(in_order.withColumn("shard", F.spark_partition_id()), "gray-shards")
@@ -114,9 +113,10 @@ def _links(rows: DataFrame, settings: SimHash) -> DataFrame:
                 links, pending, n_pending = stars(np.hstack([links, *pending])), [], 0
         return pa.table(list(stars(np.hstack([links, *pending]))), ["node", "root"])
 
-    shards = _shards(rows, settings.shard_size)
-    probes = _probes(shards, settings.max_distance)
-    groups = bounded_cogroups(shards, probes, F.size("fingerprints"), _PROBES_PER_MEMBER * settings.shard_size)
+    n_shards = max(1, math.ceil(rows.count() / settings.shard_size))
+    shards = _shards(rows, n_shards)
+    probes, max_load = _probes(shards, settings.max_distance), _PROBES_PER_MEMBER * settings.shard_size
+    groups = bounded_cogroups(shards, probes, n_shards, F.size("fingerprints"), max_load)
     return groups.applyInArrow(search, "node long, root long")
 
 

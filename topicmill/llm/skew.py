@@ -4,6 +4,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+# For rows of a few numbers each.
+MAX_BROADCAST_ROWS = 5_000_000
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of at most ``most_rows`` rows for broadcast. One that may be too large is left to a shuffle."""
+    return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows
+
 
 def lookup_table(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row of aggregates per key, to be joined to a table in which some keys are hot.
@@ -14,13 +22,16 @@ def lookup_table(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.groupBy(F.col(key).alias("grouped")).agg(F.first(key).alias(key), *aggregates).drop("grouped")
 
 
-def bounded_cogroups(members: DataFrame, probes: DataFrame, load: Column, max_load: int) -> PandasCogroupedOps:
+def bounded_cogroups(
+    members: DataFrame, probes: DataFrame, n_shards: int, load: Column, max_load: int
+) -> PandasCogroupedOps:
     """Bring the members of each ``shard`` of an index together with its probes, in groups of bounded size.
 
     Shards are equally large, but one may draw most of the probes. Those are then dealt out in parts of about
-    ``max_load`` by their ``salt``, and every part gets all members. The broadcast has one row per shard.
+    ``max_load`` by their ``salt``, and every part gets all members.
     """
-    parts = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.sum(load) / max_load).cast("int").alias("n_parts")))
+    n_parts = F.ceil(F.sum(load) / max_load).cast("int").alias("n_parts")
+    parts = broadcast_if_small(lookup_table(probes, "shard", n_parts), n_shards)
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
 
     def grouped(rows: DataFrame, part: Column) -> GroupedData:

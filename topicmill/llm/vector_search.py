@@ -147,6 +147,10 @@ class _Layout:
         n_postings = int(counts[0].sum())
         return cls(offsets_of(counts[0]), counts[1], math.ceil(n_postings / math.ceil(n_postings / max_shard_size)))
 
+    @property
+    def n_shards(self) -> int:
+        return math.ceil(self.offsets[-1] / self.shard_size)
+
     def postings(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Send each vector to one shard of each of its ``lists``, which its ``salt`` picks."""
         rows, lists = batch["lists"].value_parent_indices().to_numpy(), batch["lists"].flatten().to_numpy()
@@ -232,7 +236,8 @@ class VectorIndex:
             return rows.withColumn("salt", F.xxhash64("vec_id")).mapInArrow(send, schema)
 
         postings = addressed(candidates, lambda batches: map(layout.postings, batches))
-        groups = bounded_cogroups(postings, store_table(addressed(queries, route), "probes"), F.lit(1), max_shard_size)
+        probes = store_table(addressed(queries, route), "probes")
+        groups = bounded_cogroups(postings, probes, layout.n_shards, F.lit(1), max_shard_size)
         found = groups.applyInArrow(lambda postings, probes: scan_lists(postings, probes, width, k), FOUND)
         return Search(_ranked(found, k), ratio, *trial)
 
