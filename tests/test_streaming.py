@@ -200,6 +200,20 @@ def test_a_batch_opens_only_its_own_days_and_buckets(spark, tmp_path, output, mo
     assert untouched and read(spark, output).count() == n_rows
 
 
+def test_edits_that_arrive_in_one_row_group_are_converted_by_many_tasks(spark, sample, tmp_path, output, monkeypatch):
+    n_tasks, convert = [], daily_terms.document_terms
+
+    def counting_tasks(pages, lexicon):
+        n_tasks.append(pages.select(F.spark_partition_id()).distinct().count())
+        return convert(pages, lexicon)
+
+    monkeypatch.setattr(daily_terms, "document_terms", counting_tasks)
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(sample.table("page_revisions"), inbox / "edits.parquet")
+    daily_terms.start_daily_top_terms(runner.edit_stream(spark, str(inbox)), output, Lexicon()).awaitTermination()
+    assert min(n_tasks) >= min(spark.sparkContext.defaultParallelism // 2, 4)
+
+
 def test_a_partition_never_has_more_than_a_few_folders(spark, output, monkeypatch):
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))

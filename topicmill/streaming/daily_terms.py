@@ -20,6 +20,7 @@ from topicmill.operators.revisions import thin_out_copies, utc_date
 from topicmill.sources.commits import Commit, Output
 from topicmill.sources.lexicon import Lexicon
 from topicmill.sources.partitioned import PartitionedTable
+from topicmill.sources.storage import spread
 from topicmill.streaming.runner import start_committing
 
 _EDIT_SCHEMA = "rev_id bigint, edit_day date, page_id bigint, terms array<string>"
@@ -58,7 +59,7 @@ def start_daily_top_terms(
     def update(batch: DataFrame, commit: Commit) -> None:
         days = seen.partitions_of(batch)
         earlier = seen.read(days)
-        revisions = document_terms(thin_out_copies(batch), lexicon).dropDuplicates(["rev_id"])
+        revisions = document_terms(spread(thin_out_copies(batch)), lexicon).dropDuplicates(["rev_id"])
         new = seen.append(commit, revisions.join(earlier, "rev_id", "left_anti"))
         totals = _totals(counts.read(days).unionByName(counts.append(commit, _added_counts(new, earlier))))
 
