@@ -41,9 +41,14 @@ def spaced_words(text: Column) -> Column:
     return F.array_join(F.transform(matches(normalise(text), _PHRASE, 1), _without_long_words), " ")
 
 
+def split_at_spaces(spaced: Column) -> Column:
+    """A result of ``spaced_words`` as an array."""
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def words(text: Column) -> Column:
     """The words of ``spaced_words`` as an array."""
-    return F.array_remove(F.split(spaced_words(text), " "), "")
+    return split_at_spaces(spaced_words(text))
 
 
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:

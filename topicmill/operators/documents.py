@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import ColumnRule, computed_once
 from topicmill.functions.plain_text import MARKUP_RULES, blocks_to_prose, blocks_to_text
 from topicmill.functions.stemming import stem
-from topicmill.functions.words import spaced_words, without_stop_words, words
+from topicmill.functions.words import spaced_words, split_at_spaces, without_stop_words, words
 from topicmill.sources.lexicon import Lexicon
 
 # What the placeholder of a redirect looks like after stemming.
@@ -92,6 +92,13 @@ def prose_terms(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     return split_terms(stem_prose(documents), lexicon)
 
 
+def prose_words_and_terms(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Like ``prose_terms``, with the unstemmed ``words`` as well. The prose is tokenised once for both."""
+    spaced = documents.withColumn("text", computed_once(_built(spaced_words)))
+    stemmed = spaced.withColumn("words", _built(split_at_spaces)).withColumn("text", computed_once(_built(stem)))
+    return split_terms(stemmed, lexicon)
+
+
 def content_terms(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Like ``prose_terms``, but stop words go before stemming, so none slips through as a stem."""
     kept = without_stop_words(words(F.col("text")), lexicon.stop_words)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import computed_once
@@ -26,7 +26,12 @@ def _with_stem(counted_words: DataFrame) -> DataFrame:
 
 def stem_dictionary(documents: DataFrame) -> DataFrame:
     """``(word, stem, occurrences)`` for the prose in ``text``; each word is stemmed once."""
-    uses = documents.select(F.explode(words(F.col("text"))).alias("word"))
+    return dictionary_of_words(documents, words(F.col("text")))
+
+
+def dictionary_of_words(documents: DataFrame, tokens: Column) -> DataFrame:
+    """The ``stem_dictionary`` of documents whose words are the array ``tokens``."""
+    uses = documents.select(F.explode(tokens).alias("word"))
     return _with_stem(uses.groupBy("word").count()).selectExpr("word", "stem", "count AS occurrences")
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.operators.corpus import Corpus
+from topicmill.operators.documents import prose_words_and_terms
 from topicmill.operators.revisions import utc_date
-from topicmill.operators.term_statistics import display_forms, stem_dictionary
-from topicmill.queries.inputs import article_corpus, articles
+from topicmill.operators.term_statistics import dictionary_of_words, display_forms
+from topicmill.queries.inputs import article_corpus, articles, prose_lexicon
+from topicmill.sources.storage import store_table
 from topicmill.sources.tables import read_table
 from topicmill.topics import browsing, evaluation, summaries
 from topicmill.topics.labelled import predict_labels, topics_from_labels
@@ -74,8 +77,10 @@ def topic_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_readable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's top terms with the most frequent word behind each, for readers who don't think in stems."""
-    matrix = TopicModel.fit(article_corpus(spark, data_dir), FAST_LEARNING).matrix
-    forms = display_forms(stem_dictionary(articles(spark, data_dir)), stop_words=())
+    texts = articles(spark, data_dir).select("doc_id", "text")
+    documents = store_table(prose_words_and_terms(texts, prose_lexicon(spark, data_dir)), "words")
+    matrix = TopicModel.fit(Corpus.of(documents.drop("words"), ["doc_id"]), FAST_LEARNING).matrix
+    forms = display_forms(dictionary_of_words(documents, F.col("words")), stop_words=())
     # Ten rows per topic, whatever the size of the corpus.
     listed = forms.join(F.broadcast(matrix.top_terms_table()), "term")
     return listed.select("topic", "term_rank", "term", "display_word", "weight")
