@@ -5,54 +5,63 @@ target's vocabulary, their order and their smoothing, and the background's count
 size, so that neither wins by having seen more. A document is scored as if it had been left out of both, or each
 model would just reward what it has memorised.
 
-The bigram counts are exact and never leave the cluster. The corpus is stored once as blocks of token ids. Each
-block sends the counts of its distinct bigrams to the shards that own them, and gets the corpus-wide counts back.
-So the commonest bigram moves once per block and not once per occurrence, and all rows hold packed arrays.
+The vocabulary and all counts are exact and never leave the cluster. The corpus is stored once as blocks, each with
+its own list of words. Each block sends the counts of its distinct words to the shards that own them, and gets their
+ids and corpus-wide counts back; then it does the same for its distinct bigrams of those ids. So the commonest word
+or bigram moves once per block and not once per occurrence, and all rows hold packed arrays.
 """
 
+import hashlib
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from topicmill.llm.batches import cut_bytes, flat_bytes, offsets_of, run_offsets, slices
+from topicmill.llm.batches import as_bytes, cut_bytes, flat_bytes, offsets_of, run_offsets, slices
 from topicmill.sources.storage import store_table
 
-# The ids of the mark between documents and of any word outside the vocabulary. An id takes two bytes.
-BOUNDARY, UNKNOWN, _FIRST_WORD, _N_IDS = 0, 1, 2, 1 << 16
+# The ids of the mark between documents, which is spelt as the empty word, and of any word outside the vocabulary.
+BOUNDARY, UNKNOWN, _FIRST_WORD = 0, 1, 2
+_MODELS = ("target", "background")
 
 _SPACE, _PUNCTUATION, _LETTER = range(3)
 _KIND_OF = np.full(256, _LETTER, np.uint8)
 _KIND_OF[list(string.whitespace.encode())] = _SPACE
 _KIND_OF[list(string.punctuation.encode())] = _PUNCTUATION
 
-# Multiplying by this odd number permutes the 32-bit bigrams, so that equal ranges of the products are equally full.
-_SCRAMBLE = np.uint32(0x9E3779B1)
+# Multiplying by this odd number scrambles 64-bit values, so that equal ranges of the products are equally full.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
+# A longer word travels as its SHA-256 digest, so that a giant one in every block does not swell its shard.
+_LONGEST_SPELLING = 100
 
 
 @dataclass(frozen=True)
 class BigramModels:
     """The settings of both models.
 
-    The vocabulary is the ``vocabulary_size`` most frequent tokens of the target that occur ``min_count`` times;
-    all others are one unknown word. A word's probability after another is smoothed towards its probability alone,
-    as if that had been seen ``smoothing`` times. ``block_bytes`` of text are handled at once.
+    The vocabulary is every token that occurs ``min_count`` times in the target; all others are one unknown word.
+    For a deliberately smaller model, ``vocabulary_size`` keeps only so many: the most frequent, ties in byte order
+    (of its digest, for a word of over 100 bytes). A word's probability after another is smoothed towards its
+    probability alone, as if that had been seen ``smoothing`` times. ``block_bytes`` of text are handled at once.
     """
 
-    vocabulary_size: int = _N_IDS - _FIRST_WORD
+    vocabulary_size: int | None = None
     min_count: int = 2
     smoothing: float = 1000.0
     block_bytes: int = 8 << 20
 
     def __post_init__(self):
-        if not 0 <= self.vocabulary_size <= _N_IDS - _FIRST_WORD or self.smoothing <= 0:
-            raise ValueError(f"the vocabulary has at most {_N_IDS - _FIRST_WORD} words, and smoothing must be positive")
+        if (self.vocabulary_size or 0) < 0 or self.smoothing <= 0:
+            raise ValueError("the vocabulary's size must not be negative, and smoothing must be positive")
 
 
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -69,46 +78,107 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 up, in the narrowest type that holds them and compressed."""
+    """Numbers from 0 up, in the narrowest type that holds them. Bytes of equal weight compress best side by side."""
     narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-    return bytes([narrow.itemsize]) + zstandard.compress(narrow.tobytes(), 1)
+    by_weight = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(by_weight.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed[1:]), f"u{packed[0]}")
+    by_weight = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(by_weight, axis=1).ravel().view(f"u{packed[0]}")
+
+
+def _pack_parts(arrays: dict[str, np.ndarray], cuts: np.ndarray) -> dict[str, list[bytes]]:
+    return {name: [_pack(part) for part in np.split(array, cuts[1:-1])] for name, array in arrays.items()}
+
+
+def _unpack_parts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and the offsets between the rows."""
+    parts = [_unpack(packed) for packed in column.to_pylist()]
+    return np.concatenate(parts, dtype=np.int64, casting="unsafe"), offsets_of([len(part) for part in parts])
 
 
 def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([_unpack(packed) for packed in column.to_pylist()], dtype=np.int64, casting="unsafe")
+    return _unpack_parts(column)[0]
+
+
+def _pack_words(parts: list[pa.Array]) -> dict[str, list[bytes]]:
+    flat = [flat_bytes(words) for words in parts]
+    return {
+        "spellings": [zstandard.compress(data.tobytes(), 1) for data, _ in flat],
+        "sizes": [_pack(np.diff(offsets)) for _, offsets in flat],
+    }
+
+
+def _unpack_words(rows: pa.Table | pa.RecordBatch) -> pa.Array:
+    data = b"".join(map(zstandard.decompress, rows["spellings"].to_pylist()))
+    return cut_bytes(np.frombuffer(data, np.uint8), offsets_of(_unpack_all(rows["sizes"])))
 
 
 def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit keys in order, and where each stood. Sorting them packed together is much faster than ``argsort``."""
-    packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    """Keys from 0 up in order, and where each stood. Sorting them packed together is much faster than ``argsort``."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        places = np.argsort(keys, kind="stable")
+        return keys[places], places
+    packed = keys.astype(np.int64) << place_bits | np.arange(len(keys))
     packed.sort()
-    return (packed >> 32).astype(np.uint32), packed.astype(np.uint32)
+    return packed >> place_bits, (packed & (1 << place_bits) - 1).astype(np.uint32)
+
+
+def _numbered(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and the place of each value among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number of its own for each pair of 31-bit numbers."""
+    return first.astype(np.int64) * (int(second.max()) + 1) + second
+
+
+def _dealt_to_shards(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards that own some 32-bit hashes, the hashes' places shard by shard, and the offsets between shards."""
+    shards, order = _sorted_with_places(hashes.astype(np.int64) * n_shards >> 32)
+    cuts = run_offsets(shards)
+    return shards[cuts[:-1]], order, cuts
 
 
 @dataclass(frozen=True)
 class _Block:
-    """The token ids of some documents, each followed by the boundary mark, and each token's document."""
+    """The tokens of some documents, each followed by the boundary mark, and each token's document.
+
+    A token is a place in ``ids``, the ordered corpus-wide ids of the block's words.
+    """
 
+    ids: np.ndarray
     tokens: np.ndarray
     owners: np.ndarray
     in_target: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch, at: int) -> "_Block":
-        tokens, lengths, in_target = (_unpack(rows[name][at].as_py()) for name in ("tokens", "lengths", "in_target"))
+    def of(cls, row: pa.Table, known: pa.Table) -> "_Block":
+        tokens, lengths, in_target = (_unpack(row[name][0].as_py()) for name in ("tokens", "lengths", "in_target"))
+        ids = np.full(int(tokens.max()) + 1, UNKNOWN)
+        ids[_unpack_all(known["places"])] = _unpack_all(known["ids"])
+        ids, places = np.unique(ids, return_inverse=True)
         owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        return cls(tokens, owners, in_target.astype(bool))
+        return cls(ids, places.astype(np.int32)[tokens], owners, in_target.astype(bool))
 
     @property
     def contexts(self) -> np.ndarray:
         return np.roll(self.tokens, 1)
 
     def sorted_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
-        return _sorted_with_places((self.contexts.astype(np.uint32) << 16 | self.tokens) * _SCRAMBLE)
+        return _sorted_with_places(_pair_keys(self.contexts, self.tokens))
+
+    def bigram_ids(self, places: np.ndarray) -> dict[str, np.ndarray]:
+        return {"contexts": self.ids[self.contexts[places]], "words": self.ids[self.tokens[places]]}
+
+    def bigram_hashes(self, places: np.ndarray) -> np.ndarray:
+        contexts, words = (ids.view(np.uint64) for ids in self.bigram_ids(places).values())
+        return (contexts * _SCRAMBLE + words) * _SCRAMBLE >> 32
 
     def own_counts(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each token, how often its key occurs in its own document."""
@@ -117,107 +187,173 @@ class _Block:
         return counts
 
 
-def _vocabulary(target: DataFrame, models: BigramModels) -> pa.Array:
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", models.block_bytes):
-            yield pa.record_batch(pc.value_counts(tokenise(batch["text"])[0]).flatten(), ["token", "n"])
-
-    counts = target.select("text").mapInArrow(count_tokens, "token binary, n long").where(F.length("token") <= 100)
-    frequent = counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= models.min_count)
-    return frequent.orderBy(F.desc("n"), "token").limit(models.vocabulary_size).toArrow()["token"].combine_chunks()
+def _shortened(words: pa.Array) -> pa.Array:
+    """The words with a digest for each long one. It starts with a space, as no token does."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_SPELLING)
+    digests = [b" " + hashlib.sha256(word).digest() for word in as_bytes(words.filter(is_long))]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
 
 
-def _encode(documents: DataFrame, vocabulary: pa.Array, block_bytes: int) -> DataFrame:
-    """The corpus as stored, numbered blocks."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def _encode(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """The corpus as stored, numbered blocks. A token is a place in its block's own list of words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", block_bytes):
             tokens, offsets = tokenise(batch["text"])
-            ids = pc.index_in(tokens, shared.value).fill_null(UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-            arrays = np.insert(ids, offsets[1:], BOUNDARY), np.diff(offsets) + 1, np.array(batch["in_target"], np.uint8)
-            doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-            yield pa.record_batch([doc_ids, *(pa.array([_pack(array)]) for array in arrays)], schema.names)
-
-    schema = documents.select(F.array("doc_id").cast(f"array<{documents.dtypes[0][1]}>").alias("doc_ids")).schema
-    schema = schema.add("tokens", "binary").add("lengths", "binary").add("in_target", "binary")
-    blocks = documents.mapInArrow(encode, schema)
+            words, places = _numbered(tokens)
+            yield pa.record_batch(
+                {
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "tokens": [_pack(np.insert(places + 1, offsets[1:], BOUNDARY))],
+                    "lengths": [_pack(np.diff(offsets) + 1)],
+                    "in_target": [_pack(np.array(batch["in_target"], np.uint8))],
+                    **_pack_words([pa.concat_arrays([pa.array([b""]), _shortened(words)])]),
+                }
+            )
+
+    arrays = "tokens binary, lengths binary, in_target binary, spellings binary, sizes binary"
+    blocks = documents.mapInArrow(encode, f"doc_ids array<{documents.dtypes[0][1]}>, {arrays}")
     return store_table(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens")
 
 
-def _word_counts(blocks: DataFrame, n_ids: int) -> np.ndarray:
-    """How often each id occurs, in a row for the target and one for the background."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = np.zeros((2, n_ids), np.int64)
-        for block in (_Block.of(batch, at) for batch in batches for at in range(len(batch))):
-            target += np.bincount(block.tokens[block.in_target[block.owners]], minlength=n_ids)
-            background += np.bincount(block.tokens, minlength=n_ids)
-        seen = np.flatnonzero(background)
-        yield pa.record_batch({"id": seen, "target": target[seen], "background": background[seen]})
-
-    partial = blocks.drop("doc_ids").mapInArrow(count_words, "id long, target long, background long")
-    ids, *totals = (column.to_numpy() for column in partial.groupBy("id").sum("target", "background").toArrow().columns)
-    counts = np.zeros((2, n_ids), np.int64)
-    counts[:, ids] = totals
-    return counts
+def _words_by_shard(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """Per ``block`` and ``shard``: the block's words in the shard, with their ``places`` and counts in the block."""
 
+    def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            tokens, lengths, in_target = (_unpack_all(row[name]) for name in ("tokens", "lengths", "in_target"))
+            words = _unpack_words(row)
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, as_bytes(words)), np.uint32, len(words))
+            shards, order, cuts = _dealt_to_shards(hashes, n_shards)
+            target = np.bincount(tokens[np.repeat(in_target > 0, lengths)], minlength=len(words))
+            arrays = {"places": order, "target": target[order], "background": np.bincount(tokens)[order]}
+            spelt = _pack_words([words.take(order[start:stop]) for start, stop in pairwise(cuts)])
+            addresses = {"block": pa.repeat(row["block"][0], len(shards)), "shard": shards}
+            yield pa.record_batch(addresses | spelt | _pack_parts(arrays, cuts))
+
+    arrays = "spellings binary, sizes binary, places binary, target binary, background binary"
+    return blocks.drop("doc_ids").mapInArrow(count_in_blocks, f"block long, shard long, {arrays}")
+
+
+def _add_up_words(shard: pa.Table) -> tuple[pa.Array, np.ndarray, dict[str, np.ndarray]]:
+    """A shard's distinct words, the place among them of each word that was sent, and their counts in each model."""
+    words, asked = _numbered(_unpack_words(shard))
+    counts = {name: np.zeros(len(words), np.int64) for name in _MODELS}
+    for name in _MODELS:
+        np.add.at(counts[name], asked, _unpack_all(shard[name]))
+    return words, asked, counts
+
+
+def _admission(sent: DataFrame, models: BigramModels) -> tuple[int, bytes]:
+    """The target count that a word must beat to enter the vocabulary, and the last word to enter with just that."""
+    too_few = max(1, models.min_count) - 1
+    if models.vocabulary_size is None:
+        return too_few, b""
+    if models.vocabulary_size == 0:
+        return np.iinfo(np.int64).max, b""
+
+    def target_counts(shard: pa.Table) -> pa.Table:
+        words, _, counts = _add_up_words(shard)
+        return pa.table({"n": counts["target"], "word": words})
+
+    counts = sent.groupBy("shard").applyInArrow(target_counts, "n long, word binary")
+    ranked = counts.where((F.col("n") > too_few) & (F.length("word") > 0)).orderBy(F.desc("n"), "word")
+    last = ranked.limit(models.vocabulary_size).orderBy("n", F.desc("word")).first()
+    return (last["n"], bytes(last["word"])) if last else (too_few, b"")
+
+
+def _known_words(sent: DataFrame, n_shards: int, models: BigramModels) -> tuple[DataFrame, Row]:
+    """Per ``block`` and ``shard``: the ``places``, ``ids`` and corpus-wide counts of the block's known words.
+
+    With that stored table come the vocabulary's size, ``n_words``, and each model's number of all and unknown tokens.
+    """
+    to_beat, last_word = _admission(sent, models)
 
-def _bigram_counts(blocks: DataFrame) -> DataFrame:
+    def add_up(shard: pa.Table) -> pa.Table:
+        words, asked, counts = _add_up_words(shard)
+        is_boundary = pc.binary_length(words).to_numpy() == 0
+        wins_tie = pc.less_equal(words, last_word).to_numpy(zero_copy_only=False)
+        admitted = np.flatnonzero((counts["target"] + wins_tie > to_beat) & ~is_boundary)
+        # Each shard hands out every n-th id. Frequent words get the small ones, which pack best.
+        ranked = admitted[np.argsort(-counts["background"][admitted], kind="stable")]
+        ids = np.where(is_boundary, BOUNDARY, UNKNOWN)
+        ids[ranked] = _FIRST_WORD + shard["shard"][0].as_py() + n_shards * np.arange(len(ranked))
+
+        places, cuts = _unpack_parts(shard["places"])
+        is_known = ids[asked] != UNKNOWN
+        arrays = {name: array[asked[is_known]] for name, array in ({"ids": ids} | counts).items()}
+        answers = _pack_parts({"places": places[is_known]} | arrays, offsets_of(is_known)[cuts])
+        sums = [len(ranked), *(part.sum() for whole in counts.values() for part in (whole, whole[ids == UNKNOWN]))]
+        answers |= {name: np.full(len(shard), total) for name, total in zip(totals, sums)}
+        return pa.table({name: shard[name] for name in ("block", "shard")} | answers)
+
+    totals = ["n_words", *(f"{name}_{kind}" for name in _MODELS for kind in ("tokens", "unknown"))]
+    schema = "block long, shard long, places binary, ids binary, target binary, background binary"
+    schema += "".join(f", {name} long" for name in totals)
+    known = store_table(sent.groupBy("shard").applyInArrow(add_up, schema), "known-words")
+    by_shard = known.select("shard", *totals).distinct()
+    return known.drop(*totals), by_shard.agg(*(F.sum(name).alias(name) for name in totals)).first()
+
+
+def _bigram_counts(blocks: DataFrame, known: DataFrame, n_shards: int) -> DataFrame:
     """Per ``block`` and ``shard``: the corpus-wide counts of the block's distinct bigrams in the shard, in order."""
-    n_shards = max(1, blocks.count())
 
-    def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, at in ((batch, at) for batch in batches for at in range(len(batch))):
-            block = _Block.of(batch, at)
-            keys, places = block.sorted_bigrams()
-            runs = run_offsets(keys)
-            bigrams, in_target = keys[runs[:-1]], offsets_of(block.in_target[block.owners[places]])[runs]
-            shards = bigrams.astype(np.int64) * n_shards >> 32
-            cuts = run_offsets(shards)
-            arrays = {"bigrams": bigrams, "target": np.diff(in_target), "background": np.diff(runs)}
-            parts = {name: [_pack(part) for part in np.split(array, cuts[1:-1])] for name, array in arrays.items()}
-            addresses = {"block": pa.repeat(batch["block"][at], len(cuts) - 1), "shard": shards[cuts[:-1]]}
-            yield pa.record_batch(addresses | parts)
+    def count_in_block(row: pa.Table, words: pa.Table) -> pa.Table:
+        block = _Block.of(row, words)
+        keys, places = block.sorted_bigrams()
+        runs = run_offsets(keys)
+        firsts, in_target = places[runs[:-1]], offsets_of(block.in_target[block.owners[places]])[runs]
+        shards, order, cuts = _dealt_to_shards(block.bigram_hashes(firsts), n_shards)
+        counts = {"target": np.diff(in_target)[order], "background": np.diff(runs)[order]}
+        addresses = {"block": pa.repeat(row["block"][0], len(shards)), "shard": shards}
+        return pa.table(addresses | _pack_parts(block.bigram_ids(firsts[order]) | counts, cuts))
 
     def add_up(shard: pa.Table) -> pa.Table:
-        asked = [_unpack(packed) for packed in shard["bigrams"].to_pylist()]
-        keys, places = _sorted_with_places(np.concatenate(asked))
-        runs, cuts = run_offsets(keys), offsets_of([len(part) for part in asked])
+        words, cuts = _unpack_parts(shard["words"])
+        contexts, words = _numbered(_unpack_all(shard["contexts"]))[1], _numbered(words)[1]
+        keys, places = _sorted_with_places(_pair_keys(contexts, words))
+        runs = run_offsets(keys)
         answers = {name: shard[name] for name in ("block", "shard")}
-        for name in ("target", "background"):
+        for name in _MODELS:
             counts = _unpack_all(shard[name])
             counts[places] = np.repeat(np.add.reduceat(counts[places], runs[:-1]), np.diff(runs))
-            answers[name] = [_pack(part) for part in np.split(counts, cuts[1:-1])]
+            answers |= _pack_parts({name: counts}, cuts)
         return pa.table(answers)
 
     place, counts = "block long, shard long", "target binary, background binary"
-    partial = blocks.drop("doc_ids").mapInArrow(count_in_blocks, f"{place}, bigrams binary, {counts}")
+    with_ids = blocks.groupBy("block").cogroup(known.select("block", "places", "ids").groupBy("block"))
+    partial = with_ids.applyInArrow(count_in_block, f"{place}, contexts binary, words binary, {counts}")
     return partial.groupBy("shard").applyInArrow(add_up, f"{place}, {counts}")
 
 
-def _score_block(block: _Block, answers: pa.Table, word_counts: np.ndarray, smoothing: float) -> dict[str, np.ndarray]:
+def _score_block(
+    block: _Block, known: pa.Table, answers: pa.Table, n_shards: int, totals: Row, smoothing: float
+) -> dict[str, np.ndarray]:
     """Each document's bits per token under both models, with its own counts taken out of those that hold it.
 
     A ``unit`` is as many occurrences in a model as make up one in a corpus of the target's size.
     """
     keys, places = block.sorted_bigrams()
-    run_sizes, lengths = np.diff(run_offsets(keys)), np.bincount(block.owners)
+    runs, lengths = run_offsets(keys), np.bincount(block.owners)
+    _, answered, _ = _dealt_to_shards(block.bigram_hashes(places[runs[:-1]]), n_shards)
+    known_tokens = np.searchsorted(block.ids, _unpack_all(known["ids"]))
     own_bigrams, own_words = block.own_counts(keys, places), block.own_counts(*_sorted_with_places(block.tokens))
     scores = {"in_target": block.in_target, "n_tokens": lengths}
-    for name, counts, is_held in zip(("target", "background"), word_counts, (block.in_target, lengths > 0)):
+    for name, is_held in zip(_MODELS, (block.in_target, lengths > 0)):
+        counts, per_run = np.full(len(block.ids), totals[f"{name}_unknown"]), np.empty(len(answered))
+        counts[known_tokens], per_run[answered] = _unpack_all(known[name]), _unpack_all(answers[name])
         bigrams, holds_token = np.empty(len(keys)), is_held[block.owners]
-        bigrams[places] = np.repeat(_unpack_all(answers[name]), run_sizes)
+        bigrams[places] = np.repeat(per_run, np.diff(runs))
         bigrams -= own_bigrams * holds_token
         words = counts[block.tokens] - own_words * holds_token
-        unit = max(1, counts.sum()) / max(1, word_counts[0].sum())
-        n_words = counts.sum() - lengths * is_held + unit * len(counts)
+        unit = max(1, totals[f"{name}_tokens"]) / max(1, totals["target_tokens"])
+        n_words = totals[f"{name}_tokens"] - lengths * is_held + unit * (_FIRST_WORD + totals["n_words"])
         bigrams += unit * smoothing * (words + unit) / n_words[block.owners]
         # Every occurrence of a word is also the context of one bigram.
         contexts = np.roll(words, 1)
         contexts[offsets_of(lengths)[:-1]] = counts[BOUNDARY] - is_held
         bigrams /= contexts + unit * smoothing
-        scores[f"{name}_bits"] = -np.bincount(block.owners, np.log2(bigrams)) / lengths
+        scores[f"{name}_bits"] = -np.add.reduceat(np.log2(bigrams), offsets_of(lengths)[:-1]) / lengths
     return scores
 
 
@@ -230,21 +366,24 @@ def cross_entropy_difference(
     ``background_bits`` per token, and ``score``, their difference: the lower, the more the text is like the
     target. For a target from elsewhere, add its texts to the documents and mark them.
 
-    A null text is empty and has only its end to be predicted; a text of any length is scored whole. A null
-    ``in_target`` is false, and without any target all words are unknown. Equally frequent tokens enter the vocabulary
-    in byte order, and none of over 100 bytes does. Repeated rows count and are returned each time, and a null id is
-    passed through. An empty table gives no rows. Other columns are ignored.
+    A null text is empty and has only its end to be predicted; a text or word of any length is scored whole. A null
+    ``in_target`` is false, and without any target all words are unknown. Repeated rows count and are returned each
+    time, and a null id is passed through. An empty table gives no rows. Other columns are ignored.
     """
     marked = documents.select("doc_id", "text", in_target.eqNullSafe(True).alias("in_target"))
-    vocabulary = _vocabulary(marked.where("in_target"), models)
-    blocks = _encode(marked, vocabulary, models.block_bytes)
-    word_counts = documents.sparkSession.sparkContext.broadcast(_word_counts(blocks, _FIRST_WORD + len(vocabulary)))
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        scores = _score_block(_Block.of(block, 0), answers.sort_by("shard"), word_counts.value, models.smoothing)
-        return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten()} | scores)
+    stored = _encode(marked, models.block_bytes)
+    n_shards = max(1, stored.count())
+    known, totals = _known_words(_words_by_shard(stored, n_shards), n_shards, models)
+    blocks = stored.drop("spellings", "sizes")
+    counts = known.unionByName(_bigram_counts(blocks, known, n_shards), allowMissingColumns=True)
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        words, bigrams = answers.filter(answers["ids"].is_valid()), answers.filter(answers["ids"].is_null())
+        block = _Block.of(row, words)
+        scores = _score_block(block, words, bigrams.sort_by("shard"), n_shards, totals, models.smoothing)
+        return pa.table({"doc_id": row["doc_ids"].combine_chunks().flatten()} | scores)
 
     measures = "in_target boolean, n_tokens long, target_bits double, background_bits double"
     schema = f"doc_id {marked.dtypes[0][1]}, {measures}"
-    scored = blocks.groupBy("block").cogroup(_bigram_counts(blocks).groupBy("block")).applyInArrow(score, schema)
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
