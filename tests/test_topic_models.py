@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame_of, grouped, tuples
 from tests.topic_checks import assert_related
+from topicmill.functions.expressions import computed_once
 from topicmill.operators.corpus import Corpus
 from topicmill.sources import storage
 from topicmill.topics import em, evaluation, expectation, label_blocks, matrix, neighbours, per_group
@@ -16,7 +17,7 @@ from topicmill.topics.carry_over import best_order, carry_over
 from topicmill.topics.incremental import IncrementalModel
 from topicmill.topics.labelled import predict_labels, topics_from_labels
 from topicmill.topics.many_labels import StoredTopics
-from topicmill.topics.model import TopicModel
+from topicmill.topics.model import TopicModel, in_fixed_layout
 from topicmill.topics.settings import FAST_LEARNING, TopicSettings
 
 THEMES = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in ("sea", "sky", "soil")]
@@ -59,6 +60,29 @@ def test_held_out_documents_prefer_the_true_number_of_topics(planted):
     assert rows[1].log_perplexity == pytest.approx(np.log(10), abs=0.15)
 
 
+def test_comparing_topic_counts_passes_over_the_training_documents_once(spark, planted):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_seen(is_training):
+        seen.add(int(is_training))
+        return True
+
+    stored = storage.materialise(planted.vectors.repartition(30))
+    is_heldout = F.when(F.col("doc_id") >= 10, F.col("doc_id") % 10 == 0)
+    watched = stored.withColumn("seen", computed_once(is_seen(is_heldout.eqNullSafe(False))))
+    rows = evaluation.compare_topic_counts(replace(planted, vectors=watched), is_heldout, SETTINGS, candidates=(3,))
+    assert [row[:4] for row in tuples(rows)] == [(3, 261, 29, 29 * 60)]
+    assert 261 <= seen.value < 300
+
+
+@pytest.mark.parametrize("optimizer, expected", [("cyclic", [16, 24]), ("em", [16, 24]), ("online", [21, 201])])
+def test_how_many_tasks_return_a_topic_matrix_as_the_corpus_grows(planted, optimizer, expected):
+    settings, sizes = TopicSettings(optimizer=optimizer), (60_000, 600_000)
+    layouts = (in_fixed_layout(replace(planted, size=size), settings) for size in sizes)
+    assert [layout.rdd.getNumPartitions() for layout in layouts] == expected
+
+
 def test_incremental_learning_finds_the_themes_and_survives_saving(spark, planted, output):
     model = IncrementalModel.start(planted.vocabulary, SETTINGS)
     for _ in range(3):

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from topicmill.functions.expressions import constant
 from topicmill.operators.corpus import Corpus
 from topicmill.parallel import side_by_side
+from topicmill.sources.storage import materialise
+from topicmill.topics.expectation import COUNT_COLUMNS
 from topicmill.topics.matrix import TOP_TERMS, TopicMatrix
 from topicmill.topics.model import TopicModel
 from topicmill.topics.settings import TopicSettings
@@ -81,16 +83,18 @@ def compare_topic_counts(
     corpus: Corpus, is_heldout: Column, settings: TopicSettings, candidates: Sequence[int] = (5, 10, 20)
 ) -> DataFrame:
     """Fit a model for each number of topics and mark the one with the lowest held-out ``log_perplexity``."""
-    sizes = corpus.vectors.groupBy(is_heldout).agg(F.count("*"), F.sum("n_known"))
-    by_side = {side: (n_documents, occurrences) for side, n_documents, occurrences in sizes.collect()}
-    (n_train, train_occurrences), (n_heldout, occurrences) = (by_side.get(side, (0, 0)) for side in (False, True))
+    # The training documents are counted by subtraction, so that they are vectorised only once, for the fit.
+    set_aside = corpus.vectors.where(is_heldout.isNull() | is_heldout)
+    set_aside = materialise(set_aside.select(is_heldout.alias("is_heldout"), "n_known", *COUNT_COLUMNS))
+    heldout, n_train = set_aside.where("is_heldout"), corpus.size - set_aside.count()
+    n_heldout, occurrences = heldout.agg(F.count("*"), F.zeroifnull(F.sum("n_known"))).first()
     training = replace(corpus, vectors=corpus.vectors.where(~is_heldout), size=n_train)
 
     def log_perplexity(model: TopicModel) -> float:
-        return max(0.0, -model.log_likelihood(corpus.vectors.where(is_heldout)) / occurrences)
+        return max(0.0, -model.log_likelihood(heldout) / occurrences)
 
     scores, best = dict.fromkeys(candidates), None
-    if train_occurrences and occurrences:
+    if occurrences and not training.vectors.where("n_known > 0").isEmpty():
         models = TopicModel.fit_each(training, [replace(settings, n_topics=n_topics) for n_topics in candidates])
         scores.update(zip(candidates, side_by_side(log_perplexity, models)))
         best = min(sorted(candidates), key=scores.get)

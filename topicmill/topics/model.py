@@ -26,6 +26,10 @@ from topicmill.topics.settings import TopicSettings
 _MIN_DOCUMENTS_PER_STEP = 150
 _MAX_DOCUMENTS_PER_TASK = 250_000
 _SHARES_PER_TASK = 16
+# Returning a topic matrix costs a task as much as inferring about a thousand documents. Only so many tasks are started
+# for the sake of parallelism; further ones must have a full load of documents in each step.
+_MAX_LIGHT_TASKS = 16
+_FULL_LOAD_PER_STEP = 5_000
 
 _log = logging.getLogger(__name__)
 
@@ -37,17 +41,25 @@ def _shares_of_copies(vectors: DataFrame, max_shares: int) -> DataFrame:
     return shares.selectExpr("xxhash64(features, share) AS place", "features", "(count + share) DIV n_shares AS copies")
 
 
+def _n_tasks(corpus_size: int, settings: TopicSettings) -> int:
+    """How many tasks share an iteration. Each returns a whole topic matrix, however few documents it has."""
+    is_sampled = settings.optimizer == "online"
+    per_step = corpus_size * (settings.batch_fraction(corpus_size) if is_sampled else 1 / settings.n_batches)
+    worthwhile = min(per_step / _MIN_DOCUMENTS_PER_STEP, math.sqrt(corpus_size) / 2)
+    # Spark ML samples by partition, so with another number of tasks a seed would give another model.
+    if not is_sampled:
+        worthwhile = min(worthwhile, max(_MAX_LIGHT_TASKS, per_step / _FULL_LOAD_PER_STEP))
+    return math.ceil(max(worthwhile, corpus_size / _MAX_DOCUMENTS_PER_TASK))
+
+
 def in_fixed_layout(corpus: Corpus, settings: TopicSettings) -> DataFrame:
     """The vectors with a hash ``place``, stored in partitions and an order that depend on the documents alone.
 
     Spark seeds its sampling by partition and row position, so this is what makes a seed repeat a fit, whatever the
     input's splits and even after the loss of an executor. Documents without a key are placed by their content, and
-    a flood of copies is dealt out in shares. Each task returns a whole topic matrix per iteration; their number
-    therefore grows only with the square root of a large corpus, until they are full.
+    a flood of copies is dealt out in shares.
     """
-    seen = settings.batch_fraction(corpus.size) if settings.optimizer == "online" else 1 / settings.n_batches
-    worthwhile = min(corpus.size * seen / _MIN_DOCUMENTS_PER_STEP, math.sqrt(corpus.size) / 2)
-    n_tasks = math.ceil(max(worthwhile, corpus.size / _MAX_DOCUMENTS_PER_TASK))
+    n_tasks = _n_tasks(corpus.size, settings)
     if corpus.key:
         vectors = corpus.vectors.select(F.xxhash64(*corpus.key).alias("place"), "features", F.lit(1).alias("copies"))
     else:
