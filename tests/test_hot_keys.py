@@ -90,3 +90,13 @@ def test_a_page_with_a_third_of_all_edits(spark):
     linked = ordering.with_predecessor(edits, "page_id", revisions.VERSION, "rev_id", "previous")
     per_task = tuples(linked.groupBy(F.spark_partition_id()).agg(F.count("previous")))
     assert max(n_rows for _, n_rows in per_task) < N_ROWS / 6
+
+
+def test_the_first_edits_of_all_pages_do_not_meet_in_one_task(spark):
+    rows = [(n, n // 2, awkward.at(n), False, "cats birds" if n % 2 else "cats dogs fish") for n in range(N_ROWS)]
+    changes = revisions.term_changes(frame_of(spark, rows, EDIT_SCHEMA).repartition(4), Lexicon())
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": False}):
+        placed = materialise(changes.withColumn("task", F.spark_partition_id()))
+    expected = [(n, n // 2, n - 1, 2, 1, 2) if n % 2 else (n, n // 2, None, 3, 3, 0) for n in range(N_ROWS)]
+    assert_rows(placed.drop("task"), expected)
+    assert max(n_rows for _, n_rows in tuples(placed.groupBy("task").count())) < N_ROWS / 6

@@ -71,7 +71,8 @@ def term_changes(edits: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per revision, how many distinct terms it has, adds and removes against the page's previous one.
 
     Predecessors are found on the ids alone. Terms are then fetched by revision id, which is unique, so
-    a page with a large share of all edits is spread like any other.
+    a page with a large share of all edits is spread like any other. A page's first revision looks up its own id
+    and ignores what it finds: under a null key, those of all pages would meet in one task.
     """
     versions = edits.select("page_id", *VERSION).distinct()
     linked = with_predecessor(versions, "page_id", VERSION, "rev_id", "previous_rev_id")
@@ -80,9 +81,10 @@ def term_changes(edits: DataFrame, lexicon: Lexicon) -> DataFrame:
     cleaned = page_terms(texts, lexicon).select("rev_id", F.array_distinct("terms").alias("terms"))
     # Never broadcast: revisions resemble each other, so their size on disk says little about that in memory.
     terms = store_table(cleaned.dropDuplicates(["rev_id"]), "terms").hint("merge")
-    paired = linked.join(terms, "rev_id").join(terms.toDF("previous_rev_id", "before"), "previous_rev_id", "left")
+    current = linked.join(terms, "rev_id").withColumn("lookup_id", F.coalesce("previous_rev_id", "rev_id"))
+    paired = current.join(terms.toDF("lookup_id", "before"), "lookup_id", "left")
 
-    before = F.coalesce("before", F.array().cast("array<string>"))
+    before = F.when(F.isnotnull("previous_rev_id"), F.col("before")).otherwise(F.array().cast("array<string>"))
     return paired.select(
         "rev_id",
         "page_id",
