@@ -8,33 +8,54 @@ copy of its group's model, and the shards' results are added up per term. The up
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import tally
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vocabulary import VOCABULARY_SIZE, by_frequency
 from topicmill.sources.storage import Rounds, store_table
 from topicmill.topics import variational
 from topicmill.topics.arrays import to_lists, to_matrix
-from topicmill.topics.expectation import blocks
+from topicmill.topics.expectation import COUNT_COLUMNS, blocks
 from topicmill.topics.matrix import TOP_TERMS
 from topicmill.topics.settings import TopicSettings
 
 DOCUMENTS_PER_SHARD = 20_000
+DOCUMENTS_PER_PART = 5_000
 
 # Amounts are rounded to multiples of this, which add up exactly, in whatever order the shards arrive.
 _GRAIN = 2.0**-24
 
 
-def _vectors(entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The count vectors, with the hash ``place`` that picks their mini-batch and with their ``shard`` in it."""
-    known = entries.join(vocabulary.hint("merge"), ["group", "term"])
-    counts = F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("counts")
-    vectors = known.groupBy("group", "n_shards", "place").agg(counts)
-    shard = F.pmod(F.hash("place"), "n_shards").alias("shard")
-    arrays = F.col("counts.term_id").alias("term_ids"), F.col("counts.tf").alias("term_counts")
-    return vectors.select("group", shard, "place", *arrays)
+def _count_terms(vocabulary: pa.Table, documents: pa.Table) -> pa.Table:
+    """One count vector for each ``place`` among some documents of a group, unless it has no vocabulary term."""
+    terms = vocabulary.sort_by("term_id")["term"]
+    term_ids = np.asarray(pc.index_in(pc.list_flatten(documents["terms"]), terms, skip_nulls=True).fill_null(-1))
+    _, first_rows, place_numbers = np.unique(documents["place"], return_index=True, return_inverse=True)
+    rows = np.repeat(first_rows[place_numbers], np.asarray(pc.list_value_length(documents["terms"])))
+    cells, counts = np.unique((rows * len(terms) + term_ids)[term_ids >= 0], return_counts=True)
+    filled_rows, starts = np.unique(cells // len(terms), return_index=True)
+    offsets = np.append(starts, len(cells)).astype(np.int32)
+    vectors = documents.select(["group", "shard", "place"]).take(filled_rows)
+    for name, values in zip(COUNT_COLUMNS, ((cells % len(terms)).astype(np.int32), counts)):
+        vectors = vectors.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return vectors
+
+
+def _vectors(documents: DataFrame, sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The count vectors, with the hash ``place`` that picks their mini-batch and with their ``shard`` in it.
+
+    A group is cut into parts of bounded size, each of which meets a copy of the group's vocabulary. A document is
+    thus shuffled once and as one row; a join by term would shuffle a row for each of its terms, there and back.
+    """
+    n_parts = F.ceil(F.col("corpus_size") / DOCUMENTS_PER_PART)
+    copies = vocabulary.select("group", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), "term", "term_id")
+    dealt = {"part": F.pmod("place", n_parts), "shard": F.pmod(F.hash("place"), "n_shards")}
+    placed = documents.where(F.size("terms") > 0).join(sizes, "group").withColumns(dealt)
+    parts = copies.groupBy("group", "part").cogroup(placed.groupBy("group", "part"))
+    keys = placed.select("group", "shard", "place").schema.toDDL()
+    return parts.applyInArrow(_count_terms, f"{keys}, term_ids array<int>, term_counts array<bigint>")
 
 
 def _step(models: DataFrame, mini_batch: DataFrame, number: int, settings: TopicSettings) -> DataFrame:
@@ -74,17 +95,18 @@ def top_terms_per_group(
     Per group, ``topic`` and ``term_rank``: ``term``, ``weight``, the term's ``corpus_freq`` in the group, and the
     group's ``corpus_size`` and ``vocabulary_size``. A group's rows depend on its own documents and the seed alone.
     """
-    tallied = documents.select(group, F.xxhash64(key), tally(F.col("terms"))).toDF("group", "place", "terms")
-    tallied = store_table(tallied, "group-terms")
-    entries = tallied.select("group", "place", F.inline("terms").alias("term", "tf"))
+    members = documents.select(group, F.xxhash64(key), "terms").toDF("group", "place", "terms")
+    members = store_table(members, "group-terms")
+    sizes = members.groupBy("group").agg(F.count("*").alias("corpus_size"))
+    n_shards = F.ceil(F.col("corpus_size") / (settings.n_batches * DOCUMENTS_PER_SHARD)).cast("int")
+    sizes = store_table(sizes.withColumn("n_shards", n_shards), "group-sizes")
 
-    frequencies = entries.groupBy("group", "term").agg(F.sum("tf").alias("corpus_freq"))
+    uses = members.select("group", F.explode("terms").alias("term"))
+    frequencies = uses.groupBy("group", "term").agg(F.count("*").alias("corpus_freq"))
     ranked = top_per_group(frequencies, ["group"], by_frequency(), vocabulary_size, "term_id")
-    sizes = tallied.groupBy("group").agg(F.count("*").alias("corpus_size"))
-    n_shards = F.ceil(F.col("corpus_size") / (settings.n_batches * DOCUMENTS_PER_SHARD)).cast("int")
-    vocabulary = ranked.join(sizes, "group").withColumns({"term_id": F.col("term_id") - 1, "n_shards": n_shards})
+    vocabulary = ranked.join(sizes, "group").withColumn("term_id", F.col("term_id") - 1)
     vocabulary = store_table(vocabulary, "group-vocabularies")
-    vectors = store_table(_vectors(entries, vocabulary), "group-vectors")
+    vectors = store_table(_vectors(members, sizes, vocabulary), "group-vectors")
 
     hashes = (F.xxhash64(F.lit(settings.seed), F.lit(topic), "term") for topic in range(settings.n_topics))
     noise = F.array(*(1 + 0.2 * value / 2.0**63 for value in hashes))
