term_collocations: count term totals from the documents

Symptom: Scoring phrase candidates shuffled nearly five times its input and stored every distinct pair, though most pairs are too rare to be reported.
Evidence: On 0.04 GB of articles, 204 MB of shuffle were written and read; 43 MB of that summed all pairs once per side and sent every term's totals into the joins.
Fix: Count both totals in one pass over the documents' terms, drop rare pairs as soon as they are counted, and join only the totals of terms that can be part of a reported pair.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 984 s, shuffle 1.67 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 4702 -> 4104 s, shuffle 9.42 -> 6.23 GB, spill 0.26 -> 0.13 GB, read 2.50 -> 2.50 GB, longest task 139 -> 84 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 1257 -> 927 s, shuffle 1.67 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 65 -> 44 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -60,23 +60,44 @@ def top_terms(documents: DataFrame, by: Sequence[str], limit: int = 10) -> DataF
     return top_per_group(term_frequencies(documents, by), by, by_frequency(), limit, "term_rank")
 
 
+def _pair_frequencies(documents: DataFrame) -> DataFrame:
+    """``(first_term, second_term, pair_freq)`` for each distinct pair of neighbouring terms."""
+    n_pairs = F.greatest(F.size("terms") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs))
+    occurrences = documents.select(F.inline(neighbours).alias("first_term", "second_term"))
+    return occurrences.groupBy("first_term", "second_term").agg(F.count("*").alias("pair_freq"))
+
+
+def _pair_totals(documents: DataFrame) -> DataFrame:
+    """How many pairs each ``term`` starts, ``first_total``, and ends, ``second_total``.
+
+    Every term of a document but the last starts a pair, and every one but the first ends one.
+    """
+    sized = documents.withColumn("last_place", F.size("terms") - 1)
+    uses = sized.select("last_place", F.posexplode("terms").alias("place", "term"))
+    return uses.groupBy("term").agg(
+        F.count_if(F.col("place") < F.col("last_place")).alias("first_total"),
+        F.count_if(F.col("place") > 0).alias("second_total"),
+    )
+
+
 def collocations(documents: DataFrame, min_freq: int = 3) -> DataFrame:
     """Pairs of neighbouring terms, with their ``lift`` over what the two terms' frequencies predict.
 
-    The totals per term are stored before the joins. That leaves plain shuffles on both sides, which
+    The totals per term come from the documents, so rare pairs count in them and yet go as soon as they are counted.
+    The totals are stored before the joins. That leaves plain shuffles on both sides, which
     adaptive execution can split where one term starts or ends a large share of all pairs.
     """
-    n_pairs = F.greatest(F.size("terms") - 1, F.lit(0))
-    neighbours = F.arrays_zip(F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs))
-    occurrences = documents.select(F.inline(neighbours).alias("first_term", "second_term"))
-    pairs = materialise(occurrences.groupBy("first_term", "second_term").agg(F.count("*").alias("pair_freq")))
-
-    scored = pairs.where(F.col("pair_freq") >= min_freq)
-    total = F.sum("pair_freq").cast("double")
-    for side in ("first", "second"):
-        totals = materialise(pairs.groupBy(f"{side}_term").agg(total.alias(f"{side}_total")))
-        scored = scored.join(totals, f"{side}_term")
-    lift = F.col("pair_freq") * pairs.agg(total).scalar() / (F.col("first_total") * F.col("second_total"))
+    documents = materialise(documents.select("terms"))
+    totals = materialise(_pair_totals(documents))
+
+    scored = _pair_frequencies(documents).where(F.col("pair_freq") >= min_freq)
+    for term, total in (("first_term", "first_total"), ("second_term", "second_total")):
+        # No pair is more frequent than either of its terms.
+        frequent = totals.where(F.col(total) >= min_freq)
+        scored = scored.join(frequent.select(F.col("term").alias(term), total), term)
+    n_pairs = totals.agg(F.sum("first_total").cast("double")).scalar()
+    lift = F.col("pair_freq") * n_pairs / (F.col("first_total").cast("double") * F.col("second_total"))
     return scored.select("first_term", "second_term", "pair_freq", lift.alias("lift"))
 
 
