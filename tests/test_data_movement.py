@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pytest
 
-from tests.support import assert_rows, configured, frame_of
+from tests.support import assert_rows, configured, frame_of, tuples
 from topicmill.operators import term_statistics
 from topicmill.sources.storage import materialise
 
@@ -79,3 +80,24 @@ def test_collocations_of_odd_documents(spark, min_freq):
     term_lists = term_lists * 3 + [["a", "rare", "b"]]
     result = term_statistics.collocations(documents_of(spark, term_lists), min_freq)
     assert_rows(result, expected_collocations(term_lists, min_freq))
+
+
+def test_scoring_pairs_moves_less_than_counting_them_by_two_columns(spark, shuffled):
+    draw = random.Random(1)
+    words = ["".join(draw.choices(ascii_lowercase, k=draw.randint(3, 11))) for _ in range(500)]
+    term_lists = [draw.choices(words, k=300) for _ in range(100)]
+    pairs = frame_of(spark, [pair for terms in term_lists for pair in pairwise(terms)], "a string, b string")
+    plain = pairs.coalesce(N_TASKS).groupBy("a", "b").count()
+    assert tuples(plain)
+    plain_bytes = shuffled(plain, "shuffleBytesWritten")
+
+    result = term_statistics.collocations(documents_of(spark, term_lists))
+    assert_rows(result, expected_collocations(term_lists, 3))
+    assert shuffled(result, "shuffleBytesWritten") < plain_bytes
+
+
+def test_terms_with_spaces_and_percent_signs_stay_apart(spark):
+    words = ["a", "b", "a b", "b a", " ", "", "a ", " a", "%", "%20", "%25", "%2520", "a%20b", "é 語"]
+    term_lists = [[first, second] for first in words for second in words]
+    result = term_statistics.collocations(documents_of(spark, term_lists), min_freq=1)
+    assert_rows(result, expected_collocations(term_lists, 1))

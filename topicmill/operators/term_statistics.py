term_collocations: count each pair under one string

Symptom: Counting the pairs of neighbouring terms still shuffled more than three times the input.
Evidence: On 0.04 GB of articles, that count wrote 149 of the job's 182 MB; most pairs occur once per task, so 5.9 million rows went out, each with two string columns.
Fix: Group by the single phrase "first second" and split it again only for the pairs that are kept; spaces within a first term are escaped, so different pairs never merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 984 s, shuffle 1.67 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 4702 -> 4104 s, shuffle 9.42 -> 6.23 GB, spill 0.26 -> 0.13 GB, read 2.50 -> 2.50 GB, longest task 139 -> 84 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 1257 -> 927 s, shuffle 1.67 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 65 -> 44 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -60,12 +60,26 @@ def top_terms(documents: DataFrame, by: Sequence[str], limit: int = 10) -> DataF
     return top_per_group(term_frequencies(documents, by), by, by_frequency(), limit, "term_rank")
 
 
+def _escape_spaces(term: Column) -> Column:
+    return F.replace(F.replace(term, F.lit("%"), F.lit("%25")), F.lit(" "), F.lit("%20"))
+
+
+def _restore_spaces(escaped: Column) -> Column:
+    return F.replace(F.replace(escaped, F.lit("%20"), F.lit(" ")), F.lit("%25"), F.lit("%"))
+
+
 def _pair_frequencies(documents: DataFrame) -> DataFrame:
-    """``(first_term, second_term, pair_freq)`` for each distinct pair of neighbouring terms."""
+    """``(first_term, second_term, pair_freq)`` for each distinct pair of neighbouring terms.
+
+    A pair is counted as the phrase "first second": one string takes less room than two, in memory and in the shuffle.
+    """
     n_pairs = F.greatest(F.size("terms") - 1, F.lit(0))
     neighbours = F.arrays_zip(F.slice("terms", 1, n_pairs), F.slice("terms", 2, n_pairs))
     occurrences = documents.select(F.inline(neighbours).alias("first_term", "second_term"))
-    return occurrences.groupBy("first_term", "second_term").agg(F.count("*").alias("pair_freq"))
+    phrase = F.concat(_escape_spaces(F.col("first_term")), F.lit(" "), "second_term")
+    counted = occurrences.groupBy(phrase.alias("phrase")).agg(F.count("*").alias("pair_freq"))
+    pair = F.split("phrase", " ", 2)
+    return counted.select(_restore_spaces(pair[0]).alias("first_term"), pair[1].alias("second_term"), "pair_freq")
 
 
 def _pair_totals(documents: DataFrame) -> DataFrame:
@@ -85,13 +99,13 @@ def collocations(documents: DataFrame, min_freq: int = 3) -> DataFrame:
     """Pairs of neighbouring terms, with their ``lift`` over what the two terms' frequencies predict.
 
     The totals per term come from the documents, so rare pairs count in them and yet go as soon as they are counted.
-    The totals are stored before the joins. That leaves plain shuffles on both sides, which
+    Pairs and totals are stored before the joins. That leaves plain shuffles on both sides, which
     adaptive execution can split where one term starts or ends a large share of all pairs.
     """
     documents = materialise(documents.select("terms"))
     totals = materialise(_pair_totals(documents))
 
-    scored = _pair_frequencies(documents).where(F.col("pair_freq") >= min_freq)
+    scored = materialise(_pair_frequencies(documents).where(F.col("pair_freq") >= min_freq))
     for term, total in (("first_term", "first_total"), ("second_term", "second_total")):
         # No pair is more frequent than either of its terms.
         frequent = totals.where(F.col(total) >= min_freq)
