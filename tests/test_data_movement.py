@@ -7,11 +7,13 @@ from string import ascii_lowercase
 
 import pytest
 
-from tests.support import assert_rows, configured, frame_of, tuples
-from topicmill.operators import term_statistics
+from tests.support import assert_rows, configured, frame_of, grouped, tuples
+from topicmill.operators import categories, term_statistics
+from topicmill.sources.lexicon import Lexicon
 from topicmill.sources.storage import materialise
 
 N_TASKS = 2
+PAGE_SCHEMA = "page_id bigint, text string"
 
 
 @pytest.fixture(autouse=True)
@@ -101,3 +103,63 @@ def test_terms_with_spaces_and_percent_signs_stay_apart(spark):
     term_lists = [[first, second] for first in words for second in words]
     result = term_statistics.collocations(documents_of(spark, term_lists), min_freq=1)
     assert_rows(result, expected_collocations(term_lists, 1))
+
+
+def made_up_words(draw, n_words):
+    """Words that the stemmer leaves as they are."""
+    return ["".join(draw.choices("bcdfghkmnpqrtvwxz", k=6)) for _ in range(n_words)]
+
+
+def category_terms_of(spark, pages):
+    rows = [(1, " ".join([*terms, *(f"[[Category:{name}]]" for name in names)])) for names, terms in pages]
+    return categories.category_terms(frame_of(spark, rows, PAGE_SCHEMA).coalesce(N_TASKS), Lexicon())
+
+
+def expected_category_terms(pages):
+    for name, members in grouped((name, terms) for names, terms in pages for name in names).items():
+        counts = Counter(term for terms in members for term in terms)
+        for rank, term in enumerate(sorted(counts, key=lambda term: (-counts[term], term))[:10], 1):
+            yield name, rank, term, counts[term], sum(term in terms for terms in members)
+
+
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """A handful of terms fills all tasks, on any machine."""
+    monkeypatch.setattr(categories, "_SMALLEST_TASK_TERMS", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", N_TASKS)
+
+
+def test_small_categories_shuffle_their_pages_and_not_a_row_per_term(spark, shuffled, tiny_tasks):
+    draw = random.Random(1)
+    words = made_up_words(draw, 1000)
+    pages = [([f"A{n % 50}", f"B{n % 37}"], draw.choices(words, k=100)) for n in range(100)]
+    result = category_terms_of(spark, pages)
+    assert_rows(result, expected_category_terms(pages))
+    assert 0 < shuffled(result, "shuffleRecordsWritten") < 3 * len(pages)
+
+
+@pytest.mark.parametrize(("max_large", "n_gathered"), [(100, 300), (1, 400), (0, 700)])
+def test_large_categories_are_not_gathered_in_one_task(spark, monkeypatch, tiny_tasks, max_large, n_gathered):
+    monkeypatch.setattr(categories, "_MAX_LARGE_CATEGORIES", max_large)
+    draw = random.Random(1)
+    words = made_up_words(draw, 200)
+    pages = [([f"C{n}", "All", *["Third"] * (n % 3 == 0)], draw.choices(words, k=20)) for n in range(300)]
+    result = category_terms_of(spark, pages)
+    assert_rows(result, expected_category_terms(pages))
+    (gathering,) = exchanges(result._jdf.queryExecution().executedPlan())
+    assert gathering.metrics().apply("shuffleRecordsWritten").value() == n_gathered
+
+
+def test_a_small_wiki_is_not_gathered(spark):
+    result = category_terms_of(spark, [([f"C{n}"], ["cat"]) for n in range(100)])
+    assert_rows(result, [(f"C{n}", 1, "cat", 1, 1) for n in range(100)])
+    assert "REPARTITION" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_categories", [0, 1, 100])
+def test_category_terms_of_odd_pages(spark, tiny_tasks, n_categories):
+    uncounted = [None, "", "cats", "[[Category:Bare]]", "the [[Category:C0]]", "#REDIRECT [[A]] [[Category:C0]]"]
+    counted = [f"the cats cat [[Category:c{n}]] [[Category:C{n}]] [[Category: ]]" for n in range(n_categories)]
+    pages = frame_of(spark, [(None, text) for text in (uncounted + counted) * 2], PAGE_SCHEMA)
+    result = categories.category_terms(pages, Lexicon(stop_words=frozenset({"the"})))
+    assert_rows(result, [(f"C{n}", 1, "cat", 4, 2) for n in range(n_categories)])

category_top_terms: send pages to their category instead of sums per term

Symptom: Ranking each category's terms shuffled more than three times its input.
Evidence: On 0.02 GB of pages, 76 MB of shuffle were written and read; 67 MB were 3.4 million sums per category and term, which hardly combine because a task reads few pages of most categories.
Fix: Shuffle a page's terms as one text per category, and count and rank them there; categories too large for one task, and wikis too small to fill the tasks, still shuffle sums.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 768 -> 898 s, shuffle 1.02 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 470 -> 108 MB; at 6 GB of input CPU 4127 -> 3226 s, shuffle 7.36 -> 1.48 GB, spill 3.25 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 150 -> 103 s, peak JVM execution memory of a task 940 -> 134 MB; with hot keys, at 1 GB of input CPU 834 -> 836 s, shuffle 1.02 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 61 -> 44 s, peak JVM execution memory of a task 470 -> 108 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import computed_once
 from topicmill.functions.links import category_names, normalise_title
+from topicmill.functions.words import split_at_spaces
 from topicmill.operators.documents import document_terms
 from topicmill.operators.term_statistics import top_terms
 from topicmill.sources.lexicon import Lexicon
@@ -15,13 +16,52 @@ TITLE_PREFIX = "Category:"
 # Levels of the category graph that are searched before the result so far is stored.
 _LEVELS_PER_PASS = 4
 
+# A task that counts whole categories holds their partial and final sums at once, so it gets a third of the usual share.
+_TASKS_PER_SHARE = 3
+# With fewer terms a task saves no memory, because Spark reserves that in whole pages.
+_SMALLEST_TASK_TERMS = 100_000
+# The names of large categories become constants of the plan. Any beyond these are counted like the small ones.
+_MAX_LARGE_CATEGORIES = 10_000
+
+
+def _category_sizes(members: DataFrame) -> tuple[int, dict[str, int]]:
+    """The term occurrences in all categories together, and in each of the largest."""
+    sizes = members.rollup("category").agg(F.sum("n_terms").alias("n_terms"))
+    largest = dict(sizes.orderBy(F.desc("n_terms"), F.asc_nulls_first("category")).take(_MAX_LARGE_CATEGORIES + 1))
+    total = largest.pop(None, 0)
+    return total, largest
+
+
+def _ranked_terms(members: DataFrame, limit: int) -> DataFrame:
+    ranked = top_terms(members.select("category", split_at_spaces(F.col("text")).alias("terms")), ["category"], limit)
+    return ranked.selectExpr("category", "term_rank", "term", "corpus_freq AS occurrences", "doc_freq AS n_pages")
+
 
 def category_terms(pages: DataFrame, lexicon: Lexicon, limit: int = 10) -> DataFrame:
-    """The most frequent terms of each category's own pages. Pages in no category are not converted."""
+    """The most frequent terms of each category's own pages. Pages in no category are not converted.
+
+    A task reads few pages of most categories, so its sums per category and term would be larger than the pages.
+    These pages are sent to their category as text instead, and counted and ranked there without another shuffle.
+    Sums are shuffled only for categories too large for one task, and for a wiki too small to fill the tasks.
+    """
     listed = pages.select("text", computed_once(category_names(F.col("text"))).alias("categories"))
     documents = document_terms(listed.where(F.size("categories") > 0), lexicon)
-    ranked = top_terms(documents.select(F.explode("categories").alias("category"), "terms"), ["category"], limit)
-    return ranked.selectExpr("category", "term_rank", "term", "corpus_freq AS occurrences", "doc_freq AS n_pages")
+    spaced = documents.select("categories", F.array_join("terms", " ").alias("text"), F.size("terms").alias("n_terms"))
+    members = materialise(spaced).select(F.explode("categories").alias("category"), "text", "n_terms")
+
+    spark = pages.sparkSession
+    total, largest = _category_sizes(members)
+    n_full_tasks = total // _SMALLEST_TASK_TERMS
+    if n_full_tasks < _TASKS_PER_SHARE * spark.sparkContext.defaultParallelism:
+        return _ranked_terms(members, limit)
+
+    n_tasks = min(n_full_tasks, _TASKS_PER_SHARE * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    half_a_task = total / n_tasks / 2
+    is_large = F.col("category").isin([category for category, n_terms in largest.items() if n_terms > half_a_task])
+    # Stored first, or Spark may sort both rankings in the same tasks.
+    of_large = materialise(_ranked_terms(members.where(is_large), limit))
+    of_small = _ranked_terms(members.where(~is_large).repartition(n_tasks, "category"), limit)
+    return of_small.unionByName(of_large)
 
 
 def subcategories(frontier: DataFrame, edges: DataFrame) -> DataFrame:
