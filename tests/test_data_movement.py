@@ -7,10 +7,14 @@ from string import ascii_lowercase
 
 import pytest
 
+from tests import awkward
 from tests.support import assert_rows, configured, frame_of, grouped, tuples
 from topicmill.operators import categories, term_statistics
 from topicmill.sources.lexicon import Lexicon
+from topicmill.sources.partitioned import PartitionedTable
 from topicmill.sources.storage import materialise
+from topicmill.streaming import runner
+from topicmill.streaming.documents import read_latest_documents, start_latest_documents
 
 N_TASKS = 2
 PAGE_SCHEMA = "page_id bigint, text string"
@@ -163,3 +167,55 @@ def test_category_terms_of_odd_pages(spark, tiny_tasks, n_categories):
     pages = frame_of(spark, [(None, text) for text in (uncounted + counted) * 2], PAGE_SCHEMA)
     result = categories.category_terms(pages, Lexicon(stop_words=frozenset({"the"})))
     assert_rows(result, [(f"C{n}", 1, "cat", 4, 2) for n in range(n_categories)])
+
+
+@pytest.fixture
+def follow_pages(spark, tmp_path, output):
+    """Deliver edits as one batch to the job that keeps the latest documents; return its finished query."""
+
+    def catch_up(number, edits):
+        (folder := tmp_path / str(number)).mkdir()
+        awkward.write_tables(folder, {"page_revisions": edits})
+        feed = runner.edit_stream(spark, f"{tmp_path}/*/page_revisions.parquet")
+        query = start_latest_documents(feed, output, Lexicon())
+        query.awaitTermination()
+        return query
+
+    return catch_up
+
+
+def test_a_batch_of_edits_is_read_once(follow_pages):
+    for number in range(2):
+        query = follow_pages(number, [awkward.edit(100 * number + n, n % 20, number, "cats") for n in range(50)])
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 50
+
+
+def test_a_batch_of_edits_is_released_even_after_a_failure(spark, follow_pages, monkeypatch):
+    def persisted():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def fail(*_):
+        raise OSError("simulated crash")
+
+    before = persisted()
+    follow_pages(0, [awkward.edit(1, 1, 0, "cats")])
+    monkeypatch.setattr(PartitionedTable, "append", fail)
+    with pytest.raises(Exception, match="simulated crash"):
+        follow_pages(1, [awkward.edit(2, 1, 1, "dogs")])
+    assert persisted() <= before
+
+
+def test_latest_documents_of_odd_edits(spark, follow_pages, output):
+    # Revision id, page id, hour of the edit and text.
+    first = [(1, 0, 1, "cats"), (2, 1, 5, "cats"), (3, 2, 1, "cats"), (4, 3, 5, None), (5, 4, 1, "cats")]
+    second = [(6, 0, 2, "dogs"), (7, 1, 1, "dogs"), (8, 2, 2, None), (9, 3, 1, "dogs"), (10, 4, 1, "")]
+    for number, edits in enumerate([first * 2, [], second * 2, first]):
+        follow_pages(number, [awkward.edit(*edit) for edit in edits])
+    latest = read_latest_documents(spark, output).select("page_id", "rev_id", "text")
+    assert_rows(latest, [(0, 6, "dog"), (1, 2, "cat"), (4, 10, "")])
+
+
+def test_an_edit_without_a_page_id_stops_the_stream_before_its_commit(spark, follow_pages, output):
+    with pytest.raises(Exception, match="ValueError"):
+        follow_pages(0, [awkward.edit(1, 1, 0, "cats"), awkward.edit(2, None, 0, "dogs")])
+    assert_rows(read_latest_documents(spark, output), [])

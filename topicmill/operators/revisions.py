@@ -54,13 +54,14 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     return top_per_group(edits, ["page_id"], [F.desc(name) for name in VERSION], 1, "recency").drop("recency")
 
 
-def winning_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
+def winning_edits(edits: DataFrame, stored: DataFrame, cut_down: bool = True) -> DataFrame:
     """The newest edit of each page, if it is newer than the page's row in ``stored``.
 
     That row comes along as the struct ``stored``, which is null for a new page. The stored table is cut
     down to the edited pages first, so a feed small enough for Spark to broadcast spares it the shuffle.
+    That takes another pass over the edits; turn off ``cut_down`` if ``stored`` is shuffled by page anyway.
     """
-    edited = stored.join(edits.select("page_id").distinct(), "page_id", "left_semi")
+    edited = stored.join(edits.select("page_id").distinct(), "page_id", "left_semi") if cut_down else stored
     held = edited.select("page_id", F.struct(*stored.columns).alias("stored"))
     held_version = F.struct(*(F.col("stored")[name].alias(name) for name in VERSION))
     joined = latest_edits(edits).join(held, "page_id", "left")

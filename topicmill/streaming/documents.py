@@ -1,5 +1,6 @@
 """Document tables that follow arriving dump files and edits."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,9 +50,15 @@ def start_latest_documents(
     table = _latest_table(edits.sparkSession, output)
 
     def upsert(batch: DataFrame, commit: Commit) -> None:
-        stored = latest_edits(table.read(table.partitions_of(batch)).select("page_id", *VERSION))
-        winners = winning_edits(batch, stored).select("page_id", "rev_id", "title", "edited_at", "text")
-        table.append(commit, stem_pages(deal_out(winners), lexicon))
+        newest = latest_edits(batch.select("page_id", "rev_id", "title", "edited_at", "text"))
+        # Every use of a batch reads all its files again. Unlike a checkpoint, this keeps the rows partitioned by page.
+        newest.persist(StorageLevel.DISK_ONLY)
+        try:
+            stored = latest_edits(table.read(table.partitions_of(newest)).select("page_id", *VERSION))
+            winners = winning_edits(newest, stored, cut_down=False).drop("stored")
+            table.append(commit, stem_pages(deal_out(winners), lexicon))
+        finally:
+            newest.unpersist()
 
     return start_committing(without_deleted_text(edits), table.output, upsert, interval)
 
