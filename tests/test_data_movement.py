@@ -6,6 +6,7 @@ from itertools import pairwise
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_rows, configured, frame_of, grouped, tuples
@@ -13,8 +14,7 @@ from topicmill.operators import categories, term_statistics
 from topicmill.sources.lexicon import Lexicon
 from topicmill.sources.partitioned import PartitionedTable
 from topicmill.sources.storage import materialise
-from topicmill.streaming import runner
-from topicmill.streaming.documents import read_latest_documents, start_latest_documents
+from topicmill.streaming import documents, runner
 
 N_TASKS = 2
 PAGE_SCHEMA = "page_id bigint, text string"
@@ -177,7 +177,7 @@ def follow_pages(spark, tmp_path, output):
         (folder := tmp_path / str(number)).mkdir()
         awkward.write_tables(folder, {"page_revisions": edits})
         feed = runner.edit_stream(spark, f"{tmp_path}/*/page_revisions.parquet")
-        query = start_latest_documents(feed, output, Lexicon())
+        query = documents.start_latest_documents(feed, output, Lexicon())
         query.awaitTermination()
         return query
 
@@ -190,6 +190,23 @@ def test_a_batch_of_edits_is_read_once(follow_pages):
         assert sum(progress.numInputRows for progress in query.recentProgress) == 50
 
 
+def test_winning_edits_reach_all_tasks_without_a_second_shuffle(spark, follow_pages, monkeypatch):
+    seen, convert = [], documents.stem_pages
+
+    def watching(pages, lexicon):
+        placed = pages.select(F.spark_partition_id(), "*")
+        tasks = {task for task, *_ in tuples(placed)}
+        shuffles = exchanges(placed._jdf.queryExecution().executedPlan())
+        seen.append((len(tasks), any("text" in node.schema().fieldNames() for node in shuffles)))
+        return convert(pages, lexicon)
+
+    monkeypatch.setattr(documents, "stem_pages", watching)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        for hour in range(2):
+            follow_pages(hour, [awkward.edit(1000 * hour + n, n if n % 3 else 0, hour, "cats") for n in range(300)])
+    assert seen == [(int(spark.conf.get("spark.sql.shuffle.partitions")), False)] * 2
+
+
 def test_a_batch_of_edits_is_released_even_after_a_failure(spark, follow_pages, monkeypatch):
     def persisted():
         return set(spark.sparkContext._jsc.getPersistentRDDs())
@@ -211,11 +228,11 @@ def test_latest_documents_of_odd_edits(spark, follow_pages, output):
     second = [(6, 0, 2, "dogs"), (7, 1, 1, "dogs"), (8, 2, 2, None), (9, 3, 1, "dogs"), (10, 4, 1, "")]
     for number, edits in enumerate([first * 2, [], second * 2, first]):
         follow_pages(number, [awkward.edit(*edit) for edit in edits])
-    latest = read_latest_documents(spark, output).select("page_id", "rev_id", "text")
+    latest = documents.read_latest_documents(spark, output).select("page_id", "rev_id", "text")
     assert_rows(latest, [(0, 6, "dog"), (1, 2, "cat"), (4, 10, "")])
 
 
 def test_an_edit_without_a_page_id_stops_the_stream_before_its_commit(spark, follow_pages, output):
     with pytest.raises(Exception, match="ValueError"):
         follow_pages(0, [awkward.edit(1, 1, 0, "cats"), awkward.edit(2, None, 0, "dogs")])
-    assert_rows(read_latest_documents(spark, output), [])
+    assert_rows(documents.read_latest_documents(spark, output), [])

@@ -73,13 +73,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(min(cores, 1 + size // _SMALLEST_TASK_BYTES), size // _ROW_GROUP_BYTES))
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal texts that come out of a shuffle evenly to all shuffle partitions, ahead of their conversion.
 
     Adaptive execution merges partitions by their size in bytes, which leaves too few tasks for work that
-    costs a hundred times as much as reading them.
+    costs a hundred times as much as reading them. Given ``keys``, which must be unique, the rows are dealt by those,
+    and Spark skips the shuffle if they lie that way already.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def shared_folder(spark: SparkSession) -> str:

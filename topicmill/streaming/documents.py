@@ -56,7 +56,7 @@ def start_latest_documents(
         try:
             stored = latest_edits(table.read(table.partitions_of(newest)).select("page_id", *VERSION))
             winners = winning_edits(newest, stored, cut_down=False).drop("stored")
-            table.append(commit, stem_pages(deal_out(winners), lexicon))
+            table.append(commit, stem_pages(deal_out(winners, "page_id"), lexicon))
         finally:
             newest.unpersist()
 
